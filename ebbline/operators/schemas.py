@@ -1,0 +1,57 @@
+"""Compare schemas and fit rows to them. Names match whatever their case or order."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType, VariantType
+
+from ebbline.errors import RetentionError
+
+
+def missing_columns(source: StructType, target: StructType) -> list[StructField]:
+    """The top-level columns of ``source`` that ``target`` lacks."""
+    present = {name.lower() for name in target.names}
+    return [field for field in source.fields if field.name.lower() not in present]
+
+
+def _lost_fields(source: DataType, target: DataType, prefix: str = "") -> list[str]:
+    """The paths of the fields, at any depth, that ``target`` has no room for."""
+    if isinstance(source, ArrayType) and isinstance(target, ArrayType):
+        return _lost_fields(source.elementType, target.elementType, prefix)
+    if isinstance(source, MapType) and isinstance(target, MapType):
+        in_keys = _lost_fields(source.keyType, target.keyType, prefix)
+        return in_keys + _lost_fields(source.valueType, target.valueType, prefix)
+    if not (isinstance(source, StructType) and isinstance(target, StructType)):
+        return []
+    types = {field.name.lower(): field.dataType for field in target.fields}
+    lost = []
+    for field in source.fields:
+        path = prefix + field.name
+        if field.name.lower() in types:
+            lost += _lost_fields(field.dataType, types[field.name.lower()], f"{path}.")
+        else:
+            lost.append(path)
+    return lost
+
+
+def require_room(source: StructType, target: StructType, target_name: str) -> None:
+    """Raise unless ``target`` has every column and nested field of ``source``."""
+    lost = _lost_fields(source, target)
+    if lost:
+        raise RetentionError("SCHEMA_MISMATCH", f"{target_name} lacks {', '.join(lost)}")
+
+
+def fit(rows: DataFrame, target: StructType, target_name: str) -> DataFrame:
+    """Give ``rows`` the target's columns and types, as an insert would, but never drop a value.
+
+    Columns that only the target has become null.
+    """
+    require_room(rows.schema, target, target_name)
+    return rows.to(target.toNullable())
+
+
+def is_comparable(data_type: DataType) -> bool:
+    """Whether Spark can tell equal values of this type apart; it cannot for maps and variants."""
+    if isinstance(data_type, StructType):
+        return all(is_comparable(field.dataType) for field in data_type.fields)
+    if isinstance(data_type, ArrayType):
+        return is_comparable(data_type.elementType)
+    return not isinstance(data_type, (MapType, VariantType))
