@@ -1,9 +1,8 @@
 """Subtract one table from another copy by copy, where neither has a key."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NumericType, StructType, TimestampNTZType, TimestampType
 
 from ebbline.functions.names import quoted
 from ebbline.operators.skew import lookup, repeat_rows
@@ -12,19 +11,22 @@ from ebbline.operators.tiering import Tiers
 _FINGERPRINT = "_fingerprint"
 
 
-def _fingerprinted(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return rows.withColumn(_FINGERPRINT, F.xxhash64(*map(quoted, columns)))
+def fingerprint(schema: StructType) -> Column:
+    """A hash of a row's numbers and times, which are cheap to read; of all it has if none."""
+    narrow = (NumericType, DateType, TimestampType, TimestampNTZType)
+    fields = [field for field in schema if isinstance(field.dataType, narrow)] or schema.fields
+    return F.xxhash64(*[F.col(quoted(field.name)).try_cast(field.dataType) for field in fields])
 
 
 def shared_fingerprints(tiers: Tiers) -> DataFrame:
-    """The hashes of the live columns that occur in both tiers.
+    """The fingerprints that occur in both tiers.
 
     Shuffling eight bytes per row finds the few rows that are worth comparing in full. A collision
     only adds a candidate; it never decides anything.
     """
     return (
-        _fingerprinted(tiers.stacked(), tiers.live.columns)
-        .groupBy(_FINGERPRINT)
+        tiers.stacked()
+        .groupBy(fingerprint(tiers.live.schema).alias(_FINGERPRINT))
         .agg(F.expr("any(tier = 'live') AND any(tier = 'archive') AS in_both"))
         .filter("in_both")
         .select(_FINGERPRINT)
@@ -32,20 +34,18 @@ def shared_fingerprints(tiers: Tiers) -> DataFrame:
 
 
 def candidates(
-    rows: DataFrame, columns: Sequence[str], fingerprints: DataFrame, wanted: bool = True
+    rows: DataFrame, live_schema: StructType, shared: DataFrame, wanted: bool = True
 ) -> DataFrame:
-    """The rows whose hash over ``columns`` is among ``fingerprints``, or else those whose is not."""
-    how = "semi" if wanted else "anti"
-    found = lookup(_fingerprinted(rows, columns), fingerprints, [_FINGERPRINT], how)
-    return found.drop(_FINGERPRINT)
+    """The rows whose fingerprint is among the ``shared`` ones, or else those whose is not."""
+    marked = rows.withColumn(_FINGERPRINT, fingerprint(live_schema))
+    return lookup(marked, shared, [_FINGERPRINT], "semi" if wanted else "anti").drop(_FINGERPRINT)
 
 
-def count_copies(tiers: Tiers, fingerprints: DataFrame) -> DataFrame:
+def count_copies(tiers: Tiers, shared: DataFrame) -> DataFrame:
     """Each distinct candidate row with its ``live_copies`` and ``archive_copies``."""
-    columns = tiers.live.columns
     return (
-        candidates(tiers.stacked(), columns, fingerprints)
-        .groupBy(*map(quoted, columns))
+        candidates(tiers.stacked(), tiers.live.schema, shared)
+        .groupBy(*map(quoted, tiers.live.columns))
         .agg(
             F.expr("count_if(tier = 'live') AS live_copies"),
             F.expr("count_if(tier = 'archive') AS archive_copies"),

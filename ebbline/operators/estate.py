@@ -75,9 +75,11 @@ def provision_plan(policies: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def _column_drift(policies: DataFrame, catalog: DataFrame) -> DataFrame:
     """Compare the columns of each policy's source and archive; an absent table has none."""
-    columns = catalog.groupBy(
-        table_key(CATALOG_NAME).alias("key"), F.lower("column_name").alias("column_name")
-    ).agg(F.min(F.lower("data_type")).alias("data_type"))
+    columns = catalog.select(
+        table_key(CATALOG_NAME).alias("key"),
+        F.lower("column_name").alias("column_name"),
+        F.lower("data_type").alias("data_type"),
+    ).distinct()
     roles = policies.selectExpr(
         "policy_id", "stack(2, 'source', source_key, 'archive', archive_key) AS (role, key)"
     )

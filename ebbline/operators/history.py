@@ -5,7 +5,7 @@ including, the second, and is open while it ends at ``OPEN_END``. Every change m
 one that alters nothing; a delete only ends one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -44,7 +44,9 @@ class ChangeFeed:
         """The changes without the feed's own columns."""
         return changes.drop(self.time, self.sequence, self.operation)
 
-    def _one_per_key(self, changes: DataFrame, pick) -> DataFrame:
+    def _one_per_key(
+        self, changes: DataFrame, pick: Callable[[Column, Column], Column]
+    ) -> DataFrame:
         change = pick(F.struct(*changes.columns), F.struct(*self.order)).alias("_change")
         return changes.groupBy(*self.keys).agg(change).select("_change.*")
 
@@ -91,16 +93,14 @@ def first_inserts(history: DataFrame, changes: DataFrame, feed: ChangeFeed) -> D
     return feed.records(open_versions(new, F.col(feed.time)))
 
 
-def from_changes(changes: DataFrame, feed: ChangeFeed, has_copies: bool = True) -> DataFrame:
+def from_changes(changes: DataFrame, feed: ChangeFeed) -> DataFrame:
     """The versions that a change log makes, each still with its sequence number.
 
-    A version ends with its key's next change, so deletes are dropped only after that is known. Say
-    ``has_copies=False`` to save a shuffle if the changes are known to be distinct.
+    A version ends with its key's next change, so deletes are dropped only after that is known.
     """
     window = SlicedWindow.measure(changes, feed.keys, feed.order)
-    distinct = changes.distinct() if has_copies else changes
     return (
-        window.scan(distinct, {"_next": min_after(F.col(feed.time))})
+        window.scan(window.distinct(changes), {"_next": min_after(F.col(feed.time))})
         .filter(~feed.is_delete())
         .withColumns(
             {"valid_from": F.col(feed.time), "valid_to": F.coalesce("_next", instant(OPEN_END))}
@@ -120,24 +120,29 @@ def mark_late(history: DataFrame, changes: DataFrame, feed: ChangeFeed) -> DataF
     )
 
 
-def interleave(history: DataFrame, changes: DataFrame, feed: ChangeFeed) -> DataFrame:
-    """Lay each changed key's version bounds and changes on one timeline, and look ahead on it.
+def bounds_at_stake(history: DataFrame, changes: DataFrame, feed: ChangeFeed) -> DataFrame:
+    """The starts and ends, as ``at``, of the versions that reach past their key's first change."""
+    intervals = history.select(*feed.keys, "valid_from", "valid_to")
+    return (
+        lookup(intervals, feed.first_times(changes, "_first"), feed.keys, "inner")
+        .filter("greatest(valid_from, valid_to) > _first")
+        .select(*feed.keys, F.explode(F.array("valid_from", "valid_to")).alias("at"))
+    )
+
+
+def interleave(bounds: DataFrame, changes: DataFrame, feed: ChangeFeed) -> DataFrame:
+    """Lay each key's version bounds and changes on one timeline, and look ahead on it.
 
     A point is a key, ``at`` and the sequence number, which is null for a bound; bounds so sort
     before changes at the same instant. ``next_change`` and ``next_point`` are the times of what
     follows. This stands in for a range join of versions to changes, which is quadratic per key.
     """
-    keys = list(feed.keys)
-    changed = changes.select(*keys).distinct()
-    bounds = history.select(*keys, F.explode(F.array("valid_from", "valid_to")).alias("at"))
-    events = changes.select(*keys, F.col(feed.time).alias("at"), feed.sequence)
-    window = SlicedWindow.measure(
-        events.unionByName(bounds, allowMissingColumns=True), keys, ["at", feed.sequence]
-    )
-    points = events.unionByName(lookup(bounds, changed, keys, "semi"), allowMissingColumns=True)
+    events = changes.select(*feed.keys, F.col(feed.time).alias("at"), feed.sequence)
+    points = events.unionByName(bounds, allowMissingColumns=True)
+    window = SlicedWindow.measure(points, feed.keys, ["at", feed.sequence])
     at = F.col("at")
     return window.scan(
-        points.distinct(),
+        window.distinct(points),
         {
             "next_change": min_after(F.when(F.col(feed.sequence).isNotNull(), at)),
             "next_point": min_after(at),
@@ -147,7 +152,8 @@ def interleave(history: DataFrame, changes: DataFrame, feed: ChangeFeed) -> Data
 
 def with_cuts(history: DataFrame, timeline: DataFrame, feed: ChangeFeed) -> DataFrame:
     """Add ``cut_at``: the time of the first change that falls within the version, if any does."""
-    starts = timeline.filter(F.col(feed.sequence).isNull() & F.col("next_change").isNotNull()).select(
+    precedes_a_change = F.col(feed.sequence).isNull() & F.col("next_change").isNotNull()
+    starts = timeline.filter(precedes_a_change).select(
         *feed.keys, F.col("at").alias("valid_from"), F.col("next_change").alias("cut_at")
     )
     return lookup(history, starts, [*feed.keys, "valid_from"]).withColumn(

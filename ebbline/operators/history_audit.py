@@ -21,7 +21,7 @@ def interval_faults(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     window = SlicedWindow.measure(intervals, keys, INTERVAL)
     covered = max_before(F.expr("if(valid_from < valid_to, valid_to, NULL)"))
     return (
-        window.scan(intervals.distinct(), {"covered_to": covered})
+        window.scan(window.distinct(intervals), {"covered_to": covered})
         .groupBy(*keys)
         .agg(
             F.count_if(is_open()).alias("open_intervals"),
@@ -65,14 +65,13 @@ def column_changes(
     versions that begin together cannot be ordered, so they are passed over.
     """
     lasting = history.filter("valid_from < valid_to")
-    rest = F.struct(*[quoted(name) for name in history.columns if name not in (*keys, "valid_from")])
+    window = SlicedWindow.measure(lasting, keys, ["valid_from"])
+    values = F.struct(*map(quoted, history.drop(*keys, "valid_from").columns))
     unambiguous = (
-        lasting.groupBy(*keys, "valid_from")
-        .agg(F.min(rest).alias("_least"), F.max(rest).alias("_greatest"))
+        window.merge_ties(lasting, F.min(values).alias("_least"), F.max(values).alias("_greatest"))
         .filter("_least = _greatest")
-        .select(*keys, "valid_from", "_least.*")
+        .select("*", "_least.*")
     )
-    window = SlicedWindow.measure(lasting, keys, ["valid_from"])
     paired = window.scan(unambiguous, {"_previous": max_before(F.struct("valid_from", *watched))})
     comparisons = ", ".join(
         f"{sql_text(name)}, string(_previous.{quoted(name)}), string({quoted(name)})"
@@ -100,7 +99,7 @@ def periods(history: DataFrame, setting: Sequence[str]) -> DataFrame:
     own_start = F.expr("if(valid_from <= covered_to, NULL, valid_from)")
     return (
         window.scan(
-            intervals.distinct(),
+            window.distinct(intervals),
             {"covered_to": max_before(F.col("valid_to"))},
             {"earlier_start": max_before(own_start)},
         )

@@ -60,10 +60,10 @@ def outages(history: DataFrame, as_of: datetime) -> DataFrame:
     """
     active = F.col("active")
     relevant = history.filter(F.expr("valid_from < valid_to") & (active | _has_failed()))
-    moments = relevant.groupBy("policy_id", "valid_from").agg(
-        F.bool_or(active).alias("resumes"), F.bool_or(~active).alias("fails")
-    )
     window = SlicedWindow.measure(relevant, ["policy_id"], ["valid_from"])
+    moments = window.merge_ties(
+        relevant, F.bool_or(active).alias("resumes"), F.bool_or(~active).alias("fails")
+    )
     end = F.coalesce("resumed_at", clock.instant(as_of))
     hours_off = F.greatest(clock.hours_between(F.col("failed_at"), end), F.lit(0.0))
     return (

@@ -23,7 +23,7 @@ from ebbline.functions.names import quoted
 
 # A group is not worth splitting into pieces smaller than this many rows.
 MIN_SLICE_ROWS_SETTING = "spark.ebbline.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 20_000
+DEFAULT_MIN_SLICE_ROWS = 10_000
 
 _SLICES_PER_SHUFFLE_PARTITION = 4
 _SAMPLES_PER_SLICE = 25
@@ -127,7 +127,10 @@ def lookup(
 
 @dataclass(frozen=True)
 class Scan:
-    """An aggregate over the other rows of a key that can be computed piece by piece."""
+    """An aggregate over the rows on one side of a row that can be computed slice by slice.
+
+    ``combine`` joins the result within the row's own slice to that over the slices on that side.
+    """
 
     value: Column
     aggregate: Callable[[Column], Column]
@@ -165,7 +168,7 @@ def sum_before(value: Column) -> Scan:
 
 def sum_of_all(value: Column) -> Scan:
     """The sum of ``value`` over all the key's rows; 0 if all are null."""
-    return Scan(value, F.sum, _plus, "all", if_none=0)
+    return Scan(value, F.sum, lambda own, whole: F.coalesce(whole, own), "all", if_none=0)
 
 
 @dataclass(frozen=True)
@@ -191,48 +194,64 @@ class SlicedWindow:
         """Whether rows that are equal in keys and order, and so inseparable, outgrow a slice."""
         return len(set(self.cuts)) < len(self.cuts)
 
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        """The distinct rows, ready for ``scan`` and at the cost of no shuffle but the scan's own."""
+        return self._gathered(rows).distinct()
+
+    def merge_ties(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
+        """Like ``distinct``, but aggregate the rows that are equal in keys and order."""
+        rows = self._gathered(rows)
+        return rows.groupBy(*self._groups, *self.order).agg(*aggregates)
+
     def scan(self, rows: DataFrame, *stages: Mapping[str, Scan]) -> DataFrame:
         """Add a column per named scan. A stage may use the columns of the stages before it."""
-        if not self.cuts:
-            for scans in stages:
-                rows = rows.withColumns(
-                    {name: self._within(scan, self.keys) for name, scan in scans.items()}
-                )
-            return rows
-        is_heavy = _is_among(_key_hash(self.keys), {key_hash for key_hash, _ in self.cuts})
-        rows = rows.withColumn(_SLICE, F.when(is_heavy, self._cuts_passed(rows)).otherwise(0))
+        rows = self._sliced(rows)
         for scans in stages:
-            rows = self._scan_slices(rows, is_heavy, scans)
+            local = rows.withColumns({name: self._within(scan) for name, scan in scans.items()})
+            rows = self._carry_over(rows, local, scans) if self.cuts else local
         return rows.drop(_SLICE)
 
-    def _within(self, scan: Scan, groups: Sequence[str]) -> Column:
-        result = scan.aggregate(scan.value).over(scan.frame(groups, self.order))
-        return result if scan.if_none is None else F.coalesce(result, F.lit(scan.if_none))
+    @property
+    def _groups(self) -> list[str]:
+        return [*self.keys, _SLICE] if self.cuts else list(self.keys)
 
-    def _cuts_passed(self, rows: DataFrame) -> Column:
-        """How many cuts lie at or before a row, by binary search in a constant array."""
-        position = _position(self.keys, self.order)
+    def _is_heavy(self) -> Column:
+        return _is_among(_key_hash(self.keys), {key_hash for key_hash, _ in self.cuts})
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Shuffle the rows to their slices, unless heavy ties must be merged on the way there."""
+        rows = self._sliced(rows)
+        return rows.repartition(*self._groups) if self._groups and not self.has_heavy_ties else rows
+
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        """Add the number of cuts at or before each heavy row, by binary search in a constant."""
+        if not self.cuts or _SLICE in rows.columns:
+            return rows
+        position = F.when(self._is_heavy(), _position(self.keys, self.order))
+        rows = rows.withColumns({"_position": position, _SLICE: F.lit(0)})
         cuts = F.from_json(
             F.lit("[" + ",".join(cut for _, cut in self.cuts) + "]"),
-            ArrayType(rows.select(position).schema[0].dataType),
+            ArrayType(rows.schema["_position"].dataType),
             _MICROSECOND_JSON,
         )
-        strides = [1 << bit for bit in reversed(range(len(self.cuts).bit_length()))]
-
-        def advance(passed: Column, stride: Column) -> Column:
-            ahead = passed + stride
-            return F.when(F.try_element_at(cuts, ahead) <= position, ahead).otherwise(passed)
-
-        return F.aggregate(F.lit(strides), F.lit(0), advance)
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            ahead = F.col(_SLICE) + (1 << bit)
+            is_passed = F.try_element_at(cuts, ahead) <= F.col("_position")
+            rows = rows.withColumn(_SLICE, F.when(is_passed, ahead).otherwise(F.col(_SLICE)))
+        return rows.drop("_position")
+
+    def _within(self, scan: Scan) -> Column:
+        result = scan.aggregate(scan.value).over(scan.frame(self._groups, self.order))
+        return result if scan.if_none is None else F.coalesce(result, F.lit(scan.if_none))
 
-    def _scan_slices(
-        self, rows: DataFrame, is_heavy: Column, scans: Mapping[str, Scan]
+    def _carry_over(
+        self, rows: DataFrame, local: DataFrame, scans: Mapping[str, Scan]
     ) -> DataFrame:
-        groups = [*self.keys, _SLICE]
+        """Correct the ``local`` results of each slice by what its key's other slices hold."""
         carries = {name: f"_carry_{name}" for name in scans}
         summaries = (
-            rows.filter(is_heavy)
-            .groupBy(*groups)
+            rows.filter(self._is_heavy())
+            .groupBy(*self._groups)
             .agg(*[scan.aggregate(scan.value).alias(name) for name, scan in scans.items()])
         )
         carried = summaries.withColumns(
@@ -241,12 +260,11 @@ class SlicedWindow:
                 for name, scan in scans.items()
             }
         ).drop(*scans)
-        local = rows.withColumns({name: self._within(scan, groups) for name, scan in scans.items()})
         combined = {
             name: scan.combine(F.col(name), F.col(carries[name])) for name, scan in scans.items()
         }
         return (
-            _join(local, F.broadcast(carried), groups, "left", nulls_match=True)
+            _join(local, F.broadcast(carried), self._groups, "left", nulls_match=True)
             .withColumns(combined)
             .drop(*carries.values())
         )

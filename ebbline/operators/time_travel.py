@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ebbline.functions.clock import instant, micros_between
 from ebbline.operators.skew import SlicedWindow, lookup, max_before
+from ebbline.sources.scratch import pin
 
 # How many days share one 64-bit integer, leaving room for the sign and a carry.
 _WORD_DAYS = 62
@@ -83,6 +84,44 @@ def daily_counts(
     )
 
 
+def attach_versions(
+    events: DataFrame, history: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str]
+) -> DataFrame:
+    """Add to each event the ``valid_from`` and ``columns`` of the version in force at its ``time``.
+
+    They are null if there is none. Of versions that began together, the greatest in ``columns``
+    counts.
+
+    A range join is quadratic in a busy key, so versions and events are scanned on one timeline and
+    each event is offered the last version to have begun. That is the answer unless it has ended
+    while a longer one that spans it has not; only those few events need ``_stab``.
+    """
+    versions = history.filter("valid_from < valid_to").select(
+        *keys,
+        F.col("valid_from").alias("_at"),
+        F.lit(False).alias("_asks"),
+        F.struct("valid_from", *columns, "valid_to").alias("_version"),
+    )
+    moments = events.select(*keys, F.col(time).alias("_at"), F.lit(True).alias("_asks")).dropna()
+    points = versions.unionByName(moments, allowMissingColumns=True)
+    window = SlicedWindow.measure(points, keys, ["_at", "_asks"])
+    version, end = F.col("_version"), F.col("_version.valid_to")
+    offers = pin(
+        window.scan(
+            window.merge_ties(points, F.max(version).alias("_best"), F.max(end).alias("_end")),
+            {"_answer": max_before(F.col("_best")), "_covered_to": max_before(F.col("_end"))},
+        )
+        .filter("_asks AND _at < _covered_to")
+        .select(*keys, "_at", "_answer")
+    )
+    answers = offers.filter("_at < _answer.valid_to")
+    doubtful = offers.filter("_at >= _answer.valid_to").drop("_answer")
+    if not doubtful.isEmpty():
+        answers = answers.unionByName(_stab(doubtful, versions.drop("_at", "_asks"), keys))
+    found = answers.select(*keys, F.col("_at").alias(time), "_answer.*").drop("valid_to")
+    return lookup(events, found, [*keys, time])
+
+
 def _ticks(column: str) -> Column:
     """Microseconds since the year 1, so that every time is a non-negative 59-bit number."""
     return micros_between(instant(datetime.min), F.col(column))
@@ -94,54 +133,42 @@ def _towards_middle(ticks: str) -> list[str]:
     return [f"{half} AS _half", f"if({half} % 2 = 0, {ticks}, -{ticks}) AS _place"]
 
 
-def attach_versions(
-    events: DataFrame, history: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str]
-) -> DataFrame:
-    """Add to each event the ``valid_from`` and ``columns`` of the version in force at its ``time``.
-
-    They are null if there is none. Of versions that began together, the greatest in ``columns``
-    counts.
+def _stab(moments: DataFrame, versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The greatest ``_version`` in force at each distinct moment ``_at``, however versions nest.
 
-    A range join is quadratic in a busy key, and "the last version to begin" is wrong once a long
-    version spans a short one. This is an interval tree instead, laid out as a single ordered scan.
-    Time is cut into aligned blocks of 2, 4, 8... microseconds, and each version is filed under the
-    smallest block that contains it, whose middle it therefore covers. Walking from either edge of
-    the block to the middle, versions only ever come into force, so a running maximum yields the
-    best. An event asks one block per size that its key's versions use, and takes the best answer.
+    This is an interval tree laid out as one ordered scan. Time is cut into aligned blocks of 2, 4,
+    8... microseconds, and each version is filed under the smallest block that contains it, whose
+    middle it therefore covers. Walking from either edge of the block to the middle, versions only
+    ever come into force, so a running maximum yields the best. A moment asks one block of each size
+    that its key's versions use, and takes the best answer.
     """
-    versions = (
-        history.filter("valid_from < valid_to")
+    spans = moments.groupBy(*keys).agg(F.min("_at").alias("_min"), F.max("_at").alias("_max"))
+    filed = pin(
+        lookup(versions, spans, keys, "inner")
+        .filter("_version.valid_from <= _max AND _version.valid_to > _min")
         .select(
             *keys,
-            F.struct("valid_from", *columns).alias("_version"),
-            _ticks("valid_from").alias("_first"),
-            (_ticks("valid_to") - 1).alias("_last"),
+            "_version",
+            _ticks("_version.valid_from").alias("_first"),
+            (_ticks("_version.valid_to") - 1).alias("_last"),
         )
         .withColumn("_level", F.expr("length(bin(_first ^ _last)) - 1"))
     )
-    edges = versions.withColumn("_edge", F.explode(F.array("_first", "_last"))).selectExpr(
+    edges = filed.withColumn("_edge", F.explode(F.array("_first", "_last"))).selectExpr(
         *keys, "_level", *_towards_middle("_edge"), "false AS _asks", "_version"
     )
-
-    levels = versions.groupBy(*keys).agg(F.collect_set("_level").alias("_levels"))
-    moments = events.select(*keys, time).filter(F.col(time).isNotNull())
+    levels = filed.groupBy(*keys).agg(F.collect_set("_level").alias("_levels"))
     questions = (
-        lookup(moments.distinct(), levels, keys, "inner", like=moments)
-        .select(*keys, time, _ticks(time).alias("_ticks"), F.explode("_levels").alias("_level"))
-        .selectExpr(*keys, "_level", *_towards_middle("_ticks"), "true AS _asks", time)
+        lookup(moments, levels, keys, "inner")
+        .select(*keys, "_at", _ticks("_at").alias("_ticks"), F.explode("_levels").alias("_level"))
+        .selectExpr(*keys, "_level", *_towards_middle("_ticks"), "true AS _asks", "_at")
     )
-
-    half, order = [*keys, "_level", "_half"], ["_place", "_asks"]
-    points = questions.unionByName(edges, allowMissingColumns=True)
-    window = SlicedWindow.measure(points, half, order)
-    if window.has_heavy_ties:
-        best_edges = edges.groupBy(*half, *order).agg(F.max("_version").alias("_version"))
-        points = questions.unionByName(best_edges, allowMissingColumns=True)
-    answers = (
-        window.scan(points, {"_answer": max_before(F.col("_version"))})
+    points = pin(questions.unionByName(edges, allowMissingColumns=True))
+    window = SlicedWindow.measure(points, [*keys, "_level", "_half"], ["_place", "_asks"])
+    merged = window.merge_ties(points, *[F.max(name).alias(name) for name in ("_version", "_at")])
+    return (
+        window.scan(merged, {"_answer": max_before(F.col("_version"))})
         .filter("_asks AND _answer IS NOT NULL")
-        .groupBy(*keys, time)
+        .groupBy(*keys, "_at")
         .agg(F.max("_answer").alias("_answer"))
-        .select(*keys, time, "_answer.*")
     )
-    return lookup(events, answers, [*keys, time])

@@ -6,12 +6,13 @@ from dataclasses import asdict, dataclass
 from datetime import date, datetime, time
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ebbline.operators.rules import Policy, Rule
 from ebbline.plans import retention
 from ebbline.sources.changes import Change
 from ebbline.sources.datasets import local_rows
-from ebbline.sources.tables import Table, TieredTable
+from ebbline.sources.tables import Definition, Table, TieredTable
 from ebbline.sources.warehouse import Warehouse
 
 LEDGER_SCHEMA = (
@@ -72,7 +73,8 @@ class Drain:
         """Go on until the backlog is gone or ``should_stop`` says so; return whether it is gone."""
         if self.rule.days is None:
             raise ValueError("only a rule with an age can be drained day by day")
-        self.warehouse.load({self.ledger.name: local_rows(self.warehouse.spark, [], LEDGER_SCHEMA)})
+        definition = Definition(StructType.fromDDL(LEDGER_SCHEMA))
+        self.warehouse.spark.sql(definition.create_statement(self.ledger))
         days = self._backlog_by_day()
         earlier = self.ledger.read().filter(F.col("drain") == self.name)
         budget, done = earlier.agg(F.max("budget"), F.count("*")).collect()[0]

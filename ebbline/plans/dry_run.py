@@ -14,7 +14,10 @@ from ebbline.operators import tiering
 from ebbline.operators.rule_documents import with_rules
 from ebbline.operators.rules import Policy
 from ebbline.parallel import MAX_THREADS, side_by_side
+from ebbline.plans.runner import tables_of
 from ebbline.sources.datasets import local_rows
+from ebbline.sources.tables import Table
+from ebbline.sources.warehouse import Warehouse
 
 DRY_RUN_SCHEMA = "policy_id bigint, source_rows bigint, archive_due bigint, purge_due bigint"
 
@@ -22,6 +25,19 @@ DRY_RUN_SCHEMA = "policy_id bigint, source_rows bigint, archive_due bigint, purg
 Opener = Callable[[Row], tuple[DataFrame | None, DataFrame | None]]
 
 
+def stored_tables(warehouse: Warehouse) -> Opener:
+    """Open the tables that a run in ``warehouse`` would work on."""
+
+    def read(table: Table) -> DataFrame | None:
+        return table.read() if table.exists() else None
+
+    def open_tables(policy: Row) -> tuple[DataFrame | None, DataFrame | None]:
+        tables = tables_of(warehouse, policy)
+        return read(tables.live), read(tables.archive)
+
+    return open_tables
+
+
 def dry_run(policies: DataFrame, open_tables: Opener, as_of: datetime) -> DataFrame:
     """Per policy, active or not and judged alone: its source's rows and those due under each rule.
 

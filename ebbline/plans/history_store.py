@@ -1,8 +1,9 @@
 """Keep a stored type-2 history up to date.
 
-The table is partitioned by the month in which versions end. All open versions thereby share one
+The table is partitioned by the year in which versions end. All open versions thereby share one
 partition, and it is the only one that an ordinary change rewrites: versions that close are appended
-to the month they end in. An unpartitioned history works too, but is rewritten whole.
+to the year they end in. A table that exists already keeps its own layout; months or days make late
+repairs cheaper, and an unpartitioned history works too but is rewritten whole.
 """
 
 from collections.abc import Sequence
@@ -19,7 +20,7 @@ from ebbline.sources.changes import Change
 from ebbline.sources.partitioning import Partitioning
 from ebbline.sources.tables import Snapshot, Table
 
-HISTORY_LAYOUT = Partitioning.calendar("valid_to", "month")
+HISTORY_LAYOUT = Partitioning.calendar("valid_to", "year")
 
 
 @dataclass(frozen=True)
@@ -81,7 +82,7 @@ class HistoryStore:
 
     def extend(self, change: Change, changes: DataFrame, feed: ChangeFeed) -> None:
         """Continue the history with distinct changes, as if they had been made one by one."""
-        versions = history.from_changes(changes, feed, has_copies=False).drop(feed.sequence)
+        versions = history.from_changes(changes, feed).drop(feed.sequence)
         self._close(change, feed.first_times(changes, "ended_at"), versions)
 
     def merge(self, change: Change, changes: DataFrame, log: FeedLog) -> None:
@@ -92,7 +93,8 @@ class HistoryStore:
     def weave(self, change: Change, changes: DataFrame, feed: ChangeFeed) -> None:
         """Fit changes in however late they are, cutting short the versions that they fall into."""
         stored = self.table.snapshot()
-        timeline = change.pin(history.interleave(stored.rows, changes, feed))
+        bounds = change.pin(history.bounds_at_stake(stored.rows, changes, feed))
+        timeline = change.pin(history.interleave(bounds, changes, feed))
         touched = stored.holding(
             lambda rows: history.with_cuts(rows, timeline, feed).filter("cut_at IS NOT NULL")
         )
@@ -101,7 +103,8 @@ class HistoryStore:
             .withColumn("valid_to", F.coalesce("cut_at", "valid_to"))
             .drop("cut_at")
         )
-        change.replace(touched, shortened.unionByName(history.woven_versions(changes, timeline, feed)))
+        change.replace(touched, shortened)
+        change.append(self.table, history.woven_versions(changes, timeline, feed))
 
     def _close(self, change: Change, endings: DataFrame, added: DataFrame | None = None) -> None:
         current = self.open_partition()

@@ -1,5 +1,6 @@
 """A user's own archival step, which a policy names in place of its move and its purge."""
 
+import re
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from typing import NamedTuple
@@ -15,8 +16,12 @@ from ebbline.operators.tiering import Tiers
 from ebbline.plans import retention
 from ebbline.plans.retention import Effect
 from ebbline.sources.changes import Change
+from ebbline.sources.scratch import pin
 from ebbline.sources.tables import TieredTable
 
+# A semicolon after which there is nothing but space and comments.
+_TERMINATED = re.compile(r";(?:\s|--[^\n]*+|/\*.*?\*/)*+\Z", re.DOTALL)
+
 
 class Split(NamedTuple):
     """A hook's answer: the rows that stay live and those to archive. Any others are deleted."""
@@ -35,7 +40,7 @@ def keep_latest(keys: Sequence[str], time: str) -> Hook:
     """
 
     def hook(tiers: Tiers, as_of: datetime) -> Split:
-        latest = tiers.live.groupBy(*keys).agg(F.max(time).alias("_latest"))
+        latest = pin(tiers.live.groupBy(*keys).agg(F.max(time).alias("_latest")))
         rows = lookup(tiers.live, latest, keys, nulls_match=True)
         superseded = (F.col(time) < F.col("_latest")).eqNullSafe(True)
         return Split(
@@ -106,6 +111,6 @@ def _run_script(tables: TieredTable, statements: str, as_of: datetime) -> Effect
         "live_database": tables.live.database,
         "live_name": tables.live.name,
     }
-    script = f"BEGIN\n{statements.strip().removesuffix(';')}\n;END"
-    tables.live.spark.sql(script, args=parameters)
+    terminator = "" if _TERMINATED.search(statements) else ";"
+    tables.live.spark.sql(f"BEGIN\n{statements}\n{terminator}END", args=parameters)
     return Effect(moved_rows=None, purged_rows=None)

@@ -33,15 +33,15 @@ def finish_half_moves(change: Change, tables: TieredTable, report: Table) -> Non
     """
     live = tables.live.snapshot()
     tiers = Tiers(live.rows, tables.archive.snapshot().rows)
-    columns = tiers.live.columns
+    schema = tiers.live.schema
     shared = change.pin(copies.shared_fingerprints(tiers))
     counted = change.pin(copies.count_copies(tiers, shared))
     removed = F.least("live_copies", "archive_copies")
     change.append(report, counted.withColumn("removed", removed).filter("removed > 0"))
 
-    touched = live.holding(lambda rows: copies.candidates(rows, columns, shared))
+    touched = live.holding(lambda rows: copies.candidates(rows, schema, shared))
     if touched.files:
-        bystanders = copies.candidates(touched.rows, columns, shared, wanted=False)
+        bystanders = copies.candidates(touched.rows, schema, shared, wanted=False)
         change.replace(touched, bystanders.unionByName(copies.surplus_copies(counted)))
 
 

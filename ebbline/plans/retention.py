@@ -59,9 +59,11 @@ def provision(change: Change, tables: TieredTable) -> Effect:
     wanted = tiering.archive_schema(live.schema)
     archive_created = not tables.archive.exists()
     if archive_created:
-        change.create_table(tables.archive, replace(live, schema=wanted))
+        change.create_table(tables.archive, replace(live, schema=wanted, archive_of=tables.live.sql))
     else:
         archive = change.definition(tables.archive)
+        if archive.archive_of not in (None, tables.live.sql):
+            raise RetentionError("ARCHIVE_SHARED", f"{tables.archive} serves {archive.archive_of}")
         fit(tiering.empty_archive(tables.live.read()), archive.schema, str(tables.archive))
     return Effect(archive_created=archive_created, view_created=create_view(change, tables))
 

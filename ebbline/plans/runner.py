@@ -18,6 +18,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ebbline.errors import RetentionError
 from ebbline.functions.clock import instant
@@ -141,8 +142,7 @@ class RetentionRun:
         run = {"as_of": instant(as_of), "run_name": F.lit(self.name)}
         change.append(self._worklists, policies.worklist(named).withColumns(run), _BY_RUN)
         if not self._reports.exists():
-            schema = local_rows(self._warehouse.spark, [], REPORT_SCHEMA).schema
-            change.create_table(self._reports, Definition(schema, _BY_RUN))
+            change.create_table(self._reports, Definition(StructType.fromDDL(REPORT_SCHEMA), _BY_RUN))
 
     def _progress(self) -> tuple[int, int]:
         """The positions up to which policies have been started, and finished."""

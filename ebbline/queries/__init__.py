@@ -7,12 +7,30 @@ is fixed, so results can be reproduced.
 ``sql/<job>.sql`` states a job's result a second time in plain SQL, for DuckDB.
 """
 
+import inspect
+import pkgutil
 import re
+from collections.abc import Callable
+from importlib import import_module
 from importlib.resources import files
 
+from pyspark.sql import DataFrame, SparkSession
+
 _INCLUDE = re.compile(r"^-- include (\w+)$", re.MULTILINE)
 
 
+def all_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every ready-made job, by its name."""
+    jobs = {}
+    for module in pkgutil.iter_modules(__path__):
+        if module.name != "common":
+            path = f"{__name__}.{module.name}"
+            for name, function in inspect.getmembers(import_module(path), inspect.isfunction):
+                if function.__module__ == path and not name.startswith("_"):
+                    jobs[name] = function
+    return jobs
+
+
 def expected_sql(name: str) -> str:
     """The SQL for a job's result. A line ``-- include x`` stands for ``sql/shared/x.sql``."""
     text = files(__name__).joinpath(f"sql/{name}.sql").read_text(encoding="utf-8")

@@ -1,18 +1,19 @@
 """The site's scheduled retention job, over all the tables that its policies name."""
 
 from contextlib import suppress
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.model import ARCHIVE_SUFFIX, RUNNING
+from ebbline.parallel import side_by_side
 from ebbline.plans.dry_run import dry_run
 from ebbline.plans.hooks import Hooks, keep_latest
 from ebbline.plans.policy_store import PolicyStore
 from ebbline.plans.runner import RetentionRun
-from ebbline.queries.common import CLOCK, working_copies
-from ebbline.sources.datasets import read_dataset, read_datasets
+from ebbline.queries.common import CLOCK
+from ebbline.sources.datasets import read_datasets
 from ebbline.sources.journal import StagedWrite
 from ebbline.sources.warehouse import Warehouse
 
@@ -37,8 +38,10 @@ def _site_run(warehouse: Warehouse) -> RetentionRun:
 
 
 def _copy_site(spark: SparkSession, folder: str) -> Warehouse:
-    warehouse = working_copies(spark, folder, *SITE_TABLES)
-    PolicyStore(warehouse).install(read_dataset(spark, folder, "site_policies"))
+    policies, *logs = read_datasets(spark, folder, "site_policies", *SITE_TABLES)
+    warehouse = Warehouse.scratch(spark)
+    copy_logs = partial(warehouse.load, dict(zip(SITE_TABLES, logs)))
+    side_by_side(spark, [copy_logs, partial(PolicyStore(warehouse).install, policies)])
     return warehouse
 
 

@@ -10,8 +10,7 @@ from ebbline import model
 from ebbline.operators import policies
 from ebbline.operators.history import POLICY_FEED
 from ebbline.plans import retention
-from ebbline.queries.common import CLOCK, LOG_SCHEMA, WHEN_FINISHED, fleet_policies
-from ebbline.queries.versioning import version_listing
+from ebbline.queries.common import CLOCK, LOG_SCHEMA, WHEN_FINISHED, fleet_policies, version_listing
 from ebbline.sources.changes import Change
 from ebbline.sources.datasets import dataset_path, read_arrivals
 from ebbline.sources.warehouse import Warehouse

@@ -3,28 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbline.functions.clock import as_text
 from ebbline.model import FAILED
 from ebbline.operators import history
 from ebbline.operators.history import POLICY_FEED
 from ebbline.operators.rules import Policy, Rule
 from ebbline.plans import retention
 from ebbline.plans.history_store import HISTORY_LAYOUT, FeedLog, HistoryStore
-from ebbline.queries.common import ARCHIVE_DAYS, CLOCK, PURGE_DAYS, fleet_store, working_copies
+from ebbline.queries.common import (
+    ARCHIVE_DAYS,
+    CLOCK,
+    PURGE_DAYS,
+    fleet_store,
+    version_listing,
+    working_copies,
+)
 from ebbline.sources.datasets import read_dataset
 from ebbline.sources.warehouse import Warehouse
 
 LONG_INACTIVE = Rule(days=90, date="changed_at", filter="NOT active")
 
 
-def version_listing(versions: DataFrame, *leading: str) -> DataFrame:
-    """The telling columns of each version. The end is text, as pandas cannot hold the year 9999."""
-    end = as_text(F.col("valid_to")).alias("valid_to")
-    return versions.select(
-        *leading, "policy_id", "source_table", "active", "status", "rules_json", "valid_from", end
-    )
-
-
 def _stored_history(spark: SparkSession, folder: str) -> tuple[Warehouse, HistoryStore]:
     warehouse = working_copies(spark, folder, "policy_history", partitioning=HISTORY_LAYOUT)
     return warehouse, HistoryStore(warehouse.table("policy_history"), POLICY_FEED.keys)

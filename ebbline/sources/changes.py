@@ -84,11 +84,8 @@ class Change:
         """Create a managed table, and return the empty snapshot that stands for it until then."""
         _require_legal_name(table)
         self._definitions[table.sql] = definition
-        self.statements.append(
-            f"CREATE TABLE IF NOT EXISTS {table.sql} ({definition.schema.toNullable().toDDL()})"
-            f" USING {definition.file_format} {definition.partitioning.clauses()}"
-        )
-        return Snapshot(table, definition, location="", files={})
+        self.statements.append(definition.create_statement(table))
+        return Snapshot(table, definition, files={})
 
     def create_view(self, view: Table, query: str) -> None:
         """Create a view unless there is one of that name."""

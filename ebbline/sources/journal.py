@@ -41,11 +41,13 @@ class Journal:
         spark: SparkSession,
         files: Files,
         folder: str,
+        open_table: Callable[[str, str], Table],
         before_write: Callable[[StagedWrite], None] | None = None,
     ):
         self._spark = spark
         self._files = files
         self._folder = folder
+        self._open_table = open_table
         self._before_write = before_write
 
     def _entry(self, state: str, key: str) -> str:
@@ -94,8 +96,8 @@ class Journal:
             self._files.move(self._entry("latest", latest), self._entry("latest", key))
 
     def _table(self, write: StagedWrite) -> tuple[Table, str]:
-        table = Table(self._spark, write.database, write.table)
-        return table, table.describe()["location"]
+        table = self._open_table(write.database, write.table)
+        return table, table.location
 
     def _require_unchanged(self, write: StagedWrite) -> None:
         table, location = self._table(write)

@@ -67,14 +67,15 @@ class Partitioning:
         """The partition columns that are derived rather than part of the data."""
         return self.columns if self.date else ()
 
-    def clauses(self) -> str:
-        """What declares this partitioning in ``CREATE TABLE``."""
+    @property
+    def properties(self) -> dict[str, str]:
+        """The table properties from which ``of_table`` can tell this partitioning."""
+        return {_DATE_PROPERTY: self.date, _UNIT_PROPERTY: self.unit} if self.date else {}
+
+    def clause(self) -> str:
+        """What declares the partition columns in ``CREATE TABLE``."""
         if self.date:
-            return (
-                f"PARTITIONED BY ({quoted(self.columns[0])} STRING) TBLPROPERTIES ("
-                f"'{_DATE_PROPERTY}' = {sql_text(self.date)}, "
-                f"'{_UNIT_PROPERTY}' = {sql_text(self.unit)})"
-            )
+            return f"PARTITIONED BY ({quoted(self.columns[0])} STRING)"
         return f"PARTITIONED BY ({', '.join(map(quoted, self.columns))})" if self.columns else ""
 
     def fill(self, rows: DataFrame) -> DataFrame:
@@ -84,11 +85,12 @@ class Partitioning:
         return rows.withColumn(self.columns[0], period_label(F.col(quoted(self.date)), self.unit))
 
     def cluster(self, rows: DataFrame) -> DataFrame:
-        """Bring unordered rows together by partition, so that each task writes few files.
+        """Bring unordered rows together by month or day, so that each task writes few files.
 
-        Unlike a repartition, a rebalance lets Spark spread a large partition over many tasks.
+        Unlike a repartition, a rebalance lets Spark spread a large partition over many tasks. Years
+        are too few to be worth the shuffle.
         """
-        if not self.columns:
+        if self.unit not in ("month", "day"):
             return rows
         return self.fill(rows).hint("rebalance", *self.columns).drop(*self.hidden)
 

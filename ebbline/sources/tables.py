@@ -14,26 +14,47 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ebbline.errors import RetentionError
-from ebbline.functions.names import quoted
+from ebbline.functions.names import quoted, sql_text
 from ebbline.sources.partitioning import Partitioning
 
 FILE_FORMATS = ("parquet", "orc")
 
+_ARCHIVE_OF_PROPERTY = "ebbline.archive.of"
 _FILE = "_file"
 
 
 @dataclass(frozen=True)
 class Definition:
-    """What a writer must know about a table. ``schema`` leaves out a hidden partition column."""
+    """What a writer must know about a table.
+
+    ``schema`` leaves out a hidden partition column. ``archive_of`` names the live table for which
+    the library created this one as an archive.
+    """
 
     schema: StructType
     partitioning: Partitioning = Partitioning()
     file_format: str = "parquet"
+    archive_of: str | None = None
+
+    def create_statement(self, table: Table) -> str:
+        """The SQL that creates such a table, managed and empty, unless it exists."""
+        properties = self.partitioning.properties
+        if self.archive_of:
+            properties[_ARCHIVE_OF_PROPERTY] = self.archive_of
+        pairs = ", ".join(f"'{key}' = {sql_text(value)}" for key, value in properties.items())
+        return (
+            f"CREATE TABLE IF NOT EXISTS {table.sql} ({self.schema.toNullable().toDDL()})"
+            f" USING {self.file_format} {self.partitioning.clause()}"
+            + (f" TBLPROPERTIES ({pairs})" if pairs else "")
+        )
 
 
 @dataclass(frozen=True)
 class Table:
-    """A name in Spark's catalog. Nothing is cached: each call sees the table as it is now."""
+    """A name in Spark's catalog.
+
+    Where and how the table is stored is looked up once; its columns and files are read afresh.
+    """
 
     spark: SparkSession
     database: str
@@ -47,6 +68,24 @@ class Table:
         """The name as a SQL identifier. The catalog ignores case, so this is also its identity."""
         return f"{quoted(self.database)}.{quoted(self.name)}".lower()
 
+    @cached_property
+    def _entry(self) -> dict:
+        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.sql} AS JSON").collect()[0][0])
+
+    @property
+    def _properties(self) -> dict[str, str]:
+        return self._entry.get("table_properties", {})
+
+    @property
+    def location(self) -> str:
+        """The table's folder."""
+        return self._entry["location"]
+
+    @property
+    def partitioning(self) -> Partitioning:
+        """How the table is divided into folders."""
+        return Partitioning.of_table(self._entry.get("partition_columns", []), self._properties)
+
     def exists(self) -> bool:
         """Whether the catalog has a table or view of this name."""
         return self.spark.catalog.tableExists(self.sql)
@@ -55,41 +94,31 @@ class Table:
         """Forget the files that Spark has seen, so that other writers' work shows."""
         self.spark.catalog.refreshTable(self.sql)
 
-    def describe(self) -> dict:
-        """The catalog's entry."""
-        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.sql} AS JSON").collect()[0][0])
-
-    def partitioning(self) -> Partitioning:
-        """How the table is divided into folders."""
-        return _partitioning(self.describe())
-
     def read(self) -> DataFrame:
         """The table's rows."""
-        return self.spark.table(self.sql).drop(*self.partitioning().hidden)
+        return self.spark.table(self.sql).drop(*self.partitioning.hidden)
 
     def definition(self) -> Definition:
-        """The table's columns and layout; raises unless the library may write to it."""
-        return self._definition(self.describe())
+        """The table's columns and layout; raises unless the library may write to it.
 
-    def _definition(self, entry: dict) -> Definition:
+        It writes only to managed tables, whose files the catalog owns and removes.
+        """
+        file_format = self._entry.get("provider", "").lower()
         if (
-            entry.get("type") != "MANAGED"
-            or entry.get("provider", "").lower() not in FILE_FORMATS
-            or entry.get("bucket_columns")
+            self._entry.get("type") != "MANAGED"
+            or file_format not in FILE_FORMATS
+            or self._entry.get("bucket_columns")
         ):
             raise RetentionError(
                 "TABLE_UNSUPPORTED", f"{self} is not a managed, unbucketed Parquet or ORC table"
             )
-        partitioning = _partitioning(entry)
-        fields = self.spark.table(self.sql).schema.fields
-        visible = StructType([field for field in fields if field.name not in partitioning.hidden])
-        return Definition(visible, partitioning, entry["provider"])
+        archive_of = self._properties.get(_ARCHIVE_OF_PROPERTY)
+        return Definition(self.read().schema, self.partitioning, file_format, archive_of)
 
     def snapshot(self, partitions: Callable[[Partitioning], Column] | None = None) -> Snapshot:
         """List the table's files, or only those in the partitions that pass a test."""
-        entry = self.describe()
-        definition = self._definition(entry)
         self.refresh()
+        definition = self.definition()
         stored = self.spark.table(self.sql)
         if partitions and definition.partitioning.columns:
             stored = stored.filter(partitions(definition.partitioning))
@@ -97,13 +126,7 @@ class Table:
         for uri in stored.inputFiles():
             folder, name = _split_uri(uri, definition.partitioning)
             files[folder].append(name)
-        return Snapshot(self, definition, entry["location"], dict(files))
-
-
-def _partitioning(entry: dict) -> Partitioning:
-    return Partitioning.of_table(
-        entry.get("partition_columns", []), entry.get("table_properties", {})
-    )
+        return Snapshot(self, definition, dict(files))
 
 
 def _split_uri(uri: str, partitioning: Partitioning) -> tuple[str, str]:
@@ -122,19 +145,18 @@ class Snapshot:
 
     table: Table
     definition: Definition
-    location: str
     files: Mapping[str, list[str]]
 
     @cached_property
     def _rows_with_file(self) -> DataFrame:
         spark, schema = self.table.spark, self.definition.schema.toNullable()
         paths = [
-            "/".join(filter(None, (self.location, folder, name)))
+            "/".join(filter(None, (self.table.location, folder, name)))
             for folder, names in self.files.items()
             for name in names
         ]
         if paths:
-            reader = spark.read.schema(schema).option("basePath", self.location)
+            reader = spark.read.schema(schema).option("basePath", self.table.location)
             rows, file = reader.load(paths, self.definition.file_format), "_metadata.file_path"
         else:
             rows, file = spark.range(0).select().limit(0).to(schema), "''"
@@ -153,7 +175,7 @@ class Snapshot:
         files = {folder: self.files[folder] for folder in folders}
         if len(files) == len(self.files):
             return self
-        return Snapshot(self.table, self.definition, self.location, files)
+        return Snapshot(self.table, self.definition, files)
 
     def added_since(self, earlier: Snapshot) -> DataFrame:
         """The rows in the files that an earlier snapshot of the table did not have."""
@@ -161,7 +183,7 @@ class Snapshot:
             folder: sorted(set(names) - set(earlier.files.get(folder, ())))
             for folder, names in self.files.items()
         }
-        return Snapshot(self.table, self.definition, self.location, files).rows
+        return Snapshot(self.table, self.definition, files).rows
 
     def holding(self, pick: Callable[[DataFrame], DataFrame]) -> Snapshot:
         """Only the partitions that hold a row which ``pick``, a filter or semi-join, keeps."""

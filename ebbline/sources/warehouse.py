@@ -6,7 +6,9 @@ import hashlib
 import threading
 import time
 from collections.abc import Callable, Mapping
+from functools import lru_cache, partial
 from typing import Concatenate, ParamSpec, TypeVar
+from urllib.parse import unquote
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
@@ -29,6 +31,7 @@ T = TypeVar("T")
 Namespace = tuple[str | None, str | None]
 
 _POLL_SECONDS = 0.05
+_REMEMBERED_TABLES = 256
 
 
 class Warehouse:
@@ -59,7 +62,10 @@ class Warehouse:
             name: _database_location(spark, name) for name in (database, *self._namespaces.values())
         }
         self._files = Files(spark)
-        self._journal = Journal(spark, self._files, f"{self.location}/_journal", before_write)
+        self._open_table = lru_cache(_REMEMBERED_TABLES)(partial(Table, spark))
+        self._journal = Journal(
+            spark, self._files, f"{self.location}/_journal", self._open_table, before_write
+        )
         self._publishing = threading.RLock()
 
     @classmethod
@@ -84,7 +90,7 @@ class Warehouse:
     def table(self, name: str, namespace: Namespace = (None, None)) -> Table:
         """The table that a policy means by this name, catalog and schema, in any case."""
         key = tuple((part or "").lower() for part in namespace)
-        return Table(self.spark, self._namespaces.get(key, self.database), name)
+        return self._open_table(self._namespaces.get(key, self.database), name)
 
     def tiered(
         self,
@@ -212,4 +218,5 @@ def _key(change_name: str) -> str:
 
 
 def _database_location(spark: SparkSession, database: str) -> str:
-    return dict(spark.sql(f"DESCRIBE DATABASE {quoted(database)}").collect())["Location"]
+    """The catalog gives a database's folder as a URI, but a table's as a plain path."""
+    return unquote(dict(spark.sql(f"DESCRIBE DATABASE {quoted(database)}").collect())["Location"])

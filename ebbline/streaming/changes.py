@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from ebbline.operators import history
 from ebbline.operators.history import DELETE, ChangeFeed
 from ebbline.operators.skew import lookup
-from ebbline.plans.history_store import HISTORY_LAYOUT
 from ebbline.sources.changes import Change
 from ebbline.sources.partitioning import Partitioning
 from ebbline.sources.tables import Table
@@ -34,7 +33,7 @@ class HistoryKeeper:
     def __call__(self, change: Change, batch: DataFrame) -> None:
         if not self.versions.exists():
             versions = history.from_changes(batch, self.feed)
-            change.append(self.versions, versions, HISTORY_LAYOUT)
+            change.append(self.versions, versions, Partitioning.calendar("valid_to"))
             change.append(self.deletes, self._deletes(batch), Partitioning.calendar(self.feed.time))
         elif not batch.isEmpty():
             self._merge(change, change.pin(batch.distinct()))
@@ -66,10 +65,11 @@ class HistoryKeeper:
             return
 
         timeline = known.unionByName(new, allowMissingColumns=True)
-        rebuilt = history.from_changes(timeline, feed, has_copies=False)
-        altered = change.pin(rebuilt.filter("valid_to IS DISTINCT FROM _stored_to").drop("_stored_to"))
+        rebuilt = history.from_changes(timeline, feed)
+        altered = change.pin(rebuilt.filter("NOT valid_to <=> _stored_to").drop("_stored_to"))
         outdated = recent.holding(lambda rows: rows.join(altered, feed.sequence, "semi"))
-        change.replace(outdated, outdated.rows.join(altered, feed.sequence, "anti").unionByName(altered))
+        unaltered = outdated.rows.join(altered, feed.sequence, "anti")
+        change.replace(outdated, unaltered.unionByName(altered))
         change.append(self.deletes, self._deletes(new))
 
 
