@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ebbline.model import RUN_ORDER
 from ebbline.operators.estate import with_table_keys
-from ebbline.operators.skew import SlicedWindow, lookup, sum_before, sum_of_all
+from ebbline.operators.skew import SlicedWindow, lookup, salted_join, sum_before, sum_of_all
 from ebbline.sources.scratch import pin
 
 
@@ -23,9 +23,9 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     paths = pin(edges.filter("start != end").withColumn("hops", F.lit(1)))
     newest, reach = paths, 1
     while not (frontier := newest.filter(F.col("hops") == reach)).isEmpty():
+        heads, tails = frontier.selectExpr("start", "end AS via"), paths.withColumnRenamed("start", "via")
         longer = (
-            frontier.selectExpr("start", "end AS via")
-            .join(paths.withColumnRenamed("start", "via"), "via")
+            salted_join(heads, tails, ["via"])
             .filter("start != end")
             .selectExpr("start", "end", f"hops + {reach} AS hops")
         )
@@ -48,9 +48,8 @@ def archive_lineage(policies: DataFrame) -> DataFrame:
     onward = shortest_paths(lookup(edges, archives, ["start"], "semi").distinct())
 
     own = steps.selectExpr("policy_id", "source_key", "archive_key AS end", "1 AS hops")
-    further = steps.join(onward.withColumnRenamed("start", "archive_key"), "archive_key").selectExpr(
-        "policy_id", "source_key", "end", "hops + 1"
-    )
+    chains = salted_join(steps, onward.withColumnRenamed("start", "archive_key"), ["archive_key"])
+    further = chains.selectExpr("policy_id", "source_key", "end", "hops + 1")
     sources = edges.selectExpr("start AS end", "true AS is_left").distinct()
     return lookup(own.union(further), sources, ["end"]).selectExpr(
         "policy_id",
@@ -71,8 +70,7 @@ def _is_forest_of_stars(links: DataFrame) -> bool:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Rewire distinct ``links`` from a ``high`` to a ``low`` id so that ``low`` is the least id of
-    their component.
+    """Rewire distinct links from a ``high`` to a ``low`` id to point at their component's least id.
 
     This alternates the small-star and large-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014). Neighbours are reduced to their minimum and never gathered in a

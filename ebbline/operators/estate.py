@@ -11,7 +11,8 @@ from ebbline import model
 from ebbline.functions.names import dotted, table_key
 from ebbline.model import STAMP
 from ebbline.operators.rule_documents import hook_in_force, rule_error, with_rules
-from ebbline.operators.skew import lookup
+from ebbline.operators.skew import lookup, salted_join
+from ebbline.sources.scratch import pin
 
 CATALOG_NAME = ("table_catalog", "table_schema", "table_name")
 
@@ -63,8 +64,8 @@ def provision_plan(policies: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     columns = catalog.select(
         table_key(CATALOG_NAME).alias("source_key"), "ordinal_position", "column_name", "data_type"
-    ).distinct()
-    copied = due.join(columns, "source_key").select(
+    )
+    copied = salted_join(due, columns.distinct(), ["source_key"], like=(archiving, columns)).select(
         "policy_id", "ordinal_position", "column_name", "data_type"
     )
     stamps = due.selectExpr(
@@ -73,13 +74,16 @@ def provision_plan(policies: DataFrame, catalog: DataFrame) -> DataFrame:
     return copied.union(stamps)
 
 
-def _column_drift(policies: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Compare the columns of each policy's source and archive; an absent table has none."""
+def _column_drift(resolved: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Compare the columns of source and archive where ``_with_objects`` has found both."""
+    policies = resolved.filter(
+        "archive_enabled AND source_object IS NOT NULL AND archive_object IS NOT NULL"
+    )
     columns = catalog.select(
         table_key(CATALOG_NAME).alias("key"),
         F.lower("column_name").alias("column_name"),
         F.lower("data_type").alias("data_type"),
-    ).distinct()
+    )
     roles = policies.selectExpr(
         "policy_id", "stack(2, 'source', source_key, 'archive', archive_key) AS (role, key)"
     )
@@ -93,7 +97,7 @@ def _column_drift(policies: DataFrame, catalog: DataFrame) -> DataFrame:
         .when(F.expr("source_type != archive_type"), "TYPE_DIFFERS")
     )
     return (
-        roles.join(columns, "key")
+        salted_join(roles, columns.distinct(), ["key"], like=(roles, columns))
         .unionByName(stamps, allowMissingColumns=True)
         .groupBy("policy_id", "column_name")
         .agg(
@@ -108,17 +112,18 @@ def _column_drift(policies: DataFrame, catalog: DataFrame) -> DataFrame:
 def schema_drift(policies: DataFrame, catalog: DataFrame) -> DataFrame:
     """The columns in which an archiving policy's source and existing archive differ, and how."""
     archiving = with_table_keys(policies).filter("archive_enabled AND archive_key IS NOT NULL")
-    paired = _with_objects(archiving, catalog).filter(
-        "source_object IS NOT NULL AND archive_object IS NOT NULL"
-    )
-    return _column_drift(paired, catalog)
+    names = archiving.select("policy_id", "archive_enabled", "source_key", "archive_key")
+    return _column_drift(pin(_with_objects(names, catalog)), catalog)
 
 
 def preflight(policies: DataFrame, catalog: DataFrame) -> DataFrame:
     """For each active policy, ``READY``, ``HOOK`` or the first reason for which it would fail."""
-    active = with_table_keys(policies).filter("active")
+    active = with_table_keys(policies.filter("active")).select(
+        "policy_id", "archive_enabled", "purge_enabled", "rules_json", "source_key", "archive_key"
+    )
+    resolved = pin(_with_objects(active, catalog))
     outgrown = (
-        _column_drift(active.filter("archive_enabled AND archive_key IS NOT NULL"), catalog)
+        _column_drift(resolved, catalog)
         .filter("drift IN ('MISSING_IN_ARCHIVE', 'STAMP_MISSING')")
         .select("policy_id", F.lit(True).alias("outgrown"))
         .distinct()
@@ -133,7 +138,7 @@ def preflight(policies: DataFrame, catalog: DataFrame) -> DataFrame:
         .when(purging & rule_error("purge").isNotNull(), "PURGE_RULE_INVALID")
         .otherwise("READY")
     )
-    known = _with_objects(active, catalog).join(outgrown, "policy_id", "left")
+    known = resolved.join(outgrown, "policy_id", "left")
     return with_rules(known).select("policy_id", verdict.alias("verdict"))
 
 

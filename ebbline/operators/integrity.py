@@ -1,6 +1,6 @@
 """Defaults and constraints for file tables, which enforce next to none themselves.
 
-The checks work on any table. All but ``unique_key_clashes`` are a single scan without a shuffle.
+The checks work on any table. All but those of keys are a single scan without a shuffle.
 """
 
 from collections.abc import Mapping, Sequence
@@ -91,6 +91,11 @@ def bad_json_rows(rows: DataFrame, column: str) -> DataFrame:
     return rows.filter(is_bad_json(column))
 
 
+def duplicate_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The values of a single or composite key that several rows have, with their ``copies``."""
+    return rows.groupBy(*map(quoted, key)).agg(F.count("*").alias("copies")).filter("copies > 1")
+
+
 def unique_key_clashes(
     incoming: DataFrame, stored: DataFrame, keep: Sequence[str], keys: Mapping[str, Column]
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ebbline.functions import clock
 from ebbline.model import COMPLETED, FAILED, RUNNING
-from ebbline.operators.skew import SlicedWindow, min_after, sum_before, sum_of_all
+from ebbline.operators.skew import SlicedWindow, lookup, min_after, sum_before, sum_of_all
 from ebbline.sources.scratch import pin
 
 ATTEMPT_KEY = ("run_id", "policy_id")
@@ -37,7 +37,7 @@ def run_durations(history: DataFrame, slow_factor: int = 5) -> DataFrame:
     completions = history.filter(F.col("status") == COMPLETED).selectExpr(
         "policy_id", "valid_from AS valid_to"
     )
-    runs = running.distinct().join(completions.distinct(), ["policy_id", "valid_to"], "semi")
+    runs = lookup(running.distinct(), completions.distinct(), completions.columns, "semi", like=running)
     # The two middle runs, which are the same one if their number is odd.
     middles = F.expr("micros * (int(shorter = (runs - 1) DIV 2) + int(shorter = runs DIV 2))")
     ranked = SlicedWindow.measure(running, ["policy_id"], ["micros", "valid_to"]).scan(

@@ -8,12 +8,13 @@ without heavy keys the plans are the plain ones.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import groupby
 from operator import and_, itemgetter
-from typing import Literal
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -34,6 +35,13 @@ _MICROSECOND_JSON = {
 }
 
 
+class Cut(NamedTuple):
+    """A place at which a heavy key is divided: the key's hash, and the place as JSON."""
+
+    key_hash: int
+    position: str
+
+
 def min_slice_rows(spark: SparkSession) -> int:
     """The session's smallest slice."""
     return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
@@ -43,18 +51,21 @@ def _key_hash(keys: Sequence[str | Column]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 
 
-def _is_among(key_hash: Column, hashes: set[int]) -> Column:
-    return key_hash.isin(sorted(hashes))
+def _key_hash_as_in(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Equal numbers of different types hash differently, so both sides of a join use one's types."""
+    return _key_hash([F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+
+
+def _heavy_hashes(cuts: Sequence[Cut]) -> list[int]:
+    return sorted({cut.key_hash for cut in cuts})
 
 
 def _position(keys: Sequence[str], order: Sequence[str]) -> Column:
     return F.struct(_key_hash(keys).alias("_key_hash"), *order)
 
 
-def _sample_cuts(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> list[tuple[int, str]]:
-    """Where to cut the keys that outgrow one slice, as sorted pairs of key hash and JSON position.
+def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Cut]:
+    """Where to cut the keys that outgrow one slice, in order of position.
 
     At most 200 narrow rows per shuffle partition are collected, however large the table is.
     """
@@ -77,9 +88,7 @@ def _sample_cuts(
         .collect()
     )
     step = wanted // slices
-    return [
-        tuple(cut) for _, seen in groupby(sample, itemgetter(0)) for cut in list(seen)[step::step]
-    ]
+    return [Cut(*row) for _, seen in groupby(sample, itemgetter(0)) for row in list(seen)[step::step]]
 
 
 def _join(
@@ -112,12 +121,10 @@ def lookup(
     The keys are sampled at once. Pass ``like``, a cheaper frame with the same spread of keys, if
     ``rows`` is costly to compute.
     """
-    heavy = {key_hash for key_hash, _ in _sample_cuts(rows if like is None else like, keys, [])}
+    heavy = _heavy_hashes(_sample_cuts(rows if like is None else like, keys, []))
     if not heavy:
         return _join(rows, table, keys, how, nulls_match)
-    is_heavy = _is_among(
-        _key_hash([F.col(key).try_cast(rows.schema[key].dataType) for key in keys]), heavy
-    )
+    is_heavy = _key_hash_as_in(rows, keys).isin(heavy)
     shuffled = _join(rows.filter(~is_heavy), table, keys, how, nulls_match)
     in_place = _join(
         rows.filter(is_heavy), F.broadcast(table.filter(is_heavy)), keys, how, nulls_match
@@ -125,6 +132,38 @@ def lookup(
     return shuffled.unionByName(in_place)
 
 
+def _salted(
+    split: DataFrame, repeated: DataFrame, keys: Sequence[str], like: DataFrame, salt: str
+) -> tuple[DataFrame, DataFrame]:
+    """Deal the heavy keys of one side out over ``salt``, and repeat the other's rows to match."""
+    cuts = Counter(cut.key_hash for cut in _sample_cuts(like, keys, []))
+    if not cuts:
+        return split, repeated
+    cuts_by_key = F.expr(f"map({', '.join(f'{key}L, {count}' for key, count in cuts.items())})")
+    last_salt = F.coalesce(F.try_element_at(cuts_by_key, _key_hash_as_in(like, keys)), F.lit(0))
+    own_salt = F.pmod(F.hash(*map(quoted, split.columns)), last_salt + 1)
+    every_salt = F.explode(F.sequence(F.lit(0), last_salt))
+    return split.withColumn(salt, own_salt), repeated.withColumn(salt, every_salt)
+
+
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    like: tuple[DataFrame, DataFrame] | None = None,
+) -> DataFrame:
+    """An inner join of distinct rows in which either side may have many rows per key.
+
+    Nothing can be broadcast then, so a heavy key's matches are shared out among tasks instead.
+    ``like`` is as for ``lookup``, with a frame for each side.
+    """
+    like_left, like_right = like or (left, right)
+    left, right = _salted(left, right, keys, like_left, "_left_salt")
+    right, left = _salted(right, left, keys, like_right, "_right_salt")
+    salts = [name for name in ("_left_salt", "_right_salt") if name in left.columns]
+    return left.join(right, [*keys, *salts]).drop(*salts)
+
+
 @dataclass(frozen=True)
 class Scan:
     """An aggregate over the rows on one side of a row that can be computed slice by slice.
@@ -182,7 +221,7 @@ class SlicedWindow:
 
     keys: Sequence[str]
     order: Sequence[str]
-    cuts: Sequence[tuple[int, str]]
+    cuts: Sequence[Cut]
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> SlicedWindow:
@@ -216,7 +255,7 @@ class SlicedWindow:
         return [*self.keys, _SLICE] if self.cuts else list(self.keys)
 
     def _is_heavy(self) -> Column:
-        return _is_among(_key_hash(self.keys), {key_hash for key_hash, _ in self.cuts})
+        return _key_hash(self.keys).isin(_heavy_hashes(self.cuts))
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Shuffle the rows to their slices, unless heavy ties must be merged on the way there."""

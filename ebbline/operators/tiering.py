@@ -16,7 +16,7 @@ from ebbline.functions.clock import instant, no_instant
 from ebbline.functions.names import quoted
 from ebbline.model import STAMP
 from ebbline.operators.rules import Policy, Rule
-from ebbline.operators.schemas import fit, is_comparable
+from ebbline.schemas import fit, is_comparable
 
 
 class Tiers(NamedTuple):

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.clock import OPEN_END
-from ebbline.operators import history
+from ebbline.operators import history, history_audit
 from ebbline.operators.history import ChangeFeed
 from ebbline.operators.skew import lookup
 from ebbline.sources.changes import Change
@@ -76,6 +76,16 @@ class HistoryStore:
         """Close each deleted row's open versions."""
         self._close(change, rows.select(*self.keys, at.alias("ended_at")))
 
+    def resync(self, change: Change, rows: DataFrame, at: Column) -> None:
+        """Make the open versions agree with ``rows``, the whole table as it now is.
+
+        This versions, as of ``at``, whatever was done to the table behind the history's back.
+        """
+        findings = history_audit.reconcile(rows, self.open_partition().rows, self.keys)
+        stale = change.pin(findings.select(*self.keys))
+        reopened = history.open_versions(rows.join(stale, list(self.keys), "semi"), at)
+        self._close(change, stale.withColumn("ended_at", at), reopened)
+
     def insert_new_keys(self, change: Change, changes: DataFrame, feed: ChangeFeed) -> None:
         """Take from a feed only the first insert of each key that has no history."""
         change.append(self.table, history.first_inserts(self.table.read(), changes, feed))

@@ -1,6 +1,6 @@
 """The stored policy table. Every change made through it is named, checked and versioned."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from ebbline.functions.clock import instant
 from ebbline.model import POLICY_COLUMNS, POLICY_SCHEMA, Site
-from ebbline.operators import history, policies
+from ebbline.operators import history, policies, time_travel
 from ebbline.operators.history import POLICY_FEED
 from ebbline.operators.numbering import next_key, number_rows
 from ebbline.operators.skew import lookup
 from ebbline.plans.history_store import HISTORY_LAYOUT, FeedLog, HistoryStore
 from ebbline.sources.changes import Change
 from ebbline.sources.datasets import local_rows
+from ebbline.sources.tables import Snapshot, Table
 from ebbline.sources.warehouse import Warehouse
 
 
@@ -40,10 +41,8 @@ class PolicyStore:
 
         Policies that come without a history each get a version that opens at their last change.
         """
-        if rows is None and self.policies.exists():
-            rows = self.policies.read()
         if rows is None:
-            rows = local_rows(self.warehouse.spark, [], POLICY_SCHEMA)
+            rows = self._read(self.policies)
         if versions is None:
             versions = history.open_versions(rows, F.col("changed_at"))
         history_name = self.history.table.name
@@ -51,18 +50,22 @@ class PolicyStore:
             {self.policies.name: rows, history_name: versions}, {history_name: HISTORY_LAYOUT}
         )
 
+    def _read(self, table: Table) -> DataFrame:
+        """The policy table or its history, which holds no policies until it exists."""
+        return table.read() if table.exists() else local_rows(table.spark, [], POLICY_SCHEMA)
+
     def register(self, change: Change, requests: DataFrame, as_of: datetime) -> None:
         """Add the requests that meet the table's constraints as policies, and log every verdict.
 
         Keys are given in order of ``request_id``, above any that the history has ever seen. A
-        request that has had its verdict is not judged again.
+        request that has had its verdict is not judged again. Missing tables are created.
         """
-        stored = self.policies.read()
+        stored = self._read(self.policies)
         checked = change.pin(policies.with_faults(self._undecided(requests, as_of)))
         judged = change.pin(policies.judge_requests(checked, stored))
         is_accepted = F.col("verdict") == policies.ACCEPTED
 
-        first_key = next_key("policy_id", stored, self.history.table.read())
+        first_key = next_key("policy_id", stored, self._read(self.history.table))
         keyed = change.pin(
             number_rows(judged.filter(is_accepted), ["request_id"], "policy_id", first_key)
         )
@@ -85,17 +88,42 @@ class PolicyStore:
         return refused.unionByName(accepted, allowMissingColumns=True)
 
     def update(
-        self, change: Change, where: Column, values: Mapping[str, Column], as_of: datetime
+        self, change: Change, where: Column, values: dict[str, Column], as_of: datetime
     ) -> int:
         """Set ``values`` in the policies that meet ``where``, version them, and count them."""
         chosen = self.policies.snapshot().select(where)
         if chosen.taken_rows:
-            assigned = chosen.taken.withColumns({"changed_at": instant(as_of), **values})
-            updated = policies.derive_targets(assigned, self.site)
-            change.replace(chosen.snapshot, chosen.kept.unionByName(updated))
-            self.history.update(change, updated, instant(as_of))
+            self._store_edits(change, chosen.snapshot, chosen.kept, chosen.taken.withColumns(values), as_of)
         return chosen.taken_rows
 
+    def roll_back(
+        self, change: Change, columns: Sequence[str], moment: datetime, as_of: datetime
+    ) -> None:
+        """Set ``columns`` back to what they were at ``moment``, as a new version made at ``as_of``.
+
+        A policy is left alone if it did not exist then or its history is ambiguous about it.
+        """
+        settings = F.struct(*columns)
+        earlier = (
+            time_travel.as_of(self.history.table.read(), ["policy_id"], moment)
+            .groupBy("policy_id")
+            .agg(F.min(settings).alias("_then"), F.max(settings).alias("_rival"))
+            .filter("_then = _rival")
+            .drop("_rival")
+        )
+        stored = self.policies.snapshot()
+        edited = stored.rows.join(earlier, "policy_id").filter(settings != F.col("_then"))
+        restored = edited.withColumns({name: F.col("_then")[name] for name in columns})
+        restored = change.pin(restored.drop("_then"))
+        self._store_edits(change, stored, stored.rows.join(restored, "policy_id", "anti"), restored, as_of)
+
+    def _store_edits(
+        self, change: Change, stored: Snapshot, kept: DataFrame, edited: DataFrame, as_of: datetime
+    ) -> None:
+        named = policies.derive_targets(edited.withColumn("changed_at", instant(as_of)), self.site)
+        change.replace(stored, kept.unionByName(named))
+        self.history.update(change, named, instant(as_of))
+
     def reactivate(self, change: Change, where: Column, as_of: datetime) -> int:
         """Switch policies on again, as is needed after a failure, and count them."""
         return self.update(change, where, {"active": F.lit(True)}, as_of)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ebbline.operators import copies, tiering
-from ebbline.operators.schemas import missing_columns
 from ebbline.operators.tiering import Tiers
+from ebbline.schemas import missing_columns
 from ebbline.sources.changes import Change
 from ebbline.sources.tables import Table, TieredTable
 

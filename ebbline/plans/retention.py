@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from ebbline.errors import RetentionError
 from ebbline.operators import tiering
 from ebbline.operators.rules import Policy, Rule
-from ebbline.operators.schemas import fit
 from ebbline.operators.tiering import Tiers
 from ebbline.parallel import side_by_side
+from ebbline.schemas import fit
 from ebbline.sources.changes import Change, Write
 from ebbline.sources.tables import Selection, Table, TieredTable
 
@@ -46,6 +46,9 @@ def create_view(change: Change, tables: TieredTable) -> bool:
     if tables.view.exists():
         return False
     query = tiering.unify_sql(tables.live.read().schema, tables.live.sql, tables.archive.sql)
+    if tables.archive.exists():
+        # Types that cannot be united must show now, and not after the change has been decided.
+        tables.live.spark.sql(query)
     change.create_view(tables.view, query)
     return True
 

@@ -107,7 +107,8 @@ class RetentionRun:
 
     def run(self, as_of: datetime, should_stop: Callable[[], bool] = lambda: False) -> bool:
         """Start the run on the clock ``as_of``, or go on with it if it has been started before."""
-        self._warehouse.apply(f"run {self.name}: start", self._start, as_of)
+        if self._warehouse.apply(f"run {self.name}: start", self._start, as_of):
+            return self._proceed(0, 0, should_stop)
         return self.resume(should_stop)
 
     def resume(self, should_stop: Callable[[], bool] = lambda: False) -> bool:
@@ -118,16 +119,7 @@ class RetentionRun:
         self._warehouse.recover()
         if not self._warehouse.is_applied(f"run {self.name}: start"):
             raise LookupError(f"no run named {self.name} has been started")
-        started, finished = self._progress()
-        for wave in self._waves(after=finished):
-            if should_stop():
-                return False
-            span = f"run {self.name}: {wave[0].run_position} to {wave[-1].run_position}"
-            if fresh := [item for item in wave if item.run_position > started]:
-                running = [_Outcome(RUNNING)] * len(fresh)
-                self._warehouse.apply(f"{span} begin", self._report, fresh, running)
-            self._warehouse.apply(f"{span} end", self._apply_wave, wave)
-        return True
+        return self._proceed(*self._progress(), should_stop)
 
     def worklist(self) -> DataFrame:
         """The policies that were active at the start, numbered, with the run's clock in ``as_of``."""
@@ -137,12 +129,24 @@ class RetentionRun:
         """The run's reports so far: one when a policy starts and one when it ends."""
         return self._reports.read().filter(F.col("run_name") == self.name)
 
-    def _start(self, change: Change, as_of: datetime) -> None:
+    def _start(self, change: Change, as_of: datetime) -> bool:
         named = policies.derive_targets(self.store.policies.read(), self.store.site)
         run = {"as_of": instant(as_of), "run_name": F.lit(self.name)}
         change.append(self._worklists, policies.worklist(named).withColumns(run), _BY_RUN)
         if not self._reports.exists():
             change.create_table(self._reports, Definition(StructType.fromDDL(REPORT_SCHEMA), _BY_RUN))
+        return True
+
+    def _proceed(self, started: int, finished: int, should_stop: Callable[[], bool]) -> bool:
+        for wave in self._waves(after=finished):
+            if should_stop():
+                return False
+            span = f"run {self.name}: {wave[0].run_position} to {wave[-1].run_position}"
+            if fresh := [item for item in wave if item.run_position > started]:
+                running = [_Outcome(RUNNING)] * len(fresh)
+                self._warehouse.apply(f"{span} begin", self._report, fresh, running)
+            self._warehouse.apply(f"{span} end", self._apply_wave, wave)
+        return True
 
     def _progress(self) -> tuple[int, int]:
         """The positions up to which policies have been started, and finished."""

@@ -8,7 +8,7 @@ from ebbline.model import ARCHIVE_NAME
 from ebbline.operators import policies, rule_documents
 from ebbline.operators.history import POLICY_FEED
 from ebbline.plans.policy_store import PolicyStore
-from ebbline.queries.common import CLOCK, fleet_policies, fleet_store
+from ebbline.queries.common import CLOCK, MID_YEAR, fleet_policies, fleet_store
 from ebbline.sources.datasets import read_dataset
 from ebbline.sources.scratch import pin
 from ebbline.sources.warehouse import Warehouse
@@ -65,6 +65,14 @@ def apply_policy_changes(spark: SparkSession, folder: str) -> DataFrame:
     return store.policies.read()
 
 
+def policy_rollback(spark: SparkSession, folder: str) -> DataFrame:
+    """Undo all edits to policies' flags and rules since 1 July 2024; return the policy table."""
+    store = fleet_store(spark, folder)
+    columns = ["archive_enabled", "purge_enabled", "rules_json"]
+    store.warehouse.apply("roll back", store.roll_back, columns, MID_YEAR, CLOCK)
+    return store.policies.read()
+
+
 def record_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Take the run reports into the policy table, switching off failures; return the statuses."""
     store = PolicyStore(Warehouse.scratch(spark))

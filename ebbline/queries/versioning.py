@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbline.functions.clock import instant
 from ebbline.model import FAILED
 from ebbline.operators import history
 from ebbline.operators.history import POLICY_FEED
@@ -53,6 +54,13 @@ def history_delete(spark: SparkSession, folder: str) -> DataFrame:
     return version_listing(store.history.table.read())
 
 
+def history_resync(spark: SparkSession, folder: str) -> DataFrame:
+    """Version the edits that bypassed the history, so that its open versions are the policy table."""
+    store = fleet_store(spark, folder)
+    store.warehouse.apply("resync", store.history.resync, store.policies.read(), instant(CLOCK))
+    return version_listing(store.history.table.read())
+
+
 def history_from_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Build a history from the change log alone, in one pass."""
     return version_listing(history.from_changes(_changes(spark, folder), POLICY_FEED), "change_seq")

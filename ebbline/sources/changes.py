@@ -10,15 +10,15 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbline.errors import RetentionError
-from ebbline.operators.schemas import fit
 from ebbline.parallel import side_by_side
+from ebbline.schemas import fit
 from ebbline.sources import scratch
+from ebbline.sources.files import Files, StagingFolder
 from ebbline.sources.journal import StagedWrite
 from ebbline.sources.partitioning import Partitioning
 from ebbline.sources.tables import Definition, Selection, Snapshot, Table
@@ -71,8 +71,9 @@ class Change:
     published, so a later step of a change does not see an earlier one.
     """
 
-    def __init__(self, spark: SparkSession, staging: Mapping[str, str]):
+    def __init__(self, spark: SparkSession, files: Files, staging: Mapping[str, StagingFolder]):
         self._spark = spark
+        self._files = files
         self._staging = staging
         self._definitions: dict[str, Definition] = {}
         self._replaced: set[tuple[str, str]] = set()
@@ -83,6 +84,9 @@ class Change:
     def create_table(self, table: Table, definition: Definition) -> Snapshot:
         """Create a managed table, and return the empty snapshot that stands for it until then."""
         _require_legal_name(table)
+        folder = f"{self._staging[table.database].beside}/{table.name.lower()}"
+        if self._files.names(folder):
+            raise RetentionError("FOLDER_TAKEN", f"{folder} holds files, but {table} is no table")
         self._definitions[table.sql] = definition
         self.statements.append(definition.create_statement(table))
         return Snapshot(table, definition, files={})
@@ -136,11 +140,11 @@ class Change:
     def stage(self) -> None:
         """Run the writes added so far, side by side."""
         writes, self._waiting = self._waiting, []
-        self.staged += side_by_side(self._spark, [partial(Write.stage, write) for write in writes])
+        self.staged += side_by_side(self._spark, [write.stage for write in writes])
 
     def branch(self) -> Change:
         """An empty change for work that may fail alone; it counts only once it is ``adopt``-ed."""
-        return Change(self._spark, self._staging)
+        return Change(self._spark, self._files, self._staging)
 
     def adopt(self, branch: Change) -> None:
         """Make a branch part of this change."""
@@ -153,7 +157,7 @@ class Change:
         self.staged += branch.staged
 
     def _new_folder(self, database: str) -> str:
-        return f"{self._staging[database]}/{uuid4().hex}"
+        return f"{self._staging[database].path}/{uuid4().hex}"
 
     def _queue(
         self,

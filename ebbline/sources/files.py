@@ -1,7 +1,14 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import SparkSession
 
+from ebbline.parallel import side_by_side
+
+_RENAMES_PER_BATCH = 100
+
 
 class Files:
     """Hadoop's file system API, so that any location Spark can write to works here too.
@@ -10,6 +17,7 @@ class Files:
     """
 
     def __init__(self, spark: SparkSession):
+        self._spark = spark
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
 
@@ -47,6 +55,21 @@ class Files:
         if system.exists(target) or not system.rename(self._path_class(source), target):
             raise OSError(f"could not move {source} to {destination}")
 
+    def move_into(self, source: str, names: Sequence[str], destination: str) -> None:
+        """Move uniquely named files from one folder to another, many at a time."""
+        system, target = self._resolve(destination)
+
+        def move_each(batch: Sequence[str]) -> None:
+            for name in batch:
+                if not system.rename(self._path_class(f"{source}/{name}"), target):
+                    raise OSError(f"could not move {source}/{name} to {destination}")
+
+        if names and not system.exists(target):
+            system.mkdirs(target)
+        starts = range(0, len(names), _RENAMES_PER_BATCH)
+        batches = [names[start : start + _RENAMES_PER_BATCH] for start in starts]
+        side_by_side(self._spark, [partial(move_each, batch) for batch in batches])
+
     def write_text(self, path: str, text: str) -> None:
         """Create a file that appears whole or not at all."""
         folder, _, name = path.rpartition("/")
@@ -79,6 +102,7 @@ class StagingFolder:
         if not change_key.isalnum():
             raise ValueError(f"not a change key: {change_key!r}")
         self._files = files
+        self.beside = beside
         self.path = f"{beside}/_staging/{change_key}"
 
     def discard(self) -> None:

@@ -130,10 +130,9 @@ class Journal:
     def _rescue_latecomers(self, write: StagedWrite, location: str) -> None:
         """Let files appended since the snapshot join the staged ones, so that they stay."""
         for partition, names in write.replaced.items():
-            for name in set(self._files.names(f"{location}/{partition}")) - set(names):
-                self._files.move(
-                    f"{location}/{partition}/{name}", f"{write.folder}/{partition}/{name}"
-                )
+            folder = f"{location}/{partition}"
+            latecomers = sorted(set(self._files.names(folder)) - set(names))
+            self._files.move_into(folder, latecomers, f"{write.folder}/{partition}")
 
     def _empty(self, table: Table, write: StagedWrite) -> None:
         if write.partition_depth:
@@ -157,7 +156,6 @@ class Journal:
     def _move_files(self, source: str, destination: str) -> None:
         """Move whatever is still in ``source``; a new partition takes a single rename."""
         if self._files.exists(destination):
-            for name in self._files.names(source):
-                self._files.move(f"{source}/{name}", f"{destination}/{name}")
+            self._files.move_into(source, self._files.names(source), destination)
         elif self._files.exists(source):
             self._files.move(source, destination)

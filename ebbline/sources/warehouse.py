@@ -151,8 +151,7 @@ class Warehouse:
         if self._journal.is_done(key):
             self._discard_staging(key)
             return None
-        staging = {database: folder.path for database, folder in self._staging(key).items()}
-        change = Change(self.spark, staging)
+        change = Change(self.spark, self._files, self._staging(key))
         try:
             result = plan(change, *args, **kwargs)
             change.stage()

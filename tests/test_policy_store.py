@@ -62,7 +62,6 @@ def test_requests_get_the_first_verdict_that_applies_and_only_once(spark, store)
 
 def test_a_new_site_names_targets_its_own_way_and_reuses_no_key(spark, warehouse):
     store = PolicyStore(warehouse, Site(archive_catalog="VAULT", view_namespace="LAB.PUBLIC"))
-    store.install()
     warehouse.apply("first", store.register, local_rows(spark, [request(1, "a")], REQUEST_SCHEMA), NOW)
     assert warehouse.apply("delete", store.delete, F.col("policy_id") == 1, NOW + HOUR) == 1
     warehouse.apply("second", store.register, local_rows(spark, [request(2, "a")], REQUEST_SCHEMA), NOW)

@@ -75,6 +75,15 @@ def test_a_lookup_equals_a_plain_join(spark, fine_slices, lopsided, how, nulls_m
     assert bag(found) == bag(plain)
 
 
+def test_a_salted_join_equals_a_plain_one(spark, fine_slices, lopsided):
+    left = frame(spark, SCHEMA, lopsided)
+    labels = [(key, label) for key in ("hot", "key 3", None) for label in range(30)] + [("key 4", 0)]
+    right = frame(spark, "key string, label int", labels)
+    joined = skew.salted_join(left, right, ["key"])
+    assert "_left_salt" in physical_plan(joined) and "_right_salt" in physical_plan(joined)
+    assert bag(joined) == bag(left.join(right, "key"))
+
+
 def test_a_heavy_key_matches_across_integer_types(spark, fine_slices):
     rows = frame(spark, "key bigint", [(7,)] * 50)
     assert lookup(rows, frame(spark, "key int", [(7,)]), ["key"], "semi").count() == 50

@@ -33,21 +33,31 @@ def stop_before_live_table(write):
         raise Stop
 
 
+def stop_after_renames(patch, allowed):
+    move, move_into, remaining = Files.move, Files.move_into, count(allowed, -1)
+
+    def move_or_stop(files, source, destination):
+        if next(remaining) <= 0:
+            raise Stop
+        move(files, source, destination)
+
+    def move_each_or_stop(files, source, names, destination):
+        for name in names:
+            if next(remaining) <= 0:
+                raise Stop
+            move_into(files, source, [name], destination)
+
+    patch.setattr(Files, "move", move_or_stop)
+    patch.setattr(Files, "move_into", move_each_or_stop)
+
+
 @pytest.mark.parametrize("layout", LAYOUTS.values(), ids=LAYOUTS)
 def test_a_stop_at_any_rename_loses_and_doubles_no_row(spark, monkeypatch, layout):
-    move = Files.move
     for fatal_rename in count():
         warehouse = Warehouse.scratch(spark)
         load_steps(warehouse, layout)
-        renames = count(fatal_rename, -1)
-
-        def move_or_stop(files, source, destination, renames=renames):
-            if next(renames) <= 0:
-                raise Stop
-            move(files, source, destination)
-
         with monkeypatch.context() as patch:
-            patch.setattr(Files, "move", move_or_stop)
+            stop_after_renames(patch, fatal_rename)
             try:
                 retain(warehouse)
                 break
@@ -164,6 +174,21 @@ def test_files_that_the_catalog_does_not_own_are_never_changed(spark, warehouse,
     assert ids(warehouse.table("steps")) == ALL_STEPS
 
 
+def test_a_folder_that_the_catalog_does_not_know_is_not_taken_over(spark, warehouse):
+    tables = load_steps(warehouse)
+    steps(spark).write.parquet(f"{warehouse.location}/steps_archv")
+    with pytest.raises(RetentionError, match="FOLDER_TAKEN"):
+        retain(warehouse)
+    warehouse.recover()
+    assert ids(tables.live) == ALL_STEPS
+
+
+def test_hundreds_of_files_are_all_put_in_place(spark, warehouse):
+    warehouse.load({"many": spark.range(0, 420, 1, 210)})
+    warehouse.apply("purge", retention.purge, warehouse.table("many"), Rule(filter="id < 7"), NOW)
+    assert ids(warehouse.table("many")) == list(range(7, 420))
+
+
 def test_pinned_rows_lie_in_the_shared_folder_and_ignore_later_changes(spark, warehouse):
     pinned = scratch.pin(load_steps(warehouse).live.read())
     retain(warehouse)
