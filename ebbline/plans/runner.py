@@ -50,7 +50,6 @@ PAGE_ROWS = 1000
 
 _BY_RUN = Partitioning.by("run_name")
 _SUBQUERY = re.compile(r"\b(select|table|from)\b", re.IGNORECASE)
-_MAX_ERROR_LENGTH = 4000
 
 
 def tables_of(warehouse: Warehouse, policy: Row) -> TieredTable:
@@ -201,7 +200,7 @@ class RetentionRun:
             return _Outcome(COMPLETED, effect)
         except RetentionError as error:
             log.warning("policy %s failed: %s", item.policy_id, error)
-            return _Outcome(FAILED, reason=str(error)[:_MAX_ERROR_LENGTH])
+            return _Outcome(FAILED, reason=str(error))
         except Exception as error:
             if is_cancellation(error):
                 raise
@@ -262,4 +261,4 @@ def _summary(error: Exception) -> str:
     """An error's own words, without the plan or stack trace that Spark adds."""
     cause = getattr(error, "java_exception", None)
     text = (cause.getMessage() if cause is not None else str(error)) or type(error).__name__
-    return text.strip().partition("\n")[0][:_MAX_ERROR_LENGTH]
+    return text.strip().partition("\n")[0]

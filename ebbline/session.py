@@ -10,6 +10,15 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Noting the Python call site of every column expression makes plans much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every wave of a run repeats the same few plans, more of them than Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# For tables of a few megabytes, where claiming memory and describing plans outweigh the work.
+SMALL_DATA_SETTINGS = {
+    "spark.buffer.pageSize": "4m",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

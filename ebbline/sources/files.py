@@ -2,11 +2,14 @@
 
 from collections.abc import Sequence
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 from ebbline.parallel import side_by_side
 
+STAGING = "_staging"
+
 _RENAMES_PER_BATCH = 100
 
 
@@ -93,17 +96,16 @@ class Files:
 
 
 class StagingFolder:
-    """The folder in which one change prepares its files, beside the tables that will get them.
+    """A new folder in which one attempt at a change prepares its files, beside their tables.
 
-    This is the only thing that the library ever removes from a file system.
+    It is the only thing that the library removes from a file system, and only the attempt that made
+    up its name can do so.
     """
 
-    def __init__(self, files: Files, beside: str, change_key: str):
-        if not change_key.isalnum():
-            raise ValueError(f"not a change key: {change_key!r}")
+    def __init__(self, files: Files, beside: str):
         self._files = files
         self.beside = beside
-        self.path = f"{beside}/_staging/{change_key}"
+        self.path = f"{beside}/{STAGING}/{uuid4().hex}"
 
     def discard(self) -> None:
         """Remove the folder once its change has been published or given up."""

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbline.functions.names import quoted, sql_text
 from ebbline.model import ARCHIVE_SUFFIX, VIEW_PREFIX
 from ebbline.sources.changes import Change
-from ebbline.sources.files import Files, StagingFolder
+from ebbline.sources.files import STAGING, Files, StagingFolder
 from ebbline.sources.journal import Journal, StagedWrite
 from ebbline.sources.partitioning import Partitioning
 from ebbline.sources.scratch import scratch_path
@@ -149,9 +149,11 @@ class Warehouse:
         key = _key(name)
         self.recover()
         if self._journal.is_done(key):
-            self._discard_staging(key)
             return None
-        change = Change(self.spark, self._files, self._staging(key))
+        staging = {
+            database: StagingFolder(self._files, location) for database, location in self._locations.items()
+        }
+        change = Change(self.spark, self._files, staging)
         try:
             result = plan(change, *args, **kwargs)
             change.stage()
@@ -161,7 +163,8 @@ class Warehouse:
             return result
         finally:
             if key not in self._journal.pending():
-                self._discard_staging(key)
+                for folder in staging.values():
+                    folder.discard()
 
     def is_applied(self, name: str) -> bool:
         """Whether the change of this name has taken full effect."""
@@ -172,7 +175,15 @@ class Warehouse:
         with self._publishing:
             for key in self._journal.pending():
                 self._journal.publish(key)
-                self._discard_staging(key)
+
+    def leftovers(self) -> list[str]:
+        """The staging folders of stopped jobs, to be cleared by hand while no change is under way.
+
+        They hold no row that their change purged, but may hold copies of rows that a later one has.
+        """
+        self.recover()
+        roots = [f"{location}/{STAGING}" for location in self._locations.values()]
+        return [f"{root}/{name}" for root in roots for name in self._files.names(root)]
 
     def read_steadily(
         self, table: Table, action: Callable[[DataFrame], T], timeout_seconds: float = 3600
@@ -200,16 +211,6 @@ class Warehouse:
                     return result
         raise TimeoutError(f"{table} kept changing, or a stopped change awaits its restart")
 
-    def _staging(self, key: str) -> dict[str, StagingFolder]:
-        return {
-            database: StagingFolder(self._files, location, key)
-            for database, location in self._locations.items()
-        }
-
-    def _discard_staging(self, key: str) -> None:
-        for folder in self._staging(key).values():
-            folder.discard()
-
 
 def _key(change_name: str) -> str:
     """A change's name in a form that is safe as a file name."""

@@ -5,7 +5,7 @@ import pytest
 
 from ebbline import Warehouse
 from ebbline.operators.skew import MIN_SLICE_ROWS_SETTING
-from ebbline.session import build_session
+from ebbline.session import SMALL_DATA_SETTINGS, build_session
 from tests.harsh import write_harsh_tables
 
 
@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
         {
+            **SMALL_DATA_SETTINGS,
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",

@@ -89,6 +89,7 @@ def test_a_write_that_fails_takes_the_others_with_it(spark, warehouse):
     with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
         warehouse.apply("doomed", plan)
     assert not warehouse.table("fine").exists()
+    assert not warehouse.leftovers()
     assert ids(live) == ids_in_any_file(warehouse) == ALL_STEPS
 
 
@@ -99,6 +100,7 @@ def test_the_next_change_first_finishes_a_stopped_one(spark, warehouse):
     assert (ids(tables.live), ids(tables.archive)) == (ALL_STEPS, [3, 4, 8, 9])
     warehouse.apply("another run", retention.apply_policy, tables, POLICY, NOW)
     assert (ids(tables.live), ids(tables.archive)) == ([1, 2, 7, 10], [3, 4, 8, 9])
+    assert len(warehouse.leftovers()) == 1
 
 
 @pytest.mark.parametrize("layout", LAYOUTS.values(), ids=LAYOUTS)
