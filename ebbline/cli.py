@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.model import FAILED, RUNNING
-from ebbline.plans.dry_run import dry_run, stored_tables
+from ebbline.plans.dry_run import dry_run, preflight, stored_tables
 from ebbline.plans.hooks import Hooks
 from ebbline.plans.policy_store import PolicyStore
 from ebbline.plans.runner import RetentionRun
@@ -73,6 +73,8 @@ def _parser() -> argparse.ArgumentParser:
     resume.set_defaults(command=_run, resume=True, as_of=None)
     preview = commands.add_parser("dry-run", parents=[stored, clock], help="count the rows that are due")
     preview.set_defaults(command=_dry_run)
+    check = commands.add_parser("preflight", parents=[stored], help="predict failures from the catalog")
+    check.set_defaults(command=_preflight)
     job = commands.add_parser("job", parents=[session], help="run a ready-made job on a folder")
     job.add_argument("job", choices=sorted(all_jobs()), metavar="JOB", help="one of: %(choices)s")
     job.add_argument("folder", help="the folder with the Parquet tables")
@@ -133,6 +135,11 @@ def _dry_run(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _preflight(spark: SparkSession, options: argparse.Namespace) -> int:
+    _deliver(preflight(_open_store(spark, options)), options)
+    return 0
+
+
 def _job(spark: SparkSession, options: argparse.Namespace) -> int:
     _deliver(all_jobs()[options.job](spark, options.folder), options)
     return 0

@@ -77,6 +77,12 @@ OUTCOME_SCHEMA = (
     " reason string, system_error string, archive_created boolean, view_created boolean"
 )
 
+# A column of a table or view in the estate.
+CATALOG_SCHEMA = (
+    "table_catalog string, table_schema string, table_name string, table_type string,"
+    " column_name string, ordinal_position int, data_type string"
+)
+
 SOURCE_NAME = ("source_catalog", "source_schema", "source_table")
 ARCHIVE_NAME = ("archive_catalog", "archive_schema", "archive_table")
 RUN_ORDER = ("sort_order", "policy_id")

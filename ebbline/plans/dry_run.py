@@ -1,4 +1,4 @@
-"""Count what policies would do, without changing or creating anything."""
+"""Find out what policies would do, without changing or creating anything."""
 
 from collections.abc import Callable
 from datetime import datetime
@@ -10,12 +10,16 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ebbline.errors import RetentionError
-from ebbline.operators import tiering
+from ebbline.model import ARCHIVE_NAME, SOURCE_NAME
+from ebbline.operators import estate, tiering
+from ebbline.operators.policies import derive_targets
 from ebbline.operators.rule_documents import with_rules
 from ebbline.operators.rules import Policy
 from ebbline.parallel import MAX_THREADS, side_by_side
+from ebbline.plans.policy_store import PolicyStore
 from ebbline.plans.runner import tables_of
 from ebbline.sources.datasets import local_rows
+from ebbline.sources.inventory import catalog_columns
 from ebbline.sources.tables import Table
 from ebbline.sources.warehouse import Warehouse
 
@@ -25,6 +29,14 @@ DRY_RUN_SCHEMA = "policy_id bigint, source_rows bigint, archive_due bigint, purg
 Opener = Callable[[Row], tuple[DataFrame | None, DataFrame | None]]
 
 
+def preflight(store: PolicyStore) -> DataFrame:
+    """Which of a store's active policies would fail, judged by their rules and the catalog alone."""
+    policies = derive_targets(store.policies.read(), store.site)
+    sources, archives = policies.select(*SOURCE_NAME[:2]), policies.select(*ARCHIVE_NAME[:2])
+    namespaces = sources.union(archives).dropna().distinct().collect()
+    return estate.preflight(policies, catalog_columns(store.warehouse, namespaces))
+
+
 def stored_tables(warehouse: Warehouse) -> Opener:
     """Open the tables that a run in ``warehouse`` would work on."""
 

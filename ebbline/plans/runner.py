@@ -51,6 +51,9 @@ PAGE_ROWS = 1000
 _BY_RUN = Partitioning.by("run_name")
 _SUBQUERY = re.compile(r"\b(select|table|from)\b", re.IGNORECASE)
 
+# What Spark says when a job is cancelled or runs out of retries on lost executors.
+_CLUSTER_TROUBLE = re.compile("SPARK_JOB_CANCELLED|SparkContext was shut|ExecutorLostFailure|FetchFailed")
+
 
 def tables_of(warehouse: Warehouse, policy: Row) -> TieredTable:
     """The tables that a row of the policy table stands for."""
@@ -61,11 +64,6 @@ def tables_of(warehouse: Warehouse, policy: Row) -> TieredTable:
     )
 
 
-def is_cancellation(error: Exception) -> bool:
-    """Whether Spark was told to stop, which says nothing about the policy it was working on."""
-    return "SPARK_JOB_CANCELLED" in str(error) or "SparkContext was shut down" in str(error)
-
-
 @dataclass(frozen=True)
 class _Outcome:
     """A policy's state, with what it did or why it failed: our reason, or else Spark's error."""
@@ -193,18 +191,21 @@ class RetentionRun:
         self._report(change, wave, outcomes)
 
     def _attempt(self, branch: Change, item: Row) -> _Outcome:
-        """Stage one policy's writes. Whatever goes wrong in that is the policy's failure."""
+        """Stage one policy's writes.
+
+        Whatever goes wrong in that is the policy's failure, unless the cluster is to blame. That
+        stops the run instead, to be resumed, and switches nothing off.
+        """
         try:
             effect = self._plan(branch, item)
             branch.stage()
             return _Outcome(COMPLETED, effect)
-        except RetentionError as error:
-            log.warning("policy %s failed: %s", item.policy_id, error)
-            return _Outcome(FAILED, reason=str(error))
         except Exception as error:
-            if is_cancellation(error):
+            if _CLUSTER_TROUBLE.search(str(error)):
                 raise
             log.warning("policy %s failed: %s", item.policy_id, _summary(error))
+            if isinstance(error, RetentionError):
+                return _Outcome(FAILED, reason=_summary(error))
             return _Outcome(FAILED, system_error=_summary(error))
 
     def _plan(self, branch: Change, item: Row) -> Effect:

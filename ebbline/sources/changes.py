@@ -46,7 +46,8 @@ class Write:
     def stage(self) -> StagedWrite:
         """Run the write; raises if it yields another number of rows than was counted before."""
         partitioning = self.definition.partitioning
-        if self.expected_rows != 0:
+        has_files = self.expected_rows != 0
+        if has_files:
             writer = partitioning.fill(self.rows).write.partitionBy(*partitioning.columns)
             writer.save(self.folder, self.definition.file_format)
         if self.expected_rows and (staged := self.staged_rows()) != self.expected_rows:
@@ -56,11 +57,12 @@ class Write:
                 " a condition gave different answers when asked twice",
             )
         return StagedWrite(
-            self.table.database,
-            self.table.name,
-            self.folder,
-            len(partitioning.columns),
-            dict(self.replaced),
+            database=self.table.database,
+            table=self.table.name,
+            folder=self.folder,
+            has_files=has_files,
+            partition_depth=len(partitioning.columns),
+            replaced=dict(self.replaced),
         )
 
 

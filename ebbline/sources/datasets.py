@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ebbline.parallel import side_by_side
+from ebbline.sources.files import Files
 
 FILES_PER_BATCH = 1000
 
@@ -32,13 +33,11 @@ def read_datasets(spark: SparkSession, folder: str, *names: str) -> list[DataFra
 def read_arrivals(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The Parquet files that are at ``path``, or arrive there later, as a stream.
-
-    Spark streams from a single file only if a pattern names it, so the path is made into one.
-    """
-    pattern = re.sub(r"([^/]+)/*$", r"{\1}", path)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(pattern)
+    """The Parquet files that are at ``path``, or arrive there later, as a stream."""
+    if Files(spark).is_file(path):
+        # Spark streams from a single file only if a pattern names it.
+        path = re.sub(r"[^/]+$", r"{\g<0>}", path)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def local_rows(spark: SparkSession, rows: Iterable[Mapping], schema: StructType | str) -> DataFrame:

@@ -38,6 +38,11 @@ class Files:
         system, target = self._resolve(path)
         return system.exists(target)
 
+    def is_file(self, path: str) -> bool:
+        """Whether there is a file, and not a folder, at ``path``."""
+        system, target = self._resolve(path)
+        return system.isFile(target)
+
     def names(self, folder: str) -> list[str]:
         """The entries of ``folder`` that Spark would not take for bookkeeping, if it exists."""
         system, target = self._resolve(folder)

@@ -24,11 +24,12 @@ from ebbline.sources.tables import Table
 
 @dataclass(frozen=True)
 class StagedWrite:
-    """Finished files in ``folder``, and the files per partition that they replace, if any."""
+    """Finished files in ``folder``, if ``has_files``, and the files per partition that they replace."""
 
     database: str
     table: str
     folder: str
+    has_files: bool
     partition_depth: int
     replaced: dict[str, list[str]]
 
@@ -78,11 +79,14 @@ class Journal:
     def publish(self, key: str) -> None:
         """Carry out a decided change, or whatever is left of it."""
         entry = json.loads(self._files.read_text(self._entry("pending", key)))
+        writes = [StagedWrite(**fields) for fields in entry["writes"]]
+        for write in writes:
+            if write.has_files and not self._files.exists(write.folder):
+                raise OSError(f"the change {entry['name']!r} cannot be finished without {write.folder}")
         self._mark_latest(key)
         for statement in entry["statements"]:
             self._spark.sql(statement)
-        for fields in entry["writes"]:
-            write = StagedWrite(**fields)
+        for write in writes:
             if self._before_write:
                 self._before_write(write)
             self._publish_write(write)
@@ -95,30 +99,26 @@ class Journal:
         elif latest != key:
             self._files.move(self._entry("latest", latest), self._entry("latest", key))
 
-    def _table(self, write: StagedWrite) -> tuple[Table, str]:
-        table = self._open_table(write.database, write.table)
-        return table, table.location
-
     def _require_unchanged(self, write: StagedWrite) -> None:
-        table, location = self._table(write)
+        table = self._open_table(write.database, write.table)
         for partition, names in write.replaced.items():
-            if not set(names) <= set(self._files.names(f"{location}/{partition}")):
+            if not set(names) <= set(self._files.names(f"{table.location}/{partition}")):
                 raise RetentionError("CONCURRENT_CHANGE", f"{table} was rewritten by another job")
 
     def _publish_write(self, write: StagedWrite) -> None:
-        table, location = self._table(write)
+        table = self._open_table(write.database, write.table)
         # The note both lists the partitions to register and proves that the old rows are gone.
         note = f"{write.folder}.loading"
         if self._files.exists(note):
             partitions = json.loads(self._files.read_text(note))
         else:
             if write.replaced:
-                self._rescue_latecomers(write, location)
+                self._rescue_latecomers(table, write)
                 self._empty(table, write)
             partitions = self._staged_partitions(write)
             self._files.write_text(note, json.dumps(partitions))
         for partition in partitions:
-            self._move_files(f"{write.folder}/{partition}", f"{location}/{partition}")
+            self._load(table, write, partition)
         if write.partition_depth and partitions:
             self._register(table, partitions)
         table.refresh()
@@ -127,10 +127,10 @@ class Journal:
         clauses = " ".join(map(partition_clause, partitions))
         self._spark.sql(f"ALTER TABLE {table.sql} ADD IF NOT EXISTS {clauses}")
 
-    def _rescue_latecomers(self, write: StagedWrite, location: str) -> None:
+    def _rescue_latecomers(self, table: Table, write: StagedWrite) -> None:
         """Let files appended since the snapshot join the staged ones, so that they stay."""
         for partition, names in write.replaced.items():
-            folder = f"{location}/{partition}"
+            folder = f"{table.location}/{partition}"
             latecomers = sorted(set(self._files.names(folder)) - set(names))
             self._files.move_into(folder, latecomers, f"{write.folder}/{partition}")
 
@@ -142,6 +142,9 @@ class Journal:
             self._spark.sql(f"ALTER TABLE {table.sql} DROP IF EXISTS {clauses} PURGE")
         else:
             self._spark.sql(f"TRUNCATE TABLE {table.sql}")
+        for partition, names in write.replaced.items():
+            if not set(names).isdisjoint(self._files.names(f"{table.location}/{partition}")):
+                raise OSError(f"the catalog left old files in {table.location}/{partition}")
 
     def _staged_partitions(self, write: StagedWrite) -> list[str]:
         partitions = [""]
@@ -153,9 +156,10 @@ class Journal:
             ]
         return partitions
 
-    def _move_files(self, source: str, destination: str) -> None:
-        """Move whatever is still in ``source``; a new partition takes a single rename."""
-        if self._files.exists(destination):
+    def _load(self, table: Table, write: StagedWrite, partition: str) -> None:
+        """Move whatever is still staged for a partition; a new one takes a single rename."""
+        source, destination = f"{write.folder}/{partition}", f"{table.location}/{partition}"
+        if not partition or self._files.exists(destination):
             self._files.move_into(source, self._files.names(source), destination)
         elif self._files.exists(source):
             self._files.move(source, destination)

@@ -81,6 +81,11 @@ class Table:
         """The table's folder."""
         return self._entry["location"]
 
+    @property
+    def is_view(self) -> bool:
+        """Whether this is a view."""
+        return self._entry.get("type") == "VIEW"
+
     @property
     def partitioning(self) -> Partitioning:
         """How the table is divided into folders."""

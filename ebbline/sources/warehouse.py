@@ -87,10 +87,12 @@ class Warehouse:
         """The folder of the main database."""
         return self._locations[self.database]
 
+    def _database_of(self, namespace: Namespace) -> str:
+        return self._namespaces.get(tuple((part or "").lower() for part in namespace), self.database)
+
     def table(self, name: str, namespace: Namespace = (None, None)) -> Table:
         """The table that a policy means by this name, catalog and schema, in any case."""
-        key = tuple((part or "").lower() for part in namespace)
-        return self._open_table(self._namespaces.get(key, self.database), name)
+        return self._open_table(self._database_of(namespace), name)
 
     def tiered(
         self,
@@ -105,10 +107,10 @@ class Warehouse:
             view=self.table(VIEW_PREFIX + name, namespace),
         )
 
-    def tables(self) -> list[Table]:
-        """The tables and views of the main database."""
-        listed = self.spark.sql(f"SHOW TABLES IN {quoted(self.database)}").collect()
-        return [self.table(row.tableName) for row in listed if not row.isTemporary]
+    def tables(self, namespace: Namespace = (None, None)) -> list[Table]:
+        """The tables and views of a namespace's database."""
+        listed = self.spark.sql(f"SHOW TABLES IN {quoted(self._database_of(namespace))}").collect()
+        return [self.table(row.tableName, namespace) for row in listed if not row.isTemporary]
 
     def link(self, name: str, path: str) -> None:
         """Make Parquet data readable as a table without copying it. It is never written to."""

@@ -147,6 +147,29 @@ def test_a_run_stopped_before_every_write_ends_like_any_other(spark, monkeypatch
     assert ids(store.notices, "policy_id") == [1, 2]
 
 
+def test_a_cancelled_job_stops_the_run_and_fails_no_policy(spark):
+    store = site_with(spark, ["a"], policy_row(1, "a", hooked("latest")))
+    latest, context = keep_latest(["stage"], "changed_at"), spark.sparkContext
+
+    def cancelled_hook(tiers, as_of):
+        context.setJobGroup("doomed", "cancelled by the test")
+        context._jsc.sc().cancelJobGroupAndFutureJobs("doomed")
+        try:
+            return latest(tiers, as_of)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+
+    run = RetentionRun(store, "night")
+    run.hooks.register("latest", cancelled_hook)
+    with pytest.raises(Exception, match="SPARK_JOB_CANCELLED"):
+        run.run(NOW)
+    assert statuses(store) == {1: ("RUNNING", True)}
+    run.hooks.register("latest", latest)
+    assert run.resume()
+    assert statuses(store) == {1: ("COMPLETED", True)}
+    assert ids(run.reports(), "state") == ["COMPLETED", "RUNNING"]
+
+
 def test_a_resumed_run_keeps_its_worklist_and_times_each_status(spark):
     store = site_with(spark, ["a"], policy_row(1, "a", purging("id > 1")))
     times = (NOW + timedelta(minutes=minute) for minute in count(1))

@@ -122,6 +122,17 @@ def test_rows_appended_while_a_change_is_prepared_or_stopped_stay(spark, warehou
     assert (ids(tables.live), ids(tables.archive)) == ([1, 2, 7, 10, 11, 12], [3, 4, 8, 9])
 
 
+def test_no_table_is_emptied_while_its_staged_rows_are_out_of_reach(spark, warehouse, monkeypatch):
+    tables = load_steps(warehouse)
+    with pytest.raises(Stop):
+        retain(Warehouse(spark, warehouse.database, before_write=stop_before_live_table))
+    exists = Files.exists
+    monkeypatch.setattr(Files, "exists", lambda files, path: "_staging" not in path and exists(files, path))
+    with pytest.raises(OSError, match="cannot be finished"):
+        warehouse.recover()
+    assert ids(tables.live) == ALL_STEPS
+
+
 def test_a_change_worked_out_from_replaced_files_is_refused(warehouse):
     live = load_steps(warehouse).live
 
