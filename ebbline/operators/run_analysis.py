@@ -37,10 +37,10 @@ def run_durations(history: DataFrame, slow_factor: int = 5) -> DataFrame:
     completions = history.filter(F.col("status") == COMPLETED).selectExpr(
         "policy_id", "valid_from AS valid_to"
     )
-    runs = lookup(running.distinct(), completions.distinct(), completions.columns, "semi", like=running)
+    runs = pin(lookup(running, completions.distinct(), completions.columns, "semi").distinct())
     # The two middle runs, which are the same one if their number is odd.
     middles = F.expr("micros * (int(shorter = (runs - 1) DIV 2) + int(shorter = runs DIV 2))")
-    ranked = SlicedWindow.measure(running, ["policy_id"], ["micros", "valid_to"]).scan(
+    ranked = SlicedWindow.measure(runs, ["policy_id"], ["micros", "valid_to"]).scan(
         runs,
         {"shorter": sum_before(F.lit(1)), "runs": sum_of_all(F.lit(1))},
         {"twice_median": sum_of_all(middles)},

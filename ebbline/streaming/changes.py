@@ -31,46 +31,55 @@ class HistoryKeeper:
     deletes: Table
 
     def __call__(self, change: Change, batch: DataFrame) -> None:
-        if not self.versions.exists():
-            versions = history.from_changes(batch, self.feed)
-            change.append(self.versions, versions, Partitioning.calendar("valid_to"))
-            change.append(self.deletes, self._deletes(batch), Partitioning.calendar(self.feed.time))
-        elif not batch.isEmpty():
-            self._merge(change, change.pin(batch.distinct()))
-
-    def _deletes(self, changes: DataFrame) -> DataFrame:
+        if self.versions.exists():
+            self._merge(change, batch)
+            return
+        versions = history.from_changes(batch, self.feed)
+        for table, rows, date in (
+            (self.versions, versions, "valid_to"),
+            (self.deletes, self._deletes_in(batch), self.feed.time),
+        ):
+            by_month = Partitioning.calendar(date)
+            change.append(table, by_month.cluster(rows), by_month)
+
+    def _deletes_in(self, changes: DataFrame) -> DataFrame:
         deletes = changes.filter(self.feed.is_delete())
         return deletes.select(*self.feed.keys, *self.feed.order).distinct()
 
     def _merge(self, change: Change, batch: DataFrame) -> None:
-        """Rebuild the batch's keys from its oldest change on, and store what has become different.
-
-        Versions that ended before that change can neither be cut by it nor follow it.
-        """
+        """Rebuild each of the batch's keys from its oldest change on, and store what is different."""
         feed = self.feed
         oldest = batch.agg(F.min(feed.time)).collect()[0][0]
-        recent = self.versions.snapshot(lambda layout: layout.between("valid_to", first=oldest))
+        if oldest is None:
+            return
+        versions = self.versions.snapshot(lambda layout: layout.between("valid_to", first=oldest))
         deletes = self.deletes.snapshot(lambda layout: layout.between(feed.time, first=oldest))
-        stored = recent.rows.withColumnsRenamed({"valid_from": feed.time, "valid_to": "_stored_to"})
-        known = lookup(
-            stored.unionByName(
-                deletes.rows.withColumn(feed.operation, F.lit(DELETE)), allowMissingColumns=True
-            ),
-            batch.select(*feed.keys).distinct(),
-            feed.keys,
-            "semi",
-        )
-        new = change.pin(batch.join(known, feed.sequence, "anti"))
+        known = change.pin(self._changes_at_stake(versions.rows, deletes.rows, batch))
+        new = change.pin(batch.distinct().join(known, feed.sequence, "anti"))
         if new.isEmpty():
             return
 
-        timeline = known.unionByName(new, allowMissingColumns=True)
-        rebuilt = history.from_changes(timeline, feed)
+        rebuilt = history.from_changes(known.unionByName(new, allowMissingColumns=True), feed)
         altered = change.pin(rebuilt.filter("NOT valid_to <=> _stored_to").drop("_stored_to"))
-        outdated = recent.holding(lambda rows: rows.join(altered, feed.sequence, "semi"))
+        outdated = versions.holding(lambda rows: rows.join(altered, feed.sequence, "semi"))
         unaltered = outdated.rows.join(altered, feed.sequence, "anti")
-        change.replace(outdated, unaltered.unionByName(altered))
-        change.append(self.deletes, self._deletes(new))
+        change.replace(outdated, self.versions.partitioning.cluster(unaltered.unionByName(altered)))
+        change.append(self.deletes, self.deletes.partitioning.cluster(self._deletes_in(new)))
+
+    def _changes_at_stake(self, versions: DataFrame, deletes: DataFrame, batch: DataFrame) -> DataFrame:
+        """Turn stored versions and deletes back into changes; a version keeps its end as ``_stored_to``.
+
+        What was over before its key's oldest new change can neither be cut by one nor follow one.
+        """
+        feed = self.feed
+        stored = versions.withColumnsRenamed({"valid_from": feed.time, "valid_to": "_stored_to"}).unionByName(
+            deletes.withColumn(feed.operation, F.lit(DELETE)), allowMissingColumns=True
+        )
+        return (
+            lookup(stored, feed.first_times(batch, "_oldest"), feed.keys, "inner")
+            .filter(F.coalesce("_stored_to", feed.time) >= F.col("_oldest"))
+            .drop("_oldest")
+        )
 
 
 @dataclass(frozen=True)
