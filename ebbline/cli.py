@@ -3,6 +3,7 @@
 import argparse
 import math
 import pkgutil
+import sys
 import time
 from collections.abc import Sequence
 from datetime import datetime
@@ -10,6 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbline.errors import RetentionError
 from ebbline.model import FAILED, RUNNING
 from ebbline.plans.dry_run import dry_run, preflight, stored_tables
 from ebbline.plans.hooks import Hooks
@@ -19,6 +21,7 @@ from ebbline.queries import all_jobs
 from ebbline.session import build_session
 from ebbline.sources.warehouse import Warehouse
 
+EXIT_REFUSED = 1
 EXIT_POLICY_FAILED = 3
 EXIT_UNFINISHED = 4
 
@@ -28,7 +31,11 @@ _SHOWN_ROWS = 100
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = _parser().parse_args(argv)
-    return options.command(build_session(dict(options.conf)), options)
+    try:
+        return options.command(build_session(dict(options.conf)), options)
+    except RetentionError as error:
+        print(error, file=sys.stderr)
+        return EXIT_REFUSED
 
 
 def _pair(text: str) -> tuple[str, str]:

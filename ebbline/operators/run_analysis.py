@@ -13,9 +13,9 @@ from ebbline.sources.scratch import pin
 
 ATTEMPT_KEY = ("run_id", "policy_id")
 
-# The weights, in runs, that the failure model may give to its prior.
-PRIOR_STRENGTHS = (1, 2, 3, 4, 6, 8, 12, 16, 32, 64, 256)
-DEFAULT_PRIOR_STRENGTH = 8
+# The weights, in runs, that the failure model may give to its prior. None is small: failure rates
+# drift as causes get fixed, and a forecast that trusts two or three runs suffers most when they do.
+PRIOR_STRENGTHS = (8, 12, 16, 32, 64, 256)
 MIN_HELD_OUT_RUNS = 200
 
 
@@ -119,7 +119,7 @@ def _fit_prior(records: DataFrame) -> _Prior:
         .collect()
     )
     if not fits or fits[0].held_runs < MIN_HELD_OUT_RUNS:
-        return _Prior(fits[0].overall_rate if fits else 0.0, DEFAULT_PRIOR_STRENGTH)
+        return _Prior(fits[0].overall_rate if fits else 0.0, PRIOR_STRENGTHS[0])
     errors = {}
     for fit in sorted(fits):
         rate = min(max(fit.b / fit.a, 0.0), 1.0)

@@ -115,7 +115,7 @@ class RetentionRun:
         """
         self._warehouse.recover()
         if not self._warehouse.is_applied(f"run {self.name}: start"):
-            raise LookupError(f"no run named {self.name} has been started")
+            raise RetentionError("RUN_UNKNOWN", f"no run named {self.name} has been started")
         return self._proceed(*self._progress(), should_stop)
 
     def worklist(self) -> DataFrame:

@@ -20,6 +20,7 @@ def test_preview_run_and_resume(spark, tmp_path, capsys):
     assert cli.main(["preflight", *site, "--output", f"{tmp_path}/verdicts"]) == 0
     verdicts = spark.read.parquet(f"{tmp_path}/verdicts")
     assert dict(verdicts.collect()) == {1: "READY", 2: "HOOK", 3: "SOURCE_MISSING"}
+    assert cli.main(["resume", "night", *site]) == cli.EXIT_REFUSED
     assert cli.main(["run", "night", *site, *clock, "--minutes", "0"]) == cli.EXIT_UNFINISHED
     hook = ["--hook", f"latest={__name__}:latest_per_stage"]
     assert cli.main(["resume", "night", *site, *hook]) == cli.EXIT_POLICY_FAILED

@@ -4,7 +4,7 @@ from itertools import count
 import pytest
 from pyspark.sql import functions as F
 
-from ebbline import Hooks, PolicyStore, RetentionRun, Split, Warehouse
+from ebbline import Hooks, PolicyStore, RetentionError, RetentionRun, Split, Warehouse
 from ebbline.functions.clock import OPEN_END
 from ebbline.operators import history_audit
 from ebbline.plans import runner
@@ -174,7 +174,7 @@ def test_a_resumed_run_keeps_its_worklist_and_times_each_status(spark):
     store = site_with(spark, ["a"], policy_row(1, "a", purging("id > 1")))
     times = (NOW + timedelta(minutes=minute) for minute in count(1))
     run = RetentionRun(store, "night", report_clock=lambda: next(times))
-    with pytest.raises(LookupError):
+    with pytest.raises(RetentionError, match="RUN_UNKNOWN"):
         run.resume()
     assert not run.run(NOW, should_stop=lambda: True)
     store.warehouse.apply("edit", store.update, F.lit(True), {"rules_json": F.lit("{}")}, NOW)
