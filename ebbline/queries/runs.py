@@ -1,23 +1,23 @@
 """The site's scheduled retention job, over all the tables that its policies name."""
 
+from collections.abc import Callable
 from contextlib import suppress
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.model import ARCHIVE_SUFFIX, RUNNING
-from ebbline.parallel import side_by_side
 from ebbline.plans.dry_run import dry_run
 from ebbline.plans.hooks import Hooks, keep_latest
 from ebbline.plans.policy_store import PolicyStore
+from ebbline.plans.rehearsal import copy_site, rehearse
 from ebbline.plans.runner import RetentionRun
 from ebbline.queries.common import CLOCK
-from ebbline.sources.datasets import read_datasets
+from ebbline.sources.datasets import dataset_path, read_dataset, read_datasets
 from ebbline.sources.journal import StagedWrite
 from ebbline.sources.warehouse import Warehouse
 
-RUN_NAME = "nightly"
 SITE_TABLES = (
     "batch_log",
     "batch_log_archv",
@@ -31,18 +31,16 @@ SITE_TABLES = (
 )
 
 
-def _site_run(warehouse: Warehouse) -> RetentionRun:
-    hooks = Hooks()
-    hooks.register("keep_latest", keep_latest(["policy_id"], "reported_at"))
-    return RetentionRun(PolicyStore(warehouse), RUN_NAME, hooks)
+def _site(spark: SparkSession, folder: str) -> tuple[DataFrame, dict[str, str]]:
+    """The site's policies, and where its tables are."""
+    locations = {name: dataset_path(folder, name) for name in SITE_TABLES}
+    return read_dataset(spark, folder, "site_policies"), locations
 
 
-def _copy_site(spark: SparkSession, folder: str) -> Warehouse:
-    policies, *logs = read_datasets(spark, folder, "site_policies", *SITE_TABLES)
-    warehouse = Warehouse.scratch(spark)
-    copy_logs = partial(warehouse.load, dict(zip(SITE_TABLES, logs)))
-    side_by_side(spark, [copy_logs, partial(PolicyStore(warehouse).install, policies)])
-    return warehouse
+def _site_hooks() -> Hooks:
+    hooks = Hooks()
+    hooks.register("keep_latest", keep_latest(["policy_id"], "reported_at"))
+    return hooks
 
 
 def _policies_with_outcome(run: RetentionRun) -> DataFrame:
@@ -68,10 +66,8 @@ def _table_sizes(warehouse: Warehouse) -> DataFrame:
 
 def retention_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run all the site's policies; return how each fared and the sizes of its tables afterwards."""
-    warehouse = _copy_site(spark, folder)
-    run = _site_run(warehouse)
-    run.run(CLOCK)
-    sizes = _table_sizes(warehouse)
+    run = rehearse(*_site(spark, folder), CLOCK, _site_hooks())
+    sizes = _table_sizes(run.store.warehouse)
     return (
         _policies_with_outcome(run)
         .withColumn("live", F.lower("source_table"))
@@ -87,8 +83,7 @@ def run_policies(spark: SparkSession, folder: str) -> DataFrame:
 
     ``error_code`` is the library's or Spark's code for what made a policy fail.
     """
-    run = _site_run(_copy_site(spark, folder))
-    run.run(CLOCK)
+    run = rehearse(*_site(spark, folder), CLOCK, _site_hooks())
     error_code = F.regexp_substr(F.coalesce("reason", "system_error"), F.lit("[A-Z_]{2,}"))
     return (
         run.reports()
@@ -127,11 +122,16 @@ def retention_run_resume(spark: SparkSession, folder: str) -> DataFrame:
     The first stop is at the worst moment, in the middle of a move; the second is between policies.
     Each restart opens the warehouse anew and is given nothing but the name of the run.
     """
-    database = _copy_site(spark, folder).database
+    database = copy_site(*_site(spark, folder)).warehouse.database
+
+    def restart(before_write: Callable[[StagedWrite], None] | None = None) -> RetentionRun:
+        warehouse = Warehouse(spark, database, before_write=before_write)
+        return RetentionRun(PolicyStore(warehouse), "drill", _site_hooks())
+
     with suppress(_Stopped):
-        _site_run(Warehouse(spark, database, before_write=_StopBeforeSourceIsReduced())).run(CLOCK)
-    _site_run(Warehouse(spark, database)).resume(should_stop=lambda: True)
-    run = _site_run(Warehouse(spark, database))
+        restart(_StopBeforeSourceIsReduced()).run(CLOCK)
+    restart().resume(should_stop=lambda: True)
+    run = restart()
     run.resume()
 
     notices = run.store.notices.read().groupBy("policy_id").agg(F.count("*").alias("notices"))

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 import duckdb
 import pytest
 
+from ebbline import RetentionRun
+from ebbline.plans.retention import read_tiers
 from ebbline.queries import runs
 from tests.support import NOW, bag
 
@@ -97,12 +99,22 @@ def test_retention_run(spark, harsh_dir, after_run):
     assert bag(runs.retention_run(spark, str(harsh_dir))) == bag(expected)
 
 
-def test_retention_run_resume(spark, harsh_dir, after_run):
+def test_retention_run_resume(spark, harsh_dir, after_run, monkeypatch):
+    resume, found_at_restart = RetentionRun.resume, []
+
+    def look_and_resume(run, **options):
+        steps = read_tiers(run.store.warehouse.tiered("batch_log")).stacked().count()
+        found_at_restart.append((steps, run.reports().filter("state != 'RUNNING'").count()))
+        return resume(run, **options)
+
+    monkeypatch.setattr(RetentionRun, "resume", look_and_resume)
     expected = [
         (policy["policy_id"], result.outcome, result.moved, result.purged, int(result.announced))
         for policy, result in after_run[1]
     ]
     assert bag(runs.retention_run_resume(spark, str(harsh_dir))) == bag(expected)
+    (doubled_steps, ended_at_first), (steps, ended_at_second) = found_at_restart
+    assert doubled_steps > steps and 0 == ended_at_first < ended_at_second < 10
 
 
 def test_run_policies(spark, harsh_dir, after_run):
