@@ -124,8 +124,8 @@ def duck(folder: Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(rows: DataFrame, folder: Path, sql: str) -> None:
-    actual, expected = rows.toArrow(), duck(folder).sql(sql).to_arrow_table()
+def assert_matches_sql(actual: pa.Table, folder: Path, sql: str) -> None:
+    expected = duck(folder).sql(sql).to_arrow_table()
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert bag(actual) == bag(expected)

@@ -1,7 +1,13 @@
-"""Every ready-made job with an exact result is held to its SQL, on given and on harsher tables."""
+"""Every ready-made job with an exact result is held to its SQL, on given and on harsher tables.
+
+On the harsh ones a few rows make a key heavy, so the jobs take the paths meant for huge tables.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from ebbline.operators.skew import MIN_SLICE_ROWS_SETTING
 from ebbline.queries import all_jobs, expected_sql
 from tests.support import assert_matches_sql, physical_plan, shuffles
 
@@ -24,17 +30,30 @@ EXACT = sorted(JOBS.keys() - WITHOUT_SQL)
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "CollectLimit")
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_the_given_tables(spark, data_dir, name):
-    folder = data_dir / "sf0.01"
-    result = JOBS[name](spark, str(folder))
-    assert not any(operator in physical_plan(result) for operator in UNSCALABLE_OPERATORS)
-    assert_matches_sql(result, folder, expected_sql(name))
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir, harsh_dir):
+    """The results that the selected tests need, computed four at a time as each job mostly waits."""
+    sliced = spark.newSession()
+    sliced.conf.set(MIN_SLICE_ROWS_SETTING, "4")
+    inputs = {"given": (spark, data_dir / "sf0.01"), "harsh": (sliced, harsh_dir)}
+
+    def run(tables, name):
+        session, folder = inputs[tables]
+        result = JOBS[name](session, str(folder))
+        return result, result.toArrow(), folder
+
+    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["tables"], case["name"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_on_harsh_tables_with_heavy_keys_sliced(spark, harsh_dir, fine_slices, name):
-    assert_matches_sql(JOBS[name](spark, str(harsh_dir)), harsh_dir, expected_sql(name))
+@pytest.mark.parametrize("tables", ["given", "harsh"])
+def test_matches_its_sql(results, tables, name):
+    result, rows, folder = results[tables, name].result()
+    assert_matches_sql(rows, folder, expected_sql(name))
+    assert not any(operator in physical_plan(result) for operator in UNSCALABLE_OPERATORS)
 
 
 @pytest.mark.parametrize(
