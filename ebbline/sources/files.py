@@ -21,7 +21,10 @@ class Files:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        hadoop = spark._jvm.org.apache.hadoop
+        self._path_class = hadoop.fs.Path
+        self._paths_of = hadoop.fs.FileUtil.stat2Paths
+        self._as_sequence = spark._jvm.scala.Predef.genericWrapArray
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
 
     def _resolve(self, path: str):
@@ -48,12 +51,10 @@ class Files:
         system, target = self._resolve(folder)
         if not system.exists(target):
             return []
-        names = (status.getPath().getName() for status in system.listStatus(target))
-        return sorted(
-            name
-            for name in names
-            if not name.startswith(".") and (not name.startswith("_") or "=" in name)
-        )
+        # The listing crosses from the JVM as one text; entry by entry would take minutes on a large table.
+        listing = self._as_sequence(self._paths_of(system.listStatus(target))).mkString("\n")
+        names = (path.rpartition("/")[2] for path in listing.split("\n") if path)
+        return sorted(name for name in names if name[0] != "." and (name[0] != "_" or "=" in name))
 
     def move(self, source: str, destination: str) -> None:
         """Rename a file or folder to a name that is still free."""

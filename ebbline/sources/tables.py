@@ -22,6 +22,9 @@ FILE_FORMATS = ("parquet", "orc")
 _ARCHIVE_OF_PROPERTY = "ebbline.archive.of"
 _FILE = "_file"
 
+# Given more paths than this, Spark looks each one up in a task of its own.
+_FEW_FILES = 32
+
 
 @dataclass(frozen=True)
 class Definition:
@@ -127,11 +130,14 @@ class Table:
         stored = self.spark.table(self.sql)
         if partitions and definition.partitioning.columns:
             stored = stored.filter(partitions(definition.partitioning))
-        files = defaultdict(list)
-        for uri in stored.inputFiles():
-            folder, name = _split_uri(uri, definition.partitioning)
-            files[folder].append(name)
-        return Snapshot(self, definition, dict(files))
+        return Snapshot(self, definition, _files_by_folder(stored, definition.partitioning))
+
+
+def _files_by_folder(rows: DataFrame, partitioning: Partitioning) -> dict[str, list[str]]:
+    files = defaultdict(list)
+    for folder, name in sorted(_split_uri(uri, partitioning) for uri in rows.inputFiles()):
+        files[folder].append(name)
+    return dict(files)
 
 
 def _split_uri(uri: str, partitioning: Partitioning) -> tuple[str, str]:
@@ -154,19 +160,24 @@ class Snapshot:
 
     @cached_property
     def _rows_with_file(self) -> DataFrame:
-        spark, schema = self.table.spark, self.definition.schema.toNullable()
-        paths = [
-            "/".join(filter(None, (self.table.location, folder, name)))
-            for folder, names in self.files.items()
-            for name in names
-        ]
-        if paths:
-            reader = spark.read.schema(schema).option("basePath", self.table.location)
-            rows, file = reader.load(paths, self.definition.file_format), "_metadata.file_path"
+        schema = self.definition.schema.toNullable()
+        if any(self.files.values()):
+            rows, file = self._open_files(), "_metadata.file_path"
         else:
-            rows, file = spark.range(0).select().limit(0).to(schema), "''"
-        columns = map(quoted, schema.names)
-        return rows.selectExpr(*columns, f"{file} AS {_FILE}").alias(self.table.name)
+            rows, file = self.table.spark.range(0).select().limit(0).to(schema), "''"
+        return rows.selectExpr(*map(quoted, schema.names), f"{file} AS {_FILE}").alias(self.table.name)
+
+    def _open_files(self) -> DataFrame:
+        """Open just these files: by their folders if those hold no others, or else one by one."""
+        location, definition = self.table.location, self.definition
+        reader = self.table.spark.read.format(definition.file_format).schema(definition.schema)
+        reader = reader.option("basePath", location)
+        paths = [f"{location}/{folder}/{name}" for folder, names in self.files.items() for name in names]
+        if len(paths) > _FEW_FILES:
+            whole_folders = reader.load([f"{location}/{folder}" for folder in self.files])
+            if _files_by_folder(whole_folders, definition.partitioning) == self.files:
+                return whole_folders
+        return reader.load(paths)
 
     @property
     def rows(self) -> DataFrame:

@@ -196,10 +196,14 @@ def test_a_folder_that_the_catalog_does_not_know_is_not_taken_over(spark, wareho
     assert ids(tables.live) == ALL_STEPS
 
 
-def test_hundreds_of_files_are_all_put_in_place(spark, warehouse):
+def test_hundreds_of_files_are_fixed_by_a_snapshot_and_all_put_in_place(spark, warehouse):
     warehouse.load({"many": spark.range(0, 420, 1, 210)})
-    warehouse.apply("purge", retention.purge, warehouse.table("many"), Rule(filter="id < 7"), NOW)
-    assert ids(warehouse.table("many")) == list(range(7, 420))
+    many = warehouse.table("many")
+    earlier = many.snapshot()
+    spark.range(420, 421).write.insertInto(many.sql)
+    assert ids(earlier.rows) == list(range(420))
+    warehouse.apply("purge", retention.purge, many, Rule(filter="id < 7"), NOW)
+    assert ids(many) == list(range(7, 421))
 
 
 def test_pinned_rows_lie_in_the_shared_folder_and_ignore_later_changes(spark, warehouse):
