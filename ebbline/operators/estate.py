@@ -59,18 +59,18 @@ def provision_plan(policies: DataFrame, catalog: DataFrame) -> DataFrame:
     archiving = with_table_keys(policies).filter(
         "active AND archive_enabled AND archive_key IS NOT NULL"
     )
-    due = _with_objects(archiving, catalog).filter(
-        "NOT source_object.stamped AND archive_object IS NULL"
+    due = pin(
+        _with_objects(archiving, catalog)
+        .filter("NOT source_object.stamped AND archive_object IS NULL")
+        .select("policy_id", "source_key", "source_object.last_position")
     )
     columns = catalog.select(
         table_key(CATALOG_NAME).alias("source_key"), "ordinal_position", "column_name", "data_type"
     )
-    copied = salted_join(due, columns.distinct(), ["source_key"], like=(archiving, columns)).select(
+    copied = salted_join(due, columns.distinct(), ["source_key"], like=(due, columns)).select(
         "policy_id", "ordinal_position", "column_name", "data_type"
     )
-    stamps = due.selectExpr(
-        "policy_id", "bigint(source_object.last_position) + 1", f"'{STAMP}'", "'timestamp_ntz'"
-    )
+    stamps = due.selectExpr("policy_id", "bigint(last_position) + 1", f"'{STAMP}'", "'timestamp_ntz'")
     return copied.union(stamps)
 
 

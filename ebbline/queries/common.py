@@ -51,6 +51,9 @@ WHEN_FINISHED = Policy(
 
 BY_MONTH_CHANGED = Partitioning.calendar("changed_at", "month")
 
+# The columns by which a listing of versions shows a policy.
+TELLING_COLUMNS = ("policy_id", "source_table", "active", "status", "rules_json")
+
 
 def load_log_tiers(spark: SparkSession, folder: str) -> Tiers:
     """The load log and its archive, as given."""
@@ -82,9 +85,7 @@ def fleet_policies(spark: SparkSession, folder: str) -> DataFrame:
 def version_listing(versions: DataFrame, *leading: str) -> DataFrame:
     """The telling columns of each version. The end is text, as pandas cannot hold the year 9999."""
     end = as_text(F.col("valid_to")).alias("valid_to")
-    return versions.select(
-        *leading, "policy_id", "source_table", "active", "status", "rules_json", "valid_from", end
-    )
+    return versions.select(*leading, *TELLING_COLUMNS, "valid_from", end)
 
 
 def store_with_policy(warehouse: Warehouse, table: str, rules: Mapping) -> PolicyStore:

@@ -14,6 +14,7 @@ from ebbline.queries.common import (
     ARCHIVE_DAYS,
     CLOCK,
     PURGE_DAYS,
+    TELLING_COLUMNS,
     fleet_store,
     version_listing,
     working_copies,
@@ -63,7 +64,8 @@ def history_resync(spark: SparkSession, folder: str) -> DataFrame:
 
 def history_from_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Build a history from the change log alone, in one pass."""
-    return version_listing(history.from_changes(_changes(spark, folder), POLICY_FEED), "change_seq")
+    changes = _changes(spark, folder).select(*POLICY_FEED.order, POLICY_FEED.operation, *TELLING_COLUMNS)
+    return version_listing(history.from_changes(changes, POLICY_FEED), "change_seq")
 
 
 def history_merge(spark: SparkSession, folder: str) -> DataFrame:
