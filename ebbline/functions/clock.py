@@ -40,11 +40,6 @@ def micros_between(start: Column, end: Column) -> Column:
     return ((end - start).cast("decimal(20,6)") * 1_000_000).cast("bigint")
 
 
-def seconds_between(start: Column, end: Column) -> Column:
-    """Seconds from ``start`` to ``end``, with fractions."""
-    return micros_between(start, end) / 1e6
-
-
 def hours_between(start: Column, end: Column) -> Column:
     """Hours from ``start`` to ``end``, with fractions."""
     return micros_between(start, end) / 3.6e9

@@ -87,8 +87,9 @@ SOURCE_NAME = ("source_catalog", "source_schema", "source_table")
 ARCHIVE_NAME = ("archive_catalog", "archive_schema", "archive_table")
 RUN_ORDER = ("sort_order", "policy_id")
 
-# What a submitted policy must fill in, and the longest names it may give.
+# What a submitted policy must fill in, what a stored one always has, and the longest names allowed.
 REQUIRED_COLUMNS = ("sort_order", *SOURCE_NAME, "purge_enabled", "archive_enabled", "created_by")
+NEVER_NULL_COLUMNS = ("policy_id", *REQUIRED_COLUMNS, "active", "created_at", "changed_at", "changed_by")
 MAX_LENGTHS = {
     "source_catalog": 128,
     "source_schema": 128,

@@ -1,5 +1,6 @@
 """Work on the policy table: admit requests, name targets, order a run and take in its reports."""
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -127,6 +128,32 @@ def judge_requests(checked: DataFrame, policies: DataFrame) -> DataFrame:
     return judged.withColumn("verdict", verdict).drop("fault", "_order_owned", "_source_owned")
 
 
+def edit_faults(edited: DataFrame, others: DataFrame, columns: Collection[str]) -> DataFrame:
+    """The ``policy_id`` and ``fault`` wherever setting ``columns`` has broken a constraint.
+
+    Only the constraints on those columns are tested, so a policy with an old fault can still be
+    switched off, or mended step by step.
+    """
+    required = [name for name in columns if name in model.NEVER_NULL_COLUMNS]
+    limits = {name: limit for name, limit in model.MAX_LENGTHS.items() if name in columns}
+    tests = {}
+    if required:
+        tests["NULL_VALUE"] = integrity.has_null(required)
+    if limits:
+        tests["TOO_LONG"] = integrity.is_too_long(limits)
+    if any(name in columns for name in model.ARCHIVE_NAME):
+        tests["PARTIAL_ARCHIVE"] = integrity.is_partly_filled(model.ARCHIVE_NAME)
+    if "rules_json" in columns:
+        tests["BAD_JSON"] = integrity.is_bad_json("rules_json")
+    gravest = F.coalesce(*[F.when(test, name) for name, test in tests.items()], F.lit(None).cast("string"))
+    faults = edited.select("policy_id", gravest.alias("fault")).dropna()
+    for parts, key in zip((["sort_order"], model.SOURCE_NAME), _unique_keys().values()):
+        if any(name in columns for name in parts):
+            clashes = integrity.unique_key_clashes(edited, others, ["policy_id"], {"DUPLICATE": key})
+            faults = faults.union(clashes.select("policy_id", "key_name"))
+    return faults
+
+
 def record_outcomes(policies: DataFrame, reports: DataFrame) -> DataFrame:
     """The policies after their run reports have been applied in order of time, then ``outcome_id``.
 

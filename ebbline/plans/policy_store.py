@@ -1,4 +1,4 @@
-"""The stored policy table. Every change made through it is named, checked and versioned."""
+"""The stored policy table. Changes made through it name archive targets and keep the history."""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ebbline.errors import RetentionError
 from ebbline.functions.clock import instant
 from ebbline.model import POLICY_COLUMNS, POLICY_SCHEMA, Site
 from ebbline.operators import history, policies, time_travel
@@ -41,7 +42,7 @@ class PolicyStore:
 
         Policies that come without a history each get a version that opens at their last change.
         """
-        if rows is None:
+        if rows is None or self.policies.exists():
             rows = self._read(self.policies)
         if versions is None:
             versions = history.open_versions(rows, F.col("changed_at"))
@@ -87,13 +88,20 @@ class PolicyStore:
         refused = self.rejected_requests.read().select("request_id", "verdict")
         return refused.unionByName(accepted, allowMissingColumns=True)
 
-    def update(
-        self, change: Change, where: Column, values: dict[str, Column], as_of: datetime
-    ) -> int:
-        """Set ``values`` in the policies that meet ``where``, version them, and count them."""
+    def update(self, change: Change, where: Column, values: dict[str, Column], as_of: datetime) -> int:
+        """Set ``values`` in the policies that meet ``where``, version them, and count them.
+
+        If the values break a constraint in any of them, none is changed.
+        """
+        if "policy_id" in values:
+            raise ValueError("a policy's key cannot be changed")
         chosen = self.policies.snapshot().select(where)
         if chosen.taken_rows:
-            self._store_edits(change, chosen.snapshot, chosen.kept, chosen.taken.withColumns(values), as_of)
+            edited = policies.derive_targets(chosen.taken.withColumns(values), self.site)
+            others = self.policies.read().filter(~where.eqNullSafe(True))
+            if broken := policies.edit_faults(edited, others, values).first():
+                raise RetentionError(broken.fault, f"policy {broken.policy_id} cannot be edited so")
+            self._store_edits(change, chosen.snapshot, chosen.kept, edited, as_of)
         return chosen.taken_rows
 
     def roll_back(
@@ -114,15 +122,15 @@ class PolicyStore:
         stored = self.policies.snapshot()
         edited = stored.rows.join(earlier, "policy_id").filter(settings != F.col("_then"))
         restored = edited.withColumns({name: F.col("_then")[name] for name in columns})
-        restored = change.pin(restored.drop("_then"))
+        restored = change.pin(policies.derive_targets(restored.drop("_then"), self.site))
         self._store_edits(change, stored, stored.rows.join(restored, "policy_id", "anti"), restored, as_of)
 
     def _store_edits(
         self, change: Change, stored: Snapshot, kept: DataFrame, edited: DataFrame, as_of: datetime
     ) -> None:
-        named = policies.derive_targets(edited.withColumn("changed_at", instant(as_of)), self.site)
-        change.replace(stored, kept.unionByName(named))
-        self.history.update(change, named, instant(as_of))
+        edited = edited.withColumn("changed_at", instant(as_of))
+        change.replace(stored, kept.unionByName(edited))
+        self.history.update(change, edited, instant(as_of))
 
     def reactivate(self, change: Change, where: Column, as_of: datetime) -> int:
         """Switch policies on again, as is needed after a failure, and count them."""

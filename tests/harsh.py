@@ -7,9 +7,9 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from ebbline.model import REQUIRED_COLUMNS
+from ebbline.model import NEVER_NULL_COLUMNS
 
-_POLICY = {"policy_id", "active", "created_at", "changed_at", "changed_by", *REQUIRED_COLUMNS}
+_POLICY = set(NEVER_NULL_COLUMNS)
 _CATALOG = {"table_catalog", "table_schema", "table_name", "column_name"}
 
 # Per table: the columns that are never null, and those in which equal rows are copies.

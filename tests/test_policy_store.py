@@ -3,9 +3,9 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from ebbline import PolicyStore, Site
+from ebbline import PolicyStore, RetentionError, Site
 from ebbline.functions.clock import OPEN_END
-from ebbline.model import CHANGE_SCHEMA, OUTCOME_SCHEMA, POLICY_COLUMNS, REQUEST_SCHEMA
+from ebbline.model import CHANGE_SCHEMA, OUTCOME_SCHEMA, POLICY_COLUMNS, POLICY_SCHEMA, REQUEST_SCHEMA
 from ebbline.operators import history_audit
 from ebbline.sources.datasets import local_rows
 from tests.support import NOW, bag, frame, ids, policy_frame, policy_row
@@ -70,6 +70,29 @@ def test_a_new_site_names_targets_its_own_way_and_reuses_no_key(spark, warehouse
     assert_history_is_sound(store)
 
 
+def test_an_edit_must_meet_the_constraints_on_what_it_sets(spark, warehouse):
+    store = PolicyStore(warehouse)
+    store.install(policy_frame(spark, policy_row(1, "a"), policy_row(2, "b", None, rules_json="{")))
+
+    def edit(column, value):
+        values = {column: F.lit(value).cast(POLICY_SCHEMA[column].dataType)}
+        return warehouse.apply("edit", store.update, F.col("policy_id") == 2, values, NOW)
+
+    for fault, column, value in [
+        ("NULL_VALUE", "active", None),
+        ("TOO_LONG", "source_schema", "x" * 129),
+        ("PARTIAL_ARCHIVE", "archive_schema", "x"),
+        ("BAD_JSON", "rules_json", "7"),
+        ("DUPLICATE", "sort_order", 10),
+        ("DUPLICATE", "source_table", "A"),
+    ]:
+        with pytest.raises(RetentionError, match=fault):
+            edit(column, value)
+    assert edit("sort_order", 5) == 1
+    assert ids(store.history.table, "sort_order") == [5, 10, 20]
+    assert_history_is_sound(store)
+
+
 def test_overlapping_feeds_apply_each_change_once_and_never_go_back(spark, store):
     def change(sequence, hours, operation, number, table):
         time = NOW + hours * HOUR
