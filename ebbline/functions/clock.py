@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 # The end of a history version that is still current.
 OPEN_END = datetime(9999, 12, 31)
 
-MICROS_PER_DAY = 86_400_000_000
-
 
 def instant(moment: datetime) -> Column:
     """A ``timestamp_ntz`` literal."""

@@ -5,10 +5,10 @@ before anything is shuffled; trials and future runs are then worked out on those
 """
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, time
 from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbline.functions import clock
@@ -25,29 +25,8 @@ def daily_outlook(
 
     No new rows are assumed. The first run takes the whole backlog.
     """
-    until_date = clock.micros_between(clock.instant(first_run), F.col(date_column))
-    # Integer division that rounds down, as negative distances need.
-    day = F.expr(f"(_micros - pmod(_micros, {clock.MICROS_PER_DAY})) DIV {clock.MICROS_PER_DAY}")
-    cohorts = (
-        tiers.stacked()
-        .withColumn("_micros", until_date)
-        .groupBy(F.expr("tier = 'live' AS is_live"), day.alias("day"))
-        .agg(F.count("*").alias("size"))
-    )
-
-    def due_run(days: int) -> str:
-        return f"if(day IS NULL, NULL, greatest(day + {days} + 1, 0))"
-
-    # A live row is purged no sooner than it is archived.
-    purge_run = f"if(is_live, {due_run(max(archive_days, purge_days))}, {due_run(purge_days)})"
-    events = cohorts.selectExpr(
-        f"""stack(3,
-            0L, if(is_live, 'live', 'archive'),
-            if(is_live, {due_run(archive_days)}, NULL), 'moved',
-            {purge_run}, 'purged') AS (run, event)""",
-        "size",
-    )
-    every_run = tiers.live.sparkSession.range(0, runs, 1, 1).selectExpr("id", "'run'", "0L")
+    events = _tier_events(tiers, date_column, archive_days, purge_days, first_run)
+    every_run = tiers.live.sparkSession.range(0, runs, 1, 1).selectExpr("'none'", "int(id)", "0L")
     totals = [
         F.expr(f"sum(if(event = '{event}', size, 0)) AS {event}")
         for event in ("live", "archive", "moved", "purged")
@@ -56,7 +35,7 @@ def daily_outlook(
     # This window sees one row per run, however large the tables are.
     so_far = Window.orderBy("run").rowsBetween(Window.unboundedPreceding, 0)
     return per_run.select(
-        F.date_add(F.lit(first_run.date()), F.col("run").cast("int")).alias("run_day"),
+        F.date_add(F.lit(first_run.date()), F.col("run")).alias("run_day"),
         F.col("moved").alias("moved_rows"),
         F.col("purged").alias("purged_rows"),
         F.sum(F.expr("live - moved")).over(so_far).alias("live_rows"),
@@ -64,6 +43,25 @@ def daily_outlook(
     )
 
 
+def _tier_events(
+    tiers: Tiers, date_column: str, archive_days: int, purge_days: int, first_run: datetime
+) -> DataFrame:
+    """How many rows (``size``) are in each tier at ``run`` 0, and are moved or purged in each run."""
+    # Days are counted from run to run, so all rows of one day fall due together.
+    time_of_day = first_run - datetime.combine(first_run, time.min)
+    day = F.datediff((F.col(date_column) - time_of_day).cast("date"), F.lit(first_run.date()))
+    cohorts = tiers.stacked().groupBy("tier", day.alias("day")).agg(F.count("*").alias("size"))
+
+    def run_after(days: int) -> Column:
+        return F.when(F.col("day").isNotNull(), F.greatest(F.col("day") + days + 1, F.lit(0)))
+
+    moved = F.when(F.col("tier") == "live", run_after(archive_days))
+    # A live row is purged no sooner than it is archived.
+    purged = F.greatest(moved, run_after(purge_days))
+    runs = F.create_map(F.col("tier"), F.lit(0), F.lit("moved"), moved, F.lit("purged"), purged)
+    return cohorts.select(F.explode(runs).alias("event", "run"), "size")
+
+
 def compare_ages(
     tiers: Tiers,
     date_column: str,

@@ -49,26 +49,10 @@ def daily_counts(
     before the shuffle, and keys with equal bits are counted together before any day is spelled out.
     """
     days = (last_day - first_day).days + 1
-
-    def first_midnight_from(bound: str) -> Column:
-        day_before = (F.col(bound) - F.expr("INTERVAL 1 MICROSECOND")).cast("date")
-        return F.datediff(day_before, F.lit(first_day)) + 1
-
-    def days_below(day: str) -> str:
-        return f"(shiftleft(1L, least(greatest({day} - _offset, 0), {_WORD_DAYS})) - 1)"
-
-    spans = history.withColumns(
-        {
-            "_from": F.greatest(first_midnight_from("valid_from"), F.lit(0)),
-            "_to": F.least(first_midnight_from("valid_to"), F.lit(days)),
-        }
-    ).filter("_from < _to")
-    offsets = F.expr(f"explode(sequence(_from - _from % {_WORD_DAYS}, _to - 1, {_WORD_DAYS}))")
-    bits = F.expr(f"{days_below('_to')} - {days_below('_from')}")
     patterns = (
-        spans.withColumn("_offset", offsets)
+        _with_day_bits(history, first_day, days)
         .groupBy(*keys, "_offset")
-        .agg(*[F.bit_or(F.when(test, bits)).alias(name) for name, test in conditions.items()])
+        .agg(*[F.bit_or(F.when(test, F.col("_bits"))).alias(name) for name, test in conditions.items()])
         .groupBy("_offset", *conditions)
         .count()
     )
@@ -84,6 +68,26 @@ def daily_counts(
     )
 
 
+def _with_day_bits(history: DataFrame, first_day: date, days: int) -> DataFrame:
+    """A row per version and word of days; bit n of ``_bits`` is set if it covers day ``_offset + n``."""
+
+    def first_midnight_from(bound: str) -> Column:
+        day_before = (F.col(bound) - F.expr("INTERVAL 1 MICROSECOND")).cast("date")
+        return F.datediff(day_before, F.lit(first_day)) + 1
+
+    def bits_below(day: str) -> Column:
+        return F.expr(f"shiftleft(1L, least(greatest({day} - _offset, 0), {_WORD_DAYS})) - 1")
+
+    offsets = F.expr(f"sequence(_from - _from % {_WORD_DAYS}, _to - 1, {_WORD_DAYS})")
+    return (
+        history.withColumn("_from", F.greatest(first_midnight_from("valid_from"), F.lit(0)))
+        .withColumn("_to", F.least(first_midnight_from("valid_to"), F.lit(days)))
+        .filter("_from < _to")
+        .withColumn("_offset", F.explode(offsets))
+        .withColumn("_bits", bits_below("_to") - bits_below("_from"))
+    )
+
+
 def attach_versions(
     events: DataFrame, history: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str]
 ) -> DataFrame:
