@@ -21,6 +21,9 @@ from ebbline.sources.files import Files
 from ebbline.sources.partitioning import partition_clause
 from ebbline.sources.tables import Table
 
+# Where Spark keeps the output of a job until it commits.
+_INSERT_IN_PROGRESS = "_temporary"
+
 
 @dataclass(frozen=True)
 class StagedWrite:
@@ -69,7 +72,7 @@ class Journal:
     def decide(
         self, key: str, name: str, statements: Sequence[str], writes: Sequence[StagedWrite]
     ) -> None:
-        """Pass the point of no return, unless someone else has rewritten the same partitions."""
+        """Pass the point of no return, unless another job is in the way of a replacement."""
         for write in writes:
             if write.replaced:
                 self._require_unchanged(write)
@@ -104,6 +107,13 @@ class Journal:
         for partition, names in write.replaced.items():
             if not set(names) <= set(self._files.names(f"{table.location}/{partition}")):
                 raise RetentionError("CONCURRENT_CHANGE", f"{table} was rewritten by another job")
+        self._require_no_insert(table, write)
+
+    def _require_no_insert(self, table: Table, write: StagedWrite) -> None:
+        """Emptying an unpartitioned table would take the files of a running insert with it."""
+        unfinished = f"{table.location}/{_INSERT_IN_PROGRESS}"
+        if not write.partition_depth and self._files.exists(unfinished):
+            raise RetentionError("CONCURRENT_CHANGE", f"a job is writing to {table}, or left {unfinished}")
 
     def _publish_write(self, write: StagedWrite) -> None:
         table = self._open_table(write.database, write.table)
@@ -113,6 +123,7 @@ class Journal:
             partitions = json.loads(self._files.read_text(note))
         else:
             if write.replaced:
+                self._require_no_insert(table, write)
                 self._rescue_latecomers(table, write)
                 self._empty(table, write)
             partitions = self._staged_partitions(write)

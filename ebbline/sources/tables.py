@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 from urllib.parse import unquote
 
@@ -52,16 +52,17 @@ class Definition:
         )
 
 
-@dataclass(frozen=True)
+@dataclass
 class Table:
     """A name in Spark's catalog.
 
-    Where and how the table is stored is looked up once; its columns and files are read afresh.
+    Where and how the table is stored is remembered, and looked up again before every write.
     """
 
     spark: SparkSession
     database: str
     name: str
+    _known_entry: dict | None = field(default=None, init=False, repr=False, compare=False)
 
     def __str__(self) -> str:
         return f"{self.database}.{self.name}"
@@ -71,9 +72,14 @@ class Table:
         """The name as a SQL identifier. The catalog ignores case, so this is also its identity."""
         return f"{quoted(self.database)}.{quoted(self.name)}".lower()
 
-    @cached_property
+    def _look_up(self) -> dict:
+        description = self.spark.sql(f"DESCRIBE EXTENDED {self.sql} AS JSON").collect()[0][0]
+        self._known_entry = json.loads(description)
+        return self._known_entry
+
+    @property
     def _entry(self) -> dict:
-        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.sql} AS JSON").collect()[0][0])
+        return self._known_entry or self._look_up()
 
     @property
     def _properties(self) -> dict[str, str]:
@@ -111,12 +117,9 @@ class Table:
 
         It writes only to managed tables, whose files the catalog owns and removes.
         """
-        file_format = self._entry.get("provider", "").lower()
-        if (
-            self._entry.get("type") != "MANAGED"
-            or file_format not in FILE_FORMATS
-            or self._entry.get("bucket_columns")
-        ):
+        entry = self._look_up()
+        file_format = entry.get("provider", "").lower()
+        if entry.get("type") != "MANAGED" or file_format not in FILE_FORMATS or entry.get("bucket_columns"):
             raise RetentionError(
                 "TABLE_UNSUPPORTED", f"{self} is not a managed, unbucketed Parquet or ORC table"
             )

@@ -146,6 +146,23 @@ def test_a_change_worked_out_from_replaced_files_is_refused(warehouse):
     assert ids(live) == [1, 2]
 
 
+def test_an_unpartitioned_table_is_not_emptied_under_a_running_insert(warehouse):
+    tables = load_steps(warehouse)
+    running_insert = folder_of(tables.live.location) / "_temporary"
+    running_insert.mkdir()
+    with pytest.raises(RetentionError, match="CONCURRENT_CHANGE"):
+        retain(warehouse)
+    assert not tables.archive.exists()
+    running_insert.rmdir()
+    assert retain(warehouse).moved_rows == 6
+
+
+def test_a_bucketed_table_is_refused(spark, warehouse):
+    steps(spark).write.bucketBy(2, "id").saveAsTable(warehouse.table("steps").sql)
+    with pytest.raises(RetentionError, match="TABLE_UNSUPPORTED"):
+        retain(warehouse)
+
+
 def test_a_steady_read_is_repeated_if_a_change_overlaps_it(warehouse):
     tables = load_steps(warehouse)
     warehouse.apply("provision", retention.provision, tables)
