@@ -14,11 +14,16 @@ from pyspark.sql import functions as F
 OPEN_END = datetime(9999, 12, 31)
 
 
-def instant(moment: datetime) -> Column:
-    """A ``timestamp_ntz`` literal."""
+def instant_sql(moment: datetime) -> str:
+    """A ``timestamp_ntz`` literal as SQL text."""
     if moment.tzinfo is not None:
         raise ValueError(f"expected a time without a zone, got {moment.isoformat()}")
-    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'")
+    return f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'"
+
+
+def instant(moment: datetime) -> Column:
+    """A ``timestamp_ntz`` literal."""
+    return F.expr(instant_sql(moment))
 
 
 def no_instant() -> Column:

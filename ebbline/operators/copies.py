@@ -1,12 +1,14 @@
-"""Subtract one table from another copy by copy, where neither has a key."""
+"""Find and cancel copies of whole rows in tables that have no key."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StructType, TimestampNTZType, TimestampType
 
 from ebbline.functions.names import quoted
+from ebbline.model import STAMP
 from ebbline.operators.skew import lookup, repeat_rows
 from ebbline.operators.tiering import Tiers
+from ebbline.sources.scratch import pin
 
 _FINGERPRINT = "_fingerprint"
 
@@ -57,3 +59,29 @@ def surplus_copies(counted: DataFrame) -> DataFrame:
     """The live copies that are left of ``count_copies`` when each archived one cancels one."""
     surplus = counted.withColumn("_surplus", F.expr("live_copies - archive_copies"))
     return repeat_rows(surplus, "_surplus", "_copy").drop("_copy", "live_copies", "archive_copies")
+
+
+def restamped_rows(archive: DataFrame) -> DataFrame:
+    """Each distinct row that an archive holds under several stamps, and the view shows as often.
+
+    It comes with its number of ``stamps`` and of stamped ``copies``, and its first and last stamp.
+    """
+    stamped = archive.filter(F.col(STAMP).isNotNull())
+    content = archive.drop(STAMP).schema
+    suspects = (
+        stamped.groupBy(fingerprint(content).alias(_FINGERPRINT))
+        .agg((F.min(STAMP) < F.max(STAMP)).alias("varies"))
+        .filter("varies")
+        .select(_FINGERPRINT)
+    )
+    return (
+        candidates(stamped, content, pin(suspects))
+        .groupBy(*map(quoted, content.names))
+        .agg(
+            F.count_distinct(STAMP).alias("stamps"),
+            F.count("*").alias("copies"),
+            F.min(STAMP).alias("first_archived_at"),
+            F.max(STAMP).alias("last_archived_at"),
+        )
+        .filter("stamps > 1")
+    )

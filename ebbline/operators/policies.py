@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline import model
+from ebbline.functions.clock import days_before, instant
 from ebbline.functions.names import dotted, table_key
 from ebbline.model import Site
 from ebbline.operators import integrity
@@ -186,6 +187,22 @@ def record_outcomes(policies: DataFrame, reports: DataFrame) -> DataFrame:
     )
 
 
+def stalled(policies: DataFrame, as_of: datetime, patience_days: int) -> DataFrame:
+    """The policies that should be working but have been silent for longer than ``patience_days``.
+
+    Nothing fails when a policy is not run, so no notice tells of these. ``problem`` is ``STUCK`` for
+    one that never left ``RUNNING``, ``NEVER_RUN`` or ``OVERDUE``.
+    """
+    is_running, has_run = F.col("status") == model.RUNNING, F.col("last_run_at").isNotNull()
+    problem = F.when(is_running, "STUCK").when(has_run, "OVERDUE").otherwise("NEVER_RUN")
+    since = F.when(is_running, F.col("changed_at")).otherwise(F.coalesce("last_run_at", "created_at"))
+    return (
+        policies.filter("active AND (archive_enabled OR purge_enabled)")
+        .select("policy_id", problem.alias("problem"), since.alias("silent_since"))
+        .filter(F.col("silent_since") < instant(days_before(as_of, patience_days)))
+    )
+
+
 def notices(reports: DataFrame, policies: DataFrame, site: Site = Site()) -> DataFrame:
     """One notice per report of a created archive and one per report of a failure."""
     kinds = F.array(

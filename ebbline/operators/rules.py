@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -10,25 +11,34 @@ from pyspark.sql import Column, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.errors import RetentionError
-from ebbline.functions.clock import days_before, instant
+from ebbline.functions.clock import days_before, instant, instant_sql
 from ebbline.functions.names import quoted
 from ebbline.operators.rule_documents import SECTION_KEYS, with_rules
 from ebbline.sources.datasets import local_rows
 
-# SQL text in which a double quote means nothing, or else (group 1) a double-quoted name.
-_QUOTING = re.compile(r"""'(?:[^'\\]|\\.)*'|`[^`]*`|--[^\n]*|/\*.*?\*/|"((?:[^"]|"")*)\"""", re.S)
+_SPECIAL_TEXT = re.compile(
+    r"""
+      '(?:[^'\\]|\\.)*' | `[^`]*` | --[^\n]* | /\*.*?\*/    # strings, names and comments stay as they are
+    | "(?P<name>(?:[^"]|"")*)"
+    | (?<![\w:`)\]]) :(?P<time>as_of|cutoff)\b              # but not a cast or a path into a variant
+    """,
+    re.DOTALL | re.VERBOSE,
+)
 
 
-def _expression(text: str) -> Column:
-    """Spark SQL in which, as in standard SQL, double quotes name a column.
+def _expression(text: str, times: Mapping[str, datetime | None]) -> Column:
+    """Spark SQL with the named ``times`` filled in, in which double quotes name a column.
 
-    Spark would read ``"status" <> 'x'`` as a comparison of two strings and select every row.
+    That is standard SQL; Spark would take ``"status" <> 'x'`` for two strings and select every row.
     """
 
-    def requote(match: re.Match) -> str:
-        return match[0] if match[1] is None else quoted(match[1].replace('""', '"'))
+    def rewrite(match: re.Match) -> str:
+        if match["name"] is not None:
+            return quoted(match["name"].replace('""', '"'))
+        moment = times.get(match["time"])
+        return instant_sql(moment) if moment else match[0]
 
-    return F.expr(_QUOTING.sub(requote, text))
+    return F.expr(_SPECIAL_TEXT.sub(rewrite, text))
 
 
 @dataclass(frozen=True)
@@ -36,7 +46,8 @@ class Rule:
     """Which rows are due: those whose ``date`` is over ``days`` old and that meet ``filter``.
 
     Either half may be left out. ``date`` is a column or expression and ``filter`` a condition, both
-    in Spark SQL; they are trusted as code.
+    in Spark SQL; they are trusted as code. They may use the run's clock as ``:as_of`` and the rule's
+    cutoff as ``:cutoff``.
     """
 
     days: int | None = None
@@ -56,15 +67,18 @@ class Rule:
         """The instant that a due row's date lies strictly before, if the rule has an age."""
         return None if self.days is None else days_before(as_of, self.days)
 
-    def day(self) -> Column:
+    def day(self, as_of: datetime) -> Column:
         """The calendar day of a row's date."""
-        return _expression(self.date).cast("date")
+        return self._read(self.date, as_of).cast("date")
 
     def condition(self, as_of: datetime) -> Column:
         """True for due rows; false or null for the others. The filter is taken as a whole."""
         cutoff = self.cutoff(as_of)
-        old = _expression(self.date) < instant(cutoff) if cutoff else F.lit(True)
-        return old & _expression(self.filter) if self.filter else old
+        old = self._read(self.date, as_of) < instant(cutoff) if cutoff else F.lit(True)
+        return old & self._read(self.filter, as_of) if self.filter else old
+
+    def _read(self, text: str, as_of: datetime) -> Column:
+        return _expression(text, {"as_of": as_of, "cutoff": self.cutoff(as_of)})
 
 
 @dataclass(frozen=True)

@@ -91,12 +91,13 @@ class Drain:
         cutoff = self.rule.cutoff(self.as_of)
         old = self.table.snapshot(lambda layout: layout.between(self.rule.date, last=cutoff))
         due = old.rows.filter(self.rule.condition(self.as_of))
-        return sorted(map(tuple, due.groupBy(self.rule.day().alias("day")).count().collect()))
+        return sorted(map(tuple, due.groupBy(self.rule.day(self.as_of).alias("day")).count().collect()))
 
     def _delete(self, change: Change, portion: _Portion, entry: dict) -> None:
         end = datetime.combine(portion.last_day, time.max)
         oldest = self.table.snapshot(lambda layout: layout.between(self.rule.date, last=end))
-        due = oldest.select(self.rule.condition(self.as_of) & (self.rule.day() <= portion.last_day))
+        in_portion = self.rule.day(self.as_of) <= portion.last_day
+        due = oldest.select(self.rule.condition(self.as_of) & in_portion)
         change.delete(due)
         row = entry | {"purged_rows": due.taken_rows}
         change.append(self.ledger, local_rows(self.warehouse.spark, [row], LEDGER_SCHEMA))

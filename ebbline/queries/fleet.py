@@ -82,6 +82,13 @@ def record_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return store.policies.read().select("policy_id", "active", "status", "last_run_at", "changed_at")
 
 
+def stalled_policies(spark: SparkSession, folder: str) -> DataFrame:
+    """The active policies that, even counting unrecorded reports, have been silent for three days."""
+    reports = read_dataset(spark, folder, "run_outcomes")
+    up_to_date = policies.record_outcomes(fleet_policies(spark, folder), reports)
+    return policies.stalled(up_to_date, CLOCK, patience_days=3)
+
+
 def run_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Store a notice for each archive that a run created and each failure; return the notices."""
     store = PolicyStore(Warehouse.scratch(spark))

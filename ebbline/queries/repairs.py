@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from ebbline.functions.clock import instant
 from ebbline.model import FAILED_PREFIX, STAMP
+from ebbline.operators import copies
 from ebbline.plans import recovery, retention
 from ebbline.plans.runner import RetentionRun
-from ebbline.queries.common import ARCHIVE_DAYS, CLOCK, store_with_policy, working_copies
+from ebbline.queries.common import ARCHIVE_DAYS, CLOCK, LOG_COLUMNS, store_with_policy, working_copies
+from ebbline.sources.datasets import read_dataset
 
 FIRST_PREMATURE_RUN = datetime(2024, 10, 1)
 
@@ -53,3 +55,11 @@ def repair_half_move(spark: SparkSession, folder: str) -> DataFrame:
     return report.read().select(
         "log_id", "status", "changed_at", "live_copies", "archive_copies", "removed"
     )
+
+
+def archived_twice_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The load steps that more than one run archived, as happens when a half move goes unrepaired."""
+    archive = read_dataset(spark, folder, "batch_log_archv").select(*LOG_COLUMNS, STAMP)
+    return copies.restamped_rows(archive).select(
+        "log_id", "status", "changed_at", "stamps", "copies", "first_archived_at", "last_archived_at"
+    )

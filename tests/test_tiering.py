@@ -43,6 +43,13 @@ def test_double_quotes_name_a_column_except_inside_text(spark):
     assert ids(tiering.select(steps(spark), Rule(filter="length('\"a\"') = id"), NOW)) == [3]
 
 
+def test_a_filter_may_use_the_clock_and_the_cutoff(spark):
+    just_due = "changed_at >= :cutoff - INTERVAL 1 DAY AND year(:as_of) = 2024 AND length(':as_of') = 6"
+    assert ids(tiering.select(steps(spark), Rule(90, "changed_at", just_due), NOW)) == [3]
+    in_variant = """parse_json('{"cutoff": 4}'):cutoff::int = id"""
+    assert ids(tiering.select(steps(spark), Rule(90, "changed_at", in_variant), NOW)) == [4]
+
+
 def test_a_fraction_of_a_second_counts_for_the_cutoff_but_not_the_stamp(spark):
     archive = tiering.move(fresh(steps(spark)), OLD, NOW.replace(microsecond=750_000)).archive
     assert bag(archive.filter("id = 2").select("archived_at")) == bag([(NOW,)])
