@@ -73,6 +73,7 @@ class Drain:
         """Go on until the backlog is gone or ``should_stop`` says so; return whether it is gone."""
         if self.rule.days is None:
             raise ValueError("only a rule with an age can be drained day by day")
+        self.warehouse.recover()
         definition = Definition(StructType.fromDDL(LEDGER_SCHEMA))
         self.warehouse.spark.sql(definition.create_statement(self.ledger))
         days = self._backlog_by_day()

@@ -15,6 +15,7 @@ from ebbline.operators.skew import lookup
 from ebbline.operators.tiering import Tiers
 from ebbline.plans import retention
 from ebbline.plans.retention import Effect
+from ebbline.schemas import require_room
 from ebbline.sources.changes import Change
 from ebbline.sources.scratch import pin
 from ebbline.sources.tables import TieredTable
@@ -90,6 +91,7 @@ def _apply_function(change: Change, tables: TieredTable, hook: Hook, as_of: date
         kept, moved = hook(Tiers(live.rows, retention.read_tiers(tables).archive), as_of)
     except Exception as error:
         raise RetentionError("HOOK_FAILED", str(error) or type(error).__name__) from error
+    require_room(live.definition.schema, kept.schema, "what the hook keeps")
     archived = retention.append_to_archive(change, tables, moved, as_of)
     remaining = change.replace(live, kept)
     change.stage()

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import date, timedelta
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from ebbline import Partitioning, Policy, RetentionError, Rule, Warehouse
 from ebbline.plans import backlog, recovery, related, retention
 from ebbline.plans.retention import Effect
-from tests.support import ALL_STEPS, NOW, STEP_SCHEMA, at, bag, data_files, folder_of, frame, ids, steps
+from tests.support import ALL_STEPS, NOW, STEP_SCHEMA, Stop, at, bag, data_files, folder_of, frame, ids, steps
 
 OLD, EXPIRED = Rule(90, "changed_at"), Rule(365, "changed_at")
 BY_MONTH = Partitioning.calendar("changed_at")
@@ -180,6 +181,13 @@ def test_a_stopped_drain_goes_on_with_its_first_budget(spark, warehouse):
 
     assert not drain.run(should_stop=iter([False, True]).__next__)
     assert set(ids(table)) == {3, 4, 5, 6, 7, 8}
+
+    def stop_before_ledger(write):
+        if write.table == ledger.name:
+            raise Stop
+
+    with pytest.raises(Stop):
+        replace(drain, warehouse=Warehouse(spark, warehouse.database, before_write=stop_before_ledger)).run()
     assert drain.run()
     assert ids(table) == [7, 8]
     assert bag(ledger.read().select("round_no", "first_day", "purged_rows", "backlog_left")) == bag(

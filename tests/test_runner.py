@@ -4,7 +4,7 @@ from itertools import count
 import pytest
 from pyspark.sql import functions as F
 
-from ebbline import Hooks, PolicyStore, RetentionError, RetentionRun, Split, Warehouse
+from ebbline import Hooks, Policy, PolicyStore, RetentionError, RetentionRun, Split, Warehouse
 from ebbline.functions.clock import OPEN_END
 from ebbline.operators import history_audit
 from ebbline.plans import runner
@@ -147,6 +147,14 @@ def test_a_run_stopped_before_every_write_ends_like_any_other(spark, monkeypatch
     assert ids(store.notices, "policy_id") == [1, 2]
 
 
+def test_a_hook_may_not_drop_a_column_from_the_rows_it_keeps(spark, warehouse):
+    warehouse.load({"a": steps(spark)})
+    hooks = Hooks()
+    hooks.register("narrow", lambda tiers, as_of: Split(tiers.live.drop("status"), tiers.live.limit(0)))
+    with pytest.raises(RetentionError, match="SCHEMA_MISMATCH"):
+        warehouse.apply("hook", hooks.apply_policy, warehouse.tiered("a"), Policy(hook="narrow"), NOW)
+
+
 def test_a_cancelled_job_stops_the_run_and_fails_no_policy(spark):
     store = site_with(spark, ["a"], policy_row(1, "a", hooked("latest")))
     latest, context = keep_latest(["stage"], "changed_at"), spark.sparkContext
