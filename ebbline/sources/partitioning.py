@@ -18,6 +18,8 @@ UNDATED = "undated"
 # How many leading characters of ``yyyy-MM-dd`` name a period.
 _LABEL_LENGTHS = {"year": 4, "month": 7, "day": 10}
 
+_SHARES_PER_PERIOD = 8
+
 # The table properties that record what a calendar partition column is derived from.
 _DATE_PROPERTY = "ebbline.calendar.date"
 _UNIT_PROPERTY = "ebbline.calendar.unit"
@@ -87,12 +89,13 @@ class Partitioning:
     def cluster(self, rows: DataFrame) -> DataFrame:
         """Bring unordered rows together by month or day, so that each task writes few files.
 
-        Unlike a repartition, a rebalance lets Spark spread a large partition over many tasks. Years
-        are too few to be worth the shuffle.
+        A period is shared among a few tasks by where its rows come from, which parts even identical
+        rows, and Spark splits a share further if it is large. Years are too few to be worth a shuffle.
         """
         if self.unit not in ("month", "day"):
             return rows
-        return self.fill(rows).hint("rebalance", *self.columns).drop(*self.hidden)
+        shared = self.fill(rows).withColumn("_share", F.spark_partition_id() % _SHARES_PER_PERIOD)
+        return shared.hint("rebalance", *self.columns, "_share").drop(*self.hidden, "_share")
 
     def between(
         self, date: str | None, first: datetime = datetime.min, last: datetime = datetime.max
