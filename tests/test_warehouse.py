@@ -1,4 +1,5 @@
 from itertools import count
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -223,6 +224,12 @@ def test_hundreds_of_files_are_fixed_by_a_snapshot_and_all_put_in_place(spark, w
     assert ids(many) == list(range(7, 421))
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.scratch_path(SimpleNamespace(sparkContext=context, conf={}), "pinned")
+
+
 def test_pinned_rows_lie_in_the_shared_folder_and_ignore_later_changes(spark, warehouse):
     pinned = scratch.pin(load_steps(warehouse).live.read())
     retain(warehouse)
