@@ -174,7 +174,8 @@ class Snapshot:
         """Open just these files: by their folders if those hold no others, or else one by one."""
         location, definition = self.table.location, self.definition
         reader = self.table.spark.read.format(definition.file_format).schema(definition.schema)
-        reader = reader.option("basePath", location)
+        # A file that the session skipped as unreadable would be lost when its partition is replaced.
+        reader = reader.options(basePath=location, ignoreCorruptFiles=False, ignoreMissingFiles=False)
         paths = [f"{location}/{folder}/{name}" for folder, names in self.files.items() for name in names]
         if len(paths) > _FEW_FILES:
             whole_folders = reader.load([f"{location}/{folder}" for folder in self.files])

@@ -92,6 +92,17 @@ def test_only_the_months_up_to_the_cutoff_are_read_or_changed(spark, warehouse):
     assert not list(folder_of(table.location).glob("*=2023-*"))
 
 
+def test_an_unreadable_file_stops_a_purge_even_in_a_lenient_session(spark, warehouse, tables):
+    lenient = Warehouse(spark.newSession(), warehouse.database)
+    lenient.spark.conf.set("spark.sql.files.ignoreCorruptFiles", "true")
+    # Made-up damage.
+    (folder_of(tables.live.location) / "part-damaged.parquet").write_bytes(b"x" * 100)
+    files = data_files(tables.live)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        lenient.apply("purge", retention.purge, lenient.table("steps"), EXPIRED, NOW)
+    assert data_files(tables.live) == files
+
+
 def test_a_new_archive_is_stored_like_its_source_and_takes_maps(spark, warehouse):
     tables = warehouse.tiered("calls")
     calls = steps(spark).selectExpr("id", "map('a.b', array(id)) AS `odd name`", "stage")
