@@ -77,6 +77,12 @@ OUTCOME_SCHEMA = (
     " reason string, system_error string, archive_created boolean, view_created boolean"
 )
 
+# A message to the team about a created archive or a failed policy.
+NOTICE_SCHEMA = (
+    "outcome_id bigint, kind string, policy_id bigint, reported_at timestamp_ntz, subject string,"
+    " table_name string, view_name string, priority string"
+)
+
 # A column of a table or view in the estate.
 CATALOG_SCHEMA = (
     "table_catalog string, table_schema string, table_name string, table_type string,"

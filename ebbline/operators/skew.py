@@ -12,8 +12,7 @@ from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import groupby
-from operator import and_, itemgetter
+from operator import and_
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -67,7 +66,7 @@ def _position(keys: Sequence[str], order: Sequence[str]) -> Column:
 def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Cut]:
     """Where to cut the keys that outgrow one slice, in order of position.
 
-    At most 200 narrow rows per shuffle partition are collected, however large the table is.
+    However large the table is, the sample has at most 200 rows and eight cuts per shuffle partition.
     """
     spark = rows.sparkSession
     total = rows.count()
@@ -84,11 +83,17 @@ def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         .select(_position(keys, order).alias("position"))
         .orderBy("position")
         .limit(2 * wanted)
-        .select("position._key_hash", F.to_json("position", _MICROSECOND_JSON))
-        .collect()
     )
-    step = wanted // slices
-    return [Cut(*row) for _, seen in groupby(sample, itemgetter(0)) for row in list(seen)[step::step]]
+    earlier = F.row_number().over(Window.partitionBy("position._key_hash").orderBy("position")) - 1
+    cuts = (
+        sample.withColumn("piece", F.floor(earlier / (wanted // slices)))
+        .filter("piece > 0")
+        .groupBy("position._key_hash", "piece")
+        .agg(F.min("position").alias("start"))
+        .orderBy("start")
+        .select("_key_hash", F.to_json("start", _MICROSECOND_JSON))
+    )
+    return [Cut(*row) for row in cuts.collect()]
 
 
 def _join(

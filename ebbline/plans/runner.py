@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from ebbline.errors import RetentionError
 from ebbline.functions.clock import instant
-from ebbline.model import COMPLETED, FAILED, RUNNING
+from ebbline.model import COMPLETED, FAILED, NOTICE_SCHEMA, RUNNING
 from ebbline.operators import policies
 from ebbline.operators.rule_documents import with_rules
 from ebbline.operators.rules import Policy
@@ -132,6 +132,8 @@ class RetentionRun:
         change.append(self._worklists, policies.worklist(named).withColumns(run), _BY_RUN)
         if not self._reports.exists():
             change.create_table(self._reports, Definition(StructType.fromDDL(REPORT_SCHEMA), _BY_RUN))
+        if not self.store.notices.exists():
+            change.create_table(self.store.notices, Definition(StructType.fromDDL(NOTICE_SCHEMA)))
         return True
 
     def _proceed(self, started: int, finished: int, should_stop: Callable[[], bool]) -> bool:
@@ -248,7 +250,7 @@ class RetentionRun:
         reports = local_rows(self._warehouse.spark, rows, REPORT_SCHEMA).coalesce(1)
         self.store.record_outcomes(change, reports)
         change.append(self._reports, reports)
-        if any(outcome.state != RUNNING for outcome in outcomes):
+        if any(outcome.state == FAILED or outcome.effect.archive_created for outcome in outcomes):
             self.store.announce(change, reports, named_by=self.worklist())
 
 
