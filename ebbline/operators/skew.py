@@ -96,7 +96,7 @@ def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return [Cut(*row) for row in cuts.collect()]
 
 
-def _join(
+def equi_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, nulls_match: bool
 ) -> DataFrame:
     """Join on equally named keys, leaving the columns of ``rows`` first and in their order."""
@@ -128,10 +128,10 @@ def lookup(
     """
     heavy = _heavy_hashes(_sample_cuts(rows if like is None else like, keys, []))
     if not heavy:
-        return _join(rows, table, keys, how, nulls_match)
+        return equi_join(rows, table, keys, how, nulls_match)
     is_heavy = _key_hash_as_in(rows, keys).isin(heavy)
-    shuffled = _join(rows.filter(~is_heavy), table, keys, how, nulls_match)
-    in_place = _join(
+    shuffled = equi_join(rows.filter(~is_heavy), table, keys, how, nulls_match)
+    in_place = equi_join(
         rows.filter(is_heavy), F.broadcast(table.filter(is_heavy)), keys, how, nulls_match
     )
     return shuffled.unionByName(in_place)
@@ -308,7 +308,7 @@ class SlicedWindow:
             name: scan.combine(F.col(name), F.col(carries[name])) for name, scan in scans.items()
         }
         return (
-            _join(local, F.broadcast(carried), self._groups, "left", nulls_match=True)
+            equi_join(local, F.broadcast(carried), self._groups, "left", nulls_match=True)
             .withColumns(combined)
             .drop(*carries.values())
         )
