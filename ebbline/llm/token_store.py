@@ -9,7 +9,6 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby, pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +20,12 @@ from ebbline.llm.batches import bounds_of, spans, text_spans, utf8
 from ebbline.llm.frames import measured_lookup
 from ebbline.llm.shared_files import create_file, new_folder, open_file
 from ebbline.llm.token_file import DOCUMENT, TokenFile, write_tokens
-from ebbline.llm.tokenizing import Encoder
+from ebbline.llm.tokenizing import Encoder, Vocabulary
 from ebbline.operators.skew import SlicedWindow, sum_before
 from ebbline.sources.files import Files
 from ebbline.sources.scratch import pin
 
-_TEXT_BYTES_PER_STEP = 4 << 20
+_TEXT_BYTES_PER_STEP = 3 << 20
 _TOKENS_PER_STEP = 1 << 20
 _TASKS_PER_FILE = 16
 
@@ -66,10 +65,10 @@ def _write_file(folder: str, number: int, runs: list[pa.RecordBatch]) -> pa.Reco
 
 
 def _write_partition(
-    folder: str, definition: str, encoding: Encoding, batches: Iterable[pa.RecordBatch]
+    folder: str, vocabulary: Vocabulary, encoding: Encoding, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     runs, held, number = [], 0, 0
-    for run in _encoded(Encoder(definition, encoding.literal_specials), encoding, batches):
+    for run in _encoded(Encoder(vocabulary, encoding.literal_specials), encoding, batches):
         runs.append(run)
         held += len(run["ids"].flatten())
         if held >= encoding.file_tokens:
@@ -87,10 +86,9 @@ def write_store(docs: DataFrame, folder: str, encoding: Encoding) -> None:
     ignored, and an empty table gives an empty store. A document is never divided between files.
     """
     folder = new_folder(docs.sparkSession, folder)
-    definition = Path(encoding.tokenizer_file).read_text(encoding="utf-8")
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
-    texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
-    write = partial(_write_partition, folder, definition, encoding)
+    texts = docs.select(F.col("doc_id").cast("long"), utf8(F.make_valid_utf8("text")).alias("text"))
+    write = partial(_write_partition, folder, Vocabulary.load(encoding.tokenizer_file), encoding)
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     files = pin(ordered.mapInArrow(write, "file string, n_documents long, n_tokens long"))
     placed = SlicedWindow.measure(files, [], ["file"]).scan(files, {"start": sum_before(F.col("n_tokens"))})
