@@ -26,16 +26,21 @@ SUBWORD_WIDTHS = range(3, 7)
 # Words are made of letters, marks and digits.
 _CATEGORIES = "LMN"
 # Every bag also holds this many zero vectors, so that one chance n-gram cannot decide a tiny text.
-_BLANKS = 100
+_BLANKS = 400
 _BATCH_ROWS = 128
 
 
 @dataclass(frozen=True)
 class Training:
-    """``max_examples`` bounds the texts of each class, and ``max_subwords`` the n-grams that get a vector."""
+    """``max_examples`` bounds the texts of each class, and ``max_subwords`` the n-grams that get a vector.
 
-    max_examples: int = 5_000
-    max_subwords: int = 4_096
+    ``label_noise``, which must be positive, is about the share of labels that are taken to be wrong.
+    """
+
+    max_examples: int = 4_000
+    max_subwords: int = 2_048
+    label_noise: float = 0.02
+    weight_decay: float = 1e-5
     dimensions: int = 16
     steps: int = 800
     learning_rate: float = 0.05
@@ -50,7 +55,7 @@ def _subwords(grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _bags(texts: Sequence[str]) -> pa.Table:
-    """How often (``n``) each text (``row``) has each ``subword``."""
+    """The ``share`` that each ``subword`` has of the bag of each text (``row``)."""
     parts = [pa.table(dict.fromkeys(["row", "subword", "n"], np.empty(0, np.int64)))]
     for grams in character_grams(texts, max(SUBWORD_WIDTHS), _CATEGORIES):
         size = len(grams.distinct)
@@ -62,7 +67,9 @@ def _bags(texts: Sequence[str]) -> pa.Table:
             found = place[index] >= 0
             parts.append(pa.table({"row": rows[found], "subword": hashes[place[index[found]]], "n": counts[found]}))
     bags = pa.concat_tables(parts).group_by(["row", "subword"], use_threads=False).aggregate([("n", "sum")])
-    return bags.rename_columns({"n_sum": "n"})
+    rows, counts = bags["row"].to_numpy(), bags["n_sum"].to_numpy()
+    sizes = np.bincount(rows, counts, len(texts)) + _BLANKS
+    return pa.table({"row": rows, "subword": bags["subword"], "share": counts / sizes[rows]})
 
 
 @dataclass(frozen=True)
@@ -99,38 +106,43 @@ def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             yield batch[span], _bags(decoded(batch["text"][span]))
 
 
-def _count_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partial counts of the texts, and the toxic texts, that have each subword."""
+def _tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per subword and label, partial sums of its shares of the bags and of their roots."""
     for examples, bags in _slices(batches):
-        labelled = pa.table({"subword": bags["subword"], "label": examples["label"].take(bags["row"])})
-        counts = labelled.group_by("subword", use_threads=False).aggregate([("label", "count"), ("label", "sum")])
-        yield from counts.rename_columns({"label_count": "texts", "label_sum": "toxic"}).to_batches()
+        bags = bags.append_column("label", examples["label"].take(bags["row"]))
+        bags = bags.append_column("root", pc.sqrt(bags["share"]))
+        sums = bags.group_by(["subword", "label"], use_threads=False).aggregate([("share", "sum"), ("root", "sum")])
+        yield from sums.rename_columns({"share_sum": "share", "root_sum": "root"}).to_batches()
 
 
 def _telling_subwords(examples: DataFrame, n_clean: int, n_toxic: int, limit: int) -> pa.Table:
-    """The subwords whose rates in the two classes differ most surely.
+    """The subwords whose root shares correlate most with the label, in either direction.
 
-    ``strength`` is the log of the ratio of those rates, less two standard errors.
+    ``strength`` is that correlation times the relative difference between the classes' mean shares.
     """
-    counts = examples.mapInArrow(_count_texts, "subword long, texts long, toxic long")
-    toxic_share = n_toxic / (n_clean + n_toxic)
-    toxic, clean = F.sum("toxic") + toxic_share, F.sum("texts") - F.sum("toxic") + (1 - toxic_share)
-    error = F.sqrt(1 / (F.sum("texts") * toxic_share * (1 - toxic_share)))
-    strength = F.abs(F.log(toxic * n_clean / (clean * n_toxic))) - 2 * error
-    telling = counts.groupBy("subword").agg(strength.alias("strength"))
-    return telling.orderBy(F.desc("strength"), "subword").limit(limit).toArrow()
+    sums = examples.mapInArrow(_tally, "subword long, label int, share double, root double")
+
+    def mean(name: str, label: int) -> Column:
+        return F.sum(F.when(F.col("label") == label, F.col(name)).otherwise(0)) / (n_clean, n_toxic)[label]
+
+    spread = F.sqrt(F.sum("share") - F.sum("root") ** 2 / (n_clean + n_toxic) + 1e-9)
+    correlation = F.round(F.abs(mean("root", 1) - mean("root", 0)) / spread, 9)
+    contrast = F.abs(mean("share", 1) - mean("share", 0)) / (mean("share", 1) + mean("share", 0))
+    telling = sums.groupBy("subword").agg(
+        correlation.alias("correlation"), F.round(correlation * contrast, 9).alias("strength")
+    )
+    return telling.filter("strength > 0").orderBy(F.desc("correlation"), "subword").limit(limit).toArrow()
 
 
 def _shares(subwords: pa.Array, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per text, which of the ``subwords`` it has, and their shares of its bag."""
     for examples, bags in _slices(batches):
-        rows, counts = bags["row"].to_numpy(), bags["n"].to_numpy()
-        sizes = np.bincount(rows, counts, len(examples)) + _BLANKS
+        rows = bags["row"].to_numpy()
         places = pc.index_in(bags["subword"], value_set=subwords).fill_null(-1).to_numpy()
         known = np.flatnonzero(places >= 0)
         known = known[np.lexsort((places[known], rows[known]))]
         bounds = bounds_of(np.bincount(rows[known], minlength=len(examples))).astype(np.int32)
-        shares = (counts[known] / sizes[rows[known]]).astype(np.float32)
+        shares = bags["share"].to_numpy()[known].astype(np.float32)
         lists = [pa.ListArray.from_arrays(bounds, values) for values in (places[known], shares)]
         yield pa.record_batch([examples["doc_id"], examples["label"], *lists], ["doc_id", "label", "places", "shares"])
 
@@ -143,8 +155,8 @@ def _train(bags: pa.Table, telling: pa.Table, training: Training) -> ToxicityMod
     labels = bags["label"].to_numpy()
     bounds = bounds_of(pc.list_value_length(bags["places"]).to_numpy())
     places, shares = (pc.list_flatten(bags[name]).to_numpy() for name in ("places", "shares"))
-    paces = np.logaddexp(0, 4 * telling["strength"].to_numpy()) ** 2
-    paces *= len(labels) / (shares @ paces[places])
+    strengths = telling["strength"].to_numpy()
+    paces = strengths * len(labels) / (shares @ strengths[places])
 
     random = np.random.default_rng(training.seed)
     classes = [np.flatnonzero(labels == label) for label in (0, 1)]
@@ -159,8 +171,14 @@ def _train(bags: pa.Table, telling: pa.Table, training: Training) -> ToxicityMod
         weights[np.repeat(np.arange(len(batch)), sizes), places[entries]] = shares[entries] * paces[places[entries]]
         means = weights @ vectors
         logits = means @ layer + bias
-        errors = (np.exp(logits - np.logaddexp(*logits.T)[:, None]) - np.eye(2)[labels[batch]]) / len(batch)
-        return [weights.T @ errors @ layer.T, means.T @ errors, errors.sum(axis=0)]
+        chances, truth = np.exp(logits - np.logaddexp(*logits.T)[:, None]), np.eye(2)[labels[batch]]
+        believed = (chances * truth).sum(axis=1, keepdims=True)
+        errors = (chances - truth) * believed / (believed + training.label_noise) / len(batch)
+        return [
+            weights.T @ errors @ layer.T + training.weight_decay * vectors,
+            means.T @ errors + training.weight_decay * layer,
+            errors.sum(axis=0),
+        ]
 
     descend([vectors, layer, bias], gradients, training.steps, training.learning_rate)
     return ToxicityModel(telling["subword"].to_numpy(), vectors * paces[:, None], layer, bias)
