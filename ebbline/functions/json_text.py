@@ -3,8 +3,8 @@
 Spark's JSON functions are lenient in ways that matter when a document decides what is deleted:
 they accept single quotes and trailing text, disagree about repeated keys, and cannot tell the
 array ``[1]`` from the string ``"[1]"``. Rewriting the scalars with a regular expression before
-``get_json_object`` sees them closes those gaps. Every pattern is possessive, so the work is linear
-in the length of the text.
+``get_json_object`` sees them closes those gaps. Spark's parser also gives up on deep nesting and long
+keys, so validity is decided without it, and it is shown only the parts that are asked for.
 """
 
 from pyspark.sql import Column
@@ -15,33 +15,68 @@ _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+("?)'
 _BARE_SCALAR = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|true|false|null"
 _SKELETON = r'\A[ \t\r\n]*+[\[{](?:[\[\]{},:0 \t\r\n]++|"")*+\z'
 
-# Any string (group 1) or bare scalar (group 2) of a document already known to be valid.
+# An outline has 0 for a scalar or an empty container, ( for a brace with its first key, and ; for a
+# comma with its key. This is all that its neighbouring symbols must satisfy.
+_OUTLINE_STEPS = [('{"":', "("), (',"":', ";"), ('""', "0"), ("{}", "0"), ("[]", "0")]
+_OUTLINE = r"\A[\[(]*+0[\]}]*+(?:[,;][\[(]*+0[\]}]*+)*+\z"
+
+# In a document already known to be valid: a string, any scalar, and a bracket or all between two.
+_QUOTED = r'"(?:[^"\\]++|\\.)*+"'
 _ANY_SCALAR = r'"((?:[^"\\]++|\\.)*+)"|([^\s"\[\]{},:]++)'
+_STRETCH = rf'[\[\]{{}}]|(?:{_QUOTED}|[^\[\]{{}}"]++)++'
+
+# Any string but an overlong key (group 1), or the quotes of such a key (groups 2 and 3).
+_MAX_KEY_LENGTH = 1000
+_LONG_KEY = rf'("(?:[^"\\]|\\.){{0,{6 * _MAX_KEY_LENGTH}}}+"|{_QUOTED}(?!\s*+:))|(")(?:[^"\\]++|\\.)*+(")'
+
+
+def _replaced(text: Column, steps: list[tuple[str, str]]) -> Column:
+    for old, new in steps:
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
+
+
+def _close_or_open(unclosed: Column, bracket: Column) -> Column:
+    closes = F.concat(F.left(unclosed, F.lit(1)), bracket).isin("[]", "(}")
+    return F.when(closes, F.substr(unclosed, F.lit(2))).otherwise(F.concat(bracket, unclosed))
 
 
 def is_json_container(text: Column) -> Column:
-    """Whether ``text`` is exactly one RFC 8259 object or array; false for null.
+    """Whether ``text`` is exactly one RFC 8259 object or array, of any length and depth; false for null.
 
-    Strings are emptied and other scalars become 0, which leaves a skeleton whose nesting Spark
-    checks. The skeleton holds no 1, so finding the 1 that is put after it proves that nothing
-    trails the document. Nesting is limited to Spark's 1,000 levels, as the RFC allows.
+    The text is reduced to an outline. Each separator then closes and reopens the kind of container
+    that it belongs in, so the document is valid if the brackets that result are balanced.
     """
     skeleton = F.regexp_replace(F.regexp_replace(text, _STRING, '"$1'), _BARE_SCALAR, " 0 ")
-    framed = F.concat(F.lit("["), F.regexp_extract(skeleton, _SKELETON, 0), F.lit(",1]"))
-    return F.get_json_object(framed, "$[1]").eqNullSafe("1")
+    compact = F.translate(F.regexp_extract(skeleton, _SKELETON, 0), " \t\r\n", "")
+    outline = F.regexp_extract_all(_replaced(compact, _OUTLINE_STEPS), F.lit(_OUTLINE), 0)
+    brackets = _replaced(F.get(outline, 0), [("0", ""), (",", "]["), (";", "}("), ("[]", ""), ("(}", "")])
+    return F.aggregate(F.split(brackets, ""), F.lit(""), _close_or_open).eqNullSafe("")
 
 
-def json_root(text: Column) -> Column:
+def json_root(text: Column, levels: int = 2) -> Column:
     """The document as a node for the functions below; null unless it is an object or array.
 
     In a node every scalar is a string marked with its kind: ``"a"`` reads ``|a``, and ``90.5`` or
-    ``null`` read ``90.5|`` and ``null|``. Numbers thereby keep their spelling.
+    ``null`` read ``90.5|`` and ``null|``. Numbers thereby keep their spelling. ``member`` can go
+    ``levels`` deep; the containers below that are emptied.
     """
-    return F.when(is_json_container(text), F.regexp_replace(text, _ANY_SCALAR, '"$2|$1"'))
+
+    def keep_shallow(state: Column, stretch: Column) -> Column:
+        depth = state["depth"] + F.when(stretch.isin("[", "{"), 1).when(stretch.isin("]", "}"), -1).otherwise(0)
+        kept = F.when(F.least(state["depth"], depth) <= levels, stretch)
+        return F.struct(depth.alias("depth"), F.concat_ws("", state["text"], kept).alias("text"))
+
+    marked = F.regexp_replace(F.regexp_replace(text, _ANY_SCALAR, '"$2|$1"'), _LONG_KEY, "$1$2$3")
+    stretches = F.regexp_extract_all(marked, F.lit(_STRETCH), 0)
+    shallow = F.aggregate(stretches, F.expr("struct(0 AS depth, '' AS text)"), keep_shallow)
+    return F.when(is_json_container(text), shallow["text"])
 
 
 def member(node: Column, key: str) -> Column:
     """The node under the first ``key`` of an object; null if there is none. Case matters."""
+    if len(key.encode()) >= _MAX_KEY_LENGTH:
+        raise ValueError(f"a key that is looked for must be shorter than {_MAX_KEY_LENGTH} bytes")
     return F.get_json_object(node, f"$['|{key}']")
 
 

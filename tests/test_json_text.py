@@ -14,6 +14,7 @@ INVALID = [
     *["", " ", "1", '"text"', "true", "null", "{", '{"a": 1', '{"a": "b', "[1,]", '{"a": 1,}'],
     *["{'a': 1}", "{a: 1}", "{1: 2}", "[01]", "[1.]", "[+1]", "[NaN]", "[True]", "[1 2]", '["a" "b"]'],
     *['["\\q"]', '["\\u12"]', '["a\nb"]', "{} x", "{}}", "{}]", "{},{}", "[0],[0", "[],1", "[]1", "\f[]"],
+    *['{"a": 1, 2}', '[1, "a": 2]', '{"a"}', '{"a":}', "[[1], [2]", '{"a": [1}]', "[][]", "[(0}]", '["a\n"b\n]'],
 ]
 
 json_values = st.recursive(
@@ -48,6 +49,21 @@ def test_long_texts_are_read_to_the_end(spark):
     assert list(verdicts(spark, [long, long[:-1], long[:300_000]]).values()) == [True, False, False]
 
 
+def test_nesting_has_no_limit(spark):
+    deep = '[{"a":' * 2500 + "1" + "}]" * 2500
+    swapped = deep.replace("1}]", "1]}")
+    assert list(verdicts(spark, [deep, deep[:-1], swapped, deep + "]"]).values()) == [True, False, False, False]
+
+
+def test_deep_members_and_long_keys_hide_no_value(spark):
+    deep, long = "[" * 5000 + '"]"' + "]" * 5000, "k" * 60_000
+    text = f'{{"{long}": {deep}, "a": {{"x": {deep}, "{long}" : 1, "b": "{long}"}}}}'
+    section = json_text.member(json_text.json_root(F.col("text")), "a")
+    deep_node, long_node = (json_text.member(section, key) for key in "xb")
+    readings = json_text.is_container(deep_node), json_text.scalar_text(long_node)
+    assert tuple(frame(spark, "text string", [(text,)]).select(*readings).first()) == (True, long)
+
+
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
 @given(st.lists(json_values, min_size=5, max_size=20), st.integers())
 def test_agrees_with_python_on_damaged_documents(spark, values, seed):
