@@ -13,10 +13,8 @@ from ebbline.sources.scratch import pin
 
 ATTEMPT_KEY = ("run_id", "policy_id")
 
-# The weights, in runs, that the failure model may give to its prior. None is small: failure rates
-# drift as causes get fixed, and a forecast that trusts two or three runs suffers most when they do.
-PRIOR_STRENGTHS = (8, 12, 16, 32, 64, 256)
-MIN_HELD_OUT_RUNS = 200
+# The weights, in runs, that the failure model may give to its prior: from next to none to overriding.
+PRIOR_STRENGTHS = tuple(2.0**power for power in range(-4, 13))
 
 
 def _has_failed() -> Column:
@@ -90,7 +88,7 @@ class _Prior:
     """A Beta prior on a policy's failure rate: its mean, and how many runs it weighs as much as."""
 
     rate: float
-    strength: int
+    strength: float
 
 
 def _fit_prior(records: DataFrame) -> _Prior:
@@ -98,6 +96,8 @@ def _fit_prior(records: DataFrame) -> _Prior:
 
     For a given strength the prediction ``own + pull * rate`` is linear in the prior's rate, so the
     squared error is ``a * rate**2 - 2 * b * rate + c``. One pass sums the three terms per strength.
+    The overall share counts as one more held-out run, so it is the rate when there are no others, and
+    of equally good priors the strongest is taken.
     """
     fits = (
         records.withColumn("strength", F.explode(F.lit(list(PRIOR_STRENGTHS))))
@@ -113,18 +113,16 @@ def _fit_prior(records: DataFrame) -> _Prior:
             F.expr("sum(held_runs * pull * pull) AS a"),
             F.expr("sum(pull * (held_failures - held_runs * own)) AS b"),
             F.expr("sum(own * (held_runs * own - 2 * held_failures) + held_failures) AS c"),
-            F.expr("sum(held_runs) AS held_runs"),
             F.expr("sum(training_failures) / sum(training_runs) AS overall_rate"),
         )
         .collect()
     )
-    if not fits or fits[0].held_runs < MIN_HELD_OUT_RUNS:
-        return _Prior(fits[0].overall_rate if fits else 0.0, PRIOR_STRENGTHS[0])
     errors = {}
-    for fit in sorted(fits):
-        rate = min(max(fit.b / fit.a, 0.0), 1.0)
-        errors[_Prior(rate, fit.strength)] = fit.a * rate**2 - 2 * fit.b * rate + fit.c
-    return min(errors, key=errors.get)
+    for fit in sorted(fits, reverse=True):
+        a, b, c = fit.a + 1, fit.b + fit.overall_rate, fit.c + fit.overall_rate**2
+        rate = min(max(b / a, 0.0), 1.0)
+        errors[_Prior(rate, fit.strength)] = a * rate**2 - 2 * b * rate + c
+    return min(errors, key=errors.get, default=_Prior(0.0, 1.0))
 
 
 def failure_risk(history: DataFrame, trained_until: datetime, held_out_days: int = 120) -> DataFrame:
