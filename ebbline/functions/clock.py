@@ -13,6 +13,12 @@ from pyspark.sql import functions as F
 # The end of a history version that is still current.
 OPEN_END = datetime(9999, 12, 31)
 
+# Options with which Spark's JSON functions keep a time's microseconds.
+MICROSECOND_JSON = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
 
 def instant_sql(moment: datetime) -> str:
     """A ``timestamp_ntz`` literal as SQL text."""

@@ -76,12 +76,14 @@ def open_versions(rows: DataFrame, start: Column) -> DataFrame:
     return rows.withColumns({"valid_from": start, "valid_to": instant(OPEN_END)})
 
 
-def close_versions(history: DataFrame, endings: DataFrame, keys: Sequence[str]) -> DataFrame:
+def close_versions(
+    history: DataFrame, endings: DataFrame, keys: Sequence[str], heavy: Sequence[int] | None = None
+) -> DataFrame:
     """End all open versions of the keys in ``endings``, which has one ``ended_at`` per key.
 
-    Closed versions, the bulk of a history, bypass the join.
+    Closed versions, the bulk of a history, bypass the join. See ``lookup`` for ``heavy``.
     """
-    ended = lookup(history.filter(is_open()), endings.select(*keys, "ended_at"), keys)
+    ended = lookup(history.filter(is_open()), endings.select(*keys, "ended_at"), keys, heavy=heavy)
     closed = ended.withColumn("valid_to", F.coalesce("ended_at", "valid_to")).drop("ended_at")
     return history.filter(~is_open()).unionByName(closed)
 

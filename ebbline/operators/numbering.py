@@ -6,25 +6,28 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.functions.names import quoted
-from ebbline.operators.skew import SlicedWindow, repeat_rows, sum_before
+from ebbline.operators.skew import SlicedWindow, sum_before
+from ebbline.sources.scratch import pin
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 1) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[str], name: str, first: int = 1, *, order_is_key: bool = False
+) -> DataFrame:
     """Add the column ``name``, counting from ``first`` in ascending ``order`` with nulls first.
 
     Rows are numbered within ranges of the order and offset by the sizes of the earlier ranges, so
-    no task sees the whole table. A row with very many copies is counted once and then repeated.
-    Rows that tie without being copies are numbered in no particular order.
+    no task sees the whole table. Ties are ordered by a hash of the row, and copies by an id that is
+    fixed by storing them once, so a range can end anywhere. ``order_is_key`` says that ties are few,
+    which spares that write.
     """
-    window = SlicedWindow.measure(rows, [], order)
-    if not window.has_heavy_ties:
-        ranked = window.scan(rows, {name: sum_before(F.lit(1))})
-        return ranked.withColumn(name, F.col(name) + first)
-    counted = rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("_copies"))
-    ranked = window.scan(counted, {name: sum_before(F.col("_copies"))})
-    copies = repeat_rows(ranked, "_copies", "_copy")
-    return copies.withColumn(name, F.col(name) + F.col("_copy") + first).drop("_copy")
+    tie_breakers = {}
+    if not order_is_key:
+        whole_row = F.struct("*").cast("string")
+        tie_breakers = {"_row_hash": F.xxhash64(whole_row), "_copy_id": F.monotonically_increasing_id()}
+        rows = pin(rows.withColumns(tie_breakers))
+    window = SlicedWindow.measure(rows, [], [*order, *tie_breakers])
+    ranked = window.scan(rows, {name: sum_before(F.lit(1))})
+    return ranked.withColumn(name, F.col(name) + first).drop(*tie_breakers)
 
 
 def next_key(column: str, *tables: DataFrame) -> int:

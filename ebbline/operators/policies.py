@@ -1,6 +1,6 @@
 """Work on the policy table: admit requests, name targets, order a run and take in its reports."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -60,9 +60,8 @@ def with_defaults(rows: DataFrame, as_of: datetime) -> DataFrame:
 def worklist(policies: DataFrame) -> DataFrame:
     """The active policies, numbered in ``run_position`` in the order in which a run takes them."""
     active = policies.filter("active").select(*WORKLIST_COLUMNS)
-    return number_rows(active, model.RUN_ORDER, "run_position").select(
-        "run_position", *WORKLIST_COLUMNS
-    )
+    numbered = number_rows(active, model.RUN_ORDER, "run_position", order_is_key=True)
+    return numbered.select("run_position", *WORKLIST_COLUMNS)
 
 
 def _row_faults() -> dict[str, Column]:
@@ -203,8 +202,10 @@ def stalled(policies: DataFrame, as_of: datetime, patience_days: int) -> DataFra
     )
 
 
-def notices(reports: DataFrame, policies: DataFrame, site: Site = Site()) -> DataFrame:
-    """One notice per report of a created archive and one per report of a failure."""
+def notices(
+    reports: DataFrame, policies: DataFrame, site: Site = Site(), heavy: Sequence[int] | None = None
+) -> DataFrame:
+    """One notice per report of a created archive and one per report of a failure; see ``lookup`` for ``heavy``."""
     kinds = F.array(
         F.when(F.col("archive_created"), "created"), F.when(F.col("state") == model.FAILED, "failed")
     )
@@ -221,7 +222,7 @@ def notices(reports: DataFrame, policies: DataFrame, site: Site = Site()) -> Dat
     subject = F.when(F.col("kind") == "created", CREATED_SUBJECT.format(site=site.name)).otherwise(
         F.concat(F.lit(FAILED_SUBJECT.format(site=site.name)), "source_table")
     )
-    return lookup(events.distinct(), names, ["policy_id"], "inner", like=events).select(
+    return lookup(events.distinct(), names, ["policy_id"], "inner", like=events, heavy=heavy).select(
         "outcome_id",
         "kind",
         "policy_id",

@@ -14,11 +14,13 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 from typing import Literal, NamedTuple
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from ebbline.functions.clock import MICROSECOND_JSON
 from ebbline.functions.names import quoted
 
 # A group is not worth splitting into pieces smaller than this many rows.
@@ -28,10 +30,9 @@ DEFAULT_MIN_SLICE_ROWS = 10_000
 _SLICES_PER_SHUFFLE_PARTITION = 4
 _SAMPLES_PER_SLICE = 25
 _SLICE = "_slice"
-_MICROSECOND_JSON = {
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-}
+
+# A frame that is measured for several keys is counted once.
+_row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 class Cut(NamedTuple):
@@ -52,7 +53,8 @@ def _key_hash(keys: Sequence[str | Column]) -> Column:
 
 def _key_hash_as_in(rows: DataFrame, keys: Sequence[str]) -> Column:
     """Equal numbers of different types hash differently, so both sides of a join use one's types."""
-    return _key_hash([F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    schema = rows.schema.toNullable()
+    return _key_hash([F.col(key).try_cast(schema[key].dataType) for key in keys])
 
 
 def _heavy_hashes(cuts: Sequence[Cut]) -> list[int]:
@@ -69,7 +71,8 @@ def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     However large the table is, the sample has at most 200 rows and eight cuts per shuffle partition.
     """
     spark = rows.sparkSession
-    total = rows.count()
+    if (total := _row_counts.get(rows)) is None:
+        total = _row_counts[rows] = rows.count()
     slices = min(
         total // min_slice_rows(spark),
         _SLICES_PER_SHUFFLE_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")),
@@ -91,11 +94,16 @@ def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         .groupBy("position._key_hash", "piece")
         .agg(F.min("position").alias("start"))
         .orderBy("start")
-        .select("_key_hash", F.to_json("start", _MICROSECOND_JSON))
+        .select("_key_hash", F.to_json("start", MICROSECOND_JSON))
     )
     return [Cut(*row) for row in cuts.collect()]
 
 
+def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of the keys that hold too many of the rows for one task."""
+    return _heavy_hashes(_sample_cuts(rows, keys, []))
+
+
 def equi_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, nulls_match: bool
 ) -> DataFrame:
@@ -115,6 +123,7 @@ def lookup(
     *,
     nulls_match: bool = False,
     like: DataFrame | None = None,
+    heavy: Sequence[int] | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per key.
 
@@ -124,9 +133,11 @@ def lookup(
     the join key.
 
     The keys are sampled at once. Pass ``like``, a cheaper frame with the same spread of keys, if
-    ``rows`` is costly to compute.
+    ``rows`` is costly to compute. Pass ``heavy`` to sample nothing: the result of ``heavy_keys``, or
+    ``()`` if no key has many rows.
     """
-    heavy = _heavy_hashes(_sample_cuts(rows if like is None else like, keys, []))
+    if heavy is None:
+        heavy = heavy_keys(rows if like is None else like, keys)
     if not heavy:
         return equi_join(rows, table, keys, how, nulls_match)
     is_heavy = _key_hash_as_in(rows, keys).isin(heavy)
@@ -276,7 +287,7 @@ class SlicedWindow:
         cuts = F.from_json(
             F.lit("[" + ",".join(cut for _, cut in self.cuts) + "]"),
             ArrayType(rows.schema["_position"].dataType),
-            _MICROSECOND_JSON,
+            MICROSECOND_JSON,
         )
         for bit in reversed(range(len(self.cuts).bit_length())):
             ahead = F.col(_SLICE) + (1 << bit)

@@ -97,6 +97,19 @@ def test_numbers_follow_the_order_without_gaps(spark, fine_slices, copies):
     assert bag(number_rows(rows, ["value"], "id", 1000).select("id", "value")) == Counter(expected)
 
 
+@pytest.mark.parametrize("payload", ["id", "0"], ids=["different", "copies"])
+def test_ties_are_numbered_by_many_tasks_whatever_their_columns(spark, payload):
+    rows = spark.range(100_000).selectExpr("1 AS tie", f"parse_json(string({payload})) AS body", "map(1, 2) AS tags")
+    session_wide = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = number_rows(rows, ["tie"], "id").select("id", F.spark_partition_id().alias("task")).toArrow()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", session_wide)
+    assert sorted(found["id"].to_pylist()) == list(range(1, 100_001))
+    assert max(Counter(found["task"].to_pylist()).values()) < 50_000
+
+
 def test_the_next_key_is_above_every_table(spark):
     live, archive, empty = (frame(spark, "id int", rows) for rows in ([(3,)], [(9,)], []))
     assert (next_key("id", live, archive), next_key("id", empty)) == (10, 1)
@@ -107,3 +120,9 @@ def test_many_copies_are_made_by_many_tasks(spark, fine_slices):
     repeated = skew.repeat_rows(rows, "times", "copy")
     assert bag(repeated) == bag([(2, copy) for copy in range(4)] + [(3, copy) for copy in range(41)])
     assert len(set(ids(repeated.filter("id = 3").select(F.spark_partition_id().alias("id"))))) > 1
+
+
+def test_a_struct_key_may_differ_in_nullability(spark, fine_slices):
+    rows = spark.range(40).selectExpr("struct(0L AS part) AS key")
+    table = frame(spark, "key struct<part: bigint>, value int", [({"part": 0}, 7)])
+    assert ids(lookup(rows, table, ["key"]), "value") == [7] * 40
