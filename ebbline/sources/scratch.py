@@ -1,6 +1,7 @@
 """Intermediate results, kept where every executor can reach them."""
 
 import tempfile
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="ebbline-")
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path under the shared folder that ``spark.checkpoint.dir`` names.
 
@@ -16,10 +22,9 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     context = spark.sparkContext
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="ebbline-"))
-        root = context.getCheckpointDir()
+        root = f"file:{_single_machine_folder()}"
     return f"{root.rstrip('/')}/{label}-{uuid4().hex}"
 
 
