@@ -12,7 +12,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from ebbline.llm.batches import per_text
@@ -37,9 +36,11 @@ _LONG_WORD = 16
 _N_FEATURES = _N_KINDS**2 + _LONG_WORD + 4
 
 _RANK_BINS = 50
-_STEPS = 500
+_STEPS = 300
 _LEARNING_RATE = 0.5
-_WEIGHT_DECAY = 1e-4
+_WEIGHT_DECAY = 1e-5
+# A loss on bad text that is further below zero than this is overfitting, which the next step undoes.
+_SAMPLING_SLACK = 0.02
 
 
 def describe(text: bytes) -> np.ndarray:
@@ -80,7 +81,7 @@ class QualityModel:
         return pa.array(has_words * sigmoid((_features(texts) * self.weights).sum(axis=1) + self.bias))
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a whole text is good; 0 if it is null or has no word."""
+        """From 0 to 1, how surely a whole text is good; 0 if it is null or has no word."""
         return per_text(text, self._score, "double")
 
 
@@ -108,7 +109,7 @@ def estimate_prior(docs: DataFrame, features: np.ndarray, is_trusted: np.ndarray
 
     Above a rank that bad text does not reach, the corpus has the prior times the trusted texts' share.
     Each half of the texts is ranked by what was learned on the other. The result is one standard error
-    low: too low a prior only flattens the scores, while too high a one passes bad text as good.
+    low, as a prior that is too high lets bad text pass for good at no cost.
     """
     if not all((is_trusted & (halves == half)).any() for half in (0, 1)):
         return 0.5
@@ -130,18 +131,20 @@ def estimate_prior(docs: DataFrame, features: np.ndarray, is_trusted: np.ndarray
 
 
 def minimise_risk(trusted: np.ndarray, unlabelled: np.ndarray, prior: float) -> tuple[np.ndarray, float]:
-    """The weights and bias that minimise the non-negative risk under the logistic loss."""
+    """The weights and bias that minimise the non-negative risk under the sigmoid loss."""
     centre = unlabelled.mean(axis=0)
     trusted, unlabelled = (np.column_stack([rows - centre, np.ones(len(rows))]) for rows in (trusted, unlabelled))
     weights = np.zeros(trusted.shape[1])
     decay = np.append(np.full(len(centre), _WEIGHT_DECAY), 0)
 
     def gradients() -> list[np.ndarray]:
-        on_trusted, on_corpus = trusted @ weights, unlabelled @ weights
-        pull = prior * (sigmoid(on_trusted) - 1) @ trusted / len(trusted)
-        if np.logaddexp(0, on_corpus).mean() > prior * np.logaddexp(0, on_trusted).mean():
-            pull += sigmoid(on_corpus) @ unlabelled / len(unlabelled) - prior * sigmoid(on_trusted) @ trusted / len(trusted)
-        return [pull + decay * weights]
+        on_trusted, on_corpus = sigmoid(trusted @ weights), sigmoid(unlabelled @ weights)
+        trusted_slope = prior * (on_trusted * (1 - on_trusted)) @ trusted / len(trusted)
+        corpus_slope = (on_corpus * (1 - on_corpus)) @ unlabelled / len(unlabelled)
+        loss_on_bad = on_corpus.mean() - prior * on_trusted.mean()
+        if loss_on_bad < -_SAMPLING_SLACK:
+            return [trusted_slope - corpus_slope]
+        return [(loss_on_bad > 0) * (corpus_slope - trusted_slope) - trusted_slope + decay * weights]
 
     descend([weights], gradients, _STEPS, _LEARNING_RATE)
     return weights[:-1], float(weights[-1] - centre @ weights[:-1])
