@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_type
 from pyspark.sql.types import StructType
 
-from ebbline.llm.batches import bounds_of, cut_bytes, flat_bytes, ranges, run_starts, text_spans, utf8
+from ebbline.llm.batches import bounds_of, cut_bytes, flat_bytes, ranges, text_spans, utf8
 from ebbline.llm.shared_files import open_file
 from ebbline.llm.suffix_array import END_OF_TEXT, Matches, search, sort_suffixes
 from ebbline.sources.files import Files
@@ -238,7 +238,6 @@ def longest_matches(docs: DataFrame, items: DataFrame) -> DataFrame:
     schema = schema.add(docs.schema["doc_id"]).add("doc_start", "long")
     texts = docs.select("doc_id", utf8("text").alias("text"))
     found = texts.mapInArrow(partial(_longest_per_shard, _stored(items)), schema)
-    best = F.expr(
-        "min_by(struct(length, item_start, doc_id, doc_start), (-length, item_start, isnull(doc_id), doc_id, doc_start))"
-    )
+    preference = F.struct(-F.col("length"), "item_start", F.isnull("doc_id"), "doc_id", "doc_start")
+    best = F.min_by(F.struct("length", "item_start", "doc_id", "doc_start"), preference)
     return found.groupBy("item_id").agg(best.alias("best")).select("item_id", "best.*")

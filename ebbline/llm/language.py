@@ -171,7 +171,8 @@ def _smoothing(counts: DataFrame, max_ngrams: int) -> DataFrame:
         bands = sorted(grams, reverse=True)
         too_many = np.cumsum([grams[band] for band in bands]) > max_ngrams // len(histograms)
         least_band = bands[too_many.argmax()] + 1 if too_many.any() else 0
-        rows.append({"lang": lang, "width": width, "discount": (once + 1) / (once + 2 * twice + 2), "least_band": least_band})
+        discount = (once + 1) / (once + 2 * twice + 2)
+        rows.append({"lang": lang, "width": width, "discount": discount, "least_band": least_band})
     return local_rows(counts.sparkSession, rows, "lang string, width long, discount double, least_band int")
 
 
@@ -206,7 +207,8 @@ def _trials(identifier: LanguageIdentifier, batches: Iterable[pa.RecordBatch]) -
         entropies, lengths = identifier.cross_entropies(decoded(docs["text"]))
         own = np.arange(len(docs)), pc.index_in(docs["lang"], pa.array(identifier.models.keys())).to_numpy()
         errors = [(1 - _posteriors(entropies, lengths, sharpness)[own]) ** 2 for sharpness in _SHARPNESS_CHOICES]
-        columns = {"lang": docs["lang"], "length": lengths, "entropy": entropies[own], "errors": list(np.transpose(errors))}
+        by_text = list(np.transpose(errors))
+        columns = {"lang": docs["lang"], "length": lengths, "entropy": entropies[own], "errors": by_text}
         yield pa.record_batch(columns).filter(lengths > 0)
 
 
