@@ -4,7 +4,7 @@ from ebbline.errors import RetentionError
 from ebbline.model import Site
 from ebbline.operators.rules import Policy, Rule
 from ebbline.operators.tiering import Tiers
-from ebbline.plans.hooks import Hooks, Split
+from ebbline.plans.hooks import Hooks, Marking, Split
 from ebbline.plans.policy_store import PolicyStore
 from ebbline.plans.runner import RetentionRun
 from ebbline.sources.partitioning import Partitioning
@@ -12,6 +12,7 @@ from ebbline.sources.warehouse import Warehouse
 
 __all__ = [
     "Hooks",
+    "Marking",
     "Partitioning",
     "Policy",
     "PolicyStore",

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ebbline.errors import RetentionError
 from ebbline.model import FAILED, RUNNING
+from ebbline.plans.compaction import compact
 from ebbline.plans.dry_run import dry_run, preflight, stored_tables
 from ebbline.plans.hooks import Hooks
 from ebbline.plans.policy_store import PolicyStore
@@ -57,7 +58,9 @@ def _parser() -> argparse.ArgumentParser:
     stored = argparse.ArgumentParser(add_help=False, parents=[session])
     stored.add_argument("--database", required=True, help="the database with the policy table")
     stored.add_argument("--location", help="where to create that database if it is missing")
-    _add_pairs(stored, "--namespace", "CATALOG.SCHEMA=DATABASE", "tables kept in another database")
+    _add_pairs(stored, "--namespace", "CATALOG.SCHEMA=DATABASE", "where a namespace's tables are")
+    stored.add_argument("--any-namespace", action="store_true", help="all other namespaces mean --database")
+    stored.add_argument("--dispose", metavar="MODULE:FUNCTION", help="what destroys a superseded file")
     _add_pairs(stored, "--copy", "TABLE=PATH", "Parquet data to copy in if the table is missing")
     stored.add_argument("--policies", help="Parquet policies to start with if there are none yet")
 
@@ -69,6 +72,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_pairs(running, "--hook", "NAME=MODULE:FUNCTION", "a hook that policies may name")
     running.add_argument("--allow-sql-hooks", action="store_true", help="run other hooks as SQL")
     running.add_argument("--strict-rules", action="store_true", help="fail on unusable rule values")
+    running.add_argument("--keep-duplicates", action="store_true", help="let new views show repeated rows")
     running.add_argument("--width", type=int, default=RetentionRun.width, help="policies at a time")
     running.add_argument("--minutes", type=float, default=math.inf, help="start no policy after this")
 
@@ -82,6 +86,12 @@ def _parser() -> argparse.ArgumentParser:
     preview.set_defaults(command=_dry_run)
     check = commands.add_parser("preflight", parents=[stored], help="predict failures from the catalog")
     check.set_defaults(command=_preflight)
+    merge = commands.add_parser("compact", parents=[stored], help="merge a table's small files")
+    merge.add_argument("table", help="a table of --database")
+    merge.add_argument("--target-mib", type=int, default=128, help="the size of the merged files")
+    merge.set_defaults(command=_compact)
+    listing = commands.add_parser("leftovers", parents=[stored], help="list the folders that are yours to clear")
+    listing.set_defaults(command=_leftovers)
     job = commands.add_parser("job", parents=[session], help="run a ready-made job on a folder")
     job.add_argument("job", choices=sorted(all_jobs()), metavar="JOB", help="one of: %(choices)s")
     job.add_argument("folder", help="the folder with the Parquet tables")
@@ -93,7 +103,10 @@ def _open_store(spark: SparkSession, options: argparse.Namespace) -> PolicyStore
     if options.location:
         Warehouse.create(spark, options.database, options.location)
     namespaces = {tuple(name.split(".", 1)): database for name, database in options.namespace}
-    store = PolicyStore(Warehouse(spark, options.database, namespaces))
+    dispose = options.dispose and pkgutil.resolve_name(options.dispose)
+    store = PolicyStore(
+        Warehouse(spark, options.database, namespaces, any_namespace=options.any_namespace, dispose=dispose)
+    )
     if options.copy:
         store.warehouse.load({name: spark.read.parquet(path) for name, path in options.copy})
     if options.policies:
@@ -118,6 +131,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
         hooks,
         width=options.width,
         strict_rules=options.strict_rules,
+        distinct_views=not options.keep_duplicates,
         report_clock=None if options.as_of else datetime.now,
     )
     deadline = time.monotonic() + 60 * options.minutes
@@ -147,6 +161,18 @@ def _preflight(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> int:
+    warehouse = _open_store(spark, options).warehouse
+    _deliver(compact(warehouse, warehouse.table(options.table), options.target_mib << 20), options)
+    return 0
+
+
+def _leftovers(spark: SparkSession, options: argparse.Namespace) -> int:
+    for folder in _open_store(spark, options).warehouse.leftovers():
+        print(folder)
+    return 0
+
+
 def _job(spark: SparkSession, options: argparse.Namespace) -> int:
     _deliver(all_jobs()[options.job](spark, options.folder), options)
     return 0

@@ -128,3 +128,9 @@ class Site:
     archive_catalog: str = "COLD_STORE"
     archive_schema: str = "DBO"
     view_namespace: str = "MAIN.DBO"
+
+    @property
+    def namespaces(self) -> list[tuple[str, str]]:
+        """The catalog and schema of the site's own tables, and of its archives."""
+        catalog, _, schema = self.view_namespace.partition(".")
+        return [(catalog, schema), (self.archive_catalog, self.archive_schema)]

@@ -24,6 +24,12 @@ _SPECIAL_TEXT = re.compile(
     """,
     re.DOTALL | re.VERBOSE,
 )
+_SUBQUERY = re.compile(r"\b(select|table|from)\b", re.IGNORECASE)
+
+
+def may_consult_tables(*texts: str | None) -> bool:
+    """Whether any of these expressions could hold a subquery."""
+    return any(_SUBQUERY.search(text or "") for text in texts)
 
 
 def _expression(text: str, times: Mapping[str, datetime | None]) -> Column:
@@ -63,6 +69,11 @@ class Rule:
         elif not self.date:
             raise RetentionError("DATE_COLUMN_MISSING", "an age needs a date to be measured from")
 
+    @property
+    def consults_tables(self) -> bool:
+        """Whether the rule's answer may depend on more than the row."""
+        return may_consult_tables(self.date, self.filter)
+
     def cutoff(self, as_of: datetime) -> datetime | None:
         """The instant that a due row's date lies strictly before, if the rule has an age."""
         return None if self.days is None else days_before(as_of, self.days)
@@ -93,6 +104,11 @@ class Policy:
     purge: Rule | None = None
     hook: str | None = None
 
+    @property
+    def consults_tables(self) -> bool:
+        """Whether either rule does."""
+        return any(rule.consults_tables for rule in (self.archive, self.purge) if rule)
+
     @classmethod
     def from_row(cls, row: Row, strict: bool = False) -> Policy:
         """The policy in a row of ``with_rules``; raises if an enabled rule is invalid.

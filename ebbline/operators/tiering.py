@@ -100,12 +100,16 @@ def unify(tiers: Tiers, distinct: bool = True) -> DataFrame:
     return rows.distinct() if distinct else rows
 
 
-def unify_sql(live_schema: StructType, live: str, archive: str) -> str:
-    """``unify`` as the text of a view. Duplicates stay only if the rows cannot be compared."""
+def unify_sql(live_schema: StructType, live: str, archive: str, distinct: bool = True) -> str:
+    """``unify`` as the text of a view; raises if duplicates are to go but rows cannot be compared."""
+    if distinct and not is_comparable(live_schema):
+        raise RetentionError(
+            "VIEW_UNSUPPORTED", f"{live} has maps or variants, so its view must be asked to keep duplicates"
+        )
     columns = ", ".join(map(quoted, live_schema.names))
     return (
         f"SELECT {columns}, CAST(NULL AS TIMESTAMP_NTZ) AS {STAMP} FROM {live}"
-        f" UNION {'DISTINCT' if is_comparable(live_schema) else 'ALL'}"
+        f" UNION {'DISTINCT' if distinct else 'ALL'}"
         f" SELECT {columns}, {STAMP} FROM {archive}"
     )
 

@@ -1,7 +1,8 @@
 """Submit independent Spark jobs side by side."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from itertools import islice
 from typing import TypeVar
 
 from pyspark.sql import SparkSession
@@ -24,3 +25,10 @@ def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T
     with ThreadPoolExecutor(min(len(jobs), MAX_THREADS)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]
+
+
+def few_at_a_time(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> Iterator[T]:
+    """Like ``side_by_side``, for more jobs or results than should be held at once."""
+    remaining = iter(jobs)
+    while batch := list(islice(remaining, MAX_THREADS)):
+        yield from side_by_side(spark, batch)

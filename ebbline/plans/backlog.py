@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from ebbline.operators.rules import Policy, Rule
 from ebbline.plans import retention
+from ebbline.plans.binding import bind_table
 from ebbline.sources.changes import Change
 from ebbline.sources.datasets import local_rows
 from ebbline.sources.tables import Definition, Table, TieredTable
@@ -90,15 +91,16 @@ class Drain:
     def _backlog_by_day(self) -> list[tuple[date, int]]:
         """The backlog's size on each of its days; the calendar bounds their number."""
         cutoff = self.rule.cutoff(self.as_of)
-        old = self.table.snapshot(lambda layout: layout.between(self.rule.date, last=cutoff))
-        due = old.rows.filter(self.rule.condition(self.as_of))
+        table = bind_table(self.table, self.rule)
+        old = table.rows_with_file(lambda layout: layout.between(self.rule.date, last=cutoff))
+        due = old.filter(self.rule.condition(self.as_of))
         return sorted(map(tuple, due.groupBy(self.rule.day(self.as_of).alias("day")).count().collect()))
 
     def _delete(self, change: Change, portion: _Portion, entry: dict) -> None:
         end = datetime.combine(portion.last_day, time.max)
-        oldest = self.table.snapshot(lambda layout: layout.between(self.rule.date, last=end))
-        in_portion = self.rule.day(self.as_of) <= portion.last_day
-        due = oldest.select(self.rule.condition(self.as_of) & in_portion)
+        in_portion = self.rule.condition(self.as_of) & (self.rule.day(self.as_of) <= portion.last_day)
+        table = bind_table(self.table, self.rule)
+        due = table.select(in_portion, lambda layout: layout.between(self.rule.date, last=end))
         change.delete(due)
         row = entry | {"purged_rows": due.taken_rows}
         change.append(self.ledger, local_rows(self.warehouse.spark, [row], LEDGER_SCHEMA))

@@ -1,55 +1,81 @@
 """Find out what policies would do, without changing or creating anything."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from contextlib import suppress
 from datetime import datetime
-from functools import partial
-from itertools import islice
+from functools import cache, partial
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.errors import RetentionError
-from ebbline.model import ARCHIVE_NAME, SOURCE_NAME
+from ebbline.functions.names import quoted
+from ebbline.model import ARCHIVE_NAME, ARCHIVE_SUFFIX, SOURCE_NAME, Site
 from ebbline.operators import estate, tiering
 from ebbline.operators.policies import derive_targets
 from ebbline.operators.rule_documents import with_rules
 from ebbline.operators.rules import Policy
-from ebbline.parallel import MAX_THREADS, side_by_side
+from ebbline.operators.tiering import Tiers
+from ebbline.parallel import few_at_a_time
+from ebbline.plans.binding import bind_tables, own_session, show_move
 from ebbline.plans.policy_store import PolicyStore
 from ebbline.plans.runner import tables_of
-from ebbline.sources.datasets import local_rows
+from ebbline.sources.datasets import paged_rows
 from ebbline.sources.inventory import catalog_columns
 from ebbline.sources.tables import Table
 from ebbline.sources.warehouse import Warehouse
 
 DRY_RUN_SCHEMA = "policy_id bigint, source_rows bigint, archive_due bigint, purge_due bigint"
 
-# Opens the source and the archive of a row of the policy table; None stands for a missing table.
-Opener = Callable[[Row], tuple[DataFrame | None, DataFrame | None]]
+# Opens the source and the archive of a row of the policy table, in a session where its rules find
+# the tables that they name. None stands for a missing table.
+Opener = Callable[[Row, Policy], tuple[DataFrame | None, DataFrame | None]]
 
 
 def preflight(store: PolicyStore) -> DataFrame:
     """Which of a store's active policies would fail, judged by their rules and the catalog alone."""
     policies = derive_targets(store.policies.read(), store.site)
     sources, archives = policies.select(*SOURCE_NAME[:2]), policies.select(*ARCHIVE_NAME[:2])
-    namespaces = sources.union(archives).dropna().distinct().collect()
+    namespaces = sources.union(archives).dropna().distinct().toLocalIterator()
     return estate.preflight(policies, catalog_columns(store.warehouse, namespaces))
 
 
-def stored_tables(warehouse: Warehouse) -> Opener:
+def stored_tables(warehouse: Warehouse, site: Site = Site()) -> Opener:
     """Open the tables that a run in ``warehouse`` would work on."""
 
     def read(table: Table) -> DataFrame | None:
         return table.read() if table.exists() else None
 
-    def open_tables(policy: Row) -> tuple[DataFrame | None, DataFrame | None]:
-        tables = tables_of(warehouse, policy)
+    def open_tables(row: Row, policy: Policy) -> tuple[DataFrame | None, DataFrame | None]:
+        try:
+            tables = bind_tables(tables_of(warehouse, row, site), policy)
+        except RetentionError:
+            return None, None
         return read(tables.live), read(tables.archive)
 
     return open_tables
 
 
+def parquet_tables(spark: SparkSession, locations: Mapping[str, str]) -> Opener:
+    """Open Parquet data by table name, in any case, whatever catalog and schema a policy gives."""
+    paths = {name.lower(): path for name, path in locations.items()}
+    read_shared = cache(lambda name: spark.read.parquet(paths[name]))
+
+    def open_tables(row: Row, policy: Policy) -> tuple[DataFrame | None, DataFrame | None]:
+        read = read_shared
+        if policy.consults_tables:
+            session = own_session(spark)
+            tables = {name: session.read.schema(read_shared(name).schema).parquet(paths[name]) for name in paths}
+            for name, rows in tables.items():
+                rows.createTempView(quoted(name))
+            read = tables.get
+        source = (row.source_table or "").lower()
+        return tuple(read(name) if name in paths else None for name in (source, source + ARCHIVE_SUFFIX.lower()))
+
+    return open_tables
+
+
 def dry_run(policies: DataFrame, open_tables: Opener, as_of: datetime) -> DataFrame:
     """Per policy, active or not and judged alone: its source's rows and those due under each rule.
 
@@ -58,40 +84,41 @@ def dry_run(policies: DataFrame, open_tables: Opener, as_of: datetime) -> DataFr
     counted at once in jobs of its own, several at a time; only its three numbers are kept.
     """
     spark = policies.sparkSession
-    remaining = with_rules(policies).toLocalIterator()
-    counts = []
-    while batch := list(islice(remaining, MAX_THREADS)):
-        counts += side_by_side(spark, [partial(_count, row, open_tables, as_of) for row in batch])
-    return local_rows(spark, counts, DRY_RUN_SCHEMA)
+    jobs = (partial(_count, row, open_tables, as_of) for row in with_rules(policies).toLocalIterator())
+    return paged_rows(spark, few_at_a_time(spark, jobs), DRY_RUN_SCHEMA)
 
 
 def _count(row: Row, open_tables: Opener, as_of: datetime) -> dict:
-    source, archive = open_tables(row)
-    if source is None:
-        return {"policy_id": row.policy_id}
     try:
         policy = Policy.from_row(row)
-        due = None if policy.hook else _count_due(source, archive, policy, as_of)
-    except (RetentionError, PySparkException):
-        due = None
+    except RetentionError:
+        policy = None
+    source, archive = open_tables(row, policy or Policy())
+    if source is None:
+        return {"policy_id": row.policy_id}
+    due = None
+    if policy and not policy.hook:
+        with suppress(PySparkException):
+            due = _count_due(row.source_table, source, archive, policy, as_of)
     return {"policy_id": row.policy_id, **(due or {"source_rows": source.count()})}
 
 
-def _count_due(
-    source: DataFrame, archive: DataFrame | None, policy: Policy, as_of: datetime
-) -> dict:
+def _count_due(name: str, source: DataFrame, archive: DataFrame | None, policy: Policy, as_of: datetime) -> dict:
     never = F.lit(False)
     moves = policy.archive.condition(as_of) if policy.archive else never
     goes = policy.purge.condition(as_of) if policy.purge and not policy.archive else never
-    counts = source.agg(
+    counts = source.alias(name).agg(
         F.count("*").alias("source_rows"),
         F.count_if(moves).alias("archive_due"),
         F.count_if(goes).alias("purge_due"),
     )
     due = counts.collect()[0].asDict()
     if policy.archive and policy.purge:
-        archived = tiering.stamp(source.filter(moves), as_of)
-        if archive is not None:
-            archived = archive.unionByName(archived, allowMissingColumns=True)
-        due["purge_due"] = tiering.count_due(archived, policy.purge, as_of)
+        arrivals = tiering.stamp(source.alias(name).filter(moves), as_of)
+        archive = tiering.stamp(source.limit(0), as_of) if archive is None else archive
+        if policy.purge.consults_tables:
+            show_move(Tiers(source, archive), name, policy.archive, as_of)
+        columns = archive.unionByName(arrivals, allowMissingColumns=True).schema.toNullable()
+        parts = [rows.to(columns).alias(name + ARCHIVE_SUFFIX) for rows in (archive, arrivals)]
+        due["purge_due"] = sum(tiering.count_due(rows, policy.purge, as_of) for rows in parts)
     return due

@@ -3,22 +3,25 @@
 import re
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.errors import RetentionError
-from ebbline.functions.clock import instant
+from ebbline.functions.clock import MICROSECOND_JSON, instant
+from ebbline.functions.names import quoted
 from ebbline.operators.rules import Policy
-from ebbline.operators.skew import lookup
+from ebbline.operators.skew import heavy_keys, lookup
 from ebbline.operators.tiering import Tiers
 from ebbline.plans import retention
+from ebbline.plans.binding import own_session
 from ebbline.plans.retention import Effect
 from ebbline.schemas import require_room
 from ebbline.sources.changes import Change
 from ebbline.sources.scratch import pin
-from ebbline.sources.tables import TieredTable
+from ebbline.sources.tables import Snapshot, Table, TieredTable
 
 # A semicolon after which there is nothing but space and comments.
 _TERMINATED = re.compile(r";(?:\s|--[^\n]*+|/\*.*?\*/)*+\Z", re.DOTALL)
@@ -31,7 +34,18 @@ class Split(NamedTuple):
     moved: DataFrame
 
 
-Hook = Callable[[Tiers, datetime], Split]
+class Marking(NamedTuple):
+    """A hook's answer that is cheaper to store: the live rows for which ``moves`` is true are archived.
+
+    ``enrich`` adds to some live rows whatever columns ``moves`` needs, and must keep each row once.
+    Only the files with a row that moves are then replaced.
+    """
+
+    moves: Column
+    enrich: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+
+Hook = Callable[[Tiers, datetime], Split | Marking]
 
 
 def keep_latest(keys: Sequence[str], time: str) -> Hook:
@@ -40,13 +54,12 @@ def keep_latest(keys: Sequence[str], time: str) -> Hook:
     Null counts as a key like any other.
     """
 
-    def hook(tiers: Tiers, as_of: datetime) -> Split:
+    def hook(tiers: Tiers, as_of: datetime) -> Marking:
         latest = pin(tiers.live.groupBy(*keys).agg(F.max(time).alias("_latest")))
-        rows = lookup(tiers.live, latest, keys, nulls_match=True)
-        superseded = (F.col(time) < F.col("_latest")).eqNullSafe(True)
-        return Split(
-            kept=rows.filter(~superseded).drop("_latest"),
-            moved=rows.filter(superseded).drop("_latest"),
+        heavy = heavy_keys(tiers.live, keys)
+        return Marking(
+            moves=F.col(time) < F.col("_latest"),
+            enrich=lambda rows: lookup(rows, latest, keys, nulls_match=True, heavy=heavy),
         )
 
     return hook
@@ -88,22 +101,59 @@ def _apply_function(change: Change, tables: TieredTable, hook: Hook, as_of: date
     retention.provision(change, tables)
     live = tables.live.snapshot()
     try:
-        kept, moved = hook(Tiers(live.rows, retention.read_tiers(tables).archive), as_of)
+        answer = hook(Tiers(live.rows, retention.read_tiers(tables).archive), as_of)
     except Exception as error:
         raise RetentionError("HOOK_FAILED", str(error) or type(error).__name__) from error
-    require_room(live.definition.schema, kept.schema, "what the hook keeps")
-    archived = retention.append_to_archive(change, tables, moved, as_of)
-    remaining = change.replace(live, kept)
+    if isinstance(answer, Marking):
+        return _store_marking(change, tables, live, answer, as_of)
+    return _store_split(change, tables, live, Split(*answer), as_of)
+
+
+def _store_marking(change: Change, tables: TieredTable, live: Snapshot, marking: Marking, as_of: datetime) -> Effect:
+    touched = live.holding(lambda rows: marking.enrich(rows).filter(marking.moves))
+    if not touched.files:
+        return Effect()
+    row = F.struct(*map(quoted, touched.rows.columns)).alias("row")
+    marked = change.pin(marking.enrich(touched.rows).select(row, marking.moves.eqNullSafe(True).alias("moves")))
+    flags = marked.select("moves").union(touched.rows.select(F.lit(None)))
+    total, moved, stored = flags.selectExpr("count(moves)", "count_if(moves)", "count_if(moves IS NULL)").first()
+    if total != stored:
+        raise RetentionError("HOOK_FAILED", f"the hook made {total} rows out of {stored}")
+    retention.append_to_archive(change, tables, marked.filter("moves").select("row.*"), as_of)
+    change.replace(touched, marked.filter("NOT moves").select("row.*"))
+    return Effect(moved_rows=moved)
+
+
+def _store_split(change: Change, tables: TieredTable, live: Snapshot, split: Split, as_of: datetime) -> Effect:
+    """Stage both parts, and refuse them if together they have a live row more often than the table."""
+    require_room(live.definition.schema, split.kept.schema, "what the hook keeps")
+    archived = retention.append_to_archive(change, tables, split.moved, as_of)
+    remaining = change.replace(live, split.kept)
     change.stage()
-    moved_rows = archived.staged_rows()
-    return Effect(moved_rows, max(live.rows.count() - remaining.staged_rows() - moved_rows, 0))
+
+    def tallied(rows: DataFrame, part: str) -> DataFrame:
+        text = F.to_json(F.struct(*map(quoted, live.rows.columns)), MICROSECOND_JSON)
+        alike = rows.to(archived.definition.schema.toNullable())
+        return alike.select(F.unhex(F.md5(text)).alias("digest"), F.lit(part).alias("part"))
+
+    parts = {"stored": live.rows, "kept": remaining.staged(), "moved": archived.staged()}
+    copies = (
+        reduce(DataFrame.union, map(tallied, parts.values(), parts))
+        .groupBy("digest")
+        .agg(*[F.count_if(F.col("part") == part).alias(part) for part in parts])
+    )
+    sums = [f"coalesce(sum({part}), 0)" for part in parts]
+    stored, kept, moved, doubled = copies.selectExpr(*sums, "count_if(stored > 0 AND kept + moved > stored)").first()
+    if doubled or kept + moved > stored:
+        raise RetentionError("HOOK_FAILED", "the hook returned rows more often than the live table has them")
+    return Effect(moved, stored - kept - moved)
 
 
 def _run_script(tables: TieredTable, statements: str, as_of: datetime) -> Effect:
     """Run SQL that does its own writing, so it cannot be undone and its row counts are unknown.
 
-    It may use ``:as_of``, ``IDENTIFIER(:live)`` and ``IDENTIFIER(:archive)``, and the plain names
-    ``:live_database`` and ``:live_name`` to build further identifiers.
+    Plain table names are those of the live table's database. It may also use ``:as_of``,
+    ``IDENTIFIER(:live)`` and ``IDENTIFIER(:archive)``, and the texts ``:live_database`` and ``:live_name``.
     """
     retention.require_source(tables)
     parameters = {
@@ -114,5 +164,10 @@ def _run_script(tables: TieredTable, statements: str, as_of: datetime) -> Effect
         "live_name": tables.live.name,
     }
     terminator = "" if _TERMINATED.search(statements) else ";"
-    tables.live.spark.sql(f"BEGIN\n{statements}\n{terminator}END", args=parameters)
+    session = own_session(tables.live.spark, tables.live.database)
+    try:
+        session.sql(f"BEGIN\n{statements}\n{terminator}END", args=parameters)
+    finally:
+        for table in filter(Table.exists, (tables.live, tables.archive)):
+            table.refresh()
     return Effect(moved_rows=None, purged_rows=None)

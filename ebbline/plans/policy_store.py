@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from ebbline.errors import RetentionError
 from ebbline.functions.clock import instant
-from ebbline.model import POLICY_COLUMNS, POLICY_SCHEMA, Site
+from ebbline.model import POLICY_COLUMNS, POLICY_SCHEMA, RUN_ORDER, Site
 from ebbline.operators import history, policies, time_travel
 from ebbline.operators.history import POLICY_FEED
 from ebbline.operators.numbering import next_key, number_rows
 from ebbline.operators.skew import lookup
 from ebbline.plans.history_store import HISTORY_LAYOUT, FeedLog, HistoryStore
-from ebbline.sources.changes import Change
+from ebbline.sources.changes import Change, Chunking
 from ebbline.sources.datasets import local_rows
 from ebbline.sources.tables import Snapshot, Table
 from ebbline.sources.warehouse import Warehouse
@@ -68,7 +68,7 @@ class PolicyStore:
 
         first_key = next_key("policy_id", stored, self._read(self.history.table))
         keyed = change.pin(
-            number_rows(judged.filter(is_accepted), ["request_id"], "policy_id", first_key)
+            number_rows(judged.filter(is_accepted), ["request_id"], "policy_id", first_key, order_is_key=True)
         )
         new = policies.derive_targets(keyed, self.site).select(*POLICY_COLUMNS)
         change.append(self.policies, new)
@@ -95,7 +95,7 @@ class PolicyStore:
         """
         if "policy_id" in values:
             raise ValueError("a policy's key cannot be changed")
-        chosen = self.policies.snapshot().select(where)
+        chosen = self.policies.select(where)
         if chosen.taken_rows:
             edited = policies.derive_targets(chosen.taken.withColumns(values), self.site)
             others = self.policies.read().filter(~where.eqNullSafe(True))
@@ -138,7 +138,7 @@ class PolicyStore:
 
     def delete(self, change: Change, where: Column, as_of: datetime) -> int:
         """Delete the policies that meet ``where``, close their versions, and count them."""
-        chosen = self.policies.snapshot().select(where)
+        chosen = self.policies.select(where)
         if chosen.taken_rows:
             change.delete(chosen)
             self.history.delete(change, chosen.taken, instant(as_of))
@@ -179,6 +179,28 @@ class PolicyStore:
             reported = updated.join(reports.select("policy_id").distinct(), "policy_id", "semi")
             self.history.update(change, reported, F.col("changed_at"))
 
+    def record_progress(
+        self, change: Change, reports: DataFrame, policy_ids: Sequence[int], policies_per_file: int
+    ) -> None:
+        """``record_outcomes`` for the few policies that a run has just reported on.
+
+        Only the files that hold these policies or their open versions are replaced, by small files in
+        run order. The next policies then lie in small files too, so all that a run writes here grows
+        in proportion to its policies.
+        """
+        is_reported = F.col("policy_id").isin(list(policy_ids))
+        chunking = Chunking(RUN_ORDER, policies_per_file)
+        stored, current = (
+            files if files.n_files < 2 else files.holding(lambda rows: rows.filter(is_reported))
+            for files in (self.policies.snapshot(), self.history.open_partition())
+        )
+        updated = policies.record_outcomes(stored.rows, reports)
+        change.replace(stored, updated, chunking=chunking)
+        endings = reports.groupBy("policy_id").agg(F.max("reported_at").alias("ended_at"))
+        versions = history.close_versions(current.rows, endings, ["policy_id"], heavy=())
+        opened = history.open_versions(updated.filter(is_reported), F.col("changed_at"))
+        change.replace(current, versions.unionByName(opened), chunking=chunking)
+
     def announce(self, change: Change, reports: DataFrame, named_by: DataFrame) -> None:
         """Store the notices that reports call for, if they are not stored yet.
 

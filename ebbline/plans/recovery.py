@@ -16,7 +16,7 @@ def restore(change: Change, tables: TieredTable, condition: Column) -> int:
 
     They lose the stamp and any other column that only the archive has.
     """
-    returning = tables.archive.snapshot().select(condition)
+    returning = tables.archive.select(condition)
     if returning.taken_rows:
         rows = returning.taken.to(change.definition(tables.live).schema.toNullable())
         change.append(tables.live, rows, expected_rows=returning.taken_rows)
@@ -57,6 +57,6 @@ def widen_archive(tables: TieredTable) -> list[str]:
         columns = StructType(gained).toNullable().toDDL()
         spark.sql(f"ALTER TABLE {tables.archive.sql} ADD COLUMNS ({columns})")
     if tables.view.exists() and missing_columns(live, tables.view.read().schema):
-        query = tiering.unify_sql(live, tables.live.sql, tables.archive.sql)
+        query = tiering.unify_sql(live, tables.live.sql, tables.archive.sql, tables.distinct_view)
         spark.sql(f"ALTER VIEW {tables.view.sql} AS {query}")
     return [field.name for field in gained]

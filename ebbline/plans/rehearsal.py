@@ -16,9 +16,12 @@ RUN_NAME = "rehearsal"
 
 
 def copy_site(policies: DataFrame, locations: Mapping[str, str]) -> PolicyStore:
-    """A scratch warehouse with these policies and a copy of each named table's Parquet data."""
+    """A scratch warehouse with these policies and a copy of each named table's Parquet data.
+
+    Tables are found by name alone, whatever catalog and schema a policy gives.
+    """
     spark = policies.sparkSession
-    store = PolicyStore(Warehouse.scratch(spark))
+    store = PolicyStore(Warehouse.scratch(spark, any_namespace=True))
     tables = side_by_side(spark, [partial(spark.read.parquet, path) for path in locations.values()])
     copy_tables = partial(store.warehouse.load, dict(zip(locations, tables)))
     side_by_side(spark, [copy_tables, partial(store.install, policies)])

@@ -10,6 +10,7 @@ from ebbline.operators.rules import Rule
 from ebbline.operators.skew import lookup
 from ebbline.operators.tiering import stamp
 from ebbline.plans import retention
+from ebbline.plans.binding import bind_table
 from ebbline.sources.changes import Change
 from ebbline.sources.tables import Snapshot, Table, TieredTable
 
@@ -44,7 +45,7 @@ def archive_whole_groups(
 
     Rows with a null key belong to no group and stay.
     """
-    parent_rows = parent.live.snapshot()
+    parent_rows = bind_table(parent.live, rule).snapshot()
     all_due = F.every(rule.condition(as_of).eqNullSafe(True)).alias("_all_due")
     groups = change.pin(
         parent_rows.rows.groupBy(*keys).agg(all_due).filter("_all_due").dropna(subset=list(keys))

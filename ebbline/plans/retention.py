@@ -1,21 +1,24 @@
 """Archive and purge one stored table.
 
 Nothing here shuffles rows. A first pass reads only the columns that the rules test; then just the
-partitions in which it found due rows are rewritten, and the archive is otherwise only appended to.
+files in which it found due rows are replaced, and the archive is otherwise only appended to.
 """
 
 from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DateType, StructType, TimestampNTZType
 
 from ebbline.errors import RetentionError
 from ebbline.operators import tiering
 from ebbline.operators.rules import Policy, Rule
 from ebbline.operators.tiering import Tiers
 from ebbline.parallel import side_by_side
+from ebbline.plans.binding import bind_table, bind_tables, show_move
 from ebbline.schemas import fit
 from ebbline.sources.changes import Change, Write
+from ebbline.sources.partitioning import Partitioning
 from ebbline.sources.tables import Selection, Table, TieredTable
 
 
@@ -45,7 +48,7 @@ def create_view(change: Change, tables: TieredTable) -> bool:
     """Create the unified view if it is missing, and say whether it was."""
     if tables.view.exists():
         return False
-    query = tiering.unify_sql(tables.live.read().schema, tables.live.sql, tables.archive.sql)
+    query = tiering.unify_sql(tables.live.read().schema, tables.live.sql, tables.archive.sql, tables.distinct_view)
     if tables.archive.exists():
         # Types that cannot be united must show now, and not after the change has been decided.
         tables.live.spark.sql(query)
@@ -53,16 +56,34 @@ def create_view(change: Change, tables: TieredTable) -> bool:
     return True
 
 
-def provision(change: Change, tables: TieredTable) -> Effect:
+def _by_purge_date(schema: StructType, rule: Rule | None) -> Partitioning:
+    """Monthly folders on the column that a purge measures age from, if it is a plain one without a zone."""
+    for field in schema.fields:
+        layout = Partitioning.calendar(field.name)
+        if (
+            rule
+            and rule.days
+            and rule.date.strip().lower() == field.name.lower()
+            and isinstance(field.dataType, (DateType, TimestampNTZType))
+            and layout.columns[0].lower() not in map(str.lower, schema.names)
+        ):
+            return layout
+    return Partitioning()
+
+
+def provision(change: Change, tables: TieredTable, purge: Rule | None = None) -> Effect:
     """Create whichever of archive and view is missing; raise if the archive cannot take live rows.
 
-    A new archive is partitioned and formatted like the live table.
+    A new archive is formatted and partitioned like the live table. If that has no partitions, it is
+    laid out for the ``purge`` rule, which then lists only the months up to its cutoff.
     """
     live = change.definition(tables.live)
     wanted = tiering.archive_schema(live.schema)
     archive_created = not tables.archive.exists()
     if archive_created:
-        change.create_table(tables.archive, replace(live, schema=wanted, archive_of=tables.live.sql))
+        layout = live.partitioning if live.partitioning.columns else _by_purge_date(wanted, purge)
+        archive = replace(live, schema=wanted, partitioning=layout, archive_of=tables.live.sql)
+        change.create_table(tables.archive, archive)
     else:
         archive = change.definition(tables.archive)
         if archive.archive_of not in (None, tables.live.sql):
@@ -78,11 +99,15 @@ def append_to_archive(
     return change.append(tables.archive, tiering.stamp(rows, as_of))
 
 
-def select_due(table: Table, rule: Rule, as_of: datetime) -> Selection:
-    """The table's due rows. Calendar partitions newer than the cutoff are not even listed."""
+def _select_due(bound: Table, rule: Rule, as_of: datetime) -> Selection:
     cutoff = rule.cutoff(as_of)
     candidates = (lambda layout: layout.between(rule.date, last=cutoff)) if cutoff else None
-    return table.snapshot(candidates).select(rule.condition(as_of))
+    return bound.select(rule.condition(as_of), candidates)
+
+
+def select_due(table: Table, rule: Rule, as_of: datetime) -> Selection:
+    """The table's due rows. Calendar partitions newer than the cutoff are not even listed."""
+    return _select_due(bind_table(table, rule), rule, as_of)
 
 
 def purge(change: Change, table: Table, rule: Rule, as_of: datetime) -> Effect:
@@ -104,11 +129,17 @@ def apply_policy(change: Change, tables: TieredTable, policy: Policy, as_of: dat
     if not policy.archive:
         return purge(change, tables.live, policy.purge, as_of) if policy.purge else Effect()
 
-    effect = provision(change, tables)
-    searches = [lambda: select_due(tables.live, policy.archive, as_of)]
+    effect = provision(change, tables, policy.purge)
+    tables = bind_tables(tables, policy)
+    searches = [lambda: _select_due(tables.live, policy.archive, as_of)]
     if policy.purge and not effect.archive_created:
-        searches.append(lambda: select_due(tables.archive, policy.purge, as_of))
-    moving, *expired = side_by_side(tables.live.spark, searches)
+        searches.append(lambda: _select_due(tables.archive, policy.purge, as_of))
+    if policy.purge and policy.purge.consults_tables:
+        moving = searches[0]()
+        show_move(read_tiers(tables), tables.live.name, policy.archive, as_of)
+        expired = [search() for search in searches[1:]]
+    else:
+        moving, *expired = side_by_side(tables.live.spark, searches)
 
     arrivals, passing_through = tiering.stamp(moving.taken, as_of), 0
     if policy.purge:

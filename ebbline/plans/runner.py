@@ -3,7 +3,8 @@
 A run stores its clock and worklist when it starts. It then takes the policies in waves: stretches
 of the worklist in which no two policies share a table, so that they can be worked out side by side
 and still see all that earlier policies did. A wave's tables, statuses, history, reports and notices
-are one change, so however often a run is stopped, each policy takes effect and is reported once.
+are one change, which also marks the next wave as running. However often a run is stopped, each policy
+therefore takes effect and is reported once.
 """
 
 from __future__ import annotations
@@ -12,9 +13,11 @@ import hashlib
 import logging
 import re
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
 from functools import partial
+from itertools import chain, pairwise
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -22,17 +25,17 @@ from pyspark.sql.types import StructType
 
 from ebbline.errors import RetentionError
 from ebbline.functions.clock import instant
-from ebbline.model import COMPLETED, FAILED, NOTICE_SCHEMA, RUNNING
+from ebbline.model import COMPLETED, FAILED, NOTICE_SCHEMA, POLICY_SCHEMA, RUNNING, Site
 from ebbline.operators import policies
 from ebbline.operators.rule_documents import with_rules
-from ebbline.operators.rules import Policy
-from ebbline.parallel import side_by_side
+from ebbline.operators.rules import Policy, may_consult_tables
+from ebbline.parallel import few_at_a_time, side_by_side
 from ebbline.plans import retention
 from ebbline.plans.hooks import Hooks
 from ebbline.plans.policy_store import PolicyStore
 from ebbline.plans.retention import Effect
 from ebbline.sources.changes import Change
-from ebbline.sources.datasets import local_rows
+from ebbline.sources.datasets import local_rows, paged_rows
 from ebbline.sources.partitioning import Partitioning
 from ebbline.sources.tables import Definition, Table, TieredTable
 from ebbline.sources.warehouse import Warehouse
@@ -45,23 +48,29 @@ REPORT_SCHEMA = (
     " view_created boolean, moved_rows bigint, purged_rows bigint, run_name string"
 )
 
+# The outcome of a policy that a run did not take.
+SKIPPED = "SKIPPED"
+
 # How many worklist rows are held in memory at a time.
 PAGE_ROWS = 1000
 
 _BY_RUN = Partitioning.by("run_name")
-_SUBQUERY = re.compile(r"\b(select|table|from)\b", re.IGNORECASE)
 
 # What Spark says when a job is cancelled or runs out of retries on lost executors.
 _CLUSTER_TROUBLE = re.compile("SPARK_JOB_CANCELLED|SparkContext was shut|ExecutorLostFailure|FetchFailed")
 
 
-def tables_of(warehouse: Warehouse, policy: Row) -> TieredTable:
-    """The tables that a row of the policy table stands for."""
-    return warehouse.tiered(
-        policy.source_table,
-        (policy.source_catalog, policy.source_schema),
-        (policy.archive_catalog, policy.archive_schema),
-    )
+def tables_of(warehouse: Warehouse, policy: Row, site: Site = Site(), distinct_view: bool = True) -> TieredTable:
+    """The tables that a row of the policy table stands for; raises if it names none."""
+    if not policy.source_table:
+        raise RetentionError("SOURCE_MISSING", "the policy names no table")
+    source = archive = (policy.source_catalog, policy.source_schema)
+    if policy.archive_enabled:
+        archive = (
+            site.archive_catalog if policy.archive_catalog is None else policy.archive_catalog,
+            site.archive_schema if policy.archive_schema is None else policy.archive_schema,
+        )
+    return warehouse.tiered(policy.source_table, source, archive, distinct_view)
 
 
 @dataclass(frozen=True)
@@ -74,13 +83,19 @@ class _Outcome:
     system_error: str | None = None
 
 
+# Rows of the worklist, each with what there is to report of it.
+_Reports = list[tuple[Row, _Outcome]]
+
+
 @dataclass(frozen=True)
 class RetentionRun:
     """A named run over the policies of ``store``.
 
     ``width`` is the most policies worked on at once. ``strict_rules`` fails policies whose days or
     filter cannot be used instead of ignoring those values. ``report_clock`` gives the time of each
-    status; without it, all carry the run's own clock.
+    status; without it, all carry the run's own clock. Without ``distinct_views``, the views that the
+    run creates keep duplicate rows, as those of tables with maps or variants must.
+    ``policies_per_file`` is the size of the files in which statuses are stored.
     """
 
     store: PolicyStore
@@ -89,6 +104,8 @@ class RetentionRun:
     width: int = 8
     strict_rules: bool = False
     report_clock: Callable[[], datetime] | None = None
+    distinct_views: bool = True
+    policies_per_file: int = 64
 
     @property
     def _warehouse(self) -> Warehouse:
@@ -126,6 +143,29 @@ class RetentionRun:
         """The run's reports so far: one when a policy starts and one when it ends."""
         return self._reports.read().filter(F.col("run_name") == self.name)
 
+    def outcomes(self) -> DataFrame:
+        """The stored policies with their ``outcome``, ``SKIPPED`` if none, and the rows moved and purged."""
+        ends = self.reports().filter(F.col("state") != RUNNING)
+        results = ends.selectExpr("policy_id", "state AS outcome", "moved_rows", "purged_rows")
+        counts = {name: F.expr(f"if(outcome IS NULL, 0, {name})") for name in ("moved_rows", "purged_rows")}
+        joined = self.store.policies.read().join(results, "policy_id", "left")
+        return joined.withColumns(counts).fillna({"outcome": SKIPPED})
+
+    def account(self) -> DataFrame:
+        """``outcomes``, with the ``live_rows`` and ``archive_rows`` stored now; null for an absent table."""
+        spark = self._warehouse.spark
+        jobs = (partial(self._table_sizes, policy) for policy in self.store.policies.read().toLocalIterator())
+        sizes = paged_rows(spark, few_at_a_time(spark, jobs), "policy_id bigint, live_rows bigint, archive_rows bigint")
+        return self.outcomes().join(sizes, "policy_id", "left")
+
+    def _table_sizes(self, policy: Row) -> dict:
+        sizes = {"policy_id": policy.policy_id}
+        with suppress(RetentionError):
+            tables = self._tables(policy)
+            for name, table in (("live_rows", tables.live), ("archive_rows", tables.archive)):
+                sizes[name] = table.read().count() if table.exists() else None
+        return sizes
+
     def _start(self, change: Change, as_of: datetime) -> bool:
         named = policies.derive_targets(self.store.policies.read(), self.store.site)
         run = {"as_of": instant(as_of), "run_name": F.lit(self.name)}
@@ -137,14 +177,16 @@ class RetentionRun:
         return True
 
     def _proceed(self, started: int, finished: int, should_stop: Callable[[], bool]) -> bool:
-        for wave in self._waves(after=finished):
-            if should_stop():
-                return False
+        for wave, following in pairwise(chain(self._waves(after=finished), [[]])):
             span = f"run {self.name}: {wave[0].run_position} to {wave[-1].run_position}"
-            if fresh := [item for item in wave if item.run_position > started]:
-                running = [_Outcome(RUNNING)] * len(fresh)
-                self._warehouse.apply(f"{span} begin", self._report, fresh, running)
-            self._warehouse.apply(f"{span} end", self._apply_wave, wave)
+            if wave[0].run_position == finished + 1:
+                if should_stop():
+                    return False
+                if starts := _starts(wave, started):
+                    self._warehouse.apply(f"{span} begin", self._report, starts)
+            upcoming = _starts(following, started) if following else None
+            if not self._warehouse.apply(f"{span} end", self._apply_wave, wave, upcoming, should_stop):
+                return False
         return True
 
     def _progress(self) -> tuple[int, int]:
@@ -165,10 +207,7 @@ class RetentionRun:
     def _waves(self, after: int) -> Iterator[list[Row]]:
         wave, busy, closed = [], set(), False
         for item in self._items(after):
-            tables = tables_of(self._warehouse, item)
-            names = {tables.live.sql}
-            if item.archive_enabled:
-                names |= {tables.archive.sql, tables.view.sql}
+            names = self._names_touched(item)
             alone = self._may_reach_any_table(item)
             if wave and (closed or alone or len(wave) >= self.width or names & busy):
                 yield wave
@@ -178,51 +217,55 @@ class RetentionRun:
         if wave:
             yield wave
 
+    def _tables(self, item: Row) -> TieredTable:
+        return tables_of(self._warehouse, item, self.store.site, self.distinct_views)
+
+    def _names_touched(self, item: Row) -> set[str]:
+        try:
+            tables = self._tables(item)
+        except RetentionError:
+            return set()
+        return {tables.live.sql, *((tables.archive.sql, tables.view.sql) if item.archive_enabled else ())}
+
     def _may_reach_any_table(self, item: Row) -> bool:
-        texts = (item.archive.date, item.archive.filter, item.purge.date, item.purge.filter)
-        has_subquery = any(_SUBQUERY.search(text or "") for text in texts)
+        has_subquery = may_consult_tables(item.archive.date, item.archive.filter, item.purge.date, item.purge.filter)
         return has_subquery or (item.archive_enabled and self.hooks.is_sql(item.archive.hook))
 
-    def _apply_wave(self, change: Change, wave: Sequence[Row]) -> None:
+    def _apply_wave(
+        self, change: Change, wave: Sequence[Row], upcoming: _Reports | None, should_stop: Callable[[], bool]
+    ) -> bool:
+        """Work out a wave, report it with the ``upcoming`` starts, and return whether the run goes on."""
         branches = [change.branch() for _ in wave]
-        attempts = [partial(self._attempt, *pair) for pair in zip(branches, wave)]
-        outcomes = side_by_side(self._warehouse.spark, attempts)
-        for branch, outcome in zip(branches, outcomes):
+        attempts = [partial(_attempt, item, partial(self._stage, branch, item)) for branch, item in zip(branches, wave)]
+        ends = []
+        for item, branch, outcome in zip(wave, branches, side_by_side(self._warehouse.spark, attempts)):
             if outcome.state == COMPLETED:
-                change.adopt(branch)
-        self._report(change, wave, outcomes)
-
-    def _attempt(self, branch: Change, item: Row) -> _Outcome:
-        """Stage one policy's writes.
-
-        Whatever goes wrong in that is the policy's failure, unless the cluster is to blame. That
-        stops the run instead, to be resumed, and switches nothing off.
-        """
-        try:
-            effect = self._plan(branch, item)
-            branch.stage()
-            return _Outcome(COMPLETED, effect)
-        except Exception as error:
-            if _CLUSTER_TROUBLE.search(str(error)):
-                raise
-            log.warning("policy %s failed: %s", item.policy_id, _summary(error))
-            if isinstance(error, RetentionError):
-                return _Outcome(FAILED, reason=_summary(error))
-            return _Outcome(FAILED, system_error=_summary(error))
-
-    def _plan(self, branch: Change, item: Row) -> Effect:
-        tables = tables_of(self._warehouse, item)
+                outcome = _attempt(item, partial(_adopt, change, branch, outcome.effect))
+            ends.append((item, outcome))
+        stops = upcoming is not None and should_stop()
+        self._report(change, ends + ([] if stops else upcoming or []))
+        return not stops
+
+    def _stage(self, branch: Change, item: Row) -> Effect:
+        tables = self._tables(item)
         retention.require_source(tables)
         policy = Policy.from_row(item, self.strict_rules)
         if self.hooks.is_sql(policy.hook):
-            # SQL writes at once, so it gets an entry of its own lest a restart run it again.
-            name = f"run {self.name}: {item.run_position} script"
-            self._warehouse.apply(name, self.hooks.apply_policy, tables, policy, item.as_of)
-            return Effect(moved_rows=None, purged_rows=None)
+            return self._run_script_once(item, tables, policy)
         effect = self.hooks.apply_policy(branch, tables, policy, item.as_of)
         self._protect_current_policies(branch, tables.live)
+        branch.stage()
         return effect
 
+    def _run_script_once(self, item: Row, tables: TieredTable, policy: Policy) -> Effect:
+        """SQL writes at once and cannot be repeated safely, so its start and its end are both noted."""
+        name = f"run {self.name}: {item.run_position} script"
+        if not self._warehouse.is_applied(name):
+            if not self._warehouse.apply(f"{name} started", lambda change: True):
+                raise RetentionError("HOOK_INTERRUPTED", "the run stopped during its SQL; check what that has written")
+            self._warehouse.apply(name, self.hooks.apply_policy, tables, policy, item.as_of)
+        return Effect(moved_rows=None, purged_rows=None)
+
     def _protect_current_policies(self, branch: Change, live: Table) -> None:
         """The history may be put under retention too, but not the part that the run rewrites."""
         history = self.store.history
@@ -231,8 +274,9 @@ class RetentionRun:
         ):
             raise RetentionError("CONTROL_TABLE", f"the run itself writes these rows of {live}")
 
-    def _report(self, change: Change, wave: Sequence[Row], outcomes: Sequence[_Outcome]) -> None:
-        reported_at = self.report_clock() if self.report_clock else wave[0].as_of
+    def _report(self, change: Change, news: _Reports) -> None:
+        items, outcomes = zip(*news)
+        reported_at = self.report_clock() if self.report_clock else items[0].as_of
         rows = [
             {
                 "outcome_id": _outcome_id(self.name, item.policy_id, outcome.state),
@@ -245,13 +289,41 @@ class RetentionRun:
                 "system_error": outcome.system_error,
                 **asdict(outcome.effect),
             }
-            for item, outcome in zip(wave, outcomes)
+            for item, outcome in news
         ]
         reports = local_rows(self._warehouse.spark, rows, REPORT_SCHEMA).coalesce(1)
-        self.store.record_outcomes(change, reports)
+        self.store.record_progress(change, reports, [item.policy_id for item in items], self.policies_per_file)
         change.append(self._reports, reports)
         if any(outcome.state == FAILED or outcome.effect.archive_created for outcome in outcomes):
-            self.store.announce(change, reports, named_by=self.worklist())
+            named = local_rows(self._warehouse.spark, [item.asDict() for item in items], POLICY_SCHEMA)
+            change.append(self.store.notices, policies.notices(reports, named, self.store.site, heavy=()).coalesce(1))
+
+
+def _starts(wave: Sequence[Row], started: int) -> _Reports:
+    """A report for each policy of a wave that has not been marked as running yet."""
+    return [(item, _Outcome(RUNNING)) for item in wave if item.run_position > started]
+
+
+def _adopt(change: Change, branch: Change, effect: Effect) -> Effect:
+    change.adopt(branch)
+    return effect
+
+
+def _attempt(item: Row, step: Callable[[], Effect]) -> _Outcome:
+    """Take a step for one policy.
+
+    Whatever goes wrong in that is the policy's failure, unless the cluster is to blame. That stops
+    the run instead, to be resumed, and switches nothing off.
+    """
+    try:
+        return _Outcome(COMPLETED, step())
+    except Exception as error:
+        if _CLUSTER_TROUBLE.search(str(error)):
+            raise
+        log.warning("policy %s failed", item.policy_id, exc_info=error)
+        if isinstance(error, RetentionError):
+            return _Outcome(FAILED, reason=_message(error))
+        return _Outcome(FAILED, system_error=_message(error))
 
 
 def _outcome_id(run_name: str, policy_id: int, state: str) -> int:
@@ -260,8 +332,8 @@ def _outcome_id(run_name: str, policy_id: int, state: str) -> int:
     return int.from_bytes(digest[:8], "big") >> 1
 
 
-def _summary(error: Exception) -> str:
-    """An error's own words, without the plan or stack trace that Spark adds."""
+def _message(error: Exception) -> str:
+    """An error's whole message. Its stack trace goes only to the log."""
     cause = getattr(error, "java_exception", None)
-    text = (cause.getMessage() if cause is not None else str(error)) or type(error).__name__
-    return text.strip().partition("\n")[0]
+    text = cause.getMessage() if cause is not None else str(error).partition("\n\nJVM stacktrace:")[0]
+    return (text or type(error).__name__).strip()

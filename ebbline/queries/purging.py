@@ -61,7 +61,7 @@ def purge_by_filter(spark: SparkSession, folder: str) -> DataFrame:
 def purge_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     """Purge a load log that is stored by month, and describe the months that remain.
 
-    Expired months are dropped, the month of the cutoff is rewritten, and later ones are not read.
+    Expired months lose their files, the month of the cutoff is rewritten, and later ones are not read.
     """
     remaining = _purged_copy(spark, folder, "batch_log", BY_AGE.purge, BY_MONTH_CHANGED)
     return remaining.groupBy(period_label(F.col("changed_at"), "month").alias("log_month")).agg(

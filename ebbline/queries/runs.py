@@ -1,40 +1,31 @@
 """The site's scheduled retention job, over all the tables that its policies name."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import suppress
-from functools import reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.model import ARCHIVE_SUFFIX, RUNNING
-from ebbline.plans.dry_run import dry_run
+from ebbline.plans.dry_run import dry_run, parquet_tables
 from ebbline.plans.hooks import Hooks, keep_latest
 from ebbline.plans.policy_store import PolicyStore
 from ebbline.plans.rehearsal import copy_site, rehearse
-from ebbline.plans.runner import RetentionRun
+from ebbline.plans.runner import SKIPPED, RetentionRun
 from ebbline.queries.common import CLOCK
-from ebbline.sources.datasets import dataset_path, read_dataset, read_datasets
+from ebbline.sources.datasets import dataset_path, read_dataset
 from ebbline.sources.journal import StagedWrite
 from ebbline.sources.warehouse import Warehouse
 
-SITE_TABLES = (
-    "batch_log",
-    "batch_log_archv",
-    "api_log",
-    "error_log",
-    "error_log_archv",
-    "run_outcomes",
-    "policy_requests",
-    "policy_changes",
-    "catalog_columns",
-)
+LOG_TABLES = ("batch_log", "batch_log_archv", "api_log", "error_log", "error_log_archv")
+SITE_TABLES = (*LOG_TABLES, "run_outcomes", "policy_requests", "policy_changes", "catalog_columns")
 
 
-def _site(spark: SparkSession, folder: str) -> tuple[DataFrame, dict[str, str]]:
-    """The site's policies, and where its tables are."""
-    locations = {name: dataset_path(folder, name) for name in SITE_TABLES}
-    return read_dataset(spark, folder, "site_policies"), locations
+def _site(
+    spark: SparkSession, folder: str, policies: str = "site_policies", tables: Sequence[str] = SITE_TABLES
+) -> tuple[DataFrame, dict[str, str]]:
+    """A table of policies, and where the tables that they may name are."""
+    return read_dataset(spark, folder, policies), {name: dataset_path(folder, name) for name in tables}
 
 
 def _site_hooks() -> Hooks:
@@ -43,39 +34,31 @@ def _site_hooks() -> Hooks:
     return hooks
 
 
-def _policies_with_outcome(run: RetentionRun) -> DataFrame:
-    """The stored policies with their ``outcome`` in the run, and the rows they moved and purged."""
-    ends = run.reports().filter(F.col("state") != RUNNING)
-    results = ends.selectExpr("policy_id", "state AS outcome", "moved_rows", "purged_rows")
-    return (
-        run.store.policies.read()
-        .join(results, "policy_id", "left")
-        .fillna({"outcome": "SKIPPED", "moved_rows": 0, "purged_rows": 0})
-    )
+def retention_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Run all the site's policies; return how each fared and the sizes of its tables afterwards."""
+    run = rehearse(*_site(spark, folder), CLOCK, _site_hooks())
+    return run.account().select("policy_id", "outcome", "active", "last_run_at", "live_rows", "archive_rows")
 
 
-def _table_sizes(warehouse: Warehouse) -> DataFrame:
-    """The lower-cased name and row count of each log table and archive."""
-    sizes = [
-        table.read().agg(F.lit(table.name.lower()), F.count("*"))
-        for table in warehouse.tables()
-        if table.name.lower().startswith(SITE_TABLES)
-    ]
-    return reduce(DataFrame.union, sizes)
+def cross_table_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Run policies whose conditions consult other logs; return what each did and its tables' sizes.
 
+    Each rule sees all that came before it, so a purge also sees its own policy's move.
+    """
+    run = rehearse(*_site(spark, folder, "lookup_policies", LOG_TABLES), CLOCK)
+    taken = run.account().filter(F.col("outcome") != SKIPPED)
+    return taken.select("policy_id", "outcome", "moved_rows", "purged_rows", "live_rows", "archive_rows")
 
-def retention_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Run all the site's policies; return how each fared and the sizes of its tables afterwards."""
-    run = rehearse(*_site(spark, folder), CLOCK, _site_hooks())
-    sizes = _table_sizes(run.store.warehouse)
-    return (
-        _policies_with_outcome(run)
-        .withColumn("live", F.lower("source_table"))
-        .withColumn("archive", F.concat("live", F.lit(ARCHIVE_SUFFIX.lower())))
-        .join(sizes.toDF("live", "live_rows"), "live", "left")
-        .join(sizes.toDF("archive", "archive_rows"), "archive", "left")
-        .select("policy_id", "outcome", "active", "last_run_at", "live_rows", "archive_rows")
-    )
+
+def sql_hook_archiver(spark: SparkSession, folder: str) -> DataFrame:
+    """Run policies whose hooks are batches of SQL; return how each fared and its tables' sizes.
+
+    Such a batch does its own writing. If a statement fails, its policy fails, and what the earlier
+    statements wrote stays.
+    """
+    site = _site(spark, folder, "hook_policies", (*LOG_TABLES, "run_outcomes"))
+    run = rehearse(*site, CLOCK, Hooks(allow_sql=True))
+    return run.account().select("policy_id", "outcome", "active", "last_run_at", "live_rows", "archive_rows")
 
 
 def run_policies(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,7 +108,7 @@ def retention_run_resume(spark: SparkSession, folder: str) -> DataFrame:
     database = copy_site(*_site(spark, folder)).warehouse.database
 
     def restart(before_write: Callable[[StagedWrite], None] | None = None) -> RetentionRun:
-        warehouse = Warehouse(spark, database, before_write=before_write)
+        warehouse = Warehouse(spark, database, before_write=before_write, any_namespace=True)
         return RetentionRun(PolicyStore(warehouse), "drill", _site_hooks())
 
     with suppress(_Stopped):
@@ -136,7 +119,7 @@ def retention_run_resume(spark: SparkSession, folder: str) -> DataFrame:
 
     notices = run.store.notices.read().groupBy("policy_id").agg(F.count("*").alias("notices"))
     return (
-        _policies_with_outcome(run)
+        run.outcomes()
         .join(notices, "policy_id", "left")
         .fillna({"notices": 0})
         .select("policy_id", "outcome", "moved_rows", "purged_rows", "notices")
@@ -145,11 +128,5 @@ def retention_run_resume(spark: SparkSession, folder: str) -> DataFrame:
 
 def retention_dry_run(spark: SparkSession, folder: str) -> DataFrame:
     """Count what each of the site's policies, inactive ones too, would archive and purge."""
-    policies, *logs = read_datasets(spark, folder, "site_policies", *SITE_TABLES)
-    tables = dict(zip(SITE_TABLES, logs))
-
-    def open_tables(policy: Row) -> tuple[DataFrame | None, DataFrame | None]:
-        name = policy.source_table.lower()
-        return tables.get(name), tables.get(name + ARCHIVE_SUFFIX.lower())
-
-    return dry_run(policies, open_tables, CLOCK)
+    policies, locations = _site(spark, folder)
+    return dry_run(policies, parquet_tables(spark, locations), CLOCK)

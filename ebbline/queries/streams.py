@@ -1,6 +1,7 @@
 """Run each stream over the files that have arrived so far, and return the table that it keeps."""
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +11,22 @@ from ebbline import model
 from ebbline.operators import policies
 from ebbline.operators.history import POLICY_FEED
 from ebbline.plans import retention
-from ebbline.queries.common import CLOCK, LOG_SCHEMA, WHEN_FINISHED, fleet_policies, version_listing
+from ebbline.queries.common import (
+    BY_AGE,
+    CLOCK,
+    LOG_SCHEMA,
+    WHEN_FINISHED,
+    fleet_policies,
+    version_listing,
+    working_copies,
+)
 from ebbline.sources.changes import Change
 from ebbline.sources.datasets import dataset_path, read_arrivals
 from ebbline.sources.warehouse import Warehouse
 from ebbline.streaming import sink
 from ebbline.streaming.changes import HistoryKeeper, Mirror
 from ebbline.streaming.routing import RequestGate, TierRouter
-from ebbline.streaming.runs import HealthCounter, StuckRunWatcher
+from ebbline.streaming.runs import RUN_RANGE, HealthCounter, StuckRunWatcher
 
 
 def _catch_up(
@@ -42,8 +51,8 @@ def history_stream(spark: SparkSession, folder: str) -> DataFrame:
 def policy_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
     """A current copy of the policy table, with derived names, kept from its stream of changes."""
     warehouse = Warehouse.scratch(spark)
-    current, tombstones = warehouse.table("policies"), warehouse.table("tombstones")
-    mirror = Mirror(POLICY_FEED, current, tombstones, prepare=policies.derive_targets)
+    current, changes = warehouse.table("policies"), warehouse.table("last_changes")
+    mirror = Mirror(POLICY_FEED, current, changes, prepare=policies.derive_targets)
     _catch_up(warehouse, mirror, folder, "policy_changes", model.CHANGE_SCHEMA)
     return current.read().select(
         "policy_id",
@@ -70,7 +79,7 @@ def stuck_run_stream(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     watcher = StuckRunWatcher(warehouse.table("stuck_attempts"), warehouse.table("attempts"))
     _catch_up(warehouse, watcher, folder, "run_outcomes", model.OUTCOME_SCHEMA)
-    return watcher.findings.read().drop(sink.BUCKET)
+    return watcher.findings.read().drop(RUN_RANGE)
 
 
 def tier_routing_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,6 +91,27 @@ def tier_routing_stream(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("tier", "log_id", "batch_id", "stage", "status", "changed_at", model.STAMP)
 
 
+def archive_under_concurrent_writes(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive and purge the load log again and again while a stream appends the arrivals to it.
+
+    The stream makes plain inserts and knows nothing of retention. The last pass starts after it has
+    ended. The result is read through a unified view that keeps repeats, so a doubled row would show.
+    """
+    warehouse = working_copies(spark, folder, "batch_log", "batch_log_archv")
+    tables = warehouse.tiered("batch_log", distinct_view=False)
+    arrivals = read_arrivals(spark, dataset_path(folder, "batch_log_arrivals"), tables.live.read().schema)
+    writer = arrivals.writeStream.foreachBatch(lambda batch, _: batch.write.insertInto(tables.live.sql))
+    appending = writer.trigger(availableNow=True).start(checkpointLocation=f"{warehouse.location}/_checkpoint")
+    try:
+        for number in count(1):
+            is_last = appending.awaitTermination(0.1)
+            warehouse.apply(f"pass {number}", retention.apply_policy, tables, BY_AGE, CLOCK)
+            if is_last:
+                return tables.view.read().select("log_id", "feed_id", "status", "changed_at", model.STAMP)
+    finally:
+        appending.stop()
+
+
 def request_check_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Every submitted policy with its faults, after a stream has passed or quarantined it."""
     warehouse = Warehouse.scratch(spark)

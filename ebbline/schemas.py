@@ -1,10 +1,32 @@
 """Compare schemas and fit rows to them. Names match whatever their case or order."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType, VariantType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DecimalType,
+    MapType,
+    NumericType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 from ebbline.errors import RetentionError
 
+# The other types that hold every value of a type exactly, and the digits that each integer type needs.
+_WIDER = {
+    "byte": {"short", "integer", "long", "float", "double"},
+    "short": {"integer", "long", "float", "double"},
+    "integer": {"long", "double"},
+    "float": {"double"},
+    "boolean": {"string"},
+    "date": {"timestamp_ntz", "string"},
+    "timestamp_ntz": {"string"},
+    "string": {"string"},
+}
+_DIGITS = {"byte": 3, "short": 5, "integer": 10, "long": 19}
+
 
 def missing_columns(source: StructType, target: StructType) -> list[StructField]:
     """The top-level columns of ``source`` that ``target`` lacks."""
@@ -12,6 +34,17 @@ def missing_columns(source: StructType, target: StructType) -> list[StructField]
     return [field for field in source.fields if field.name.lower() not in present]
 
 
+def _holds_every_value(source: DataType, target: DataType) -> bool:
+    kind = source.typeName()
+    if source == target or kind == "void" or target.typeName() in _WIDER.get(kind, ()):
+        return True
+    if not isinstance(target, DecimalType):
+        return isinstance(source, NumericType) and target.typeName() == "string"
+    if isinstance(source, DecimalType):
+        return 0 <= target.scale - source.scale <= target.precision - source.precision
+    return kind in _DIGITS and _DIGITS[kind] <= target.precision - target.scale
+
+
 def _lost_fields(source: DataType, target: DataType, prefix: str = "") -> list[str]:
     """The paths of the fields, at any depth, that ``target`` has no room for."""
     if isinstance(source, ArrayType) and isinstance(target, ArrayType):
@@ -20,7 +53,7 @@ def _lost_fields(source: DataType, target: DataType, prefix: str = "") -> list[s
         in_keys = _lost_fields(source.keyType, target.keyType, prefix)
         return in_keys + _lost_fields(source.valueType, target.valueType, prefix)
     if not (isinstance(source, StructType) and isinstance(target, StructType)):
-        return []
+        return [] if _holds_every_value(source, target) else [f"room for {prefix[:-1]} as {source.simpleString()}"]
     types = {field.name.lower(): field.dataType for field in target.fields}
     lost = []
     for field in source.fields:
@@ -33,7 +66,7 @@ def _lost_fields(source: DataType, target: DataType, prefix: str = "") -> list[s
 
 
 def require_room(source: StructType, target: StructType, target_name: str) -> None:
-    """Raise unless ``target`` has every column and nested field of ``source``."""
+    """Raise unless ``target`` has every column and nested field of ``source``, in a type that loses no value."""
     lost = _lost_fields(source, target)
     if lost:
         raise RetentionError("SCHEMA_MISMATCH", f"{target_name} lacks {', '.join(lost)}")

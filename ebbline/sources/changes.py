@@ -8,17 +8,21 @@ they handed to ``ebbline.sources.journal``, which puts them in place.
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ebbline.errors import RetentionError
+from ebbline.functions.names import quoted
 from ebbline.parallel import side_by_side
 from ebbline.schemas import fit
 from ebbline.sources import scratch
-from ebbline.sources.files import Files, StagingFolder
+from ebbline.sources.disposal import claim_files
+from ebbline.sources.files import Files
 from ebbline.sources.journal import StagedWrite
 from ebbline.sources.partitioning import Partitioning
 from ebbline.sources.tables import Definition, Selection, Snapshot, Table
@@ -27,6 +31,14 @@ from ebbline.sources.tables import Definition, Selection, Snapshot, Table
 _LEGAL_NAME = re.compile(r"\w+", re.ASCII)
 
 
+@dataclass(frozen=True)
+class Chunking:
+    """Write a few files' worth of rows in this ``order``, at most ``rows`` to a file."""
+
+    order: Sequence[str]
+    rows: int
+
+
 @dataclass(frozen=True)
 class Write:
     """Rows bound for a table, and the staging folder in which they wait."""
@@ -37,48 +49,70 @@ class Write:
     folder: str
     replaced: Mapping[str, list[str]]
     expected_rows: int | None
-
-    def staged_rows(self) -> int:
-        """How many rows have been staged, read from the files' footers."""
-        reader = self.table.spark.read.schema(self.definition.schema)
-        return reader.load(self.folder, self.definition.file_format).count()
-
-    def stage(self) -> StagedWrite:
-        """Run the write; raises if it yields another number of rows than was counted before."""
-        partitioning = self.definition.partitioning
-        has_files = self.expected_rows != 0
-        if has_files:
-            writer = partitioning.fill(self.rows).write.partitionBy(*partitioning.columns)
-            writer.save(self.folder, self.definition.file_format)
-        if self.expected_rows and (staged := self.staged_rows()) != self.expected_rows:
+    chunking: Chunking | None
+
+    def staged(self) -> DataFrame:
+        """The rows that have been staged."""
+        return self.table.spark.read.schema(self.definition.schema).load(self.folder, self.definition.file_format)
+
+    def stage(self, files: Files) -> StagedWrite:
+        """Run the write, unless it is known to have no rows."""
+        partitions = [] if self.expected_rows == 0 else self._write(files)
+        return StagedWrite(self.table.database, self.table.name, self.folder, partitions, dict(self.replaced))
+
+    def _write(self, files: Files) -> list[str]:
+        columns, rows, options = self.definition.partitioning.columns, self.definition.partitioning.fill(self.rows), {}
+        if self.chunking:
+            rows = rows.coalesce(1).sortWithinPartitions(*map(quoted, [*columns, *self.chunking.order]))
+            options = {"maxRecordsPerFile": self.chunking.rows}
+        rows.write.partitionBy(*columns).save(self.folder, self.definition.file_format, **options)
+        partitions = [""]
+        for _ in columns:
+            partitions = [
+                f"{parent}/{name}".lstrip("/")
+                for parent in partitions
+                for name in files.names(f"{self.folder}/{parent}")
+            ]
+        if partitions:
+            claim_files(files.names(f"{self.folder}/{partitions[0]}"))
+        return partitions
+
+
+def _require_expected_rows(writes: Sequence[Write]) -> None:
+    """Count the staged rows, from the files' footers, of the writes whose rows were counted before."""
+    counted = [write for write in writes if write.expected_rows]
+    if not counted:
+        return
+    numbered = [write.staged().select(F.lit(number).alias("write")) for number, write in enumerate(counted)]
+    found = dict(reduce(DataFrame.union, numbered).groupBy("write").count().collect())
+    for number, write in enumerate(counted):
+        if found.get(number, 0) != write.expected_rows:
             raise RetentionError(
                 "ROW_COUNT_MISMATCH",
-                f"{self.table} was to get {self.expected_rows} rows, not {staged};"
+                f"{write.table} was to get {write.expected_rows} rows, not {found.get(number, 0)};"
                 " a condition gave different answers when asked twice",
             )
-        return StagedWrite(
-            database=self.table.database,
-            table=self.table.name,
-            folder=self.folder,
-            has_files=has_files,
-            partition_depth=len(partitioning.columns),
-            replaced=dict(self.replaced),
-        )
 
 
 class Change:
     """Writes that take effect together, in the order in which they were added, or not at all.
 
     Get one from ``Warehouse.apply``. Tables keep showing their old rows until the change is
-    published, so a later step of a change does not see an earlier one.
+    published, so a later step of a change does not see an earlier one. ``databases`` has each
+    database's folder, the main one first, and ``staging_in`` gives the staging folder inside a folder.
     """
 
-    def __init__(self, spark: SparkSession, files: Files, staging: Mapping[str, StagingFolder]):
+    def __init__(
+        self, spark: SparkSession, files: Files, databases: Mapping[str, str], staging_in: Callable[[str], str]
+    ):
         self._spark = spark
         self._files = files
-        self._staging = staging
+        self._databases = databases
+        self._staging_in = staging_in
         self._definitions: dict[str, Definition] = {}
-        self._replaced: set[tuple[str, str]] = set()
+        self._created: set[str] = set()
+        self._replaced: set[tuple[str, str, str]] = set()
+        self._sources: list[Snapshot] = []
         self._waiting: list[Write] = []
         self.statements: list[str] = []
         self.staged: list[StagedWrite] = []
@@ -86,10 +120,11 @@ class Change:
     def create_table(self, table: Table, definition: Definition) -> Snapshot:
         """Create a managed table, and return the empty snapshot that stands for it until then."""
         _require_legal_name(table)
-        folder = f"{self._staging[table.database].beside}/{table.name.lower()}"
+        folder = f"{self._databases[table.database]}/{table.name.lower()}"
         if self._files.names(folder):
             raise RetentionError("FOLDER_TAKEN", f"{folder} holds files, but {table} is no table")
         self._definitions[table.sql] = definition
+        self._created.add(table.sql)
         self.statements.append(definition.create_statement(table))
         return Snapshot(table, definition, files={})
 
@@ -117,49 +152,56 @@ class Change:
         return self._queue(table, rows, {}, expected_rows)
 
     def replace(
-        self, snapshot: Snapshot, rows: DataFrame, expected_rows: int | None = None
+        self, snapshot: Snapshot, rows: DataFrame, expected_rows: int | None = None, chunking: Chunking | None = None
     ) -> Write:
         """Put ``rows`` in place of the snapshot's; they may belong to any partitions."""
         if self.replaces(snapshot):
-            raise ValueError(f"one change cannot replace a partition of {snapshot.table} twice")
-        self._replaced |= _partitions(snapshot)
+            raise ValueError(f"one change cannot replace a file of {snapshot.table} twice")
+        self._replaced |= _files_of(snapshot)
+        self._sources.append(snapshot)
         self._definitions[snapshot.table.sql] = snapshot.definition
-        return self._queue(snapshot.table, rows, snapshot.files, expected_rows)
+        return self._queue(snapshot.table, rows, snapshot.files, expected_rows, chunking)
 
     def delete(self, selection: Selection) -> None:
-        """Remove the selected rows, rewriting only the partitions that they leave behind."""
+        """Remove the selected rows, rewriting only the files that also hold others."""
         if selection.taken_rows:
             self.replace(selection.snapshot, selection.kept, selection.kept_rows)
 
     def replaces(self, snapshot: Snapshot) -> bool:
-        """Whether this change already replaces one of the snapshot's partitions."""
-        return not self._replaced.isdisjoint(_partitions(snapshot))
+        """Whether this change already replaces one of the snapshot's files."""
+        return not self._replaced.isdisjoint(_files_of(snapshot))
 
     def pin(self, rows: DataFrame) -> DataFrame:
         """Compute rows that several writes share once; the copy lasts as long as the change."""
-        return scratch.pin(rows, self._new_folder(next(iter(self._staging))))
+        return scratch.pin(rows, self._new_folder(next(iter(self._databases.values()))))
 
     def stage(self) -> None:
-        """Run the writes added so far, side by side."""
+        """Run the writes added so far, side by side; raise if what they replace has gone meanwhile."""
         writes, self._waiting = self._waiting, []
-        self.staged += side_by_side(self._spark, [write.stage for write in writes])
+        self.staged += side_by_side(self._spark, [partial(write.stage, self._files) for write in writes])
+        _require_expected_rows(writes)
+        for source in self._sources:
+            for partition, names in source.files.items():
+                if not set(names) <= set(self._files.names(source.table.folder(partition))):
+                    raise RetentionError("CONCURRENT_CHANGE", f"{source.table} was rewritten by another job")
 
     def branch(self) -> Change:
         """An empty change for work that may fail alone; it counts only once it is ``adopt``-ed."""
-        return Change(self._spark, self._files, self._staging)
+        return Change(self._spark, self._files, self._databases, self._staging_in)
 
     def adopt(self, branch: Change) -> None:
-        """Make a branch part of this change."""
+        """Make a branch part of this change; if that raises, this change is as it was."""
+        branch.stage()
         if not self._replaced.isdisjoint(branch._replaced):
-            raise ValueError("two branches of one change replace the same partition")
+            raise ValueError("two branches of one change replace the same file")
         self._definitions |= branch._definitions
         self._replaced |= branch._replaced
-        self._waiting += branch._waiting
+        self._created |= branch._created
         self.statements += branch.statements
         self.staged += branch.staged
 
-    def _new_folder(self, database: str) -> str:
-        return f"{self._staging[database].path}/{uuid4().hex}"
+    def _new_folder(self, beside: str) -> str:
+        return f"{self._staging_in(beside)}/{uuid4().hex}"
 
     def _queue(
         self,
@@ -167,17 +209,20 @@ class Change:
         rows: DataFrame,
         replaced: Mapping[str, list[str]],
         expected_rows: int | None,
+        chunking: Chunking | None = None,
     ) -> Write:
         definition = self.definition(table)
         fitted = fit(rows, definition.schema, str(table))
-        folder = self._new_folder(table.database)
-        write = Write(table, definition, fitted, folder, replaced, expected_rows)
+        # Files enter a table by being renamed, so they are staged on its own file system.
+        is_external = table.sql not in self._created and table.is_external
+        folder = self._new_folder(table.location if is_external else self._databases[table.database])
+        write = Write(table, definition, fitted, folder, replaced, expected_rows, chunking)
         self._waiting.append(write)
         return write
 
 
-def _partitions(snapshot: Snapshot) -> set[tuple[str, str]]:
-    return {(snapshot.table.sql, folder) for folder in snapshot.files}
+def _files_of(snapshot: Snapshot) -> set[tuple[str, str, str]]:
+    return {(snapshot.table.sql, folder, name) for folder, names in snapshot.files.items() for name in names}
 
 
 def _require_legal_name(table: Table) -> None:

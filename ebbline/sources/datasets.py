@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterable, Mapping
 from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +12,10 @@ from pyspark.sql.types import StructType
 
 from ebbline.parallel import side_by_side
 from ebbline.sources.files import Files
+from ebbline.sources.scratch import scratch_path
 
 FILES_PER_BATCH = 1000
+ROWS_PER_PAGE = 10_000
 
 
 def dataset_path(folder: str, name: str) -> str:
@@ -48,3 +51,13 @@ def local_rows(spark: SparkSession, rows: Iterable[Mapping], schema: StructType
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
+
+
+def paged_rows(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
+    """Any number of rows that Python produces, stored in the shared folder a page at a time."""
+    path, remaining, is_last = scratch_path(spark, "pages"), iter(rows), False
+    while not is_last:
+        page = list(islice(remaining, ROWS_PER_PAGE))
+        local_rows(spark, page, schema).coalesce(1).write.mode("append").parquet(path)
+        is_last = len(page) < ROWS_PER_PAGE
+    return spark.read.schema(schema).parquet(path)

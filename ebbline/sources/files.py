@@ -1,16 +1,17 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from ebbline.parallel import side_by_side
 
-STAGING = "_staging"
+STAGING = "_staging-"
 
-_RENAMES_PER_BATCH = 100
+_FILES_PER_BATCH = 100
 
 
 class Files:
@@ -46,15 +47,18 @@ class Files:
         system, target = self._resolve(path)
         return system.isFile(target)
 
-    def names(self, folder: str) -> list[str]:
-        """The entries of ``folder`` that Spark would not take for bookkeeping, if it exists."""
+    def entries(self, folder: str) -> list[str]:
+        """The names of all that ``folder`` holds, if it exists."""
         system, target = self._resolve(folder)
         if not system.exists(target):
             return []
         # The listing crosses from the JVM as one text; entry by entry would take minutes on a large table.
         listing = self._as_sequence(self._paths_of(system.listStatus(target))).mkString("\n")
-        names = (path.rpartition("/")[2] for path in listing.split("\n") if path)
-        return sorted(name for name in names if name[0] != "." and (name[0] != "_" or "=" in name))
+        return sorted(path.rpartition("/")[2] for path in listing.split("\n") if path)
+
+    def names(self, folder: str) -> list[str]:
+        """The entries of ``folder`` that Spark would not take for bookkeeping."""
+        return [name for name in self.entries(folder) if name[0] != "." and (name[0] != "_" or "=" in name)]
 
     def move(self, source: str, destination: str) -> None:
         """Rename a file or folder to a name that is still free."""
@@ -68,16 +72,37 @@ class Files:
         """Move uniquely named files from one folder to another, many at a time."""
         system, target = self._resolve(destination)
 
-        def move_each(batch: Sequence[str]) -> None:
-            for name in batch:
-                if not system.rename(self._path_class(f"{source}/{name}"), target):
-                    raise OSError(f"could not move {source}/{name} to {destination}")
+        def move(name: str) -> None:
+            if not system.rename(self._path_class(f"{source}/{name}"), self._path_class(f"{destination}/{name}")):
+                raise OSError(f"could not move {source}/{name} to {destination}")
 
         if names and not system.exists(target):
             system.mkdirs(target)
-        starts = range(0, len(names), _RENAMES_PER_BATCH)
-        batches = [names[start : start + _RENAMES_PER_BATCH] for start in starts]
-        side_by_side(self._spark, [partial(move_each, batch) for batch in batches])
+        self._for_each(names, move)
+
+    def delete_files(self, folder: str, names: Sequence[str]) -> None:
+        """Delete single files that this process wrote; ``disposal`` knows which those are."""
+        system, _ = self._resolve(folder)
+
+        def delete(name: str) -> None:
+            if not system.delete(self._path_class(f"{folder}/{name}"), False):
+                raise OSError(f"could not delete {folder}/{name}")
+
+        self._for_each(names, delete)
+
+    def delete_if_empty(self, folder: str) -> bool:
+        """Delete a folder that this process made, unless anyone has a file in it; say whether it went."""
+        system, target = self._resolve(folder)
+        try:
+            return not self.entries(folder) and system.delete(target, False)
+        except Py4JJavaError:
+            if self.entries(folder):
+                return False
+            raise
+
+    def _for_each(self, names: Sequence[str], act: Callable[[str], None]) -> None:
+        batches = [names[start : start + _FILES_PER_BATCH] for start in range(0, len(names), _FILES_PER_BATCH)]
+        side_by_side(self._spark, [partial(list, map(act, batch)) for batch in batches])
 
     def write_text(self, path: str, text: str) -> None:
         """Create a file that appears whole or not at all."""
@@ -104,14 +129,12 @@ class Files:
 class StagingFolder:
     """A new folder in which one attempt at a change prepares its files, beside their tables.
 
-    It is the only thing that the library removes from a file system, and only the attempt that made
-    up its name can do so.
+    Only the attempt that made up its name can remove it.
     """
 
     def __init__(self, files: Files, beside: str):
         self._files = files
-        self.beside = beside
-        self.path = f"{beside}/{STAGING}/{uuid4().hex}"
+        self.path = f"{beside}/{STAGING}{uuid4().hex}"
 
     def discard(self) -> None:
         """Remove the folder once its change has been published or given up."""

@@ -8,21 +8,24 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from ebbline.model import CATALOG_SCHEMA
-from ebbline.parallel import side_by_side
-from ebbline.sources.datasets import local_rows
+from ebbline.parallel import few_at_a_time
+from ebbline.sources.datasets import paged_rows
 from ebbline.sources.tables import Table
 from ebbline.sources.warehouse import Warehouse
 
 
 def catalog_columns(warehouse: Warehouse, namespaces: Iterable[tuple[str, str]]) -> DataFrame:
-    """One row per column of each table and view in these namespaces. No table's data is read."""
-    listings = [
+    """One row per column of each table and view in these namespaces; an unknown one has none.
+
+    No table's data is read, and only a page of rows is held at a time.
+    """
+    listings = (
         partial(_columns, namespace, table)
-        for namespace in namespaces
+        for namespace in filter(warehouse.knows, namespaces)
         for table in warehouse.tables(namespace)
-    ]
-    rows = chain.from_iterable(side_by_side(warehouse.spark, listings))
-    return local_rows(warehouse.spark, rows, CATALOG_SCHEMA)
+    )
+    rows = chain.from_iterable(few_at_a_time(warehouse.spark, listings))
+    return paged_rows(warehouse.spark, rows, CATALOG_SCHEMA)
 
 
 def _columns(namespace: tuple[str, str], table: Table) -> list[dict]:

@@ -4,173 +4,95 @@ A change is decided by writing one small file that lists its steps. Before that,
 table as it was. After it, each step can be repeated without harm, so a restart runs the list again
 and computes nothing anew.
 
-Rows leave a table only through the catalog's ``TRUNCATE TABLE`` and ``DROP PARTITION``, and enter
-it by renaming staged files, so each row is written once.
+A table first gets its new files and then loses exactly those that they supersede. Every kept row can
+therefore be read at all times, and files that others add meanwhile are never touched.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import SparkSession
 
-from ebbline.errors import RetentionError
+from ebbline.sources.disposal import SUPERSEDED, Disposal, claim_folder
 from ebbline.sources.files import Files
 from ebbline.sources.partitioning import partition_clause
 from ebbline.sources.tables import Table
 
-# Where Spark keeps the output of a job until it commits.
-_INSERT_IN_PROGRESS = "_temporary"
-
 
 @dataclass(frozen=True)
 class StagedWrite:
-    """Finished files in ``folder``, if ``has_files``, and the files per partition that they replace."""
+    """Finished files for some ``partitions`` in ``folder``, and the files per partition that they replace.
+
+    A table without partitions has the one partition ``""``.
+    """
 
     database: str
     table: str
     folder: str
-    has_files: bool
-    partition_depth: int
+    partitions: list[str]
     replaced: dict[str, list[str]]
 
 
+@dataclass(frozen=True)
 class Journal:
-    """The record of which changes are decided and which are done."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        files: Files,
-        folder: str,
-        open_table: Callable[[str, str], Table],
-        before_write: Callable[[StagedWrite], None] | None = None,
-    ):
-        self._spark = spark
-        self._files = files
-        self._folder = folder
-        self._open_table = open_table
-        self._before_write = before_write
+    """The record, kept in ``folder``, of which changes are decided and which are done."""
+
+    spark: SparkSession
+    files: Files
+    folder: str
+    open_table: Callable[[str, str], Table]
+    disposal: Disposal
+    before_write: Callable[[StagedWrite], None] | None = None
 
     def _entry(self, state: str, key: str) -> str:
-        return f"{self._folder}/{state}/{key}"
+        return f"{self.folder}/{state}/{key}"
 
     def is_done(self, key: str) -> bool:
         """Whether the change has been published in full."""
-        return self._files.exists(self._entry("done", key))
+        return self.files.exists(self._entry("done", key))
 
     def pending(self) -> list[str]:
         """The keys of the changes that are decided but not yet published in full."""
-        return self._files.names(f"{self._folder}/pending")
-
-    def latest(self) -> str | None:
-        """A mark that is different after every change that has begun to publish."""
-        return next(iter(self._files.names(f"{self._folder}/latest")), None)
+        return self.files.names(f"{self.folder}/pending")
 
-    def decide(
-        self, key: str, name: str, statements: Sequence[str], writes: Sequence[StagedWrite]
-    ) -> None:
-        """Pass the point of no return, unless another job is in the way of a replacement."""
-        for write in writes:
-            if write.replaced:
-                self._require_unchanged(write)
+    def decide(self, key: str, name: str, statements: Sequence[str], writes: Sequence[StagedWrite]) -> None:
+        """Pass the point of no return."""
         entry = {"name": name, "statements": statements, "writes": list(map(asdict, writes))}
-        self._files.write_text(self._entry("pending", key), json.dumps(entry))
+        self.files.write_text(self._entry("pending", key), json.dumps(entry))
 
     def publish(self, key: str) -> None:
         """Carry out a decided change, or whatever is left of it."""
-        entry = json.loads(self._files.read_text(self._entry("pending", key)))
+        entry = json.loads(self.files.read_text(self._entry("pending", key)))
         writes = [StagedWrite(**fields) for fields in entry["writes"]]
         for write in writes:
-            if write.has_files and not self._files.exists(write.folder):
+            if write.partitions and not self.files.exists(write.folder):
                 raise OSError(f"the change {entry['name']!r} cannot be finished without {write.folder}")
-        self._mark_latest(key)
         for statement in entry["statements"]:
-            self._spark.sql(statement)
+            self.spark.sql(statement)
         for write in writes:
-            if self._before_write:
-                self._before_write(write)
-            self._publish_write(write)
-        self._files.move(self._entry("pending", key), self._entry("done", key))
-
-    def _mark_latest(self, key: str) -> None:
-        latest = self.latest()
-        if latest is None:
-            self._files.write_text(self._entry("latest", key), "")
-        elif latest != key:
-            self._files.move(self._entry("latest", latest), self._entry("latest", key))
-
-    def _require_unchanged(self, write: StagedWrite) -> None:
-        table = self._open_table(write.database, write.table)
-        for partition, names in write.replaced.items():
-            if not set(names) <= set(self._files.names(f"{table.location}/{partition}")):
-                raise RetentionError("CONCURRENT_CHANGE", f"{table} was rewritten by another job")
-        self._require_no_insert(table, write)
-
-    def _require_no_insert(self, table: Table, write: StagedWrite) -> None:
-        """Emptying an unpartitioned table would take the files of a running insert with it."""
-        unfinished = f"{table.location}/{_INSERT_IN_PROGRESS}"
-        if not write.partition_depth and self._files.exists(unfinished):
-            raise RetentionError("CONCURRENT_CHANGE", f"a job is writing to {table}, or left {unfinished}")
-
-    def _publish_write(self, write: StagedWrite) -> None:
-        table = self._open_table(write.database, write.table)
-        # The note both lists the partitions to register and proves that the old rows are gone.
-        note = f"{write.folder}.loading"
-        if self._files.exists(note):
-            partitions = json.loads(self._files.read_text(note))
-        else:
-            if write.replaced:
-                self._require_no_insert(table, write)
-                self._rescue_latecomers(table, write)
-                self._empty(table, write)
-            partitions = self._staged_partitions(write)
-            self._files.write_text(note, json.dumps(partitions))
-        for partition in partitions:
+            if self.before_write:
+                self.before_write(write)
+            self._publish_write(key, write)
+        self.files.move(self._entry("pending", key), self._entry("done", key))
+
+    def _publish_write(self, key: str, write: StagedWrite) -> None:
+        table = self.open_table(write.database, write.table)
+        for partition in write.partitions:
             self._load(table, write, partition)
-        if write.partition_depth and partitions:
-            self._register(table, partitions)
-        table.refresh()
-
-    def _register(self, table: Table, partitions: Iterable[str]) -> None:
-        clauses = " ".join(map(partition_clause, partitions))
-        self._spark.sql(f"ALTER TABLE {table.sql} ADD IF NOT EXISTS {clauses}")
-
-    def _rescue_latecomers(self, table: Table, write: StagedWrite) -> None:
-        """Let files appended since the snapshot join the staged ones, so that they stay."""
-        for partition, names in write.replaced.items():
-            folder = f"{table.location}/{partition}"
-            latecomers = sorted(set(self._files.names(folder)) - set(names))
-            self._files.move_into(folder, latecomers, f"{write.folder}/{partition}")
-
-    def _empty(self, table: Table, write: StagedWrite) -> None:
-        if write.partition_depth:
-            # A drop that was stopped may have forgotten a partition whose files are still there.
-            self._register(table, write.replaced)
-            clauses = ", ".join(map(partition_clause, write.replaced))
-            self._spark.sql(f"ALTER TABLE {table.sql} DROP IF EXISTS {clauses} PURGE")
-        else:
-            self._spark.sql(f"TRUNCATE TABLE {table.sql}")
+        if any(write.partitions):
+            clauses = " ".join(map(partition_clause, write.partitions))
+            self.spark.sql(f"ALTER TABLE {table.sql} ADD IF NOT EXISTS {clauses}")
         for partition, names in write.replaced.items():
-            if not set(names).isdisjoint(self._files.names(f"{table.location}/{partition}")):
-                raise OSError(f"the catalog left old files in {table.location}/{partition}")
-
-    def _staged_partitions(self, write: StagedWrite) -> list[str]:
-        partitions = [""]
-        for _ in range(write.partition_depth):
-            partitions = [
-                f"{parent}/{name}".lstrip("/")
-                for parent in partitions
-                for name in self._files.names(f"{write.folder}/{parent}")
-            ]
-        return partitions
+            shelf = f"{table.location}/{SUPERSEDED}/{key}/{partition}"
+            self.disposal.retire(table.folder(partition), names, shelf)
+        table.refresh()
 
     def _load(self, table: Table, write: StagedWrite, partition: str) -> None:
-        """Move whatever is still staged for a partition; a new one takes a single rename."""
-        source, destination = f"{write.folder}/{partition}", f"{table.location}/{partition}"
-        if not partition or self._files.exists(destination):
-            self._files.move_into(source, self._files.names(source), destination)
-        elif self._files.exists(source):
-            self._files.move(source, destination)
+        """Move whatever is still staged for a partition."""
+        source, destination = f"{write.folder}/{partition}", table.folder(partition)
+        if partition and not self.files.exists(destination):
+            claim_folder(destination)
+        self.files.move_into(source, self.files.names(source), destination)

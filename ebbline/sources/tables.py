@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import json
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 from urllib.parse import unquote
 
@@ -19,12 +19,25 @@ from ebbline.sources.partitioning import Partitioning
 
 FILE_FORMATS = ("parquet", "orc")
 
+# The column that names the file a row was read from.
+FILE = "_file"
+
+# The table property that says whether an external table is ``handed over`` or ``read-only``.
+ACCESS_PROPERTY = "ebbline.access"
+HANDED_OVER = "handed over"
+READ_ONLY = "read-only"
+
 _ARCHIVE_OF_PROPERTY = "ebbline.archive.of"
-_FILE = "_file"
+
+# Rows that a lenient session skipped as unreadable would be lost when their file is replaced.
+_STRICT = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False}
 
 # Given more paths than this, Spark looks each one up in a task of its own.
 _FEW_FILES = 32
 
+# Gives the condition on a table's partition columns that the wanted partitions meet.
+PartitionTest = Callable[[Partitioning], Column]
+
 
 @dataclass(frozen=True)
 class Definition:
@@ -90,6 +103,15 @@ class Table:
         """The table's folder."""
         return self._entry["location"]
 
+    def folder(self, partition: str) -> str:
+        """The folder of a partition such as ``a=1/b=x``; the table's own for ``""``."""
+        return f"{self.location}/{partition}" if partition else self.location
+
+    @property
+    def is_external(self) -> bool:
+        """Whether the table lies at a location that its owner chose."""
+        return self._entry.get("type") == "EXTERNAL"
+
     @property
     def is_view(self) -> bool:
         """Whether this is a view."""
@@ -100,6 +122,10 @@ class Table:
         """How the table is divided into folders."""
         return Partitioning.of_table(self._entry.get("partition_columns", []), self._properties)
 
+    def opened_in(self, session: SparkSession) -> Table:
+        """The same table as another session sees it."""
+        return Table(session, self.database, self.name)
+
     def exists(self) -> bool:
         """Whether the catalog has a table or view of this name."""
         return self.spark.catalog.tableExists(self.sql)
@@ -112,46 +138,68 @@ class Table:
         """The table's rows."""
         return self.spark.table(self.sql).drop(*self.partitioning.hidden)
 
-    def definition(self) -> Definition:
-        """The table's columns and layout; raises unless the library may write to it.
+    def hand_over(self) -> None:
+        """Let the library change this external table from now on, where it lies and as it is laid out."""
+        self._look_up()
+        if self._properties.get(ACCESS_PROPERTY) == READ_ONLY:
+            raise RetentionError("TABLE_UNSUPPORTED", f"{self} was linked for reading only")
+        self.spark.sql(f"ALTER TABLE {self.sql} SET TBLPROPERTIES ('{ACCESS_PROPERTY}' = '{HANDED_OVER}')")
 
-        It writes only to managed tables, whose files the catalog owns and removes.
-        """
+    def definition(self) -> Definition:
+        """The table's columns and layout; raises unless the library may write to it."""
         entry = self._look_up()
         file_format = entry.get("provider", "").lower()
-        if entry.get("type") != "MANAGED" or file_format not in FILE_FORMATS or entry.get("bucket_columns"):
-            raise RetentionError(
-                "TABLE_UNSUPPORTED", f"{self} is not a managed, unbucketed Parquet or ORC table"
-            )
+        if file_format not in FILE_FORMATS or entry.get("bucket_columns"):
+            raise RetentionError("TABLE_UNSUPPORTED", f"{self} is not an unbucketed Parquet or ORC table")
+        if self.is_external and self._properties.get(ACCESS_PROPERTY) != HANDED_OVER:
+            raise RetentionError("TABLE_UNSUPPORTED", f"{self} is external and has not been handed over")
         archive_of = self._properties.get(_ARCHIVE_OF_PROPERTY)
         return Definition(self.read().schema, self.partitioning, file_format, archive_of)
 
-    def snapshot(self, partitions: Callable[[Partitioning], Column] | None = None) -> Snapshot:
-        """List the table's files, or only those in the partitions that pass a test."""
+    def _stored(self, partitions: PartitionTest | None) -> DataFrame:
         self.refresh()
-        definition = self.definition()
-        stored = self.spark.table(self.sql)
-        if partitions and definition.partitioning.columns:
-            stored = stored.filter(partitions(definition.partitioning))
-        return Snapshot(self, definition, _files_by_folder(stored, definition.partitioning))
+        stored = self.spark.read.options(**_STRICT).table(self.sql)
+        return stored.filter(partitions(self.partitioning)) if partitions and self.partitioning.columns else stored
 
+    def rows_with_file(self, partitions: PartitionTest | None = None) -> DataFrame:
+        """The rows, or those in the partitions that pass a test, each with the URI of its file."""
+        rows = self._stored(partitions).selectExpr("*", f"_metadata.file_path AS {FILE}")
+        return rows.drop(*self.partitioning.hidden).alias(self.name)
 
-def _files_by_folder(rows: DataFrame, partitioning: Partitioning) -> dict[str, list[str]]:
-    files = defaultdict(list)
-    for folder, name in sorted(_split_uri(uri, partitioning) for uri in rows.inputFiles()):
-        files[folder].append(name)
-    return dict(files)
+    def snapshot(self, partitions: PartitionTest | None = None) -> Snapshot:
+        """List the table's files, or only those in the partitions that pass a test."""
+        listed = Snapshot.of(self, self.definition(), self._stored(partitions).inputFiles())
+        return replace(listed, has_whole_folders=True)
 
+    def select(self, condition: Column, partitions: PartitionTest | None = None) -> Selection:
+        """Split the rows by ``condition``; where it is null, the row is kept.
 
-def _split_uri(uri: str, partitioning: Partitioning) -> tuple[str, str]:
-    """A data file's partition folder, which is empty without partitions, and its name."""
-    *folders, name = unquote(uri).split("/")[-len(partitioning.columns) - 1 :]
-    return "/".join(folders), name
+        One pass over just the tested columns counts the matches in each file, and only the files that
+        have any are listed. Those that match wholly are not read again for rows to keep. Counting also
+        makes Spark refuse a condition that is not deterministic.
+        """
+        definition = self.definition()
+        counts = F.count("*").alias("held"), F.count_if(condition).alias("taken")
+        tallies = self.rows_with_file(partitions).groupBy(FILE).agg(*counts).filter("taken > 0").collect()
+        touched = Snapshot.of(self, definition, [uri for uri, _, _ in tallies])
+        mixed = touched.only([uri for uri, held, taken in tallies if taken < held])
+        return Selection(
+            snapshot=touched,
+            taken=touched.rows.filter(condition),
+            kept=mixed.rows.filter(~condition.eqNullSafe(True)),
+            taken_rows=sum(tally.taken for tally in tallies),
+            kept_rows=sum(tally.held - tally.taken for tally in tallies),
+        )
+
+
+def _path_of(uri: str) -> str:
+    """Spark prints the same place with one slash after the scheme or with three."""
+    return uri.partition(":")[2].strip("/")
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """Some partitions of a table, fixed as a list of file names per folder.
+    """Some files of a table, as a list of names per partition folder.
 
     Every job that reads ``rows`` sees the same rows, whatever is appended meanwhile. That is what
     lets the two halves of a split be written separately without a row falling between them.
@@ -160,42 +208,53 @@ class Snapshot:
     table: Table
     definition: Definition
     files: Mapping[str, list[str]]
+    has_whole_folders: bool = False
+
+    @classmethod
+    def of(cls, table: Table, definition: Definition, uris: Iterable[str]) -> Snapshot:
+        """The snapshot of the files at these URIs, which must lie in the table's own folders."""
+        files, root = defaultdict(list), f"{_path_of(table.location)}/"
+        for path in sorted(_path_of(unquote(uri)) for uri in uris):
+            folder, _, name = path.removeprefix(root).rpartition("/")
+            if not path.startswith(root) or folder.count("=") != len(definition.partitioning.columns):
+                raise RetentionError("TABLE_UNSUPPORTED", f"{table} has a partition outside its default folder")
+            files[folder].append(name)
+        return cls(table, definition, dict(files))
+
+    def only(self, uris: Iterable[str]) -> Snapshot:
+        """Just these of the files."""
+        fewer = Snapshot.of(self.table, self.definition, uris)
+        return self if fewer.files == self.files else fewer
+
+    @property
+    def n_files(self) -> int:
+        """How many files there are."""
+        return sum(map(len, self.files.values()))
 
     @cached_property
-    def _rows_with_file(self) -> DataFrame:
+    def rows_with_file(self) -> DataFrame:
+        """``rows``, each with the URI of its file."""
         schema = self.definition.schema.toNullable()
-        if any(self.files.values()):
+        if self.n_files:
             rows, file = self._open_files(), "_metadata.file_path"
         else:
             rows, file = self.table.spark.range(0).select().limit(0).to(schema), "''"
-        return rows.selectExpr(*map(quoted, schema.names), f"{file} AS {_FILE}").alias(self.table.name)
+        return rows.selectExpr(*map(quoted, schema.names), f"{file} AS {FILE}").alias(self.table.name)
 
     def _open_files(self) -> DataFrame:
-        """Open just these files: by their folders if those hold no others, or else one by one."""
-        location, definition = self.table.location, self.definition
-        reader = self.table.spark.read.format(definition.file_format).schema(definition.schema)
-        # A file that the session skipped as unreadable would be lost when its partition is replaced.
-        reader = reader.options(basePath=location, ignoreCorruptFiles=False, ignoreMissingFiles=False)
-        paths = [f"{location}/{folder}/{name}" for folder, names in self.files.items() for name in names]
-        if len(paths) > _FEW_FILES:
-            whole_folders = reader.load([f"{location}/{folder}" for folder in self.files])
-            if _files_by_folder(whole_folders, definition.partitioning) == self.files:
-                return whole_folders
-        return reader.load(paths)
+        table, definition = self.table, self.definition
+        reader = table.spark.read.format(definition.file_format).schema(definition.schema)
+        reader = reader.options(basePath=table.location, **_STRICT)
+        if self.has_whole_folders and self.n_files > _FEW_FILES:
+            by_folder = reader.load(list(map(table.folder, self.files)))
+            if self.only(by_folder.inputFiles()) is self:
+                return by_folder
+        return reader.load([f"{table.folder(folder)}/{name}" for folder, names in self.files.items() for name in names])
 
     @property
     def rows(self) -> DataFrame:
         """The rows, under the table's name so that a subquery in a filter can refer to them."""
-        return self._rows_with_file.drop(_FILE)
-
-    def _folder(self, uri: str) -> str:
-        return _split_uri(uri, self.definition.partitioning)[0]
-
-    def _only(self, folders: Iterable[str]) -> Snapshot:
-        files = {folder: self.files[folder] for folder in folders}
-        if len(files) == len(self.files):
-            return self
-        return Snapshot(self.table, self.definition, files)
+        return self.rows_with_file.drop(FILE)
 
     def added_since(self, earlier: Snapshot) -> DataFrame:
         """The rows in the files that an earlier snapshot of the table did not have."""
@@ -206,38 +265,15 @@ class Snapshot:
         return Snapshot(self.table, self.definition, files).rows
 
     def holding(self, pick: Callable[[DataFrame], DataFrame]) -> Snapshot:
-        """Only the partitions that hold a row which ``pick``, a filter or semi-join, keeps."""
+        """Only the files that hold a row which ``pick``, a filter or semi-join, keeps."""
         if not self.files:
             return self
-        found = pick(self._rows_with_file).select(_FILE).distinct().collect()
-        return self._only({self._folder(row[_FILE]) for row in found})
-
-    def select(self, condition: Column) -> Selection:
-        """Split the rows by ``condition``; where it is null, the row is kept.
-
-        One pass over just the tested columns counts the matches in each file. Partitions without a
-        match drop out, and those that match wholly are not read again for rows to keep. Counting
-        also makes Spark refuse a condition that is not deterministic.
-        """
-        tallies = self._rows_with_file.groupBy(_FILE).agg(F.count("*"), F.count_if(condition))
-        taken, kept = Counter(), Counter()
-        for uri, rows, matches in tallies.collect():
-            taken[self._folder(uri)] += matches
-            kept[self._folder(uri)] += rows - matches
-        touched = self._only(+taken)
-        mixed = touched._only(folder for folder in touched.files if kept[folder])
-        return Selection(
-            snapshot=touched,
-            taken=touched.rows.filter(condition),
-            kept=mixed.rows.filter(~condition.eqNullSafe(True)),
-            taken_rows=taken.total(),
-            kept_rows=sum(kept[folder] for folder in mixed.files),
-        )
+        return self.only(row[FILE] for row in pick(self.rows_with_file).select(FILE).distinct().collect())
 
 
 @dataclass(frozen=True)
 class Selection:
-    """The partitions in which a condition matches, with their rows taken and kept."""
+    """The files in which a condition matches, with their rows taken and kept."""
 
     snapshot: Snapshot
     taken: DataFrame
@@ -248,8 +284,17 @@ class Selection:
 
 @dataclass(frozen=True)
 class TieredTable:
-    """A live table with its archive and unified view, which need not exist yet."""
+    """A live table with its archive and unified view, which need not exist yet.
+
+    ``distinct_view`` says whether the view, when it is created, is to hide duplicate rows.
+    """
 
     live: Table
     archive: Table
     view: Table
+    distinct_view: bool = True
+
+    def opened_in(self, session: SparkSession) -> TieredTable:
+        """The same tables as another session sees them."""
+        live, archive, view = (table.opened_in(session) for table in (self.live, self.archive, self.view))
+        return replace(self, live=live, archive=archive, view=view)

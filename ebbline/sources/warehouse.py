@@ -4,25 +4,24 @@ from __future__ import annotations
 
 import hashlib
 import threading
-import time
 from collections.abc import Callable, Mapping
 from functools import lru_cache, partial
 from typing import Concatenate, ParamSpec, TypeVar
 from urllib.parse import unquote
 from uuid import uuid4
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from ebbline.errors import RetentionError
 from ebbline.functions.names import quoted, sql_text
-from ebbline.model import ARCHIVE_SUFFIX, VIEW_PREFIX
+from ebbline.model import ARCHIVE_SUFFIX, VIEW_PREFIX, Site
 from ebbline.sources.changes import Change
+from ebbline.sources.disposal import SUPERSEDED, Disposal
 from ebbline.sources.files import STAGING, Files, StagingFolder
 from ebbline.sources.journal import Journal, StagedWrite
 from ebbline.sources.partitioning import Partitioning
 from ebbline.sources.scratch import scratch_path
-from ebbline.sources.tables import Table, TieredTable
+from ebbline.sources.tables import ACCESS_PROPERTY, READ_ONLY, Table, TieredTable
 
 P = ParamSpec("P")
 T = TypeVar("T")
@@ -30,19 +29,22 @@ T = TypeVar("T")
 # A policy's catalog and schema.
 Namespace = tuple[str | None, str | None]
 
-_POLL_SECONDS = 0.05
 _REMEMBERED_TABLES = 256
 
 
 class Warehouse:
-    """Managed tables in Spark's catalog that are changed by named, all-or-nothing changes.
+    """Tables in Spark's catalog that are changed by named, all-or-nothing changes.
 
-    ``database`` holds the journal, and every table whose namespace ``namespaces`` does not send to
-    another database; ``{("COLD_STORE", "DBO"): "cold"}`` keeps archives on cheaper storage.
-    ``before_write`` is told of each write just before it is put in place.
+    ``database`` holds the journal and the control tables. ``namespaces`` says which database a policy
+    means by a catalog and schema, as in ``{("PLANT", "dbo"): "plant", ("COLD_STORE", "DBO"): "cold"}``;
+    without it, the site's own two namespaces both mean ``database``. No other namespace exists, unless
+    ``any_namespace`` declares all others to be mere labels for ``database``.
 
-    One process at a time may apply changes to a warehouse. Others may go on reading it, and
-    appending to partitions that are not being replaced.
+    ``dispose`` is called with each superseded file that this process did not write, so that its owner
+    can destroy it; see ``ebbline.sources.disposal``. ``before_write`` is told of each write just before
+    it is put in place.
+
+    One process at a time may apply changes to a warehouse. Others may go on reading and appending.
     """
 
     def __init__(
@@ -51,12 +53,16 @@ class Warehouse:
         database: str,
         namespaces: Mapping[tuple[str, str], str] | None = None,
         before_write: Callable[[StagedWrite], None] | None = None,
+        *,
+        any_namespace: bool = False,
+        dispose: Callable[[str], None] | None = None,
     ):
         self.spark = spark
         self.database = database
+        self._fallback = database if any_namespace else None
         self._namespaces = {
-            (catalog.lower(), schema.lower()): target
-            for (catalog, schema), target in (namespaces or {}).items()
+            _folded(namespace): target
+            for namespace, target in (namespaces or dict.fromkeys(Site().namespaces, database)).items()
         }
         self._locations = {
             name: _database_location(spark, name) for name in (database, *self._namespaces.values())
@@ -64,59 +70,78 @@ class Warehouse:
         self._files = Files(spark)
         self._open_table = lru_cache(_REMEMBERED_TABLES)(partial(Table, spark))
         self._journal = Journal(
-            spark, self._files, f"{self.location}/_journal", self._open_table, before_write
+            spark,
+            self._files,
+            f"{self.location}/_journal",
+            self._open_table,
+            Disposal(self._files, dispose),
+            before_write,
         )
         self._publishing = threading.RLock()
 
     @classmethod
-    def create(cls, spark: SparkSession, database: str, location: str) -> Warehouse:
+    def create(cls, spark: SparkSession, database: str, location: str, **options) -> Warehouse:
         """Open ``database``, creating it at ``location`` if it does not exist."""
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {quoted(database)}"
             f" LOCATION {sql_text(Files(spark).qualified(location))}"
         )
-        return cls(spark, database)
+        return cls(spark, database, **options)
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Warehouse:
+    def scratch(cls, spark: SparkSession, **options) -> Warehouse:
         """A new, empty warehouse in the cluster's shared folder, for work on copies."""
-        return cls.create(spark, f"ebbline_{uuid4().hex}", scratch_path(spark, "warehouse"))
+        return cls.create(spark, f"ebbline_{uuid4().hex}", scratch_path(spark, "warehouse"), **options)
 
     @property
     def location(self) -> str:
         """The folder of the main database."""
         return self._locations[self.database]
 
-    def _database_of(self, namespace: Namespace) -> str:
-        return self._namespaces.get(tuple((part or "").lower() for part in namespace), self.database)
+    def knows(self, namespace: Namespace) -> bool:
+        """Whether a catalog and schema, in any case, stand for a database."""
+        return self._namespaces.get(_folded(namespace), self._fallback) is not None
+
+    def _database_of(self, namespace: Namespace | None, code: str = "SOURCE_MISSING") -> str:
+        if namespace is None:
+            return self.database
+        if not self.knows(namespace):
+            raise RetentionError(code, f"no database is known as {namespace[0]}.{namespace[1]}")
+        return self._namespaces.get(_folded(namespace), self._fallback)
 
-    def table(self, name: str, namespace: Namespace = (None, None)) -> Table:
-        """The table that a policy means by this name, catalog and schema, in any case."""
+    def table(self, name: str, namespace: Namespace | None = None) -> Table:
+        """The table of this name, in any case, in a known namespace or else in the main database."""
         return self._open_table(self._database_of(namespace), name)
 
     def tiered(
         self,
         name: str,
-        namespace: Namespace = (None, None),
-        archive_namespace: Namespace = (None, None),
+        namespace: Namespace | None = None,
+        archive_namespace: Namespace | None = None,
+        distinct_view: bool = True,
     ) -> TieredTable:
         """A live table with the archive and view that are named after it."""
         return TieredTable(
             live=self.table(name, namespace),
-            archive=self.table(name + ARCHIVE_SUFFIX, archive_namespace),
+            archive=self._open_table(self._database_of(archive_namespace, "ARCHIVE_UNKNOWN"), name + ARCHIVE_SUFFIX),
             view=self.table(VIEW_PREFIX + name, namespace),
+            distinct_view=distinct_view,
         )
 
-    def tables(self, namespace: Namespace = (None, None)) -> list[Table]:
+    def tables(self, namespace: Namespace | None = None) -> list[Table]:
         """The tables and views of a namespace's database."""
-        listed = self.spark.sql(f"SHOW TABLES IN {quoted(self._database_of(namespace))}").collect()
-        return [self.table(row.tableName, namespace) for row in listed if not row.isTemporary]
+        return self._tables_in(self._database_of(namespace))
+
+    def _tables_in(self, database: str) -> list[Table]:
+        listed = self.spark.sql(f"SHOW TABLES IN {quoted(database)}").collect()
+        return [self._open_table(database, row.tableName) for row in listed if not row.isTemporary]
 
     def link(self, name: str, path: str) -> None:
         """Make Parquet data readable as a table without copying it. It is never written to."""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.table(name).sql} USING parquet"
             f" LOCATION {sql_text(self._files.qualified(path))}"
+            f" TBLPROPERTIES ('{ACCESS_PROPERTY}' = '{READ_ONLY}')"
         )
 
     def load(
@@ -152,10 +177,12 @@ class Warehouse:
         self.recover()
         if self._journal.is_done(key):
             return None
-        staging = {
-            database: StagingFolder(self._files, location) for database, location in self._locations.items()
-        }
-        change = Change(self.spark, self._files, staging)
+        staging: dict[str, StagingFolder] = {}
+
+        def staging_in(folder: str) -> str:
+            return staging.setdefault(folder, StagingFolder(self._files, folder)).path
+
+        change = Change(self.spark, self._files, self._locations, staging_in)
         try:
             result = plan(change, *args, **kwargs)
             change.stage()
@@ -179,39 +206,24 @@ class Warehouse:
                 self._journal.publish(key)
 
     def leftovers(self) -> list[str]:
-        """The staging folders of stopped jobs, to be cleared by hand while no change is under way.
+        """The folders that the library leaves for their owner to clear while no change is under way.
 
-        They hold no row that their change purged, but may hold copies of rows that a later one has.
+        They are the staging folders of stopped jobs, and those in which superseded files were set
+        aside. Purged rows are not gone from storage until these are.
         """
         self.recover()
-        roots = [f"{location}/{STAGING}" for location in self._locations.values()]
-        return [f"{root}/{name}" for root in roots for name in self._files.names(root)]
-
-    def read_steadily(
-        self, table: Table, action: Callable[[DataFrame], T], timeout_seconds: float = 3600
-    ) -> T:
-        """Run ``action`` on a table or view as it stands between changes.
-
-        While a change is being put in place, a plain reader can see a row in both tiers, miss one,
-        or fail on a file that has gone. This waits for that moment to pass and repeats the action
-        if the next one overlaps it, so the action must be safe to repeat.
-        """
-        deadline = time.monotonic() + timeout_seconds
-        while time.monotonic() < deadline:
-            mark = self._journal.latest()
-            if self._journal.pending():
-                time.sleep(_POLL_SECONDS)
-                continue
-            try:
-                table.refresh()
-                result = action(table.read())
-            except (PySparkException, Py4JJavaError):
-                if self._journal.latest() == mark:
-                    raise
-            else:
-                if self._journal.latest() == mark:
-                    return result
-        raise TimeoutError(f"{table} kept changing, or a stopped change awaits its restart")
+        tables = [table for database in self._locations for table in self._tables_in(database)]
+        folders = [*self._locations.values(), *(table.location for table in tables if not table.is_view)]
+        return [
+            f"{folder}/{name}"
+            for folder in folders
+            for name in self._files.entries(folder)
+            if name.startswith((STAGING, SUPERSEDED))
+        ]
+
+
+def _folded(namespace: Namespace) -> Namespace:
+    return tuple(part and part.lower() for part in namespace)
 
 
 def _key(change_name: str) -> str:

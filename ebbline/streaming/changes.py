@@ -9,13 +9,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbline.functions.names import quoted
 from ebbline.operators import history
 from ebbline.operators.history import DELETE, ChangeFeed
 from ebbline.operators.skew import lookup
 from ebbline.sources.changes import Change
 from ebbline.sources.partitioning import Partitioning
 from ebbline.sources.tables import Table
-from ebbline.streaming.sink import BUCKET, BY_BUCKET, bucket, touched_partitions
+
+_SETTLED = "settled"
 
 
 @dataclass(frozen=True)
@@ -84,28 +86,47 @@ class HistoryKeeper:
 
 @dataclass(frozen=True)
 class Mirror:
-    """Keeps in ``current`` each key's last change, unless that is a delete.
+    """Shows in the view ``current`` each key's last change, unless that is a delete.
 
-    The last change of a deleted key is kept in ``tombstones``, so that a late older one cannot bring
-    it back. Both tables are spread over ``buckets`` partitions, a number that must then stay fixed.
-    ``prepare`` is applied to the changes before they are stored.
+    A batch only appends its keys' last changes to the table ``changes``. Once those amount to
+    ``settle_share`` of the settled rows, all are merged into one settled row per key, so the rows
+    written stay in proportion to the rows that arrive. A deleted key keeps its row, lest a late older
+    change bring it back. ``prepare`` is applied to the changes before they are stored.
     """
 
     feed: ChangeFeed
     current: Table
-    tombstones: Table
+    changes: Table
     prepare: Callable[[DataFrame], DataFrame] = lambda changes: changes
-    buckets: int = 16
+    settle_share: float = 0.5
 
     def __call__(self, change: Change, batch: DataFrame) -> None:
-        feed = self.feed
-        arrived = self.prepare(batch).withColumn(BUCKET, bucket(feed.keys, self.buckets))
-        tombstone_columns = [*feed.keys, *feed.order, feed.operation, BUCKET]
-        current = touched_partitions(change, self.current, arrived, BY_BUCKET)
-        tombstones = touched_partitions(
-            change, self.tombstones, arrived.select(*tombstone_columns), BY_BUCKET
-        )
-        known = current.rows.unionByName(tombstones.rows, allowMissingColumns=True)
-        last = change.pin(feed.last_changes(known.unionByName(arrived)))
-        change.replace(current, last.filter(~feed.is_delete()))
-        change.replace(tombstones, last.filter(feed.is_delete()).select(*tombstone_columns))
+        arrived = self.prepare(self.feed.last_changes(batch))
+        if not self.changes.exists():
+            change.append(self.changes, arrived.withColumn(_SETTLED, F.lit(True)), Partitioning.by(_SETTLED))
+            change.create_view(self.current, self._current_sql(arrived.columns))
+            return
+        counts = dict(self.changes.rows_with_file().groupBy(_SETTLED).count().collect())
+        if counts.get(False, 0) <= self.settle_share * counts.get(True, 0):
+            change.append(self.changes, arrived.withColumn(_SETTLED, F.lit(False)))
+        else:
+            stored = self.changes.snapshot()
+            merged = self.feed.last_changes(stored.rows.drop(_SETTLED).unionByName(arrived))
+            change.replace(stored, merged.withColumn(_SETTLED, F.lit(True)))
+
+    def _current_sql(self, names: list[str]) -> str:
+        """Only the keys that have an unsettled change are aggregated when the view is read."""
+        feed, table = self.feed, self.changes.sql
+        columns, keys, order = (", ".join(map(quoted, some)) for some in (names, feed.keys, feed.order))
+        same_key = " AND ".join(f"recent.{quoted(key)} <=> stored.{quoted(key)}" for key in feed.keys)
+        has_news = f"EXISTS (SELECT 1 FROM {table} recent WHERE NOT recent.{_SETTLED} AND {same_key})"
+        return f"""
+            SELECT * FROM (
+                SELECT {columns} FROM {table} stored WHERE NOT {has_news}
+                UNION ALL
+                SELECT latest.* FROM (
+                    SELECT max_by(struct({columns}), struct({order})) AS latest
+                    FROM {table} stored WHERE {has_news} GROUP BY {keys}
+                )
+            ) WHERE NOT {quoted(feed.operation)} <=> '{DELETE}'
+        """

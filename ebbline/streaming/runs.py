@@ -7,10 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.operators import run_analysis
+from ebbline.operators.skew import equi_join
 from ebbline.sources.changes import Change
 from ebbline.sources.partitioning import Partitioning
 from ebbline.sources.tables import Table
-from ebbline.streaming.sink import BUCKET, BY_BUCKET, bucket, touched_partitions
+from ebbline.streaming.sink import touched_partitions
+
+# The partition column of the stuck-run tables.
+RUN_RANGE = "run_range"
 
 
 @dataclass(frozen=True)
@@ -43,24 +47,29 @@ class HealthCounter:
 class StuckRunWatcher:
     """Keeps in ``findings`` the attempts that lack a start or an end, or overran ``limit``.
 
-    A late report can raise a finding as well as withdraw one, so the times of all attempts are kept
-    in ``attempts``. Both tables are spread over ``buckets`` partitions by run, and a batch, which
-    tells of few runs, rewrites few of them. The number must stay fixed.
+    A late report can raise a finding as well as withdraw one, so each batch's times are appended to
+    ``attempts``. Both tables have a folder per ``runs_per_folder`` consecutive run ids, a number that
+    must stay fixed. A batch reads only its own runs' folders, and replaces only the files of
+    ``findings`` that tell of its own attempts.
     """
 
     findings: Table
     attempts: Table
     limit: timedelta = timedelta(hours=1)
-    buckets: int = 16
+    runs_per_folder: int = 100
 
     def __call__(self, change: Change, batch: DataFrame) -> None:
-        by_run = bucket(["run_id"], self.buckets)
-        arrived = run_analysis.attempt_times(batch).withColumn(BUCKET, by_run)
-        known = touched_partitions(change, self.attempts, arrived, BY_BUCKET)
-        merged = run_analysis.merge_attempts(known.rows.unionByName(arrived))
-        attempts = change.pin(merged.withColumn(BUCKET, by_run))
-        change.replace(known, attempts)
-
-        like_findings = attempts.withColumn("problem", F.lit(None).cast("string"))
-        findings = touched_partitions(change, self.findings, like_findings, BY_BUCKET)
-        change.replace(findings, run_analysis.stuck_attempts(attempts, self.limit))
+        by_range, run_range = Partitioning.by(RUN_RANGE), F.expr(f"coalesce(run_id, 0) DIV {self.runs_per_folder}")
+        times = run_analysis.merge_attempts(run_analysis.attempt_times(batch))
+        arrived = change.pin(times.withColumn(RUN_RANGE, run_range))
+        known = touched_partitions(change, self.attempts, arrived, by_range)
+        change.append(self.attempts, arrived)
+
+        def in_batch(rows: DataFrame, how: str = "semi") -> DataFrame:
+            return equi_join(rows, arrived, run_analysis.ATTEMPT_KEY, how, nulls_match=True)
+
+        merged = run_analysis.merge_attempts(in_batch(known.rows).unionByName(arrived))
+        found = run_analysis.stuck_attempts(merged, self.limit).withColumn(RUN_RANGE, run_range)
+        like_findings = arrived.withColumn("problem", F.lit(None).cast("string"))
+        outdated = touched_partitions(change, self.findings, like_findings, by_range).holding(in_batch)
+        change.replace(outdated, in_batch(outdated.rows, "anti").unionByName(found))

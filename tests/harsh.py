@@ -16,6 +16,7 @@ _CATALOG = {"table_catalog", "table_schema", "table_name", "column_name"}
 NEVER_NULL = {
     "batch_log": {"log_id"},
     "batch_log_archv": {"log_id"},
+    "batch_log_arrivals": {"log_id", "delivery_no"},
     "api_log": set(),
     "error_log": {"error_id"},
     "error_log_archv": {"error_id"},
@@ -47,7 +48,8 @@ ODD_VALUES = {
 
 def write_harsh_tables(source: Path, target: Path, seed: int = 0) -> None:
     chance = random.Random(seed)
-    pq.write_table(pq.read_table(source / "site_policies.parquet"), target / "site_policies.parquet")
+    for name in ("site_policies", "hook_policies", "lookup_policies"):
+        pq.write_table(pq.read_table(source / f"{name}.parquet"), target / f"{name}.parquet")
     for name, never_null in NEVER_NULL.items():
         table = pq.read_table(source / f"{name}.parquet")
         rows = table.to_pylist()

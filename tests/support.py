@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from ebbline.model import POLICY_SCHEMA, policy_defaults
 from ebbline.sources.datasets import local_rows
+from ebbline.sources.disposal import SUPERSEDED
 from ebbline.sources.tables import Table
 
 at = datetime.fromisoformat
@@ -103,7 +104,7 @@ def folder_of(location: str) -> Path:
 def data_files(table: Table) -> set[str]:
     """The table's data files on disk, relative to its folder."""
     folder = folder_of(table.location)
-    return {str(path.relative_to(folder)) for path in folder.rglob("part-*")}
+    return {str(path.relative_to(folder)) for path in folder.rglob("part-*") if SUPERSEDED not in path.parts}
 
 
 def physical_plan(rows: DataFrame) -> str:

@@ -19,6 +19,8 @@ WITHOUT_SQL = {
     "retention_run_resume",
     "retention_dry_run",
     "run_policies",
+    "cross_table_run",
+    "sql_hook_archiver",
     "age_quantiles_approx",
     "distinct_counts_approx",
     "heavy_feeds_approx",
@@ -77,6 +79,19 @@ def test_shuffles_no_more_than_it_must(spark, data_dir, name, most):
     assert shuffles(JOBS[name](spark, str(data_dir / "sf0.001"))) <= most
 
 
+@pytest.mark.parametrize(
+    ("name", "may_shuffle"),
+    [("apply_policy", False), ("purge_by_filter", False), ("custom_archiver", True), ("history_late_repair", True)],
+)
+def test_what_a_job_writes_has_a_scalable_plan_too(spark, data_dir, monkeypatch, name, may_shuffle):
+    written, frame_class = [], type(spark.range(0))
+    write = frame_class.write.fget
+    monkeypatch.setattr(frame_class, "write", property(lambda rows: written.append(rows) or write(rows)))
+    JOBS[name](spark, str(data_dir / "sf0.001"))
+    assert not any(operator in physical_plan(rows) for rows in written for operator in UNSCALABLE_OPERATORS)
+    assert len(written) > 1 and (may_shuffle or not any(map(shuffles, written)))
+
+
 def test_a_rule_reaches_the_scan(spark, data_dir):
     plan = physical_plan(JOBS["select_by_filter"](spark, str(data_dir / "sf0.001")))
     assert "EqualTo(stage,2)" in plan.partition("PushedFilters")[2]

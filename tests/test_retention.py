@@ -1,3 +1,4 @@
+from contextlib import nullcontext
 from dataclasses import replace
 from datetime import date, timedelta
 
@@ -61,7 +62,7 @@ def test_an_unusable_purge_rule_stops_the_move_too(warehouse, tables, condition)
 def test_a_filter_may_consult_another_table_that_holds_still(spark, warehouse, tables):
     holds = warehouse.table("holds")
     warehouse.load({"holds": frame(spark, "id bigint", [(5,)])})
-    rule = Rule(90, "changed_at", f"NOT EXISTS (SELECT 1 FROM {holds.sql} h WHERE h.id = steps.id)")
+    rule = Rule(90, "changed_at", "NOT EXISTS (SELECT 1 FROM Holds h WHERE h.id = steps.id)")
 
     def plan_while_a_hold_is_added(change):
         retention.apply_policy(change, tables, Policy(rule), NOW)
@@ -104,20 +105,45 @@ def test_an_unreadable_file_stops_a_purge_even_in_a_lenient_session(spark, wareh
 
 
 def test_a_new_archive_is_stored_like_its_source_and_takes_maps(spark, warehouse):
-    tables = warehouse.tiered("calls")
+    tables = warehouse.tiered("calls", distinct_view=False)
     calls = steps(spark).selectExpr("id", "map('a.b', array(id)) AS `odd name`", "stage")
     calls.write.format("orc").partitionBy("stage").saveAsTable(tables.live.sql)
+    with pytest.raises(RetentionError, match="VIEW_UNSUPPORTED"):
+        warehouse.apply("move", retention.provision, warehouse.tiered("calls"))
     warehouse.apply("move", retention.apply_policy, tables, Policy(Rule(filter="id < 7")), NOW)
     archive = tables.archive.definition()
     assert (archive.file_format, archive.partitioning) == ("orc", Partitioning.by("stage"))
     assert bag(tables.view.read().drop("archived_at")) == bag(calls)
 
 
+@pytest.mark.parametrize(
+    ("live", "archived", "fits"),
+    [
+        ("decimal(10,4)", "decimal(10,2)", False),
+        ("decimal(10,4)", "decimal(12,6)", True),
+        ("bigint", "double", False),
+        ("int", "decimal(10,0)", True),
+        ("double", "float", False),
+        ("array<struct<at: timestamp_ntz>>", "array<struct<at: date>>", False),
+    ],
+)
+def test_an_archive_must_hold_every_value_exactly(spark, warehouse, live, archived, fits):
+    schemas = {"t": f"v {live}", "t_archv": f"v {archived}, archived_at timestamp_ntz"}
+    warehouse.load({name: frame(spark, schema, []) for name, schema in schemas.items()})
+    with nullcontext() if fits else pytest.raises(RetentionError, match="SCHEMA_MISMATCH"):
+        warehouse.apply("provision", retention.provision, warehouse.tiered("t"))
+
+
+def test_a_new_archive_of_an_unpartitioned_table_is_laid_out_for_its_purge(warehouse, tables):
+    warehouse.apply("first", retention.apply_policy, tables, Policy(OLD, EXPIRED), NOW)
+    assert tables.archive.partitioning == BY_MONTH
+
+
 def test_two_sources_cannot_share_an_archive(spark, tables):
     other, cold = Warehouse.scratch(spark), Warehouse.scratch(spark)
     other.load({"steps": steps(spark)})
     namespaces = {("MAIN", "OTHER"): other.database, ("COLD", "DBO"): cold.database}
-    site = Warehouse(spark, tables.live.database, namespaces)
+    site = Warehouse(spark, tables.live.database, namespaces, any_namespace=True)
     first, second = (site.tiered("steps", ("main", schema), ("cold", "dbo")) for schema in ("dbo", "other"))
     site.apply("first", retention.apply_policy, first, Policy(EXPIRED), NOW)
     with pytest.raises(RetentionError, match="ARCHIVE_SHARED"):

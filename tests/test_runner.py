@@ -1,16 +1,31 @@
 from datetime import timedelta
 from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from ebbline import Hooks, Policy, PolicyStore, RetentionError, RetentionRun, Split, Warehouse
+from ebbline import Hooks, Marking, Policy, PolicyStore, RetentionError, RetentionRun, Split, Warehouse
 from ebbline.functions.clock import OPEN_END
 from ebbline.operators import history_audit
 from ebbline.plans import runner
 from ebbline.plans.dry_run import dry_run, stored_tables
 from ebbline.plans.hooks import keep_latest
-from tests.support import AGE_RULES, ALL_STEPS, NOW, Stop, at, bag, ids, policy_frame, policy_row, steps
+from tests.support import (
+    AGE_RULES,
+    ALL_STEPS,
+    NOW,
+    Stop,
+    at,
+    bag,
+    data_files,
+    folder_of,
+    frame,
+    ids,
+    policy_frame,
+    policy_row,
+    steps,
+)
 
 
 def hooked(hook):
@@ -140,7 +155,7 @@ def test_a_run_stopped_before_every_write_ends_like_any_other(spark, monkeypatch
         except Stop:
             pass
 
-    assert attempt > 15
+    assert attempt > 12
     assert (ids(warehouse.table("a")), ids(warehouse.table("a_archv"))) == ([1, 2, 7, 10], [4, 8, 9])
     assert ids(store.policies.read().filter("active"), "policy_id") == [1, 3]
     assert ids(store.history.table, "policy_id") == [1, 1, 1, 2, 2, 2, 3, 3, 3]
@@ -239,3 +254,132 @@ def test_a_dry_run_counts_and_creates_nothing(spark):
         [(1, 10, 6, 2), (2, 10, 0, 2), (3, 10, None, None), (4, 10, None, None), (5, None, None, None)]
     )
     assert store.warehouse.tables() == before
+
+
+def test_a_nameless_or_overtaken_policy_fails_alone(spark):
+    store = site_with(
+        spark,
+        ["a", "b", "c"],
+        policy_row(1, "a", purging("id > 1")),
+        policy_row(2, None, purging("true")),
+        policy_row(3, "b", hooked("overtaken")),
+        policy_row(4, "c", purging("id > 2")),
+    )
+    table = store.warehouse.table
+
+    def overtaken(tiers, as_of):
+        spark.sql(f"INSERT OVERWRITE {table('b').sql} VALUES (11, NULL, 1, 'made up for the test')")
+        return Split(kept=steps(spark), moved=steps(spark).limit(0))
+
+    run = RetentionRun(store, "night")
+    run.hooks.register("overtaken", overtaken)
+    assert run.run(NOW)
+    assert (ids(table("a")), ids(table("b")), ids(table("c"))) == ([1], [11], [1, 2])
+    assert ids(store.policies.read().filter("NOT active"), "policy_id") == ids(store.notices, "policy_id") == [2, 3]
+
+
+def test_an_unknown_namespace_never_falls_back_unless_asked_to(spark):
+    elsewhere = {"source_catalog": "OTHER", "source_schema": "X"}
+    store = site_with(
+        spark,
+        ["a"],
+        policy_row(1, "a", purging("true"), **elsewhere),
+        policy_row(2, "a", purging("true"), source_catalog=None, source_schema=None),
+        policy_row(3, "a", archive_schema="nowhere"),
+    )
+    lenient = Warehouse(spark, store.warehouse.database, any_namespace=True)
+    first = store.policies.read().filter("policy_id = 1")
+    assert bag(dry_run(first, stored_tables(store.warehouse), NOW)) == bag([(1, None, None, None)])
+    assert bag(dry_run(first, stored_tables(lenient), NOW)) == bag([(1, 10, 0, 10)])
+    RetentionRun(store, "night").run(NOW)
+    missing = ("FAILED - SOURCE_MISSING", False)
+    assert statuses(store) == {1: missing, 2: missing, 3: ("FAILED - ARCHIVE_UNKNOWN", False)}
+    assert ids(store.warehouse.table("a")) == ALL_STEPS
+
+
+def test_a_dry_run_and_a_run_read_names_alike(spark):
+    def rules(archive, purge):
+        return {"ARCHV_DTL": {"COLUMN_FILTER": archive}, "PURGE_DTL": {"COLUMN_FILTER": purge}}
+
+    after_the_move = "NOT EXISTS (SELECT 1 FROM B WHERE b.id = b_ARCHV.id + 1) AND id > (SELECT min(id) FROM b_archv)"
+    store = site_with(
+        spark,
+        ["a", "b"],
+        policy_row(1, "a", rules("a.id < 7", "A_ARCHV.id < 3")),
+        policy_row(2, "b", rules("id < 7 AND id NOT IN (SELECT id FROM holds)", after_the_move)),
+    )
+    store.warehouse.load({"holds": frame(spark, "id bigint", [(4,), (4,)])})
+    expected = bag([(1, 6, 2), (2, 5, 2)])
+    assert bag(dry_run(store.policies.read(), stored_tables(store.warehouse), NOW).drop("source_rows")) == expected
+    run = RetentionRun(store, "night")
+    run.run(NOW)
+    assert bag(run.outcomes().select("policy_id", "moved_rows", "purged_rows")) == expected
+    assert ids(store.warehouse.table("b_archv")) == [1, 3, 6]
+    assert spark.catalog.currentDatabase() == "default" and not spark.catalog.tableExists("b")
+
+
+def test_a_sql_hook_that_was_stopped_is_not_repeated(spark):
+    class StopAfterScript(Hooks):
+        def apply_policy(self, *arguments):
+            super().apply_policy(*arguments)
+            raise Stop
+
+    store = site_with(spark, ["a", "copies"], policy_row(1, "a", hooked("INSERT INTO copies SELECT * FROM a")))
+    with pytest.raises(Stop):
+        RetentionRun(store, "night", StopAfterScript(allow_sql=True)).run(NOW)
+    assert RetentionRun(store, "night", Hooks(allow_sql=True)).resume()
+    assert ids(store.warehouse.table("copies")) == sorted(ALL_STEPS * 2)
+    assert statuses(store) == {1: ("FAILED - HOOK_INTERRUPTED", False)}
+    assert ids(store.notices, "policy_id") == [1]
+
+
+def test_a_failure_is_stored_whole_and_logged(spark, caplog):
+    def wordy_hook(tiers, as_of):
+        raise ValueError("made up\nfor the test")
+
+    run = RetentionRun(site_with(spark, ["a"], policy_row(1, "a", hooked("wordy"))), "night")
+    run.hooks.register("wordy", wordy_hook)
+    run.run(NOW)
+    assert ids(run.store.policies, "status") == ["FAILED - HOOK_FAILED: made up\nfor the test"]
+    assert "in wordy_hook" in caplog.text
+
+
+@pytest.mark.parametrize(
+    "hook",
+    [
+        lambda tiers, as_of: Split(kept=tiers.live.filter("id <= 2"), moved=tiers.live.filter("id = 2")),
+        lambda tiers, as_of: Marking(F.col("id") == 2, lambda rows: rows.union(rows)),
+    ],
+    ids=["split", "marking"],
+)
+def test_a_hook_may_not_double_a_row(spark, warehouse, hook):
+    warehouse.load({"a": steps(spark)})
+    hooks = Hooks()
+    hooks.register("doubling", hook)
+    with pytest.raises(RetentionError, match="HOOK_FAILED"):
+        warehouse.apply("hook", hooks.apply_policy, warehouse.tiered("a"), Policy(hook="doubling"), NOW)
+    assert ids(warehouse.table("a")) == ALL_STEPS
+
+
+def test_a_marking_hook_replaces_only_the_files_that_it_takes_rows_from(spark, warehouse):
+    warehouse.load({"a": spark.range(0, 80, 1, 8).selectExpr("id", "greatest(id, 1) AS key")})
+    tables, hooks = warehouse.tiered("a"), Hooks()
+    before = data_files(tables.live)
+    hooks.register("latest", keep_latest(["key"], "id"))
+    warehouse.apply("hook", hooks.apply_policy, tables, Policy(hook="latest"), NOW)
+    assert (ids(tables.archive), len(before & data_files(tables.live))) == ([0], 7)
+
+
+def test_the_control_rows_written_grow_in_proportion_to_the_policies(spark):
+    def rows_written(policies):
+        store = site_with(spark, [], *[policy_row(number, f"absent_{number}", None) for number in range(policies)])
+        counts = []
+
+        def count_rows(write):
+            counts.extend(pq.read_metadata(path).num_rows for path in folder_of(write.folder).rglob("part-*"))
+
+        warehouse = Warehouse(spark, store.warehouse.database, before_write=count_rows)
+        RetentionRun(PolicyStore(warehouse), "night", policies_per_file=8).run(NOW)
+        return sum(counts)
+
+    assert rows_written(96) < 3.2 * rows_written(32)

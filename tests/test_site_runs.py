@@ -1,12 +1,14 @@
 """The site's jobs against the same policies carried out with INSERT and DELETE in transactions."""
 
 import json
+import re
 from dataclasses import dataclass
 
 import duckdb
 import pytest
 
 from ebbline import RetentionRun
+from ebbline.plans.dry_run import dry_run, parquet_tables
 from ebbline.plans.retention import read_tiers
 from ebbline.queries import runs
 from tests.support import NOW, bag
@@ -23,11 +25,11 @@ class Result:
 
 
 class Database:
-    def __init__(self, folder):
+    def __init__(self, folder, policies="site_policies"):
         self.connection = duckdb.connect()
         for name in runs.SITE_TABLES:
             self.connection.read_parquet(f"{folder}/{name}.parquet").create(name)
-        policies = self.connection.read_parquet(f"{folder}/site_policies.parquet")
+        policies = self.connection.read_parquet(f"{folder}/{policies}.parquet")
         self.policies = policies.order("sort_order, policy_id").to_arrow_table().to_pylist()
 
     def value(self, sql):
@@ -55,8 +57,8 @@ class Database:
             if self.size(target) is None:
                 self.value(f"CREATE TABLE {target} AS SELECT *, {CLOCK} AS archived_at FROM {live} LIMIT 0")
                 result.announced = not hook
-            superseded = f"reported_at < (SELECT max(reported_at) FROM {live} WHERE policy_id = t.policy_id)"
-            due = f"FROM {live} t WHERE {superseded if hook else condition(rules, 'ARCHV')}"
+            superseded = f"reported_at < (SELECT max(reported_at) FROM {live} t WHERE policy_id = {live}.policy_id)"
+            due = f"FROM {live} WHERE {superseded if hook else condition(rules, 'ARCHV')}"
             self.value(f"INSERT INTO {target} BY NAME SELECT *, {CLOCK} AS archived_at {due}")
             result.moved = self.value(f"DELETE {due}")
         if policy["purge_enabled"] and not hook:
@@ -144,3 +146,50 @@ def test_retention_dry_run(spark, harsh_dir):
         due = (result.moved, result.purged) if is_known else (None, None)
         expected.append((policy["policy_id"], database.size(policy["source_table"]), *due))
     assert bag(runs.retention_dry_run(spark, str(harsh_dir))) == bag(expected)
+
+
+def sizes(database, policy):
+    return database.size(policy["source_table"]), database.size(f"{policy['source_table']}_archv")
+
+
+def test_cross_table_run(spark, harsh_dir):
+    database = Database(harsh_dir, "lookup_policies")
+    results = [(policy, database.attempt(policy)) for policy in database.policies if policy["active"]]
+    assert sorted(result.outcome for _, result in results) == ["COMPLETED"] * 4 + ["FAILED"]
+    expected = [
+        (policy["policy_id"], result.outcome, result.moved, result.purged, *sizes(database, policy))
+        for policy, result in results
+    ]
+    assert bag(runs.cross_table_run(spark, str(harsh_dir))) == bag(expected)
+
+
+def test_a_dry_run_of_files_binds_names_like_a_run(spark, harsh_dir):
+    database = Database(harsh_dir, "lookup_policies")
+    results = {policy["policy_id"]: database.attempt(policy, keep=False) for policy in database.policies}
+    expected = [(key, result.moved, result.purged) for key, result in results.items() if result.outcome == "COMPLETED"]
+    tables = parquet_tables(spark, {name: f"{harsh_dir}/{name}.parquet" for name in runs.LOG_TABLES})
+    counts = dry_run(spark.read.parquet(f"{harsh_dir}/lookup_policies.parquet"), tables, NOW)
+    assert bag(counts.drop("source_rows").dropna()) == bag(expected)
+
+
+def test_sql_hook_archiver(spark, harsh_dir):
+    database = Database(harsh_dir, "hook_policies")
+
+    def outcome(policy):
+        if not policy["active"]:
+            return "SKIPPED"
+        if not policy["archive_enabled"] or database.size(policy["source_table"]) is None:
+            return database.attempt(policy).outcome
+        script = json.loads(policy["rules_json"])["ARCHV_DTL"]["ARCHVL_PROC"]
+        script = re.sub(r"INSERT OVERWRITE (\w+)", r"DELETE FROM \1; INSERT INTO \1", script)
+        try:
+            for statement in duckdb.extract_statements(script.replace(":as_of", CLOCK).replace("_NTZ", "")):
+                database.connection.execute(statement)
+        except duckdb.Error:
+            return "FAILED"
+        return "COMPLETED"
+
+    outcomes = list(map(outcome, database.policies))
+    assert outcomes.count("COMPLETED") == 4
+    expected = [(each["policy_id"], state, *sizes(database, each)) for each, state in zip(database.policies, outcomes)]
+    assert bag(runs.sql_hook_archiver(spark, str(harsh_dir)).drop("active", "last_run_at")) == bag(expected)

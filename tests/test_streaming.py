@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ebbline import Warehouse, model
+from ebbline.functions.clock import instant_sql
 from ebbline.operators import policies
 from ebbline.operators.history import POLICY_FEED
 from ebbline.plans.retention import read_tiers
@@ -16,7 +17,7 @@ from ebbline.streaming import sink
 from ebbline.streaming.changes import HistoryKeeper, Mirror
 from ebbline.streaming.routing import RequestGate, TierRouter
 from ebbline.streaming.runs import HealthCounter, StuckRunWatcher
-from tests.support import bag, duck
+from tests.support import NOW, bag, data_files, duck
 
 
 @pytest.fixture
@@ -29,16 +30,16 @@ def feed(warehouse, folder, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
 
-    def stream_all(plan, name, schema, redeliver):
+    def stream_all(plan, name, schema, redeliver, fatal_write=2):
         rows = pq.read_table(folder / f"{name}.parquet")
         order = random.Random(5).sample(range(len(rows)), len(rows))
         deliveries = [rows.take(order[start::3]) for start in range(3)]
         deliveries[2:2] = [rows.slice(0, 0), *deliveries[:1] * redeliver]
         writes = []
 
-        def fail_second_write(write):
+        def fail_one_write(write):
             writes.append(write)
-            if len(writes) == 2:
+            if len(writes) == fatal_write:
                 raise OSError("made up for the test")
 
         def deliver_and_run(numbers, target):
@@ -49,7 +50,7 @@ def feed(warehouse, folder, tmp_path):
 
         deliver_and_run([0], warehouse)
         with pytest.raises(StreamingQueryException):
-            deliver_and_run([1], Warehouse(warehouse.spark, warehouse.database, None, fail_second_write))
+            deliver_and_run([1], Warehouse(warehouse.spark, warehouse.database, None, fail_one_write))
         deliver_and_run(range(2, len(deliveries)), warehouse)
 
     return stream_all
@@ -69,9 +70,9 @@ def test_history(warehouse, folder, feed):
 
 
 def test_mirror(warehouse, folder, feed):
-    current, tombstones = warehouse.table("current"), warehouse.table("tombstones")
-    mirror = Mirror(POLICY_FEED, current, tombstones, policies.derive_targets, buckets=4)
-    feed(mirror, "policy_changes", model.CHANGE_SCHEMA, redeliver=True)
+    current = warehouse.table("current")
+    mirror = Mirror(POLICY_FEED, current, warehouse.table("changes"), policies.derive_targets, settle_share=1.0)
+    feed(mirror, "policy_changes", model.CHANGE_SCHEMA, redeliver=True, fatal_write=1)
     assert_agrees(current.read(), folder, expected_sql("policy_upsert_stream"))
 
 
@@ -82,7 +83,7 @@ def test_hourly_health(warehouse, folder, feed):
 
 
 def test_stuck_runs(warehouse, folder, feed):
-    watcher = StuckRunWatcher(warehouse.table("findings"), warehouse.table("attempts"), buckets=4)
+    watcher = StuckRunWatcher(warehouse.table("findings"), warehouse.table("attempts"), runs_per_folder=30)
     feed(watcher, "run_outcomes", model.OUTCOME_SCHEMA, redeliver=True)
     assert_agrees(watcher.findings.read(), folder, expected_sql("stuck_run_stream"))
 
@@ -102,3 +103,33 @@ def test_request_gate(spark, warehouse, folder, feed):
     assert_agrees(
         gate.quarantine.read(), folder, f"SELECT * EXCLUDE (accepted) FROM {flagged} WHERE NOT accepted"
     )
+
+
+def test_a_small_batch_leaves_the_mirrors_files_alone(spark, warehouse):
+    def changes(start, stop, step, operation):
+        columns = f"id + {start} * 10000 AS change_seq", f"{instant_sql(NOW)} AS committed_at", f"'{operation}' AS op"
+        return spark.range(start, stop, step).selectExpr("id AS policy_id", *columns)
+
+    mirror = Mirror(POLICY_FEED, warehouse.table("current"), warehouse.table("changes"))
+    warehouse.apply("large", mirror, changes(0, 5000, 1, "INSERT"))
+    settled = data_files(mirror.changes)
+    warehouse.apply("small", mirror, changes(1, 5000, 50, "DELETE"))
+    assert settled < data_files(mirror.changes)
+    assert (mirror.current.read().count(), mirror.changes.read().count()) == (4900, 5100)
+    for name in ("redelivered", "redelivered again"):
+        warehouse.apply(name, mirror, changes(0, 5000, 1, "INSERT"))
+    assert (mirror.current.read().count(), mirror.changes.read().count()) == (4900, 5000)
+
+
+def test_a_small_batch_replaces_only_its_own_findings(spark, warehouse):
+    def reports(count, state):
+        columns = "id DIV 500 AS run_id", "id AS policy_id", f"'{state}' AS state", f"{instant_sql(NOW)} AS reported_at"
+        return spark.range(count).selectExpr(*columns)
+
+    watcher = StuckRunWatcher(warehouse.table("findings"), warehouse.table("attempts"), runs_per_folder=1)
+    warehouse.apply("large", watcher, reports(5000, "RUNNING"))
+    attempts, findings = data_files(watcher.attempts), data_files(watcher.findings)
+    warehouse.apply("small", watcher, reports(100, "COMPLETED"))
+    assert attempts < data_files(watcher.attempts)
+    assert {name.partition("/")[0] for name in findings - data_files(watcher.findings)} == {"run_range=0"}
+    assert watcher.findings.read().count() == 4900

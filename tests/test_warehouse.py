@@ -1,3 +1,4 @@
+from concurrent.futures import ThreadPoolExecutor
 from itertools import count
 from types import SimpleNamespace
 
@@ -7,9 +8,10 @@ from pyspark.sql import functions as F
 
 from ebbline import Partitioning, Policy, RetentionError, Rule, Warehouse
 from ebbline.plans import retention
+from ebbline.plans.compaction import compact
 from ebbline.sources import scratch
 from ebbline.sources.files import Files
-from tests.support import ALL_STEPS, NOW, STEP_SCHEMA, Stop, at, data_files, folder_of, frame, ids, steps
+from tests.support import ALL_STEPS, NOW, STEP_SCHEMA, Stop, at, bag, data_files, folder_of, frame, ids, steps
 
 POLICY = Policy(Rule(90, "changed_at"), Rule(365, "changed_at"))
 LAYOUTS = {"unpartitioned": Partitioning(), "by year": Partitioning.calendar("changed_at", "year")}
@@ -34,42 +36,73 @@ def stop_before_live_table(write):
         raise Stop
 
 
-def stop_after_renames(patch, allowed):
-    move, move_into, remaining = Files.move, Files.move_into, count(allowed, -1)
+def unlink(uri):
+    folder_of(uri).unlink()
 
-    def move_or_stop(files, source, destination):
+
+def stop_after_steps(patch, allowed):
+    """Stop before the file operation that follows so many renames and deletions."""
+    move, for_each, remaining = Files.move, Files._for_each, count(allowed, -1)
+
+    def step(act, *arguments):
         if next(remaining) <= 0:
             raise Stop
-        move(files, source, destination)
-
-    def move_each_or_stop(files, source, names, destination):
-        for name in names:
-            if next(remaining) <= 0:
-                raise Stop
-            move_into(files, source, [name], destination)
+        act(*arguments)
 
-    patch.setattr(Files, "move", move_or_stop)
-    patch.setattr(Files, "move_into", move_each_or_stop)
+    patch.setattr(Files, "move", lambda *arguments: step(move, *arguments))
+    patch.setattr(Files, "_for_each", lambda files, names, act: for_each(files, names, lambda name: step(act, name)))
 
 
 @pytest.mark.parametrize("layout", LAYOUTS.values(), ids=LAYOUTS)
-def test_a_stop_at_any_rename_loses_and_doubles_no_row(spark, monkeypatch, layout):
-    for fatal_rename in count():
+def test_a_stop_at_any_step_leaves_kept_rows_readable_and_a_restart_doubles_none(spark, monkeypatch, layout):
+    for fatal_step in count():
         warehouse = Warehouse.scratch(spark)
         load_steps(warehouse, layout)
         with monkeypatch.context() as patch:
-            stop_after_renames(patch, fatal_rename)
+            stop_after_steps(patch, fatal_step)
             try:
                 retain(warehouse)
                 break
             except Stop:
                 pass
         restarted = Warehouse(spark.newSession(), warehouse.database)
-        retain(restarted)
         tables = restarted.tiered("steps")
+        assert set(ids(tables.live)) >= {1, 2, 7, 10}
+        assert set(ids(retention.read_tiers(tables).stacked())) >= {3, 4, 8, 9}
+        retain(restarted)
         assert (ids(tables.live), ids(tables.archive)) == ([1, 2, 7, 10], [3, 4, 8, 9])
         assert ids_in_any_file(restarted) == [1, 2, 3, 4, 7, 8, 9, 10]
-    assert fatal_rename >= 7
+    assert fatal_step >= 6
+
+
+def test_only_the_files_with_a_due_row_are_replaced(spark, warehouse):
+    warehouse.load({"many": spark.range(0, 80, 1, 8)})
+    many = warehouse.table("many")
+    before = data_files(many)
+    warehouse.apply("one row", retention.purge, many, Rule(filter="id = 15"), NOW)
+    assert (len(data_files(many) & before), len(data_files(many))) == (7, 8)
+    before = data_files(many)
+    warehouse.apply("one file", retention.purge, many, Rule(filter="id >= 70"), NOW)
+    assert data_files(many) < before and ids(many) == sorted(set(range(70)) - {15})
+
+
+@pytest.mark.parametrize("layout", LAYOUTS.values(), ids=LAYOUTS)
+def test_no_insert_into_the_partition_being_archived_is_lost(spark, warehouse, layout):
+    tables = load_steps(warehouse, layout)
+    application = spark.newSession()
+
+    def insert_rows():
+        for number in range(11, 36):
+            row = frame(application, STEP_SCHEMA, [(number, at(f"2024-{6 + number % 2 * 6:02}-01"), 2, "New")])
+            layout.fill(row).write.insertInto(tables.live.sql)
+
+    with ThreadPoolExecutor(1) as pool:
+        inserting, passes = pool.submit(insert_rows), count()
+        while not inserting.done():
+            warehouse.apply(f"pass {next(passes)}", retention.apply_policy, tables, Policy(POLICY.archive), NOW)
+        inserting.result()
+    tables.live.refresh()
+    assert ids(retention.read_tiers(tables).stacked()) == list(range(1, 36))
 
 
 def test_a_change_takes_effect_once_per_name(spark, warehouse):
@@ -123,7 +156,7 @@ def test_rows_appended_while_a_change_is_prepared_or_stopped_stay(spark, warehou
     assert (ids(tables.live), ids(tables.archive)) == ([1, 2, 7, 10, 11, 12], [3, 4, 8, 9])
 
 
-def test_no_table_is_emptied_while_its_staged_rows_are_out_of_reach(spark, warehouse, monkeypatch):
+def test_no_file_goes_while_its_staged_rows_are_out_of_reach(spark, warehouse, monkeypatch):
     tables = load_steps(warehouse)
     with pytest.raises(Stop):
         retain(Warehouse(spark, warehouse.database, before_write=stop_before_live_table))
@@ -147,15 +180,12 @@ def test_a_change_worked_out_from_replaced_files_is_refused(warehouse):
     assert ids(live) == [1, 2]
 
 
-def test_an_unpartitioned_table_is_not_emptied_under_a_running_insert(warehouse):
+def test_the_files_of_a_running_insert_are_left_alone(warehouse):
     tables = load_steps(warehouse)
-    running_insert = folder_of(tables.live.location) / "_temporary"
-    running_insert.mkdir()
-    with pytest.raises(RetentionError, match="CONCURRENT_CHANGE"):
-        retain(warehouse)
-    assert not tables.archive.exists()
-    running_insert.rmdir()
+    running_insert = folder_of(tables.live.location) / "_temporary" / "attempt"
+    running_insert.mkdir(parents=True)
     assert retain(warehouse).moved_rows == 6
+    assert running_insert.exists()
 
 
 def test_a_bucketed_table_is_refused(spark, warehouse):
@@ -164,28 +194,6 @@ def test_a_bucketed_table_is_refused(spark, warehouse):
         retain(warehouse)
 
 
-def test_a_steady_read_is_repeated_if_a_change_overlaps_it(warehouse):
-    tables = load_steps(warehouse)
-    warehouse.apply("provision", retention.provision, tables)
-    readings = []
-
-    def read(view):
-        readings.append(ids(view))
-        retain(warehouse)
-        return readings[-1]
-
-    assert warehouse.read_steadily(tables.view, read) == [1, 2, 3, 4, 7, 8, 9, 10]
-    assert len(readings) == 2
-
-
-def test_a_steady_read_never_sees_half_a_change(spark, warehouse):
-    tables = load_steps(warehouse)
-    with pytest.raises(Stop):
-        retain(Warehouse(spark, warehouse.database, before_write=stop_before_live_table))
-    with pytest.raises(TimeoutError):
-        warehouse.read_steadily(tables.view, ids, timeout_seconds=0.3)
-
-
 def test_partition_values_may_be_null_or_full_of_punctuation(spark, warehouse):
     labels = [None, "a b", "x/y=z", "50%", "it's", "back\\slash", "{a,b}*", "12:30+1"]
     rows = [(10 * number + day, label, day) for number, label in enumerate(labels) for day in (1, 1, 2)]
@@ -197,14 +205,71 @@ def test_partition_values_may_be_null_or_full_of_punctuation(spark, warehouse):
     assert len(data_files(table)) == len(labels)
 
 
-def test_files_that_the_catalog_does_not_own_are_never_changed(spark, warehouse, tmp_path):
+def test_a_linked_table_is_never_changed(spark, warehouse, tmp_path):
     steps(spark).write.parquet(str(tmp_path / "theirs"))
     warehouse.link("steps", str(tmp_path / "theirs"))
     with pytest.raises(RetentionError, match="TABLE_UNSUPPORTED"):
         retain(warehouse)
+    with pytest.raises(RetentionError, match="TABLE_UNSUPPORTED"):
+        warehouse.table("steps").hand_over()
     assert ids(warehouse.table("steps")) == ALL_STEPS
 
 
+def test_an_external_table_is_changed_in_place_once_it_is_handed_over(spark, tmp_path):
+    warehouse = Warehouse.scratch(spark, dispose=unlink)
+    live = warehouse.table("steps")
+    steps(spark).write.saveAsTable(live.sql, partitionBy="status", path=str(tmp_path / "their steps"))
+    with pytest.raises(RetentionError, match="TABLE_UNSUPPORTED"):
+        retain(warehouse)
+    untouched = {name for name in data_files(live) if name.startswith("status=Failed/")}
+    live.hand_over()
+    retain(warehouse)
+    assert live.is_external and untouched < data_files(live)
+    assert ids(live) == ids(spark.read.parquet(str(tmp_path / "their steps"))) == ids_in_any_file(live) == [1, 2, 7, 10]
+    assert not warehouse.leftovers()
+
+
+def test_files_that_others_wrote_are_set_aside_and_not_deleted(spark, warehouse):
+    live = warehouse.table("steps")
+    steps(spark).coalesce(1).write.saveAsTable(live.sql)
+    retain(warehouse)
+    assert ids(live) == [1, 2, 7, 10]
+    (shelf,) = warehouse.leftovers()
+    assert ids_in_any_file(SimpleNamespace(location=shelf)) == ALL_STEPS
+
+
+def test_a_partition_outside_its_table_is_refused(spark, warehouse, tmp_path):
+    live = load_steps(warehouse, Partitioning.by("stage")).live
+    steps(spark).drop("stage").write.parquet(str(tmp_path / "stage=9"))
+    spark.sql(f"ALTER TABLE {live.sql} ADD PARTITION (stage = 9) LOCATION '{tmp_path}/stage=9'")
+    with pytest.raises(RetentionError, match="TABLE_UNSUPPORTED"):
+        retain(warehouse)
+    assert ids(live) == sorted(ALL_STEPS * 2)
+
+
+@pytest.mark.parametrize("layout", [Partitioning(), Partitioning.by("label")], ids=["unpartitioned", "by label"])
+def test_compaction_merges_only_small_files_and_changes_no_row(spark, warehouse, layout):
+    label = "element_at(array('a b+c/é%', NULL), int(id % 2) + 1) AS label"
+    small = spark.range(0, 1200, 1, 20).selectExpr("id % 500 AS id", "md5(string(id % 500)) AS body", label)
+    large = spark.range(0, 4000, 2, 1).selectExpr("id", "md5(string(id)) AS body", label)
+    warehouse.load({"archive": large}, {"archive": layout})
+    table, target = warehouse.table("archive"), 20_000
+    untouched = data_files(table)
+    warehouse.apply("nights", lambda change: change.append(table, small))
+
+    report = compact(warehouse, table, target).collect()
+    assert bag(table.read()) == bag(small.union(large))
+    assert all(row.rows_before == row.rows_after and row.files_before > row.files_after for row in report)
+    assert sum(folder.rows_after for folder in report) == 3200
+    merged = data_files(table)
+    assert untouched < merged and sum(folder.files_after for folder in report) == len(merged)
+    paths = [folder_of(table.location) / name for name in merged]
+    with_small_file = [path.parent for path in paths if 2 * path.stat().st_size < target]
+    assert len(with_small_file) == len(set(with_small_file))
+    compact(warehouse, table, target)
+    assert data_files(table) == merged
+
+
 def test_a_folder_that_the_catalog_does_not_know_is_not_taken_over(spark, warehouse):
     tables = load_steps(warehouse)
     steps(spark).write.parquet(f"{warehouse.location}/steps_archv")
