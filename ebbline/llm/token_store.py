@@ -86,8 +86,10 @@ def write_store(docs: DataFrame, folder: str, encoding: Encoding) -> None:
     ignored, and an empty table gives an empty store. A document is never divided between files.
     """
     folder = new_folder(docs.sparkSession, folder)
-    order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
-    texts = docs.select(F.col("doc_id").cast("long"), utf8(F.make_valid_utf8("text")).alias("text"))
+    # Identical rows may be written in any order, so where they come from lets a range end among them.
+    order = [F.asc_nulls_last("doc_id"), F.xxhash64("text"), "origin"]
+    text, origin = utf8(F.make_valid_utf8("text")).alias("text"), F.spark_partition_id().alias("origin")
+    texts = docs.select(F.col("doc_id").cast("long"), text, origin)
     write = partial(_write_partition, folder, Vocabulary.load(encoding.tokenizer_file), encoding)
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     files = pin(ordered.mapInArrow(write, "file string, n_documents long, n_tokens long"))
