@@ -49,7 +49,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score each document's quality, trusting those labelled good and taking the rest as unlabelled."""
     docs, labels = read_datasets(spark, folder, "documents", "labels")
     held_out = _in_fold(0, 5)
-    model = fit_quality(docs.filter(~held_out), labels.filter(~held_out & (F.col("quality") == 1)))
+    model = fit_quality(docs, labels.filter(~held_out & (F.col("quality") == 1)))
     return _classified(docs, held_out, model.score("text"), QUALITY_THRESHOLD)
 
 
@@ -128,20 +128,20 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return embeddings.find_near_duplicates(read_dataset(spark, folder, "embeddings"), "label", NEAR_VECTORS)
 
 
-def store_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write ``docs`` to a new token store, and read back where each lies in it; ``store`` is its folder.
+def store_tokens(docs: DataFrame, store: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write ``docs`` to a new token ``store``, by default in the shared folder, and read back where each lies.
 
     The tokenizer is looked for in ``tokenizer_dir``, or else in the folder that TOKENIZER_DIR names.
     """
-    store = scratch_path(docs.sparkSession, "tokens")
+    store = store or scratch_path(docs.sparkSession, "tokens")
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     token_store.write_store(docs, store, token_store.Encoding(tokenizer_file, END_OF_DOCUMENT_ID))
-    return token_store.read_documents(docs.sparkSession, store, with_ids=False).withColumn("store", F.lit(store))
+    return token_store.read_documents(docs.sparkSession, store, with_ids=False)
 
 
 def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Encode all documents into token files, and report each one's place and checksum as read back."""
-    return store_tokens(read_dataset(spark, folder, "documents")).drop("store")
+    return store_tokens(read_dataset(spark, folder, "documents"))
 
 
 def audit_conversations(turns: DataFrame) -> DataFrame:
