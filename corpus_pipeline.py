@@ -15,6 +15,9 @@ from ebbline.llm.toxicity import drop_toxic
 from ebbline.sources.datasets import read_dataset
 from ebbline.sources.scratch import pin
 
+# The empty folder for the token files. Without this setting they go to a new one in the shared folder.
+TOKEN_STORE_SETTING = "spark.ebbline.tokenStore"
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier of the folder's labelled documents rejects. Null and empty texts stay."""
@@ -38,7 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write every row, repeats included, to token files, and return where each lies. Null is empty."""
-    return queries.store_tokens(docs)
+    return queries.store_tokens(docs, spark.conf.get(TOKEN_STORE_SETTING, None))
 
 
 STAGES = [
