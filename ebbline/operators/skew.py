@@ -31,7 +31,6 @@ _SLICES_PER_SHUFFLE_PARTITION = 4
 _SAMPLES_PER_SLICE = 25
 _SLICE = "_slice"
 
-# A frame that is measured for several keys is counted once.
 _row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
@@ -47,6 +46,13 @@ def min_slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
 
 
+def row_count(rows: DataFrame) -> int:
+    """How many rows a frame had when it was first measured, so that it is counted once for all its keys."""
+    if (total := _row_counts.get(rows)) is None:
+        total = _row_counts[rows] = rows.count()
+    return total
+
+
 def _key_hash(keys: Sequence[str | Column]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 
@@ -71,8 +77,7 @@ def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     However large the table is, the sample has at most 200 rows and eight cuts per shuffle partition.
     """
     spark = rows.sparkSession
-    if (total := _row_counts.get(rows)) is None:
-        total = _row_counts[rows] = rows.count()
+    total = row_count(rows)
     slices = min(
         total // min_slice_rows(spark),
         _SLICES_PER_SHUFFLE_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")),
