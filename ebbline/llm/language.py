@@ -25,6 +25,9 @@ from ebbline.sources.scratch import pin
 
 UNDETERMINED = "und"
 
+# More labels than there are languages is a mistake. This also bounds the per-language tables.
+MAX_LANGUAGES = 10_000
+
 # Words are made of letters and marks.
 _CATEGORIES = "LM"
 _CHARACTER_BYTES = 4
@@ -252,6 +255,8 @@ def fit_languages(
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"), F.expr("sum(n) FILTER (WHERE NOT calibrates) AS n_elsewhere"))
     )
+    if counts.select("lang").distinct().count() > MAX_LANGUAGES:
+        raise ValueError(f"lang has over {MAX_LANGUAGES} different values")
     elsewhere = counts.selectExpr("lang", "gram", "n_elsewhere AS n").filter("n > 0")
     trial = LanguageIdentifier(order, _estimate(elsewhere, order, max_ngrams))
     calibrated = _calibrated(trial, texts.filter("calibrates"), reject_rate)

@@ -66,6 +66,7 @@ def _boundary_buckets(candidates: DataFrame, shift: int) -> DataFrame:
     histogram = candidates.groupBy("source", "wanted", F.shiftright("draw", shift).alias("bucket")).agg(
         F.sum("size").alias("held"), F.min("draw").alias("least"), F.max("draw").alias("greatest")
     )
+    # However large a source is, this window sees at most one row per bucket.
     earlier = F.sum("held").over(Window.partitionBy("source").orderBy("bucket")) - F.col("held")
     return histogram.withColumn("wanted", F.col("wanted") - earlier).filter("wanted > 0 AND wanted <= held")
 
