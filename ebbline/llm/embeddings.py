@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 
 from ebbline.llm.batches import run_starts
 from ebbline.llm.frames import measured_lookup
-from ebbline.llm.neighbours import map_tiles, split_buckets, unite, with_leaders
+from ebbline.llm.neighbours import component_roots, map_tiles, split_buckets, unite, with_leaders
 from ebbline.sources.scratch import pin
 
 # Signatures have this many bits more than it takes to number the vectors, so few meet by chance.
 _SPARE_BITS = 7
+# Crowds count as a table that comes before the first.
+_CROWD_TABLE = -1
 
 
 @dataclass(frozen=True)
@@ -82,23 +84,43 @@ def _shared_buckets(points: DataFrame) -> DataFrame:
     )
     buckets = (
         entries.groupBy("table", "bucket")
-        .agg(F.count("*").alias("bucket_rows"), F.bit_xor(F.xxhash64("node")).alias("nodes"))
+        .agg(*map(F.expr, ["count(*) AS bucket_rows", "min(node) AS partner", "bit_xor(xxhash64(node)) AS nodes"]))
         .filter("bucket_rows > 1")
-        .groupBy("bucket_rows", "nodes")
+        .groupBy("bucket_rows", "partner", "nodes")
         .agg(F.min("table").alias("table"), F.min_by("bucket", "table").alias("bucket"))
     )
     return measured_lookup(entries, pin(buckets.drop("nodes")), ["table", "bucket"], "inner")
 
 
+def _with_crowds(entries: DataFrame, chunk_rows: int) -> DataFrame:
+    """Replace large buckets that overlap by one ``crowd``, wherever that means fewer comparisons.
+
+    A large group of near copies fills a bucket in every table, and would be compared in each. As a
+    crowd it is compared once, and its pairs are passed over elsewhere. Other nodes are crowds of one.
+    """
+    is_large = F.col("bucket_rows") > chunk_rows
+    if (large := entries.filter(is_large)).isEmpty():
+        return entries.withColumn("crowd", F.col("node")).drop("partner")
+    costs = large.groupBy("node").agg(F.sum("bucket_rows").alias("comparisons"))
+    members = pin(component_roots(large).withColumnRenamed("root", "crowd").join(costs, "node"))
+    sizes = members.groupBy("crowd").agg(F.count("*").alias("bucket_rows"), F.avg("comparisons").alias("before"))
+    crowds = pin(measured_lookup(members, sizes.filter("bucket_rows < before"), ["crowd"], "inner"))
+    others = measured_lookup(entries.drop("partner"), crowds.select("node", "crowd"), ["node"])
+    others = others.filter(~is_large | F.isnull("crowd")).withColumn("crowd", F.coalesce("crowd", "node"))
+    merged = crowds.withColumns({"table": F.lit(_CROWD_TABLE), "bucket": F.xxhash64("crowd")})
+    return others.unionByName(merged.select(*others.columns))
+
+
 def _new_links(tile: pa.RecordBatch, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of a tile's rows that are close enough and have met in no earlier table."""
+    """The pairs of a tile's rows that are close enough and have met in no crowd or earlier table."""
     vectors, sides = _scaled(tile["vector"]), tile["side"].to_numpy()
     norms = np.linalg.norm(vectors, axis=1)
     first, second = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
     cosines = vectors[first] @ vectors[second].T / np.outer(norms[first], norms[second])
     left, right = np.nonzero((cosines >= threshold) & (first[:, None] < second))
     left, right = first[left], second[right]
-    for earlier in _matrix(tile["signatures"]).T[: tile["table"][0].as_py()]:
+    groupings = [tile["crowd"].to_numpy(), *_matrix(tile["signatures"]).T] if len(left) else []
+    for earlier in groupings[: tile["table"][0].as_py() - _CROWD_TABLE]:
         if not len(left):
             break
         unseen = earlier[left] != earlier[right]
@@ -158,7 +180,8 @@ def find_near_duplicates(
         .withColumn("signatures", signatures)
         .withColumn("node", F.monotonically_increasing_id())
     )
-    tiles = split_buckets(_shared_buckets(points), settings.chunk_rows).join(points.drop("content", "first"), "node")
+    entries = _with_crowds(pin(_shared_buckets(points)), settings.chunk_rows)
+    tiles = split_buckets(entries, settings.chunk_rows).join(points.drop("content", "first"), "node")
     compare = partial(_link_tiles, settings.threshold)
     links = pin(map_tiles(tiles, compare, "node long, partner long, links long", ["cohort", "table", "side"]))
     groups = (

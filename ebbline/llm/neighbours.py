@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.llm.batches import run_starts
+from ebbline.llm.frames import measured_lookup
 from ebbline.operators.dependencies import connected_components
-from ebbline.operators.skew import lookup
 from ebbline.sources.scratch import pin
 
 _LINKS_PER_CONTRACTION = 1 << 20
@@ -81,20 +81,24 @@ def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _stars(held)
 
 
-def with_leaders(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """The ``nodes`` that have several ``copies`` or a link, with their component's least ``first`` as ``leader``.
+def component_roots(links: DataFrame) -> DataFrame:
+    """Each ``node`` that is linked to another ``partner``, with the least node that it reaches as ``root``.
 
-    ``links`` join a ``node`` to a ``partner``. Each task first contracts the links that it holds,
-    which spares the distributed search for components most of its passes.
+    Each task first contracts the links that it holds, which spares the distributed search for
+    components most of its passes.
     """
     ordered = links.selectExpr("greatest(node, partner) AS high", "least(node, partner) AS low")
     stars = ordered.filter("high > low").hint("rebalance", "high").mapInArrow(_contract, "high long, low long")
     roots = connected_components(stars.distinct())
-    linked = roots.selectExpr("high AS node", "low AS root").union(roots.select("low", "low").distinct())
+    return roots.selectExpr("high AS node", "low AS root").union(roots.select("low", "low").distinct())
+
+
+def with_leaders(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``nodes`` with several ``copies`` or a link, each with its component's least ``first`` as ``leader``."""
     members = pin(
-        nodes.join(linked, "node", "left")
+        nodes.join(component_roots(links), "node", "left")
         .filter("root IS NOT NULL OR copies > 1")
         .withColumn("root", F.coalesce("root", "node"))
     )
-    leaders = members.groupBy("root").agg(F.min("first").alias("leader"))
-    return lookup(members, leaders, ["root"]).drop("root")
+    leaders = pin(members.groupBy("root").agg(F.min("first").alias("leader")))
+    return measured_lookup(members, leaders, ["root"]).drop("root")
