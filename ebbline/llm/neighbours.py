@@ -37,7 +37,11 @@ def split_buckets(entries: DataFrame, chunk_rows: int) -> DataFrame:
 def map_tiles(
     tiles: DataFrame, compare: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, order: Sequence[str] = ()
 ) -> DataFrame:
-    """Call ``compare`` on batches of whole tiles, so that tiny tiles do not cost a call each."""
+    """Call ``compare`` on batches of whole tiles, so that tiny tiles do not cost a call each.
+
+    Rows come in a fixed order. A task that is repeated after an executor is lost then gives the very
+    same links, as it must when part of its first output has been read already.
+    """
 
     def compare_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished = []
@@ -49,7 +53,7 @@ def map_tiles(
                 yield compare(batch[:last])
         yield from map(compare, unfinished)
 
-    return tiles.repartition("tile").sortWithinPartitions("tile", *order).mapInArrow(compare_all, schema)
+    return tiles.repartition("tile").sortWithinPartitions("tile", *order, "node").mapInArrow(compare_all, schema)
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -85,11 +89,11 @@ def component_roots(links: DataFrame) -> DataFrame:
     """Each ``node`` that is linked to another ``partner``, with the least node that it reaches as ``root``.
 
     Each task first contracts the links that it holds, which spares the distributed search for
-    components most of its passes.
+    components most of its passes. They are sorted for the same reason as in ``map_tiles``.
     """
     ordered = links.selectExpr("greatest(node, partner) AS high", "least(node, partner) AS low")
-    stars = ordered.filter("high > low").hint("rebalance", "high").mapInArrow(_contract, "high long, low long")
-    roots = connected_components(stars.distinct())
+    dealt = ordered.filter("high > low").hint("rebalance", "high").sortWithinPartitions("high", "low")
+    roots = connected_components(dealt.mapInArrow(_contract, "high long, low long").distinct())
     return roots.selectExpr("high AS node", "low AS root").union(roots.select("low", "low").distinct())
 
 
