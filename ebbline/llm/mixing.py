@@ -36,7 +36,8 @@ def source_sizes(sized: DataFrame) -> DataFrame:
 
 def cycle_weights(sources: DataFrame, weights: Sequence[float]) -> DataFrame:
     """Give the sources, by code point and with null last, these ``weight`` values over and over."""
-    ranked = number_rows(sources.withColumn("unnamed", F.isnull("source")), ["unnamed", "source"], "rank", 0)
+    flagged = sources.withColumn("unnamed", F.isnull("source"))
+    ranked = number_rows(flagged, ["unnamed", "source"], "rank", 0, order_is_key=True)
     weight = F.lit([float(weight) for weight in weights])[(F.col("rank") % len(weights)).cast("int")]
     return ranked.withColumn("weight", weight).drop("unnamed", "rank")
 
