@@ -20,6 +20,7 @@ from ebbline.plans.binding import own_session
 from ebbline.plans.retention import Effect
 from ebbline.schemas import require_room
 from ebbline.sources.changes import Change
+from ebbline.sources.datasets import count_each
 from ebbline.sources.scratch import pin
 from ebbline.sources.tables import Snapshot, Table, TieredTable
 
@@ -115,8 +116,7 @@ def _store_marking(change: Change, tables: TieredTable, live: Snapshot, marking:
         return Effect()
     row = F.struct(*map(quoted, touched.rows.columns)).alias("row")
     marked = change.pin(marking.enrich(touched.rows).select(row, marking.moves.eqNullSafe(True).alias("moves")))
-    flags = marked.select("moves").union(touched.rows.select(F.lit(None)))
-    total, moved, stored = flags.selectExpr("count(moves)", "count_if(moves)", "count_if(moves IS NULL)").first()
+    total, moved, stored = count_each([marked, marked.filter("moves"), touched.rows])
     if total != stored:
         raise RetentionError("HOOK_FAILED", f"the hook made {total} rows out of {stored}")
     retention.append_to_archive(change, tables, marked.filter("moves").select("row.*"), as_of)

@@ -13,11 +13,10 @@ import hashlib
 import logging
 import re
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
 from functools import partial
-from itertools import chain, pairwise
+from itertools import chain, islice, pairwise
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -29,13 +28,13 @@ from ebbline.model import COMPLETED, FAILED, NOTICE_SCHEMA, POLICY_SCHEMA, RUNNI
 from ebbline.operators import policies
 from ebbline.operators.rule_documents import with_rules
 from ebbline.operators.rules import Policy, may_consult_tables
-from ebbline.parallel import few_at_a_time, side_by_side
+from ebbline.parallel import side_by_side
 from ebbline.plans import retention
 from ebbline.plans.hooks import Hooks
 from ebbline.plans.policy_store import PolicyStore
 from ebbline.plans.retention import Effect
 from ebbline.sources.changes import Change
-from ebbline.sources.datasets import local_rows, paged_rows
+from ebbline.sources.datasets import count_each, local_rows, paged_rows
 from ebbline.sources.partitioning import Partitioning
 from ebbline.sources.tables import Definition, Table, TieredTable
 from ebbline.sources.warehouse import Warehouse
@@ -54,6 +53,7 @@ SKIPPED = "SKIPPED"
 # How many worklist rows are held in memory at a time.
 PAGE_ROWS = 1000
 
+_POLICIES_PER_COUNT = 50
 _BY_RUN = Partitioning.by("run_name")
 
 # What Spark says when a job is cancelled or runs out of retries on lost executors.
@@ -153,18 +153,23 @@ class RetentionRun:
 
     def account(self) -> DataFrame:
         """``outcomes``, with the ``live_rows`` and ``archive_rows`` stored now; null for an absent table."""
-        spark = self._warehouse.spark
-        jobs = (partial(self._table_sizes, policy) for policy in self.store.policies.read().toLocalIterator())
-        sizes = paged_rows(spark, few_at_a_time(spark, jobs), "policy_id bigint, live_rows bigint, archive_rows bigint")
-        return self.outcomes().join(sizes, "policy_id", "left")
-
-    def _table_sizes(self, policy: Row) -> dict:
-        sizes = {"policy_id": policy.policy_id}
-        with suppress(RetentionError):
+        schema = "policy_id bigint, live_rows bigint, archive_rows bigint"
+        return self.outcomes().join(paged_rows(self._warehouse.spark, self._table_sizes(), schema), "policy_id", "left")
+
+    def _table_sizes(self) -> Iterator[dict]:
+        remaining = self.store.policies.read().toLocalIterator()
+        while some := {row.policy_id: self._stored_tiers(row) for row in islice(remaining, _POLICIES_PER_COUNT)}:
+            tables = {table.sql: table for tiers in some.values() for table in tiers.values()}
+            sizes = dict(zip(tables, count_each([table.read() for table in tables.values()])))
+            for policy_id, tiers in some.items():
+                yield {"policy_id": policy_id} | {f"{tier}_rows": sizes[table.sql] for tier, table in tiers.items()}
+
+    def _stored_tiers(self, policy: Row) -> dict[str, Table]:
+        try:
             tables = self._tables(policy)
-            for name, table in (("live_rows", tables.live), ("archive_rows", tables.archive)):
-                sizes[name] = table.read().count() if table.exists() else None
-        return sizes
+        except RetentionError:
+            return {}
+        return {tier: table for tier, table in (("live", tables.live), ("archive", tables.archive)) if table.exists()}
 
     def _start(self, change: Change, as_of: datetime) -> bool:
         named = policies.derive_targets(self.store.policies.read(), self.store.site)

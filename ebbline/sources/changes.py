@@ -10,17 +10,17 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ebbline.errors import RetentionError
 from ebbline.functions.names import quoted
 from ebbline.parallel import side_by_side
 from ebbline.schemas import fit
 from ebbline.sources import scratch
+from ebbline.sources.datasets import count_each
 from ebbline.sources.disposal import claim_files
 from ebbline.sources.files import Files
 from ebbline.sources.journal import StagedWrite
@@ -81,15 +81,11 @@ class Write:
 def _require_expected_rows(writes: Sequence[Write]) -> None:
     """Count the staged rows, from the files' footers, of the writes whose rows were counted before."""
     counted = [write for write in writes if write.expected_rows]
-    if not counted:
-        return
-    numbered = [write.staged().select(F.lit(number).alias("write")) for number, write in enumerate(counted)]
-    found = dict(reduce(DataFrame.union, numbered).groupBy("write").count().collect())
-    for number, write in enumerate(counted):
-        if found.get(number, 0) != write.expected_rows:
+    for write, found in zip(counted, count_each([write.staged() for write in counted])):
+        if found != write.expected_rows:
             raise RetentionError(
                 "ROW_COUNT_MISMATCH",
-                f"{write.table} was to get {write.expected_rows} rows, not {found.get(number, 0)};"
+                f"{write.table} was to get {write.expected_rows} rows, not {found};"
                 " a condition gave different answers when asked twice",
             )
 

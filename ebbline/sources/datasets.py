@@ -1,12 +1,13 @@
 """Read Parquet datasets as batches or streams, and lift a few Python rows into Spark."""
 
 import re
-from collections.abc import Iterable, Mapping
-from functools import partial
+from collections.abc import Iterable, Mapping, Sequence
+from functools import partial, reduce
 from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -61,3 +62,10 @@ def paged_rows(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> Dat
         local_rows(spark, page, schema).coalesce(1).write.mode("append").parquet(path)
         is_last = len(page) < ROWS_PER_PAGE
     return spark.read.schema(schema).parquet(path)
+
+
+def count_each(frames: Sequence[DataFrame]) -> list[int]:
+    """The number of rows in each frame, counted in one query."""
+    numbered = [rows.select(F.lit(number).alias("frame")) for number, rows in enumerate(frames)]
+    counts = dict(reduce(DataFrame.union, numbered).groupBy("frame").count().collect()) if frames else {}
+    return [counts.get(number, 0) for number in range(len(frames))]
