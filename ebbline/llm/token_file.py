@@ -16,6 +16,7 @@ All numbers are little-endian. In order, a file holds:
     per level            its bytes; then, on all but the last, the bitmap and an int64 rank per 512 bits
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -28,7 +29,6 @@ DOCUMENT = np.dtype([("doc_id", "<i8"), ("end", "<i8"), ("unnamed", "?")])
 
 _BLOCK_BITS = 512
 _BLOCK_BYTES = _BLOCK_BITS // 8
-_IDS_PER_STEP = 1 << 20
 
 
 def _blocks(size: int) -> int:
@@ -36,16 +36,15 @@ def _blocks(size: int) -> int:
     return size // _BLOCK_BITS + 1
 
 
-def write_tokens(stream: pa.NativeFile, documents: np.ndarray, ids: np.ndarray) -> None:
-    """Write a table of ``DOCUMENT`` rows and their ids, of which there must be at least one."""
-    steps = np.array_split(ids, len(ids) // _IDS_PER_STEP + 1)
-    vocabulary = int(ids.max()) + 1
-    frequencies = sum(np.bincount(step, minlength=vocabulary) for step in steps)
+def write_tokens(stream: pa.NativeFile, documents: np.ndarray, runs: Sequence[np.ndarray]) -> None:
+    """Write a table of ``DOCUMENT`` rows and their ids, which come in runs of at least one."""
+    vocabulary = int(max(run.max() for run in runs)) + 1
+    frequencies = sum(np.bincount(run, minlength=vocabulary) for run in runs)
     by_rank = np.argsort(-frequencies, kind="stable")[: np.count_nonzero(frequencies)]
     rank_of = np.zeros(vocabulary, np.min_scalar_type(len(by_rank)))
     rank_of[by_rank] = np.arange(len(by_rank))
 
-    rest, sizes, sections = np.concatenate([rank_of.take(step) for step in steps]), [], []
+    rest, sizes, sections = np.concatenate([rank_of.take(run) for run in runs]), [], []
     while len(rest):
         sizes.append(len(rest))
         sections.append(rest.astype(np.uint8))

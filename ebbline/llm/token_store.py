@@ -25,7 +25,7 @@ from ebbline.operators.skew import SlicedWindow, sum_before
 from ebbline.sources.files import Files
 from ebbline.sources.scratch import pin
 
-_TEXT_BYTES_PER_STEP = 3 << 20
+_TEXT_BYTES_PER_STEP = 3 << 19
 _TOKENS_PER_STEP = 1 << 20
 _TASKS_PER_FILE = 16
 
@@ -60,7 +60,7 @@ def _write_file(folder: str, number: int, runs: list[pa.RecordBatch]) -> pa.Reco
     documents["end"] = np.cumsum(np.concatenate([run["ids"].value_lengths() for run in runs]))
     name = f"tokens-{TaskContext.get().partitionId():010d}-{number:07d}.dac"
     with create_file(f"{folder}/{name}") as stream:
-        write_tokens(stream, documents, np.concatenate([run["ids"].flatten() for run in runs]))
+        write_tokens(stream, documents, [run["ids"].flatten().to_numpy() for run in runs])
     return pa.record_batch({"file": [name], "n_documents": [len(documents)], "n_tokens": documents["end"][-1:].copy()})
 
 

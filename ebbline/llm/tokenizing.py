@@ -6,6 +6,7 @@ often. Other kinds of tokenizer are given whole texts.
 """
 
 import json
+import os
 import string
 from dataclasses import dataclass
 from pathlib import Path
@@ -14,11 +15,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from ebbline.llm.batches import bounds_of, cut_bytes, flat_bytes, ranges
 
-_REMEMBERED_BYTES = 48 << 20
+_REMEMBERED_BYTES = 32 << 20
 _PIECES_PER_CALL = 512
 # In UTF-8, every white space character beyond ASCII has one of these as its last byte but one.
 _WIDE_SPACE_MARKS = b"\xc2\x80\x81\x9a\xa0"
@@ -78,11 +80,16 @@ class Encoder:
     """
 
     def __init__(self, vocabulary: Vocabulary, literal_specials: bool = False):
+        # A task has one core, so the library's own threads would only compete with other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._vocabulary = vocabulary
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.encode_special_tokens = literal_specials
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        if isinstance(self._tokenizer.model, BPE):
+            # The library never frees a model's own cache of words, so a worker would grow with every task.
+            self._tokenizer.model._resize_cache(0)
         self._forget()
 
     def _forget(self) -> None:

@@ -55,7 +55,7 @@ def test_any_token_is_read_from_a_few_bytes(distinct):
     ids = random.permutation(np.append(np.arange(distinct), random.zipf(1.3, 512 * 200 - distinct) % distinct))
     ids = 3 * ids.astype(np.uint32)
     stream = pa.BufferOutputStream()
-    write_tokens(stream, np.array([(7, len(ids), False)], DOCUMENT), ids)
+    write_tokens(stream, np.array([(7, len(ids), False)], DOCUMENT), np.array_split(ids, 3))
     reader = CountingReader(stream.getvalue().to_pybytes())
     tokens = TokenFile(reader)
     assert np.array_equal(tokens.read(0, len(ids)), ids) and not len(tokens.read(len(ids), 0))
