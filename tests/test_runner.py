@@ -341,7 +341,8 @@ def test_a_failure_is_stored_whole_and_logged(spark, caplog):
     run.hooks.register("wordy", wordy_hook)
     run.run(NOW)
     assert ids(run.store.policies, "status") == ["FAILED - HOOK_FAILED: made up\nfor the test"]
-    assert "in wordy_hook" in caplog.text
+    (logged,) = [record.exc_info[1] for record in caplog.records if record.name == runner.__name__]
+    assert isinstance(logged.__cause__, ValueError)
 
 
 @pytest.mark.parametrize(
