@@ -2,11 +2,13 @@
 
 Spark's JSON functions are lenient in ways that matter when a document decides what is deleted:
 they accept single quotes and trailing text, disagree about repeated keys, and cannot tell the
-array ``[1]`` from the string ``"[1]"``. Rewriting the scalars with a regular expression before
-``get_json_object`` sees them closes those gaps. Spark's parser also gives up on deep nesting and long
-keys, so validity is decided without it, and it is shown only the parts that are asked for.
+array ``[1]`` from the string ``"[1]"``. They also give up on deep nesting, long keys and long strings.
+So documents are read here with regular expressions and folds, and Spark's parser only resolves the
+escapes in short pieces of a string. Every pattern is possessive, so none backtracks.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,14 +22,14 @@ _SKELETON = r'\A[ \t\r\n]*+[\[{](?:[\[\]{},:0 \t\r\n]++|"")*+\z'
 _OUTLINE_STEPS = [('{"":', "("), (',"":', ";"), ('""', "0"), ("{}", "0"), ("[]", "0")]
 _OUTLINE = r"\A[\[(]*+0[\]}]*+(?:[,;][\[(]*+0[\]}]*+)*+\z"
 
-# In a document already known to be valid: a string, any scalar, and a bracket or all between two.
-_QUOTED = r'"(?:[^"\\]++|\\.)*+"'
-_ANY_SCALAR = r'"((?:[^"\\]++|\\.)*+)"|([^\s"\[\]{},:]++)'
-_STRETCH = rf'[\[\]{{}}]|(?:{_QUOTED}|[^\[\]{{}}"]++)++'
+# How deep ``member`` can go.
+_LEVELS = 2
 
-# Any string but an overlong key (group 1), or the quotes of such a key (groups 2 and 3).
-_MAX_KEY_LENGTH = 1000
-_LONG_KEY = rf'("(?:[^"\\]|\\.){{0,{6 * _MAX_KEY_LENGTH}}}+"|{_QUOTED}(?!\s*+:))|(")(?:[^"\\]++|\\.)*+(")'
+# In a document already known to be valid: a string, a run without brackets, and some of a string's
+# content that ends between two escapes and not inside a surrogate pair.
+_QUOTED = r'"(?:[^"\\]++|\\.)*+"'
+_FLAT = rf'{_QUOTED}|[^\[\]{{}}"]++'
+_PIECE = r"(?:[^\\]|\\u[dD][89abAB]..\\u[dD][c-fC-F]..|\\u....|\\.){1,10000}+"
 
 
 def _replaced(text: Column, steps: list[tuple[str, str]]) -> Column:
@@ -54,30 +56,40 @@ def is_json_container(text: Column) -> Column:
     return F.aggregate(F.split(brackets, ""), F.lit(""), _close_or_open).eqNullSafe("")
 
 
-def json_root(text: Column, levels: int = 2) -> Column:
+def json_root(text: Column) -> Column:
     """The document as a node for the functions below; null unless it is an object or array.
 
-    In a node every scalar is a string marked with its kind: ``"a"`` reads ``|a``, and ``90.5`` or
-    ``null`` read ``90.5|`` and ``null|``. Numbers thereby keep their spelling. ``member`` can go
-    ``levels`` deep; the containers below that are emptied.
+    A node is the JSON text of a value, so numbers keep their spelling. ``member`` can go two levels
+    deep; the containers below that are emptied.
     """
 
     def keep_shallow(state: Column, stretch: Column) -> Column:
         depth = state["depth"] + F.when(stretch.isin("[", "{"), 1).when(stretch.isin("]", "}"), -1).otherwise(0)
-        kept = F.when(F.least(state["depth"], depth) <= levels, stretch)
+        kept = F.when(F.least(state["depth"], depth) <= _LEVELS, stretch)
         return F.struct(depth.alias("depth"), F.concat_ws("", state["text"], kept).alias("text"))
 
-    marked = F.regexp_replace(F.regexp_replace(text, _ANY_SCALAR, '"$2|$1"'), _LONG_KEY, "$1$2$3")
-    stretches = F.regexp_extract_all(marked, F.lit(_STRETCH), 0)
+    stretches = F.regexp_extract_all(text, F.lit(rf"[\[\]{{}}]|(?:{_FLAT})++"), 0)
     shallow = F.aggregate(stretches, F.expr("struct(0 AS depth, '' AS text)"), keep_shallow)
-    return F.when(is_json_container(text), shallow["text"])
+    return F.when(is_json_container(text), F.btrim(shallow["text"], F.lit(" \t\r\n")))
+
+
+def _container(levels: int) -> str:
+    """A pattern for a valid object or array with at most so many ``levels`` of brackets."""
+    inner = f"|{_container(levels - 1)}" if levels > 1 else ""
+    return rf"[\[{{](?:{_FLAT}{inner})*+[\]}}]"
 
 
 def member(node: Column, key: str) -> Column:
-    """The node under the first ``key`` of an object; null if there is none. Case matters."""
-    if len(key.encode()) >= _MAX_KEY_LENGTH:
-        raise ValueError(f"a key that is looked for must be shorter than {_MAX_KEY_LENGTH} bytes")
-    return F.get_json_object(node, f"$['|{key}']")
+    """The node under the first ``key`` of an object; null if there is none. Case matters.
+
+    ``key`` must consist of ASCII letters, digits and underscores, which the document may have escaped.
+    """
+    if not re.fullmatch(r"\w+", key, re.ASCII):
+        raise ValueError(f"cannot look for the key {key!r}")
+    wanted = '"' + "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in key) + '"'
+    value = rf"(?:{_QUOTED}|{_container(_LEVELS)}|[\w.+-]++)"
+    others = rf"(?:(?!{wanted}){_QUOTED}\s*+:\s*+{value}\s*+,\s*+)*+"
+    return F.get(F.regexp_extract_all(node, F.lit(rf"\A\{{\s*+{others}{wanted}\s*+:\s*+({value})"), 1), 0)
 
 
 def is_container(node: Column) -> Column:
@@ -87,14 +99,14 @@ def is_container(node: Column) -> Column:
 
 def has_value(node: Column) -> Column:
     """Whether the node exists and is not JSON null."""
-    return (node != "null|").eqNullSafe(True)
+    return (node != "null").eqNullSafe(True)
 
 
 def scalar_text(node: Column) -> Column:
     """A string unescaped, or a number or boolean as written; null for anything else."""
-    return F.when(node.startswith("|"), F.substr(node, F.lit(2))).when(
-        node.endswith("|") & (node != "null|"), F.substring_index(node, "|", 1)
-    )
+    pieces = F.regexp_extract_all(F.substr(node, F.lit(2), F.length(node) - 2), F.lit(_PIECE), 0)
+    resolved = F.transform(pieces, lambda piece: F.get_json_object(F.concat(F.lit('["'), piece, F.lit('"]')), "$[0]"))
+    return F.when(node.startswith('"'), F.array_join(resolved, "")).when(has_value(node) & ~is_container(node), node)
 
 
 def whole_number(node: Column) -> Column:

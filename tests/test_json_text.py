@@ -64,6 +64,13 @@ def test_deep_members_and_long_keys_hide_no_value(spark):
     assert tuple(frame(spark, "text string", [(text,)]).select(*readings).first()) == (True, long)
 
 
+def test_a_long_string_is_unescaped_whole(spark):
+    value = "".join("x" * length + "😀\\u\n" for length in range(9990, 10_001))
+    node = json_text.member(json_text.json_root(F.col("text")), "k")
+    rows = frame(spark, "text string", [(json.dumps({"k": value}),)])
+    assert rows.select(json_text.scalar_text(node)).first()[0] == value
+
+
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
 @given(st.lists(json_values, min_size=5, max_size=20), st.integers())
 def test_agrees_with_python_on_damaged_documents(spark, values, seed):
