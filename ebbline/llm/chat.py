@@ -5,19 +5,18 @@ URL-encoded. In the text, a ``<`` that is followed by any backslashes and then `
 gets one more backslash, so no text can open or close a turn and every text can be restored.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbline.operators.skew import SlicedWindow, equi_join, lookup, sum_before
+from ebbline.operators.skew import SlicedWindow, lookup, row_count, sum_before
 from ebbline.sources.scratch import pin
 
 TURN_START = "<turn "
 ROLE_END = ">\n"
 TURN_END = "</turn>\n"
 
-_MESSAGE = ["conv_id", "message_id"]
+# A tree is its conv_id in a struct, which plain joins match even if the id is null.
+_MESSAGE = ["tree", "message_id"]
 
 
 def escape(text: Column) -> Column:
@@ -41,13 +40,15 @@ def thread_turns(turns: DataFrame) -> DataFrame:
         "conv_id", "turn", "role", "text", F.isnull("turn").alias("unnumbered"), F.xxhash64("text").alias("text_hash")
     )
     numbered = SlicedWindow.measure(rows, ["conv_id"], order).scan(rows, {"message_id": sum_before(F.lit(1))})
-    return numbered.selectExpr(*_MESSAGE, "nullif(message_id, 0) - 1 AS parent_id", "role", "text", "0D AS score")
+    parent = "nullif(message_id, 0) - 1 AS parent_id"
+    return numbered.selectExpr("conv_id", "message_id", parent, "role", "text", "0D AS score")
 
 
 def _one_per_id(messages: DataFrame, *payload: str) -> DataFrame:
     """Of the messages that share an id, the one with the best score; the same one whatever ``payload`` is."""
     best = F.max(F.struct("score", "parent_id", *payload)).alias("best")
-    return messages.filter("message_id IS NOT NULL").groupBy(*_MESSAGE).agg(best).select(*_MESSAGE, "best.*")
+    named = messages.filter("message_id IS NOT NULL").withColumn("tree", F.struct("conv_id"))
+    return named.groupBy(*_MESSAGE).agg(best).select(*_MESSAGE, "best.*")
 
 
 def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
@@ -58,11 +59,11 @@ def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     """
     newest = nodes.selectExpr(*_MESSAGE, "parent_id AS above", "1L AS n_turns", "coalesce(double(score), 0) AS total")
     finished, jumps, waiting = newest.filter("above IS NULL"), [], None
-    while (count := (unfinished := newest.filter("above IS NOT NULL")).count()) not in (0, waiting):
+    while (count := row_count(unfinished := newest.filter("above IS NOT NULL"))) not in (0, waiting):
         jumps.append(unfinished.select(*_MESSAGE, "above"))
-        upper = finished.union(unfinished).toDF("conv_id", "above", "further", "upper_turns", "upper_total")
+        upper = finished.union(unfinished).toDF("tree", "above", "further", "upper_turns", "upper_total")
         newest = pin(
-            lookup(unfinished, upper, ["conv_id", "above"], nulls_match=True).selectExpr(
+            lookup(unfinished, upper, ["tree", "above"]).selectExpr(
                 *_MESSAGE,
                 "further AS above",
                 "n_turns + coalesce(upper_turns, 0) AS n_turns",
@@ -73,16 +74,13 @@ def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     return finished, jumps
 
 
-def _add_ancestors(steps: DataFrame, jump: tuple[int, DataFrame]) -> DataFrame:
-    """Beside each step of a path, the step that lies ``2 ** level`` turns before it, if there is one."""
-    level, ancestors = jump
-    both = f"stack(2, message_id, position, above, position - {1 << level}L) AS (message_id, position)"
-    joined = equi_join(steps, ancestors, _MESSAGE, "left", nulls_match=True)
-    return joined.selectExpr("conv_id", "path", both).filter("position >= 0")
+def _join_steps(steps: DataFrame, table: DataFrame, how: str, branches: int | None) -> DataFrame:
+    """A message lies on at most ``branches`` chosen paths. Without that bound, a root may be a heavy key."""
+    return lookup(pin(steps), table, _MESSAGE, how, heavy=None if branches is None else ())
 
 
 def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
-    """One row per ``message_id`` and ``position`` on the best root-to-leaf paths of each conversation.
+    """One row per ``message_id`` and ``position`` on the best root-to-leaf paths of each ``tree``.
 
     Paths are ranked by the mean score of their messages, then by length, longest first, and then by
     leaf id. The struct ``path`` holds the rank as ``branch``, the ``leaf_id`` and the ``score``. All
@@ -90,25 +88,30 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     """
     nodes = pin(_one_per_id(messages))
     climbed, jumps = _climb(nodes)
-    answered = nodes.selectExpr("conv_id", "parent_id AS message_id").distinct()
-    leaves = equi_join(climbed, answered, _MESSAGE, "anti", nulls_match=True)
-    ranking = Window.partitionBy("conv_id").orderBy(F.desc("score"), F.desc("n_turns"), "message_id")
+    answered = nodes.selectExpr("tree", "parent_id AS message_id").distinct()
+    leaves = climbed.join(answered, _MESSAGE, "anti")
+    ranking = Window.partitionBy("tree").orderBy(F.desc("score"), F.desc("n_turns"), "message_id")
     ranked = leaves.withColumn("score", F.expr("total / n_turns")).withColumn("branch", F.row_number().over(ranking))
     if branches is not None:
         # Spark applies this limit before the shuffle too, so a very wide tree does not meet in one task.
         ranked = ranked.filter(F.col("branch") <= branches)
-    ends = ranked.selectExpr(
-        "conv_id", "struct(branch, message_id AS leaf_id, score) AS path", "message_id", "n_turns - 1 AS position"
-    )
-    return reduce(_add_ancestors, reversed(list(enumerate(jumps))), ends)
+    path = "struct(branch, message_id AS leaf_id, score) AS path"
+    steps = ranked.selectExpr("tree", path, "message_id", "n_turns - 1 AS position")
+    for level, ancestors in reversed(list(enumerate(jumps))):
+        both = f"stack(2, message_id, position, above, position - {1 << level}L) AS (message_id, position)"
+        steps = _join_steps(steps, ancestors, "left", branches).selectExpr("tree", "path", both).filter("position >= 0")
+    return steps
 
 
-def format_conversations(messages: DataFrame, branches: int | None = 1, learn_from: str = "assistant") -> DataFrame:
-    """One row per chosen path: ``conv_id``, ``branch``, ``leaf_id``, ``score``, ``text`` and ``loss_mask``.
+def format_conversations(
+    messages: DataFrame, branches: int | None = 1, learn_from: str = "assistant", part_turns: int | None = None
+) -> DataFrame:
+    """One row per chosen path: ``conv_id``, ``branch``, ``leaf_id``, ``score``, ``part``, ``text`` and ``loss_mask``.
 
     ``messages`` has ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``; other
     columns are ignored. The mask lists the ``start`` (from 0) and ``length``, in code points, of each
-    text whose role is ``learn_from``. Trees may be of any width and depth, but a path must fit a row.
+    text whose role is ``learn_from``. Trees may be of any width and depth. If a path may be too long
+    for one row, ``part_turns`` continues it in a further ``part`` after so many turns.
 
     A null role or text is empty, a null score is 0, and a null ``conv_id`` is one conversation. A
     message whose parent is null or missing is a root. Of messages that share an id, the best scored
@@ -120,23 +123,23 @@ def format_conversations(messages: DataFrame, branches: int | None = 1, learn_fr
         escape(F.coalesce("text", F.lit(""))).alias("body"),
         F.col("role").eqNullSafe(learn_from).alias("learned"),
     )
-    steps = equi_join(best_paths(messages, branches), contents, _MESSAGE, "inner", nulls_match=True)
+    steps = _join_steps(best_paths(messages, branches), contents, "inner", branches)
     written = F.concat("head", "body", F.lit(TURN_END))
-    end = F.sum(F.length(written)).over(Window.partitionBy("conv_id", "path").orderBy("position"))
+    part = F.expr(f"position DIV {part_turns}" if part_turns else "0L")
+    steps, row_key = steps.withColumns({"branch": F.col("path.branch"), "part": part}), ["tree", "branch", "part"]
+    end = F.sum(F.length(written)).over(Window.partitionBy(*row_key).orderBy("position"))
     length = F.length("body").cast("long")
-    placed = steps.select(
-        "conv_id",
-        "path",
-        F.struct("position", written.alias("written")).alias("turn"),
-        F.when(F.col("learned"), F.struct((end - len(TURN_END) - length).alias("start"), length.alias("length"))).alias("span"),
-    )
+    span = F.struct((end - len(TURN_END) - length).alias("start"), length.alias("length"))
+    turn = F.struct("position", written.alias("written"))
     return (
-        placed.groupBy("conv_id", "path")
+        steps.select(*row_key, "path", turn.alias("turn"), F.when(F.col("learned"), span).alias("span"))
+        .groupBy(*row_key)
         .agg(
+            F.first("path").alias("path"),
             F.array_join(F.sort_array(F.collect_list("turn"))["written"], "").alias("text"),
             F.sort_array(F.collect_list("span")).alias("loss_mask"),
         )
-        .select("conv_id", "path.*", "text", "loss_mask")
+        .select("tree.conv_id", "path.*", "part", "text", "loss_mask")
     )
 
 

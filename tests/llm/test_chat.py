@@ -95,3 +95,10 @@ def test_every_row_of_a_table_of_turns_becomes_a_turn(session):
         (1, 1): [("", ""), *[("assistant", "again")] * 20, ("user", "last")],
         (None, 1): [("user", "")],
     }
+
+
+def test_a_long_path_can_be_continued_in_parts(spark):
+    turns = frame(spark, TURNS, [(1, number, "assistant", str(number)) for number in range(5)])
+    parts = chat.format_conversations(chat.thread_turns(turns), part_turns=2)
+    learned = parts.select("part", chat.masked_texts(F.col("text"), F.col("loss_mask")))
+    assert dict(learned.collect()) == {0: ["0", "1"], 1: ["2", "3"], 2: ["4"]}
