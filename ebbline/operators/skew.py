@@ -109,6 +109,11 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     return _heavy_hashes(_sample_cuts(rows, keys, []))
 
 
+def has_heavy_key(rows: DataFrame, keys: Sequence[str], heavy: Sequence[int]) -> Column:
+    """Whether a key is among the ``heavy`` ones of ``rows``. It serves any frame with those key columns."""
+    return _key_hash_as_in(rows, keys).isin(list(heavy))
+
+
 def equi_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, nulls_match: bool
 ) -> DataFrame:
@@ -145,7 +150,7 @@ def lookup(
         heavy = heavy_keys(rows if like is None else like, keys)
     if not heavy:
         return equi_join(rows, table, keys, how, nulls_match)
-    is_heavy = _key_hash_as_in(rows, keys).isin(heavy)
+    is_heavy = has_heavy_key(rows, keys, heavy)
     shuffled = equi_join(rows.filter(~is_heavy), table, keys, how, nulls_match)
     in_place = equi_join(
         rows.filter(is_heavy), F.broadcast(table.filter(is_heavy)), keys, how, nulls_match
