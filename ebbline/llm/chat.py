@@ -5,10 +5,13 @@ URL-encoded. In the text, a ``<`` that is followed by any backslashes and then `
 gets one more backslash, so no text can open or close a turn and every text can be restored.
 """
 
+from functools import reduce
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbline.operators.skew import SlicedWindow, lookup, row_count, sum_before
+from ebbline.operators.skew import SlicedWindow, has_heavy_key, heavy_keys, lookup, row_count, sum_before
 from ebbline.sources.scratch import pin
 
 TURN_START = "<turn "
@@ -17,6 +20,18 @@ TURN_END = "</turn>\n"
 
 # A tree is its conv_id in a struct, which plain joins match even if the id is null.
 _MESSAGE = ["tree", "message_id"]
+_CONTENT = ["tree", "content_id"]
+
+
+class ReplyTrees(NamedTuple):
+    """The shape of the trees apart from what is said in them, so that finding paths moves no text.
+
+    ``links`` has one row per ``tree`` and ``message_id``, with ``score``, ``parent_id`` and ``content_id``.
+    ``contents`` has the ``role`` and ``text`` of each ``tree`` and ``content_id``, and may repeat rows.
+    """
+
+    links: DataFrame
+    contents: DataFrame
 
 
 def escape(text: Column) -> Column:
@@ -29,26 +44,35 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(?=\\*+/?turn)", "<")
 
 
-def thread_turns(turns: DataFrame) -> DataFrame:
-    """Messages for rows of ``conv_id``, ``turn``, ``role`` and ``text``, each a reply to the row before it.
+def _with_content_id(rows: DataFrame, place: str, *others: str) -> DataFrame:
+    """A content is known by its ``place`` in the tree; a hash tells apart those that claim the same one."""
+    said = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
+    content_id = F.struct(F.col(place).alias("place"), F.xxhash64("role", "text").alias("hash"))
+    return rows.select(F.struct("conv_id").alias("tree"), place, *others, *said).withColumn("content_id", content_id)
 
-    Every row becomes a message, repeated rows included. Null turns come last, and rows with the same
-    turn are ordered by role and by a hash of their text.
+
+def reply_trees(messages: DataFrame) -> ReplyTrees:
+    """The trees of rows of ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``.
+
+    Of messages that share an id, the best scored counts. Those without an id are left out.
     """
-    order = ["unnumbered", "turn", "role", "text_hash"]
-    rows = turns.select(
-        "conv_id", "turn", "role", "text", F.isnull("turn").alias("unnumbered"), F.xxhash64("text").alias("text_hash")
-    )
-    numbered = SlicedWindow.measure(rows, ["conv_id"], order).scan(rows, {"message_id": sum_before(F.lit(1))})
-    parent = "nullif(message_id, 0) - 1 AS parent_id"
-    return numbered.selectExpr("conv_id", "message_id", parent, "role", "text", "0D AS score")
+    rows = _with_content_id(messages.filter("message_id IS NOT NULL"), "message_id", "parent_id", "score")
+    best = rows.groupBy(*_MESSAGE).agg(F.max(F.struct("score", "parent_id", "content_id")).alias("best"))
+    return ReplyTrees(best.select(*_MESSAGE, "best.*"), rows.select(*_CONTENT, "role", "text"))
+
 
+def thread_turns(turns: DataFrame) -> ReplyTrees:
+    """The trees of rows of ``conv_id``, ``turn``, ``role`` and ``text``, each a reply to the row before it.
 
-def _one_per_id(messages: DataFrame, *payload: str) -> DataFrame:
-    """Of the messages that share an id, the one with the best score; the same one whatever ``payload`` is."""
-    best = F.max(F.struct("score", "parent_id", *payload)).alias("best")
-    named = messages.filter("message_id IS NOT NULL").withColumn("tree", F.struct("conv_id"))
-    return named.groupBy(*_MESSAGE).agg(best).select(*_MESSAGE, "best.*")
+    Every row becomes a message, repeated rows included. Null turns come last, and rows with the same
+    turn are ordered by role and by a hash of their text.
+    """
+    rows = _with_content_id(turns, "turn")
+    order = ["unnumbered", "turn", "role", "content_id"]
+    places = rows.withColumn("unnumbered", F.isnull("turn")).select("tree", *order)
+    numbered = SlicedWindow.measure(places, ["tree"], order).scan(places, {"message_id": sum_before(F.lit(1))})
+    links = numbered.selectExpr(*_MESSAGE, "0D AS score", "nullif(message_id, 0) - 1 AS parent_id", "content_id")
+    return ReplyTrees(links, rows.select(*_CONTENT, "role", "text"))
 
 
 def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
@@ -79,14 +103,14 @@ def _join_steps(steps: DataFrame, table: DataFrame, how: str, branches: int | No
     return lookup(pin(steps), table, _MESSAGE, how, heavy=None if branches is None else ())
 
 
-def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
-    """One row per ``message_id`` and ``position`` on the best root-to-leaf paths of each ``tree``.
+def best_paths(links: DataFrame, branches: int | None = 1) -> DataFrame:
+    """The ``message_id`` and ``content_id`` at each ``position`` of the best root-to-leaf paths of each ``tree``.
 
     Paths are ranked by the mean score of their messages, then by length, longest first, and then by
     leaf id. The struct ``path`` holds the rank as ``branch``, the ``leaf_id`` and the ``score``. All
     paths are scored, but only the ``branches`` best (None: all) are spelled out.
     """
-    nodes = pin(_one_per_id(messages))
+    nodes = pin(links)
     climbed, jumps = _climb(nodes)
     answered = nodes.selectExpr("tree", "parent_id AS message_id").distinct()
     leaves = climbed.join(answered, _MESSAGE, "anti")
@@ -100,39 +124,41 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     for level, ancestors in reversed(list(enumerate(jumps))):
         both = f"stack(2, message_id, position, above, position - {1 << level}L) AS (message_id, position)"
         steps = _join_steps(steps, ancestors, "left", branches).selectExpr("tree", "path", both).filter("position >= 0")
-    return steps
+    return _join_steps(steps, nodes.select(*_MESSAGE, "content_id"), "inner", branches)
 
 
-def format_conversations(
-    messages: DataFrame, branches: int | None = 1, learn_from: str = "assistant", part_turns: int | None = None
-) -> DataFrame:
-    """One row per chosen path: ``conv_id``, ``branch``, ``leaf_id``, ``score``, ``part``, ``text`` and ``loss_mask``.
-
-    ``messages`` has ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``; other
-    columns are ignored. The mask lists the ``start`` (from 0) and ``length``, in code points, of each
-    text whose role is ``learn_from``. Trees may be of any width and depth. If a path may be too long
-    for one row, ``part_turns`` continues it in a further ``part`` after so many turns.
+def _fill_by_tree(steps: DataFrame, contents: DataFrame) -> DataFrame:
+    """Give each step its ``role`` and ``text`` in one shuffle by tree, which also serves to gather the paths.
 
-    A null role or text is empty, a null score is 0, and a null ``conv_id`` is one conversation. A
-    message whose parent is null or missing is a root. Of messages that share an id, the best scored
-    counts. Those without an id, or without a root, are on no path. An empty table gives an empty one.
+    A content sorts just before the steps that name it, since it has no position.
     """
-    contents = _one_per_id(messages, "role", "text").select(
-        *_MESSAGE,
-        F.concat(F.lit(TURN_START), F.url_encode(F.coalesce("role", F.lit(""))), F.lit(ROLE_END)).alias("head"),
-        escape(F.coalesce("text", F.lit(""))).alias("body"),
-        F.col("role").eqNullSafe(learn_from).alias("learned"),
-    )
-    steps = _join_steps(best_paths(messages, branches), contents, "inner", branches)
-    written = F.concat("head", "body", F.lit(TURN_END))
+    so_far = Window.partitionBy(*_CONTENT).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    together = steps.unionByName(contents, allowMissingColumns=True).repartition("tree")
+    said = {name: F.first(name).over(so_far) for name in ("role", "text")}
+    return together.withColumns(said).filter("position IS NOT NULL")
+
+
+def _filled_steps(steps: DataFrame, contents: DataFrame) -> list[DataFrame]:
+    """The steps with ``role`` and ``text``. Trees too large for one task are joined by content, in a second frame."""
+    heavy = sorted({key for rows in (steps, contents) for key in heavy_keys(rows, ["tree"])})
+    if not heavy:
+        return [_fill_by_tree(steps, contents)]
+    is_heavy = has_heavy_key(steps, ["tree"], heavy)
+    spread = lookup(steps.filter(is_heavy), contents.filter(is_heavy).dropDuplicates(_CONTENT), _CONTENT, "inner")
+    return [_fill_by_tree(steps.filter(~is_heavy), contents.filter(~is_heavy)), spread]
+
+
+def _write_paths(steps: DataFrame, learn_from: str, part_turns: int | None) -> DataFrame:
     part = F.expr(f"position DIV {part_turns}" if part_turns else "0L")
-    steps, row_key = steps.withColumns({"branch": F.col("path.branch"), "part": part}), ["tree", "branch", "part"]
+    steps = steps.withColumns({"branch": F.col("path.branch"), "part": part, "body": escape(F.col("text"))})
+    row_key = ["tree", "branch", "part"]
+    written = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit(ROLE_END), "body", F.lit(TURN_END))
     end = F.sum(F.length(written)).over(Window.partitionBy(*row_key).orderBy("position"))
     length = F.length("body").cast("long")
     span = F.struct((end - len(TURN_END) - length).alias("start"), length.alias("length"))
     turn = F.struct("position", written.alias("written"))
     return (
-        steps.select(*row_key, "path", turn.alias("turn"), F.when(F.col("learned"), span).alias("span"))
+        steps.select(*row_key, "path", turn.alias("turn"), F.when(F.col("role") == learn_from, span).alias("span"))
         .groupBy(*row_key)
         .agg(
             F.first("path").alias("path"),
@@ -143,6 +169,29 @@ def format_conversations(
     )
 
 
+def format_conversations(
+    messages: DataFrame | ReplyTrees,
+    branches: int | None = 1,
+    learn_from: str = "assistant",
+    part_turns: int | None = None,
+) -> DataFrame:
+    """One row per chosen path: ``conv_id``, ``branch``, ``leaf_id``, ``score``, ``part``, ``text`` and ``loss_mask``.
+
+    ``messages`` are trees, or a table as for ``reply_trees``, whose other columns are ignored. It is read
+    more than once. The mask lists the ``start`` (from 0) and ``length``, in code points, of each text
+    whose role is ``learn_from``. Trees may be of any width and depth. If a path may be too long for one
+    row, ``part_turns`` continues it in a further ``part`` after so many turns.
+
+    A null role or text is empty, a null score is 0, and a null ``conv_id`` is one conversation. A
+    message whose parent is null or missing is a root. Of messages that share an id, the best scored
+    counts. Those without an id, or without a root, are on no path. An empty table gives an empty one.
+    """
+    links, contents = messages if isinstance(messages, ReplyTrees) else reply_trees(messages)
+    steps = pin(best_paths(links, branches).drop("message_id"))
+    written = [_write_paths(filled, learn_from, part_turns) for filled in _filled_steps(steps, contents)]
+    return reduce(DataFrame.union, written)
+
+
 def parse_turns(text: Column) -> Column:
     """The ``role`` and original ``text`` of each turn of a formatted conversation."""
 

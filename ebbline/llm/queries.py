@@ -145,9 +145,8 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_conversations(turns: DataFrame) -> DataFrame:
-    """Format and store a table of turns, then count and digest the turns and the loss text that were stored."""
-    stored = pin(chat.format_conversations(chat.thread_turns(turns)))
-    parsed = stored.select(
+    """Format a table of turns, then count and digest the turns and loss text that are parsed back from the result."""
+    parsed = chat.format_conversations(chat.thread_turns(turns)).select(
         "conv_id",
         chat.parse_turns(F.col("text")).alias("turns"),
         F.array_join(chat.masked_texts(F.col("text"), F.col("loss_mask")), "").alias("learned"),

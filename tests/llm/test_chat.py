@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ebbline.llm import chat
 from tests.llm.support import with_clashing_columns
-from tests.support import bag, frame, physical_plan
+from tests.support import bag, frame, physical_plan, shuffles
 
 MESSAGES = "conv_id bigint, message_id string, parent_id string, role string, text string, score double"
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -97,6 +97,26 @@ def test_every_row_of_a_table_of_turns_becomes_a_turn(session):
     }
 
 
+def test_texts_are_shuffled_once(spark):
+    turns = frame(spark, TURNS, [(number % 7, number, "user", str(number)) for number in range(30)])
+    assert shuffles(chat.format_conversations(chat.thread_turns(turns))) == 1
+
+
+def test_a_huge_tree_is_spread_and_the_others_are_formatted_as_ever(cramped):
+    messages = [(0, "root", None, "user", "ask", 0.0)]
+    messages += [(0, f"m{number}", "root", "assistant", f"answer {number}", number % 7 / 2) for number in range(150)]
+    messages += [(conv_id, "root", None, "user", f"alone {conv_id}", None) for conv_id in (None, *range(1, 150))]
+    formatted = chat.format_conversations(frame(cramped, MESSAGES, messages + messages[:1] * 100), None)
+    assert "hashpartitioning(tree#, content_id#" in re.sub(r"#\d+", "#", physical_plan(formatted))
+    assert read_back(formatted) == plain_paths(messages, None)
+
+
+def test_rows_of_one_turn_keep_their_own_role_and_text(spark):
+    turns = frame(spark, TURNS, [(1, 0, None, "user"), (1, 0, "user", None), (1, 0, "us", "er")])
+    found = read_back(chat.format_conversations(chat.thread_turns(turns)))
+    assert found == {(1, 1): [("", "user"), ("us", "er"), ("user", "")]}
+
+
 def test_a_long_path_can_be_continued_in_parts(spark):
     turns = frame(spark, TURNS, [(1, number, "assistant", str(number)) for number in range(5)])
     parts = chat.format_conversations(chat.thread_turns(turns), part_turns=2)
