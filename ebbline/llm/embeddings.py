@@ -1,8 +1,8 @@
 """Near-duplicate vectors by random-hyperplane hashing, exact cosines and connected components.
 
 Two vectors at angle a lie on the same side of a random hyperplane with probability 1 - a / pi
-(Charikar, 2002). Each table hashes a vector to its signs against several planes. Only ids are
-shuffled to find the buckets that hold more than one vector; the vectors then go to those alone.
+(Charikar, 2002). Each table hashes a vector to its signs against several planes. Only those are
+shuffled to find the buckets that hold more than one vector; vectors then go to such buckets alone.
 """
 
 import math
@@ -78,18 +78,24 @@ def _signatures(vector: Column, tables: int, planes: int, seed: int) -> Column:
 
 
 def _shared_buckets(points: DataFrame) -> DataFrame:
-    """The entries of the buckets with several nodes, unless an earlier table has the very same bucket."""
+    """The entries of the buckets with several nodes, unless an earlier table has the very same bucket.
+
+    Nearly all buckets have one node, so they are first counted under keys that compress well, with
+    nothing about their nodes.
+    """
+    key = ["table", "bucket"]
     entries = points.selectExpr("node", "cohort", "posexplode(signatures) AS (table, signature)").selectExpr(
-        "node", "table", "xxhash64(cohort, table, signature) AS bucket"
+        "node", "table", "cohort ^ signature AS bucket"
     )
+    sizes = pin(entries.groupBy(*key).agg(F.count("*").alias("bucket_rows")).filter("bucket_rows > 1"))
+    shared = pin(measured_lookup(entries, sizes, key, "inner"))
     buckets = (
-        entries.groupBy("table", "bucket")
-        .agg(*map(F.expr, ["count(*) AS bucket_rows", "min(node) AS partner", "bit_xor(xxhash64(node)) AS nodes"]))
-        .filter("bucket_rows > 1")
+        shared.groupBy(*key, "bucket_rows")
+        .agg(F.min("node").alias("partner"), F.bit_xor(F.xxhash64("node")).alias("nodes"))
         .groupBy("bucket_rows", "partner", "nodes")
         .agg(F.min("table").alias("table"), F.min_by("bucket", "table").alias("bucket"))
     )
-    return measured_lookup(entries, pin(buckets.drop("nodes")), ["table", "bucket"], "inner")
+    return measured_lookup(shared, pin(buckets.select(*key, "partner")), key, "inner").withColumn("bucket", F.xxhash64(*key))
 
 
 def _with_crowds(entries: DataFrame, chunk_rows: int) -> DataFrame:
