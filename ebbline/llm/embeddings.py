@@ -3,6 +3,7 @@
 Two vectors at angle a lie on the same side of a random hyperplane with probability 1 - a / pi
 (Charikar, 2002). Each table hashes a vector to its signs against several planes. Only those are
 shuffled to find the buckets that hold more than one vector; vectors then go to such buckets alone.
+Signatures can outweigh their vector, so they are computed again where needed and never stored.
 """
 
 import math
@@ -23,8 +24,12 @@ from ebbline.sources.scratch import pin
 
 # Signatures have this many bits more than it takes to number the vectors, so few meet by chance.
 _SPARE_BITS = 7
+_VECTORS_PER_STEP = 512
 # Crowds count as a table that comes before the first.
 _CROWD_TABLE = -1
+# Vectors and normals are hashed as integers on these grids, whose products add up without rounding.
+_VECTOR_GRID = 2.0**20
+_NORMAL_GRID = 2.0**10
 
 
 @dataclass(frozen=True)
@@ -61,32 +66,46 @@ def _scaled(vectors: pa.Array) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
-def _signatures(vector: Column, tables: int, planes: int, seed: int) -> Column:
+class _Hyperplanes:
+    """The planes of all tables. The arithmetic is exact, so every task on every machine gets the same signs."""
+
+    def __init__(self, tables: int, planes: int, seed: int):
+        self.tables, self._planes, self._seed = tables, planes, seed
+        self._normals = np.empty((0, 0))
+
+    def signatures(self, scaled: np.ndarray, tables: int) -> np.ndarray:
+        """A row of signatures for each of the first ``tables`` tables."""
+        count, length = scaled.shape
+        if self._normals.shape[1] != length:
+            random = np.random.default_rng([self._seed, length])
+            self._normals = np.rint(random.standard_normal((self.tables * self._planes, length)) * _NORMAL_GRID)
+        signs = self._normals[: tables * self._planes] @ np.rint(scaled.T * _VECTOR_GRID) > 0
+        return (1 << np.arange(self._planes)) @ signs.reshape(tables, self._planes, count)
+
+
+def _signatures(vector: Column, hyperplanes: _Hyperplanes) -> Column:
     @F.arrow_udf("array<long>")
     def signatures(vectors: pa.Array) -> pa.Array:
-        lengths = pc.list_value_length(vectors).to_numpy()
+        lengths, tables = pc.list_value_length(vectors).to_numpy(), hyperplanes.tables
         found = np.empty((len(vectors), tables), np.int64)
-        for length in np.unique(lengths).tolist():
-            rows = np.flatnonzero(lengths == length)
-            matrix, random = _scaled(vectors.take(rows)), np.random.default_rng([seed, length])
-            for table in range(tables):
-                signs = matrix @ random.standard_normal((length, planes)) > 0
-                found[rows, table] = signs @ (1 << np.arange(planes))
+        for length in np.unique(lengths):
+            alike = np.flatnonzero(lengths == length)
+            for rows in np.array_split(alike, math.ceil(len(alike) / _VECTORS_PER_STEP)):
+                found[rows] = hyperplanes.signatures(_scaled(vectors.take(rows)), tables).T
         return pa.FixedSizeListArray.from_arrays(found.ravel(), tables).cast(pa.list_(pa.int64()))
 
     return signatures(vector)
 
 
-def _shared_buckets(points: DataFrame) -> DataFrame:
+def _shared_buckets(points: DataFrame, hyperplanes: _Hyperplanes) -> DataFrame:
     """The entries of the buckets with several nodes, unless an earlier table has the very same bucket.
 
     Nearly all buckets have one node, so they are first counted under keys that compress well, with
     nothing about their nodes.
     """
     key = ["table", "bucket"]
-    entries = points.selectExpr("node", "cohort", "posexplode(signatures) AS (table, signature)").selectExpr(
-        "node", "table", "cohort ^ signature AS bucket"
-    )
+    signatures = F.posexplode(_signatures(F.col("vector"), hyperplanes)).alias("table", "signature")
+    entries = points.select("node", "cohort", signatures).selectExpr("node", "table", "cohort ^ signature AS bucket")
     sizes = pin(entries.groupBy(*key).agg(F.count("*").alias("bucket_rows")).filter("bucket_rows > 1"))
     shared = pin(measured_lookup(entries, sizes, key, "inner"))
     buckets = (
@@ -95,7 +114,8 @@ def _shared_buckets(points: DataFrame) -> DataFrame:
         .groupBy("bucket_rows", "partner", "nodes")
         .agg(F.min("table").alias("table"), F.min_by("bucket", "table").alias("bucket"))
     )
-    return measured_lookup(shared, pin(buckets.select(*key, "partner")), key, "inner").withColumn("bucket", F.xxhash64(*key))
+    earliest = measured_lookup(shared, pin(buckets.select(*key, "partner")), key, "inner")
+    return earliest.withColumn("bucket", F.xxhash64(*key))
 
 
 def _with_crowds(entries: DataFrame, chunk_rows: int) -> DataFrame:
@@ -117,7 +137,7 @@ def _with_crowds(entries: DataFrame, chunk_rows: int) -> DataFrame:
     return others.unionByName(merged.select(*others.columns))
 
 
-def _new_links(tile: pa.RecordBatch, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+def _new_links(tile: pa.RecordBatch, hyperplanes: _Hyperplanes, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of a tile's rows that are close enough and have met in no crowd or earlier table."""
     vectors, sides = _scaled(tile["vector"]), tile["side"].to_numpy()
     norms = np.linalg.norm(vectors, axis=1)
@@ -125,8 +145,10 @@ def _new_links(tile: pa.RecordBatch, threshold: float) -> tuple[np.ndarray, np.n
     cosines = vectors[first] @ vectors[second].T / np.outer(norms[first], norms[second])
     left, right = np.nonzero((cosines >= threshold) & (first[:, None] < second))
     left, right = first[left], second[right]
-    groupings = [tile["crowd"].to_numpy(), *_matrix(tile["signatures"]).T] if len(left) else []
-    for earlier in groupings[: tile["table"][0].as_py() - _CROWD_TABLE]:
+    table = tile["table"][0].as_py()
+    if table == _CROWD_TABLE or not len(left):
+        return left, right
+    for earlier in [tile["crowd"].to_numpy(), *hyperplanes.signatures(vectors, table)]:
         if not len(left):
             break
         unseen = earlier[left] != earlier[right]
@@ -134,13 +156,13 @@ def _new_links(tile: pa.RecordBatch, threshold: float) -> tuple[np.ndarray, np.n
     return left, right
 
 
-def _link_tiles(threshold: float, batch: pa.RecordBatch) -> pa.RecordBatch:
+def _link_tiles(hyperplanes: _Hyperplanes, threshold: float, batch: pa.RecordBatch) -> pa.RecordBatch:
     """Per linked row, how many vectors it links to and one partner that stands for them all."""
     nodes, copies = batch["node"].to_numpy(), batch["copies"].to_numpy()
     links, partners = np.zeros(len(batch), np.int64), nodes.copy()
     starts = run_starts(*(batch[name].to_numpy() for name in ("tile", "cohort", "table")))
     for start, stop in pairwise([*np.flatnonzero(starts).tolist(), len(batch)]):
-        left, right = _new_links(batch[start:stop], threshold)
+        left, right = _new_links(batch[start:stop], hyperplanes, threshold)
         if len(left):
             np.add.at(links, start + left, copies[start + right])
             np.add.at(links, start + right, copies[start + left])
@@ -178,17 +200,16 @@ def find_near_duplicates(
     """
     rows = _comparable(vectors, within)
     largest = vectors.groupBy(*filter(None, [within])).agg(F.count("*").alias("n")).agg(F.max("n")).first()[0]
-    signatures = _signatures(F.col("vector"), *settings.shape(largest or 1), settings.seed)
+    hyperplanes = _Hyperplanes(*settings.shape(largest or 1), settings.seed)
     points = pin(
         rows.filter("content IS NOT NULL")
         .groupBy("content", "cohort")
         .agg(F.first("vector").alias("vector"), F.min("vec_id").alias("first"), F.count("*").alias("copies"))
-        .withColumn("signatures", signatures)
         .withColumn("node", F.monotonically_increasing_id())
     )
-    entries = _with_crowds(pin(_shared_buckets(points)), settings.chunk_rows)
+    entries = _with_crowds(pin(_shared_buckets(points, hyperplanes)), settings.chunk_rows)
     tiles = split_buckets(entries, settings.chunk_rows).join(points.drop("content", "first"), "node")
-    compare = partial(_link_tiles, settings.threshold)
+    compare = partial(_link_tiles, hyperplanes, settings.threshold)
     links = pin(map_tiles(tiles, compare, "node long, partner long, links long", ["cohort", "table", "side"]))
     groups = (
         with_leaders(points.select("node", "content", "first", "copies"), links)

@@ -36,6 +36,14 @@ def test_links_and_components_equal_brute_force(session):
     assert bag(found) == bag(brute_force(rows))
 
 
+def test_vectors_of_several_lengths_are_each_linked_once(spark):
+    random = np.random.default_rng(2)
+    centres = [random.normal(size=length) for length in [8, 24, 70] * 20]
+    vectors = [centre + random.normal(scale=0.1, size=len(centre)) for centre in centres for _ in range(3)]
+    rows = [(vec_id, vector.tolist(), len(vector)) for vec_id, vector in enumerate(vectors)]
+    assert bag(find_near_duplicates(frame(spark, SCHEMA, rows))) == bag(brute_force(rows))
+
+
 def test_odd_rows(spark):
     loners = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(number, vector, 1) for number, vector in enumerate(loners * 2)]
