@@ -82,11 +82,18 @@ class Rule:
         """The calendar day of a row's date."""
         return self._read(self.date, as_of).cast("date")
 
-    def condition(self, as_of: datetime) -> Column:
-        """True for due rows; false or null for the others. The filter is taken as a whole."""
+    def is_old(self, as_of: datetime) -> Column:
+        """Whether a row is past the rule's age; true for all if it has none."""
         cutoff = self.cutoff(as_of)
-        old = self._read(self.date, as_of) < instant(cutoff) if cutoff else F.lit(True)
-        return old & self._read(self.filter, as_of) if self.filter else old
+        return self._read(self.date, as_of) < instant(cutoff) if cutoff else F.lit(True)
+
+    def meets_filter(self, as_of: datetime) -> Column:
+        """Whether a row meets the rule's filter, taken as a whole; true for all if it has none."""
+        return self._read(self.filter, as_of) if self.filter else F.lit(True)
+
+    def condition(self, as_of: datetime) -> Column:
+        """True for due rows; false or null for the others."""
+        return self.is_old(as_of) & self.meets_filter(as_of)
 
     def _read(self, text: str, as_of: datetime) -> Column:
         return _expression(text, {"as_of": as_of, "cutoff": self.cutoff(as_of)})

@@ -24,7 +24,7 @@ def archive_unless_held(
     matches nothing. Only due rows are joined.
     """
     retention.provision(change, tables)
-    due = retention.select_due(tables.live, rule, as_of)
+    due = retention.select_due(change, tables.live, rule, as_of)
     if not due.taken_rows:
         return
     held_keys = change.pin(holds.distinct()).withColumn("_held", F.lit(True))
@@ -78,7 +78,7 @@ def summarize_then_delete(
     Summary rows are stamped and appended. A group that the cutoff divides, or that gets late rows,
     has a row from each run that took part of it.
     """
-    due = retention.select_due(live, rule, as_of)
+    due = retention.select_due(change, live, rule, as_of)
     if due.taken_rows or not summary.exists():
         change.append(summary, stamp(summarize(due.taken), as_of))
     change.delete(due)

@@ -1,7 +1,8 @@
 """Archive and purge one stored table.
 
-Nothing here shuffles rows. A first pass reads only the columns that the rules test; then just the
-files in which it found due rows are replaced, and the archive is otherwise only appended to.
+No row is shuffled unless a rule consults a large table. A first pass reads only the columns that the
+rules test; then just the files in which it found due rows are replaced, and the archive is otherwise
+only appended to.
 """
 
 from dataclasses import dataclass, replace
@@ -16,10 +17,11 @@ from ebbline.operators.rules import Policy, Rule
 from ebbline.operators.tiering import Tiers
 from ebbline.parallel import side_by_side
 from ebbline.plans.binding import bind_table, bind_tables, show_move
+from ebbline.plans.subqueries import criterion
 from ebbline.schemas import fit
 from ebbline.sources.changes import Change, Write
 from ebbline.sources.partitioning import Partitioning
-from ebbline.sources.tables import Selection, Table, TieredTable
+from ebbline.sources.tables import FILE, Selection, Table, TieredTable
 
 
 @dataclass(frozen=True)
@@ -99,20 +101,23 @@ def append_to_archive(
     return change.append(tables.archive, tiering.stamp(rows, as_of))
 
 
-def _select_due(bound: Table, rule: Rule, as_of: datetime) -> Selection:
+def _select_due(change: Change, bound: Table, rule: Rule, as_of: datetime) -> Selection:
     cutoff = rule.cutoff(as_of)
     candidates = (lambda layout: layout.between(rule.date, last=cutoff)) if cutoff else None
-    return bound.select(rule.condition(as_of), candidates)
+    if not rule.consults_tables:
+        return bound.select(rule.condition(as_of), candidates)
+    rows = bound.rows_with_file(candidates).drop(FILE)
+    return bound.select(criterion(change, rows, bound.name, rule, as_of), candidates)
 
 
-def select_due(table: Table, rule: Rule, as_of: datetime) -> Selection:
+def select_due(change: Change, table: Table, rule: Rule, as_of: datetime) -> Selection:
     """The table's due rows. Calendar partitions newer than the cutoff are not even listed."""
-    return _select_due(bind_table(table, rule), rule, as_of)
+    return _select_due(change, bind_table(table, rule), rule, as_of)
 
 
 def purge(change: Change, table: Table, rule: Rule, as_of: datetime) -> Effect:
     """Delete the due rows of a live table or an archive."""
-    due = select_due(table, rule, as_of)
+    due = select_due(change, table, rule, as_of)
     change.delete(due)
     return Effect(purged_rows=due.taken_rows)
 
@@ -131,9 +136,9 @@ def apply_policy(change: Change, tables: TieredTable, policy: Policy, as_of: dat
 
     effect = provision(change, tables, policy.purge)
     tables = bind_tables(tables, policy)
-    searches = [lambda: _select_due(tables.live, policy.archive, as_of)]
+    searches = [lambda: _select_due(change, tables.live, policy.archive, as_of)]
     if policy.purge and not effect.archive_created:
-        searches.append(lambda: _select_due(tables.archive, policy.purge, as_of))
+        searches.append(lambda: _select_due(change, tables.archive, policy.purge, as_of))
     if policy.purge and policy.purge.consults_tables:
         moving = searches[0]()
         show_move(read_tiers(tables), tables.live.name, policy.archive, as_of)
@@ -146,8 +151,8 @@ def apply_policy(change: Change, tables: TieredTable, policy: Policy, as_of: dat
         # Rows that are due under both rules are never written to the archive at all.
         schema = change.definition(tables.archive).schema
         arrivals = fit(arrivals, schema, str(tables.archive)).alias(tables.archive.name)
-        passing_through = tiering.count_due(arrivals, policy.purge, as_of)
-        arrivals = tiering.purge(arrivals, policy.purge, as_of)
+        expires = criterion(change, arrivals, tables.archive.name, policy.purge, as_of)
+        passing_through, arrivals = expires.count(arrivals), expires.kept(arrivals)
 
     for selection in expired:
         change.delete(selection)

@@ -65,6 +65,26 @@ class Definition:
         )
 
 
+@dataclass(frozen=True)
+class Criterion:
+    """A ``condition``, and what must ``prepare`` rows for it by adding columns. Null does not meet it."""
+
+    condition: Column
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+    def count(self, rows: DataFrame) -> int:
+        """How many rows meet it."""
+        return self.prepare(rows).agg(F.count_if(self.condition)).collect()[0][0]
+
+    def taken(self, rows: DataFrame) -> DataFrame:
+        """The rows that meet it."""
+        return self.prepare(rows).filter(self.condition).select(*map(quoted, rows.columns))
+
+    def kept(self, rows: DataFrame) -> DataFrame:
+        """The other rows."""
+        return replace(self, condition=~self.condition.eqNullSafe(True)).taken(rows)
+
+
 @dataclass
 class Table:
     """A name in Spark's catalog.
@@ -171,7 +191,7 @@ class Table:
         listed = Snapshot.of(self, self.definition(), self._stored(partitions).inputFiles())
         return replace(listed, has_whole_folders=True)
 
-    def select(self, condition: Column, partitions: PartitionTest | None = None) -> Selection:
+    def select(self, condition: Column | Criterion, partitions: PartitionTest | None = None) -> Selection:
         """Split the rows by ``condition``; where it is null, the row is kept.
 
         One pass over just the tested columns counts the matches in each file, and only the files that
@@ -179,14 +199,16 @@ class Table:
         makes Spark refuse a condition that is not deterministic.
         """
         definition = self.definition()
-        counts = F.count("*").alias("held"), F.count_if(condition).alias("taken")
-        tallies = self.rows_with_file(partitions).groupBy(FILE).agg(*counts).filter("taken > 0").collect()
+        criterion = condition if isinstance(condition, Criterion) else Criterion(condition)
+        counts = F.count("*").alias("held"), F.count_if(criterion.condition).alias("taken")
+        by_file = criterion.prepare(self.rows_with_file(partitions)).groupBy(FILE)
+        tallies = by_file.agg(*counts).filter("taken > 0").collect()
         touched = Snapshot.of(self, definition, [uri for uri, _, _ in tallies])
         mixed = touched.only([uri for uri, held, taken in tallies if taken < held])
         return Selection(
             snapshot=touched,
-            taken=touched.rows.filter(condition),
-            kept=mixed.rows.filter(~condition.eqNullSafe(True)),
+            taken=criterion.taken(touched.rows),
+            kept=criterion.kept(mixed.rows),
             taken_rows=sum(tally.taken for tally in tallies),
             kept_rows=sum(tally.held - tally.taken for tally in tallies),
         )

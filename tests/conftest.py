@@ -46,6 +46,14 @@ def fine_slices(spark):
     spark.conf.unset(MIN_SLICE_ROWS_SETTING)
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    """Make every table count as too large for Spark to broadcast by itself."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture(scope="session")
 def harsh_dir(data_dir, tmp_path_factory) -> Path:
     folder = tmp_path_factory.mktemp("harsh")

@@ -152,7 +152,10 @@ def sizes(database, policy):
     return database.size(policy["source_table"]), database.size(f"{policy['source_table']}_archv")
 
 
-def test_cross_table_run(spark, harsh_dir):
+@pytest.mark.parametrize("tables_count_as_large", [False, True])
+def test_cross_table_run(spark, harsh_dir, request, tables_count_as_large):
+    if tables_count_as_large:
+        request.getfixturevalue("no_broadcasts")
     database = Database(harsh_dir, "lookup_policies")
     results = [(policy, database.attempt(policy)) for policy in database.policies if policy["active"]]
     assert sorted(result.outcome for _, result in results) == ["COMPLETED"] * 4 + ["FAILED"]
