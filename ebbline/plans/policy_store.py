@@ -59,28 +59,27 @@ class PolicyStore:
         """Add the requests that meet the table's constraints as policies, and log every verdict.
 
         Keys are given in order of ``request_id``, above any that the history has ever seen. A
-        request that has had its verdict is not judged again. Missing tables are created.
+        request that is repeated, or has had its verdict, is not judged again. Missing tables are created.
         """
         stored = self._read(self.policies)
         checked = change.pin(policies.with_faults(self._undecided(requests, as_of)))
-        judged = change.pin(policies.judge_requests(checked, stored))
+        verdicts = change.pin(policies.judge_requests(checked, stored).select("request_id", "verdict"))
         is_accepted = F.col("verdict") == policies.ACCEPTED
 
         first_key = next_key("policy_id", stored, self._read(self.history.table))
-        keyed = change.pin(
-            number_rows(judged.filter(is_accepted), ["request_id"], "policy_id", first_key, order_is_key=True)
-        )
-        new = policies.derive_targets(keyed, self.site).select(*POLICY_COLUMNS)
+        accepted = verdicts.filter(is_accepted).select("request_id")
+        keys = change.pin(number_rows(accepted, ["request_id"], "policy_id", first_key, order_is_key=True))
+        new = policies.derive_targets(checked.join(keys, "request_id"), self.site).select(*POLICY_COLUMNS)
         change.append(self.policies, new)
         self.history.insert(change, new, instant(as_of))
-        change.append(self.accepted_requests, keyed.select("request_id", "policy_id"))
-        refused = judged.filter(~is_accepted).select(*requests.columns, "verdict")
+        change.append(self.accepted_requests, keys)
+        refused = checked.join(verdicts.filter(~is_accepted), "request_id").select(*requests.columns, "verdict")
         change.append(self.rejected_requests, refused)
 
     def _undecided(self, requests: DataFrame, as_of: datetime) -> DataFrame:
         if self.accepted_requests.exists():
             requests = requests.join(self.verdicts(), "request_id", "anti")
-        return policies.with_defaults(requests, as_of).drop("policy_id")
+        return policies.with_defaults(requests.dropDuplicates(["request_id"]), as_of).drop("policy_id")
 
     def verdicts(self) -> DataFrame:
         """Each request's ``verdict``, and the ``policy_id`` it was given if it was accepted."""

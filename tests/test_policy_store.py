@@ -60,6 +60,14 @@ def test_requests_get_the_first_verdict_that_applies_and_only_once(spark, store)
     assert_history_is_sound(store)
 
 
+def test_a_request_that_is_delivered_twice_makes_one_policy(spark, store):
+    requests = local_rows(spark, [request(11, "c"), request(12, "a")] * 2, REQUEST_SCHEMA)
+    store.warehouse.apply("register", store.register, requests, NOW)
+    assert bag(store.verdicts()) == bag([(11, "ACCEPTED", 3), (12, "DUPLICATE", None)])
+    assert ids(store.policies, "policy_id") == [1, 2, 3]
+    assert_history_is_sound(store)
+
+
 def test_a_new_site_names_targets_its_own_way_and_reuses_no_key(spark, warehouse):
     store = PolicyStore(warehouse, Site(archive_catalog="VAULT", view_namespace="LAB.PUBLIC"))
     warehouse.apply("first", store.register, local_rows(spark, [request(1, "a")], REQUEST_SCHEMA), NOW)
