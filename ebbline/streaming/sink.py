@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -38,11 +38,21 @@ def start(
 
 
 def touched_partitions(
-    change: Change, table: Table, rows: DataFrame, partitioning: Partitioning
+    change: Change, table: Table, rows: DataFrame, partitioning: Partitioning, wanted: Column | None = None
 ) -> Snapshot:
-    """The partitions of a state table into which ``rows`` fall; a missing table is made like them."""
+    """The partitions of a state table into which ``rows`` fall; a missing table is made like them.
+
+    If earlier rows with their keys can lie elsewhere, pass ``wanted``: the test for all such partitions.
+    """
     if not table.exists():
         return change.create_table(table, Definition(rows.schema, partitioning))
-    (column,) = partitioning.columns
-    values = [row[0] for row in partitioning.fill(rows).select(column).distinct().collect()]
-    return table.snapshot(lambda _: F.col(column).isin(values))
+    if wanted is None:
+        (column,) = partitioning.columns
+        values = [row[0] for row in partitioning.fill(rows).select(column).distinct().collect()]
+        wanted = F.col(column).isin(values)
+    return table.snapshot(lambda _: wanted)
+
+
+def by_folder(rows: DataFrame, partitioning: Partitioning) -> DataFrame:
+    """Bring each folder's rows together, lest every task write to every folder. Spark splits a large one."""
+    return partitioning.fill(rows).hint("rebalance", *partitioning.columns).drop(*partitioning.hidden)

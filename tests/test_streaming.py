@@ -1,6 +1,8 @@
 """Each stream is fed shuffled deliveries and stopped halfway through a batch, then held to plain SQL."""
 
 import random
+from collections import Counter
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -17,7 +19,7 @@ from ebbline.streaming import sink
 from ebbline.streaming.changes import HistoryKeeper, Mirror
 from ebbline.streaming.routing import RequestGate, TierRouter
 from ebbline.streaming.runs import HealthCounter, StuckRunWatcher
-from tests.support import NOW, bag, data_files, duck
+from tests.support import NOW, bag, data_files, duck, frame
 
 
 @pytest.fixture
@@ -56,6 +58,32 @@ def feed(warehouse, folder, tmp_path):
     return stream_all
 
 
+@pytest.fixture
+def many_tasks(spark):
+    """Spread even a small batch over 24 tasks, as a large one would be."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "24",
+        "spark.sql.adaptive.coalescePartitions.minPartitionNum": "48",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+        "spark.sql.files.minPartitionNum": "24",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
+def files_per_folder(table):
+    return Counter(name.rpartition("/")[0] for name in data_files(table))
+
+
+def run_reports(spark, runs, state, minutes=0, policies_per_run=1):
+    time = NOW + timedelta(minutes=minutes)
+    rows = [(run, policy, state, time) for run in runs for policy in range(policies_per_run)]
+    return frame(spark, "run_id bigint, policy_id bigint, state string, reported_at timestamp_ntz", rows)
+
+
 def assert_agrees(rows, folder, sql):
     expected = duck(folder).sql(sql).to_arrow_table()
     assert bag(rows.select(*expected.column_names)) == bag(expected)
@@ -133,3 +161,48 @@ def test_a_small_batch_replaces_only_its_own_findings(spark, warehouse):
     assert attempts < data_files(watcher.attempts)
     assert {name.partition("/")[0] for name in findings - data_files(watcher.findings)} == {"run_range=0"}
     assert watcher.findings.read().count() == 4900
+
+
+def test_a_batch_of_many_small_runs_writes_few_files(spark, warehouse, many_tasks):
+    watcher = StuckRunWatcher(warehouse.table("findings"), warehouse.table("attempts"))
+    warehouse.apply("large", watcher, run_reports(spark, range(0, 20_000, 100), "RUNNING", policies_per_run=4))
+    for table in (watcher.attempts, watcher.findings):
+        files = files_per_folder(table)
+        assert 1 < len(files) <= 64
+        assert set(files.values()) == {1}
+    findings = data_files(watcher.findings)
+    warehouse.apply("small", watcher, run_reports(spark, [12_300], "COMPLETED"))
+    assert len(findings - data_files(watcher.findings)) == 1
+    assert watcher.findings.read().count() == 799
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2, 3), (3, 2, 1, 0)], ids=["narrow first", "wide first"])
+def test_reports_meet_however_many_runs_their_batches_span(spark, warehouse, order):
+    near = list(range(-10_000, 10_000, 100))
+    far = [-(2**63), 2**63 - 1, *range(2**55, 2**63, 2**55)]
+    batches = [
+        run_reports(spark, [-3_700, 3_700, 2**63 - 1, None], "COMPLETED", 30),
+        run_reports(spark, [9_900], "RUNNING", -30),
+        run_reports(spark, near, "FAILED", 60),
+        run_reports(spark, [*near[1:], *far, None], "RUNNING"),
+    ]
+    watcher = StuckRunWatcher(warehouse.table("findings"), warehouse.table("attempts"))
+    for number in order:
+        warehouse.apply(f"batch {number}", watcher, batches[number])
+    end = NOW + timedelta(hours=1)
+    assert bag(watcher.findings.read().select("run_id", "started_at", "ended_at", "problem")) == bag(
+        [
+            (-10_000, None, end, "NO_START"),
+            (9_900, NOW - timedelta(minutes=30), end, "OVERRAN"),
+            *((run, NOW, None, "NO_END") for run in far if run != 2**63 - 1),
+        ]
+    )
+
+
+def test_counted_reports_take_few_files_a_day(spark, warehouse, many_tasks):
+    time = f"{instant_sql(NOW)} + make_dt_interval(int(id % 5)) AS reported_at"
+    columns = "id AS outcome_id", time, "'RUNNING' AS state", "false AS archive_created"
+    counter = HealthCounter(warehouse.table("hours"), warehouse.table("counted"))
+    warehouse.apply("large", counter, spark.range(5000, numPartitions=24).selectExpr(*columns))
+    assert list(files_per_folder(counter.counted).values()) == [1] * 5
+    assert bag(counter.hours.read().select("started")) == bag([(1000,)] * 5)
